@@ -1,0 +1,23 @@
+"""Size checks that choose between join strategies. They read plan statistics and start no job."""
+
+from pyspark.sql import DataFrame
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all the input of ``rows`` is within ``spark.sql.files.maxPartitionBytes``, so no key is large."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(_bytes(inputs.apply(position)) for position in range(inputs.size()))
+    return total <= _settings(rows).filesMaxPartitionBytes()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
