@@ -1,0 +1,60 @@
+"""Fixtures for every test in the repository."""
+
+from pathlib import Path
+
+import pytest
+
+from martwright import Warehouse, build_session
+from tests.support import data_folder, settings
+
+
+def pytest_addoption(parser):
+    parser.addoption("--data-set", help="folder under TEST_DATA_DIR; by default odd if it exists, else sf0.01")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # A zone with daylight saving shows up any accidental conversion of wall-clock times.
+            "spark.sql.session.timeZone": "America/Chicago",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir(request):
+    """The supplied tables, preferably the copy with nulls, repeated rows and repeated keys."""
+    default = "odd" if Path(data_folder("odd")).is_dir() else "sf0.01"
+    return data_folder(request.config.getoption("--data-set") or default)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"), "test")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Nothing is small enough to broadcast or to fit one task, so operators take their large-data paths."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "2048",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, limits):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -5,8 +5,10 @@ not a string, and a string of digits is not a number. Absent and null fields rea
 """
 
 import json
+import operator
 import re
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,7 +56,7 @@ def may_hold_string(text: Column, *values: str) -> Column:
 
     Without a backslash nothing is escaped, so a string can only occur literally.
     """
-    return text.rlike("|".join(re.escape(value) for value in ("\\", *values)))
+    return reduce(operator.or_, [text.contains(value) for value in ("\\", *values)])
 
 
 def field_names(text: Column) -> Column:

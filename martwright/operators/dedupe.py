@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.skew import by_key_size, shuffle_partitions
+from martwright.session import materialize
 
 COPIES_PER_CHUNK = 50_000
 
@@ -27,21 +29,35 @@ def keep_greatest(
 
 
 def keep_best_with_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str) -> DataFrame:
-    """Every row that no row of its key beats by ``order``, with the number of such rows as ``count_as``.
+    """Every row that no row of its key beats by ``order``, with the number of such rows as ``count_as``."""
 
-    The same rows as ``rank() = 1``, without a window that would put all the ties of a key into one task.
-    """
-    levels = rows.groupBy(*keys, *order).agg(F.count("*").alias(count_as))
-    return lookup(rows, keep_greatest(levels, keys, order), [*keys, *order], nulls_match=True)
+    def by_window(part: DataFrame) -> DataFrame:
+        key = Window.partitionBy(*keys)
+        rank = F.rank().over(key.orderBy(*map(F.desc_nulls_last, order)))
+        return part.withColumn("_rank", rank).where("_rank = 1").drop("_rank").withColumn(count_as, F.count("*").over(key))
+
+    def by_aggregate(part: DataFrame) -> DataFrame:
+        levels = part.groupBy(*keys, *order).agg(F.count("*").alias(count_as))
+        best = materialize(keep_greatest(levels, keys, order), "best-levels")
+        return lookup(part, best, [*keys, *order], nulls_match=True)
+
+    return by_key_size(rows, keys, usual=by_window, hot=by_aggregate)
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Keep all rows, and number those that are equal in every column from 1.
 
-    Copies are counted and then generated again in chunks, so a huge group of them is spread over tasks.
+    Copies are counted and then generated again in chunks. The chunks of a huge group go to different tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    chunk_starts = F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_CHUNK))
-    chunks = counted.withColumn("_first", F.explode(chunk_starts)).repartition(*rows.columns, "_first")
+
+    def chunks(part: DataFrame) -> DataFrame:
+        counted = part.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        return counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_CHUNK))))
+
+    def scattered_chunks(part: DataFrame) -> DataFrame:
+        # The number is given, because adaptive execution would merge these few small rows into one task again.
+        return chunks(part).repartition(shuffle_partitions(rows), *rows.columns, "_first")
+
+    spread = by_key_size(rows, rows.columns, usual=chunks, hot=scattered_chunks)
     numbers = F.sequence("_first", F.least("_copies", F.col("_first") + COPIES_PER_CHUNK - 1))
-    return chunks.select(*rows.columns, F.explode(numbers).alias(name))
+    return spread.select(*rows.columns, F.explode(numbers).alias(name))

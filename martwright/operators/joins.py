@@ -2,15 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sizes import fits_broadcast, fits_one_task
-from martwright.session import materialize
-
-# The sample only decides how keys are spread over tasks. Results never depend on it.
-HOT_KEY_SAMPLE = 0.02
-PIECES_PER_PARTITION = 4
+from martwright.operators.skew import fits_broadcast, hot_keys
 
 
 def lookup(
@@ -32,32 +27,19 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), keys, how, nulls_match)
-    if fits_one_task(rows):
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return _join(rows, dimension, keys, how, nulls_match)
 
-    hot = F.broadcast(hot_keys(rows, keys))
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
     pieces = F.coalesce("_pieces", F.lit(1))
     # A row's input partition spreads exact copies too, and unlike a random salt it is the same on a retry.
-    salted_rows = _join(rows, hot, keys, "left", True).withColumn("_salt", F.spark_partition_id() % pieces)
-    salted_dimension = _join(dimension, hot, keys, "left", True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    joined = _join(
-        salted_rows.drop("_pieces"), salted_dimension.drop("_pieces"), [*keys, "_salt"], how, nulls_match
-    )
-    return joined.drop("_salt")
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would crowd a shuffle partition, each with the number of ``_pieces`` to cut it into.
-
-    Their shares add up to at most 1, so there are fewer than ``PIECES_PER_PARTITION`` of them per shuffle
-    partition, whatever the size of the data.
-    """
-    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    pieces = F.ceil(all_pieces * F.col("_rows") / sampled.agg(F.sum("_rows")).scalar()).cast("int")
-    return materialize(sampled.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"), "hot-keys")
+    spread_rows = salted(rows, F.spark_partition_id() % pieces)
+    repeated_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return _join(spread_rows, repeated_dimension, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def without_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:

@@ -24,7 +24,7 @@ def parse_csv_lines(lines: DataFrame, schema: str, allow_short: Column) -> DataF
     ``too_long``, ``too_short`` and ``bad_number``. Where ``allow_short`` is true, missing fields are null.
     """
     declared = StructType.fromDDL(schema)
-    texts = {field.name: field_value(F.get("_fields", i)) for i, field in enumerate(declared)}
+    texts = {field.name: F.get("_fields", i) for i, field in enumerate(declared)}
     numbers = {
         field.name: _READERS[field.dataType.simpleString()](F.col(field.name))
         for field in declared
@@ -40,7 +40,7 @@ def parse_csv_lines(lines: DataFrame, schema: str, allow_short: Column) -> DataF
     )
     typed = [F.col(f"_number_{name}" if name in numbers else name).alias(name) for name in declared.names]
     return (
-        with_column_once(lines, "_fields", split_fields(F.col("line")))
+        with_column_once(lines, "_fields", F.transform(split_fields(F.col("line")), field_value))
         .withColumns(texts)
         .withColumns({f"_number_{name}": number for name, number in numbers.items()})
         .select(*lines.columns, *typed, fault.alias("fault"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import by_key_size
 from martwright.session import materialize
 
 Order = Sequence[str | Column]
@@ -25,11 +26,21 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """``row_number`` as a ``bigint``, for groups of any size. Without ``keys`` it numbers the whole table.
+    """``row_number`` as a ``bigint``, for groups of any size. Without ``keys`` it numbers the whole table."""
 
-    The rows are cut into ranges of the sort order and numbered within each. A group that runs over several
-    ranges then adds its number of rows in the earlier ones.
-    """
+    def by_window(part: DataFrame) -> DataFrame:
+        # Ranges rather than hashes, so that sorting the result by key needs no second shuffle.
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return part.repartitionByRange(*keys).withColumn(name, number.cast("bigint"))
+
+    def by_ranges(part: DataFrame) -> DataFrame:
+        return _number_in_ranges(part, keys, order, name)
+
+    return by_key_size(rows, keys, usual=by_window, hot=by_ranges) if keys else by_ranges(rows)
+
+
+def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Cut the sort order into ranges, number the rows within each, and add a group's rows in earlier ranges."""
     # Range bounds come from a sample, so the ranges are written down before they are used twice.
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges, "ranges").withColumn("_part", F.struct(*keys, "_range"))

@@ -54,12 +54,12 @@ def category_app_documents(store: Store) -> DataFrame:
 
 
 def _put(draft: Draft, collection: str, documents: DataFrame, key: str) -> Write:
-    return replace(collection, upsert(draft.read_or_create(collection, documents.schema), documents, [key]))
+    return replace(collection, upsert(draft.read(collection, or_empty=documents.schema), documents, [key]))
 
 
 def _put_reviews(draft: Draft, store: Store) -> Write:
     reviews = review_documents(store)
-    of_other_apps = delete_keys(draft.read_or_create(APP_REVIEWS, reviews.schema), app_ids(store["apps"]), ["app_id"])
+    of_other_apps = delete_keys(draft.read(APP_REVIEWS, or_empty=reviews.schema), app_ids(store["apps"]), ["app_id"])
     return replace(APP_REVIEWS, of_other_apps.unionByName(reviews))
 
 

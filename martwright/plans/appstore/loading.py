@@ -9,6 +9,7 @@ from martwright.operators.quality import check_primary_key, require
 from martwright.operators.shaping import summary_table
 from martwright.plans.appstore.tables import TABLE_SCHEMAS, stored
 from martwright.sources.delimited import read_csv
+from martwright.sources.files import exact_path
 from martwright.sources.warehouse import Counts, Draft, Warehouse, append
 
 LOADED_FILES = "audit.loaded_files"
@@ -30,7 +31,7 @@ def load_files(draft: Draft, files: Mapping[str, str]) -> Counts:
 
     offered = [(name, path) for name, folder in files.items() for path in read(name, folder).inputFiles()]
     new = summary_table(draft.spark, offered, _LOADED_FILES_SCHEMA).subtract(draft.read(LOADED_FILES)).collect()
-    paths = {name: [file.path for file in new if file.table_name == name] for name in files}
+    paths = {name: [exact_path(file.path) for file in new if file.table_name == name] for name in files}
     written = draft.write(
         *[append(stored(name), read(name, paths[name])) for name in files if paths[name]],
         append(LOADED_FILES, summary_table(draft.spark, new, _LOADED_FILES_SCHEMA)),

@@ -58,7 +58,7 @@ def preview_seasons(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFr
     """A few rows from the first files of each season, to check a load by eye."""
     shown = ["file_date", "province_state", "country_region", "last_update", "last_update_ts"]
     shown += ["confirmed", "deaths"]
-    first_rows = top_k_per_group(read_table(spark, data_dir, "daily_reports"), ["season"], shown, rows)
+    first_rows = top_k_per_group(read_table(spark, data_dir, "daily_reports"), ["season"], ["file_date"], rows)
     return first_rows.select("season", F.col("rank_no").alias("sample_no"), *shown)
 
 

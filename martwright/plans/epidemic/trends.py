@@ -39,12 +39,13 @@ def new_cases_by_month(cases: DataFrame, locations: DataFrame) -> DataFrame:
             F.count_if("fell").alias("falls"),
         )
     )
+    previous = F.lag("closing", default=0).over(Window.partitionBy("location_id").orderBy("day"))
     return (
-        days.withColumn("previous", F.lag("closing").over(Window.partitionBy("location_id").orderBy("day")))
+        days.withColumn("previous", previous)
         .join(locations.select(F.col("id").alias("location_id"), "country"), "location_id")
         .groupBy("country", month_of(F.col("day")).alias("month"))
         .agg(
-            F.sum(F.col("closing") - F.coalesce("previous", F.lit(0))).alias("new_confirmed"),
+            F.sum(F.col("closing") - F.col("previous")).alias("new_confirmed"),
             (F.sum("falls") + F.count_if(F.col("opening") < F.col("previous"))).alias("corrections"),
         )
     )

@@ -99,7 +99,7 @@ def upsert_by_code(draft: Draft, batch: DataFrame) -> Counts:
 
     Versions that were seen before are skipped, so batches may overlap, repeat and come in any order.
     """
-    seen = draft.read_or_create(SEEN_VERSIONS, "version_id string")
+    seen = draft.read(SEEN_VERSIONS, or_empty="version_id string")
     unseen = batch.withColumn("version_id", content_id(*DOCUMENT)).dropDuplicates(["version_id"])
     versions = find(unseen.join(seen, "version_id", "anti")).select(
         "version_id",
@@ -113,7 +113,7 @@ def upsert_by_code(draft: Draft, batch: DataFrame) -> Counts:
 
     arrivals = versions.drop("version_id")
     latest = (
-        draft.read_or_create(LATEST_BY_CODE, arrivals.schema)
+        draft.read(LATEST_BY_CODE, or_empty=arrivals.schema)
         .unionByName(arrivals)
         .groupBy("code")
         .agg(F.max(F.struct("last_modified_t", *DOCUMENT)).alias("latest"), F.sum("versions").alias("versions"))

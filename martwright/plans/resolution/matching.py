@@ -63,13 +63,11 @@ def _blocks() -> Column:
     variants = F.array_remove(F.array_append(shortened, name), "")
     pieces = F.transform(F.sequence(F.lit(1), F.length(name)), lambda start: F.substring(name, start, 3))
 
-    def minhash(seed: int) -> Column:
-        return F.array_min(F.transform(pieces, lambda piece: F.xxhash64(F.lit(seed), piece)))
+    def lowest_hashes(seed: int) -> Column:
+        hashes = F.transform(pieces, lambda piece: F.xxhash64(F.lit(seed), piece))
+        return F.slice(F.sort_array(hashes), 1, MINHASH_BAND_SIZE)
 
-    bands = [
-        F.xxhash64("country", "state", *[minhash(band * MINHASH_BAND_SIZE + i) for i in range(MINHASH_BAND_SIZE)])
-        for band in range(MINHASH_BANDS)
-    ]
+    bands = [F.xxhash64("country", "state", lowest_hashes(band)) for band in range(MINHASH_BANDS)]
     in_state = F.transform(variants, lambda variant: F.xxhash64("country", "state", variant))
     return F.array_union(F.array(F.xxhash64(name), *bands), in_state)
 

@@ -1,11 +1,18 @@
 """Small control files, on whatever file system the Spark session is configured for."""
 
+import re
 import uuid
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def exact_path(uri: str) -> str:
+    """A URI from ``DataFrame.inputFiles`` as a path for a reader, which would take brackets and stars as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
 

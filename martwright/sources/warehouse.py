@@ -84,9 +84,12 @@ class Draft:
         self.tables = dict(tables)
         self._root = root
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
+        """A table. If it does not exist yet, no rows of the schema ``or_empty``, or without one an error."""
         if name not in self.tables:
-            raise KeyError(f"No table {name} in {self._root.location}")
+            if or_empty is None:
+                raise KeyError(f"No table {name} in {self._root.location}")
+            return self.spark.read.schema(or_empty).parquet().limit(0)
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.format(table.format).schema(schema)
@@ -100,10 +103,6 @@ class Draft:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
             self.tables[name] = StoredTable(declared.jsonValue(), "parquet", name.replace(".", "/"), [], None)
 
-    def read_or_create(self, name: str, schema: StructType | str) -> DataFrame:
-        self.declare(name, schema)
-        return self.read(name)
-
     def write(self, *writes: Write) -> Counts:
         """Run the writes side by side, and return the number of rows that each wrote."""
         results = in_parallel(self.spark, self._write, writes)
@@ -169,9 +168,9 @@ class Warehouse:
         """A new, empty warehouse in the shared work folder."""
         return cls(spark, work_folder(spark, purpose), f"scratch_{purpose}")
 
-    def read(self, table: str) -> DataFrame:
-        """The table as published now. Later changes do not affect the returned DataFrame."""
-        return self._draft(self._published()).read(table)
+    def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
+        """Like ``Draft.read``, as published now. Later changes do not affect the returned DataFrame."""
+        return self._draft(self._published()).read(table, or_empty)
 
     def tables(self) -> dict[str, StoredTable]:
         return self._draft(self._published()).tables
@@ -245,7 +244,8 @@ class Warehouse:
             return f"SELECT {columns} WHERE false"
         base = self.root.path(table.base)
         loads = ",".join(folder.removeprefix(f"{table.base}/") for folder in table.folders)
-        return f"SELECT {columns} FROM {table.format}.`{base}/{{{loads}}}` WITH (basePath = {base!r})"
+        options = f"WITH (basePath = {base!r})" if table.partition_by else ""
+        return f"SELECT {columns} FROM {table.format}.`{base}/{{{loads}}}` {options}"
 
     def _draft(self, state: dict) -> Draft:
         tables = {name: StoredTable(**table) for name, table in state["tables"].items()}

@@ -31,4 +31,5 @@ def follow_folder(folder: str, warehouse: Warehouse, interval: str | None = None
 
 def line_account(warehouse: Warehouse) -> DataFrame:
     """For each file, how many of its lines had each outcome so far."""
-    return warehouse.read(LINES).groupBy("file_name", "outcome").agg(F.count("*").alias("line_count"))
+    lines = warehouse.read(LINES, or_empty="file_name string, outcome string")
+    return lines.groupBy("file_name", "outcome").agg(F.count("*").alias("line_count"))

@@ -11,6 +11,7 @@ from martwright.sources.warehouse import Counts, Draft, Warehouse, append, repla
 from martwright.streaming.arrivals import apply_each_batch
 
 RATINGS = "live.app_ratings"
+_RATINGS_SCHEMA = "app_id string, reviews_count bigint, rating_sum bigint, last_posted_at date"
 
 
 def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
@@ -23,7 +24,7 @@ def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
         F.col("posted_at").alias("last_posted_at"),
     )
     ratings = (
-        draft.read_or_create(RATINGS, counted.schema)
+        draft.read(RATINGS, or_empty=_RATINGS_SCHEMA)
         .unionByName(counted)
         .groupBy("app_id")
         .agg(
@@ -45,4 +46,5 @@ def follow_ratings(
 def current_ratings(warehouse: Warehouse) -> DataFrame:
     """Per reviewed app: the number of reviews, their mean rating and the date of the latest."""
     rating = F.col("rating_sum") / F.col("reviews_count")
-    return warehouse.read(RATINGS).select("app_id", "reviews_count", rating.alias("rating"), "last_posted_at")
+    ratings = warehouse.read(RATINGS, or_empty=_RATINGS_SCHEMA)
+    return ratings.select("app_id", "reviews_count", rating.alias("rating"), "last_posted_at")

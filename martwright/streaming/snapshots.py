@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.dedupe import keep_greatest
 from martwright.plans.epidemic.mart import MEASURES
+from martwright.sources.tables import SCHEMAS
 from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
 from martwright.streaming.arrivals import apply_each_batch
 
@@ -13,10 +14,15 @@ LATEST_SNAPSHOTS = "live.latest_snapshots"
 UNLOCATED_FACTS = "quarantine.unlocated_facts"
 
 
+def current_snapshots(tables: Warehouse | Draft) -> DataFrame:
+    """The latest fact of every location that has reported so far."""
+    return tables.read(LATEST_SNAPSHOTS, or_empty=SCHEMAS["cases"])
+
+
 def upsert_snapshots(draft: Draft, facts: DataFrame) -> Counts:
     """A newer fact, or a greater revision of the same time, replaces a snapshot. An older one never does."""
     located = F.col("location_id").isNotNull()
-    contenders = draft.read_or_create(LATEST_SNAPSHOTS, facts.schema).unionByName(facts.where(located))
+    contenders = current_snapshots(draft).unionByName(facts.where(located))
     return draft.write(
         replace(LATEST_SNAPSHOTS, keep_greatest(contenders, ["location_id"], ["last_update", *MEASURES])),
         append(UNLOCATED_FACTS, facts.where(~located)),

@@ -21,6 +21,10 @@ DAILY_BESTS = "live.daily_best_facts"
 
 SUMMED = ["confirmed", "deaths"]
 _LOCATION_DAY = ["location_id", "day"]
+_TOTALS_SCHEMA = (
+    "country string, day date, reporting_locations bigint, confirmed bigint, deaths bigint, "
+    "confirmed_known bigint, deaths_known bigint"
+)
 
 
 def _contribution(revisions: DataFrame, fact: str, sign: int) -> DataFrame:
@@ -43,14 +47,14 @@ def update_totals(draft: Draft, facts: DataFrame, locations: DataFrame) -> Count
     )
     # The history is stored sorted by day, so this filter skips the files and row groups of other days.
     days = facts.select(F.collect_set(day)).first()[0]
-    history = draft.read_or_create(DAILY_BESTS, offered.schema).where(F.col("day").isin(days))
+    history = draft.read(DAILY_BESTS, or_empty=offered.schema).where(F.col("day").isin(days))
     standing = history.groupBy(_LOCATION_DAY).agg(F.max("best").alias("beaten"))
     revisions = offered.join(standing, _LOCATION_DAY, "left").where("beaten IS NULL OR best > beaten")
     revisions = materialize(revisions, "revisions")
 
     added, withdrawn = _contribution(revisions, "best", 1), _contribution(revisions, "beaten", -1)
     totals = (
-        stack([draft.read_or_create(TOTALS, added.schema), added, withdrawn])
+        stack([draft.read(TOTALS, or_empty=_TOTALS_SCHEMA), added, withdrawn])
         .groupBy("country", "day")
         .agg(*[F.sum(name).alias(name) for name in added.columns if name not in ("country", "day")])
     )
@@ -70,4 +74,5 @@ def follow_totals(
 def current_totals(warehouse: Warehouse) -> DataFrame:
     """Per country and day: the reporting locations, and their confirmed cases and deaths."""
     sums = [F.when(F.col(f"{name}_known") > 0, F.col(name)).alias(name) for name in SUMMED]
-    return warehouse.read(TOTALS).select("country", "day", "reporting_locations", *sums)
+    totals = warehouse.read(TOTALS, or_empty=_TOTALS_SCHEMA)
+    return totals.select("country", "day", "reporting_locations", *sums)

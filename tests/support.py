@@ -1,23 +1,40 @@
 """Helpers that the tests share."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-import pytest
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martwright.sources.tables import SCHEMAS
+from martwright.sources.warehouse import Warehouse
 
 
 def data_folder(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if not folder.is_dir() and not name.startswith("sf"):
-        pytest.skip(f"The optional data set {name} is absent")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Rows under a DDL schema or that of an input table. A row given as a dict may leave out null columns."""
+    declared = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    records = [row if isinstance(row, dict) else dict(zip(declared.names, row, strict=True)) for row in rows]
+    assert all(set(record) <= set(declared.names) for record in records)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """Each text with what a column function makes of it."""
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -88,3 +105,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at_publication(after: int = 0) -> Iterator[None]:
+    """Let that many warehouse changes through, and stop the next once its files are written."""
+    publish, turns = Warehouse._publish, itertools.count()
+
+    def publish_or_stop(warehouse: Warehouse, state: dict) -> None:
+        if next(turns) >= after:
+            raise Stopped
+        publish(warehouse, state)
+
+    with mock.patch.object(Warehouse, "_publish", publish_or_stop):
+        yield
