@@ -14,7 +14,7 @@ from martwright.operators.joins import lookup
 from martwright.session import materialize, materialize_counted
 
 # Bounds the memory that a task needs, whatever the size of its partition.
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 1_000_000
 
 
 def star_edges(memberships: DataFrame, node: str) -> DataFrame:
@@ -52,7 +52,7 @@ def _contract(edges: DataFrame, pass_no: int = 0) -> DataFrame:
     offers = _local_leaders(edges, edge_count, pass_no)
     leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")), "leaders")
     between_leaders = lookup(edges, leaders.toDF("a", "leader_a"), "a")
-    between_leaders = lookup(between_leaders, leaders.toDF("b", "leader_b"), "b")
+    between_leaders = lookup(between_leaders, leaders.toDF("b", "leader_b"), "b", skewed_like=edges)
     higher = _contract(between_leaders.select("leader_a", "leader_b").toDF("a", "b"), pass_no + 1)
     if higher.isEmpty():
         return leaders

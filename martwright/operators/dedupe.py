@@ -34,7 +34,8 @@ def keep_best_with_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     def by_window(part: DataFrame) -> DataFrame:
         key = Window.partitionBy(*keys)
         rank = F.rank().over(key.orderBy(*map(F.desc_nulls_last, order)))
-        return part.withColumn("_rank", rank).where("_rank = 1").drop("_rank").withColumn(count_as, F.count("*").over(key))
+        best = part.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return best.withColumn(count_as, F.count("*").over(key))
 
     def by_aggregate(part: DataFrame) -> DataFrame:
         levels = part.groupBy(*keys, *order).agg(F.count("*").alias(count_as))

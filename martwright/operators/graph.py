@@ -1,7 +1,6 @@
 """A property graph as two tables. Patterns of fixed length are joins between them."""
 
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,6 @@ def node_id(label: str, raw_id: Column | str) -> Column:
     return F.concat(F.lit(f"{label}:"), (F.col(raw_id) if isinstance(raw_id, str) else raw_id).cast("string"))
 
 
-def join_nodes(edges: DataFrame, end: Literal["src", "dst"], nodes: DataFrame) -> DataFrame:
-    """Keep the edges with one of ``nodes`` at that end, and add its properties. Safe for hubs."""
-    return lookup(edges, nodes.withColumnRenamed("node_id", end), end)
-
-
 @dataclass(frozen=True)
 class PropertyGraph:
     """``nodes`` has ``node_id``, ``label`` and property columns. ``edges`` has ``src``, ``edge_type``, ``dst``."""
@@ -32,12 +26,18 @@ class PropertyGraph:
         """``node_id`` and the chosen properties of the nodes with a label."""
         return self.nodes.where(F.col("label") == label).select("node_id", *properties)
 
-    def edges_of(self, edge_type: str, src: DataFrame | None = None, dst: DataFrame | None = None) -> DataFrame:
-        """The pattern ``(src)-[edge_type]->(dst)``: one row per edge, with the properties of the given nodes."""
-        matched = self.edges.where(F.col("edge_type") == edge_type).select("src", "dst")
-        for end, nodes in (("src", src), ("dst", dst)):
+    def edges_of(
+        self, edge_type: str | None = None, src: DataFrame | None = None, dst: DataFrame | None = None
+    ) -> DataFrame:
+        """The pattern ``(src)-[edge_type]->(dst)``: one row per edge, with the properties of the given nodes.
+
+        Each part that is left out matches anything.
+        """
+        typed = self.edges.where(F.col("edge_type") == edge_type) if edge_type else self.edges
+        matched = typed.select("src", "dst")
+        for end, nodes in (("dst", dst), ("src", src)):
             if nodes is not None:
-                matched = join_nodes(matched, end, nodes)
+                matched = lookup(matched, nodes.withColumnRenamed("node_id", end), end, skewed_like=typed)
         return matched
 
     def linked_to_all(self, edge_type: str, *target_ids: str) -> DataFrame:

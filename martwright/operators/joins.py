@@ -14,6 +14,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``dimension`` with one or a few rows per key.
 
@@ -22,12 +23,13 @@ def lookup(
 
     A dimension under the session's broadcast threshold is broadcast. Otherwise the hot keys of ``rows`` are
     salted. Adaptive execution alone is not enough for that, because it leaves a skewed join as it is when
-    either side is already grouped on the key, or when the next step groups on it.
+    either side is already grouped on the key, or when the next step groups on it. Finding the hot keys takes
+    a pass over ``rows``. If those are costly to compute, name the table that they come from as ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), keys, how, nulls_match)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
     if hot is None:
         return _join(rows, dimension, keys, how, nulls_match)
 

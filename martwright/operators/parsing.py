@@ -12,6 +12,7 @@ from martwright.functions.numerals import parse_bigint, parse_double
 from martwright.functions.text import identifier
 from martwright.functions.times import parse_iso_time
 from martwright.operators.shaping import with_column_once
+from martwright.operators.skew import spread
 
 # In order of preference when a type is inferred.
 _READERS = {"bigint": parse_bigint, "double": parse_double, "timestamp": parse_iso_time}
@@ -40,7 +41,7 @@ def parse_csv_lines(lines: DataFrame, schema: str, allow_short: Column) -> DataF
     )
     typed = [F.col(f"_number_{name}" if name in numbers else name).alias(name) for name in declared.names]
     return (
-        with_column_once(lines, "_fields", F.transform(split_fields(F.col("line")), field_value))
+        with_column_once(spread(lines), "_fields", F.transform(split_fields(F.col("line")), field_value))
         .withColumns(texts)
         .withColumns({f"_number_{name}": number for name, number in numbers.items()})
         .select(*lines.columns, *typed, fault.alias("fault"))
@@ -61,7 +62,7 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
         .withColumn("column_name", identifier(F.coalesce(field_value(F.col("col")), F.lit(""))))
     )
     values = (
-        with_column_once(lines.where(F.col("line_no") != 1), "fields", split_fields(F.col("line")))
+        with_column_once(spread(lines.where(F.col("line_no") != 1)), "fields", split_fields(F.col("line")))
         .select("file_name", F.size("fields").alias("width"), F.posexplode("fields"))
         .withColumn("value", field_value(F.col("col")))
     )
@@ -87,9 +88,12 @@ def parse_json_objects(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. To notice such leftovers, the text is parsed as
     the first element of an array whose second must come back intact.
+
+    JSON allows an object to repeat a name. Spark has only a session setting for that, which this turns on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
     body = F.when(is_object, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_column_once(with_column_once(rows, "_sealed", sealed), name, body).drop("_sealed")
+    return with_column_once(with_column_once(spread(rows), "_sealed", sealed), name, body).drop("_sealed")

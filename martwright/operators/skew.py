@@ -9,6 +9,7 @@ from martwright.session import materialize_counted
 
 HOT_KEY_SAMPLE = 0.02
 PIECES_PER_PARTITION = 4
+MIN_BYTES_PER_TASK = 64 * 1024
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -20,9 +21,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the input of ``rows`` together is within ``spark.sql.files.maxPartitionBytes``."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(_bytes(inputs.apply(position)) for position in range(inputs.size()))
-    return total <= _settings(rows).filesMaxPartitionBytes()
+    return _input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, deal out an input that is so small that one task would read it all."""
+    if not fits_one_task(rows):
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows) // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -54,6 +61,11 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], usual: Transformation, hot
     return usual(rows.join(crowded, is_hot, "anti")).unionByName(hot(rows.join(crowded, is_hot, "semi")))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(position)) for position in range(inputs.size()))
+
+
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

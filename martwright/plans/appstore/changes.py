@@ -21,6 +21,8 @@ REFUSED_APPS = "quarantine.refused_apps"
 REFUSED_ROWS = "quarantine.refused_app_rows"
 UNCOUNTED_REVIEWS = "quarantine.reviews"
 
+APP_TABLES = ("apps", *OWNED_TABLES)
+
 
 def halve_prices(draft: Draft) -> Counts:
     """Halve every positive plan price, and mark those plans as ``updated``."""
@@ -60,16 +62,16 @@ def find_refusals(batch: Store, store: Store) -> DataFrame:
 def insert_apps(draft: Draft, batch: Store) -> Counts:
     """Insert new apps with their rows in the four owned tables, and quarantine each faulty app with all of its.
 
-    Returns ``<table>.inserted`` and ``<table>.refused``.
+    Returns ``<table>.before``, ``<table>.inserted`` and ``<table>.refused``.
     """
-    store = {name: draft.read(stored(name)) for name in ("apps", "pricing_plans", "categories")}
+    store = {name: draft.read(stored(name)) for name in (*APP_TABLES, "categories")}
+    sizes = count_rows({f"{name}.before": store[name] for name in APP_TABLES}).collect()
     draft.write(replace(REFUSED_APPS, find_refusals(batch, store)))
 
-    names = ("apps", *OWNED_TABLES)
-    inserts, refused = [], []
-    for name in names:
+    refusals, inserts, refused = draft.read(REFUSED_APPS), [], []
+    for name in APP_TABLES:
         rows, owner = batch[name], "id" if name == "apps" else "app_id"
-        verdicts = draft.read(REFUSED_APPS).withColumnRenamed("app_id", owner)
+        verdicts = refusals.withColumnRenamed("app_id", owner)
         inserts.append(append(stored(name), lookup(rows, verdicts, owner, "anti", nulls_match=True)))
         refused.append(
             lookup(rows, verdicts, owner, nulls_match=True).select(
@@ -77,26 +79,21 @@ def insert_apps(draft: Draft, batch: Store) -> Counts:
             )
         )
     tally = Observation()
-    per_table = [F.count_if(F.col("table_name") == name).alias(f"{name}.refused") for name in names]
+    per_table = [F.count_if(F.col("table_name") == name).alias(f"{name}.refused") for name in APP_TABLES]
     written = draft.write(*inserts, append(REFUSED_ROWS, stack(refused).observe(tally, *per_table)))
-    return {f"{name}.inserted": written[stored(name)] for name in names} | tally.get
+    return dict(sizes) | {f"{name}.inserted": written[stored(name)] for name in APP_TABLES} | tally.get
 
 
 def insert_and_report(warehouse: Warehouse, batch: Store, change_id: str) -> DataFrame:
-    """Apply ``insert_apps`` once, and report each table's rows before and after, inserted and refused."""
-    names = ("apps", *OWNED_TABLES)
-
-    def sizes(column: str) -> DataFrame:
-        return count_rows({name: warehouse.read(stored(name)) for name in names}).toDF("table_name", column)
-
-    before = sizes("rows_before")
+    """Apply ``insert_apps`` once, and report its counts per table beside the ``rows_after`` that are stored now."""
     counts = warehouse.apply(insert_apps, batch, change_id=change_id)
     outcomes = summary_table(
         warehouse.spark,
-        [(name, counts[f"{name}.inserted"], counts[f"{name}.refused"]) for name in names],
-        "table_name string, inserted bigint, refused bigint",
+        [(name, *[counts[f"{name}.{what}"] for what in ("before", "inserted", "refused")]) for name in APP_TABLES],
+        "table_name string, rows_before bigint, inserted bigint, refused bigint",
     )
-    return before.join(outcomes, "table_name").join(sizes("rows_after"), "table_name")
+    sizes = count_rows({name: warehouse.read(stored(name)) for name in APP_TABLES})
+    return outcomes.join(sizes.withColumnRenamed("row_count", "rows_after"), "table_name")
 
 
 def judge_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
@@ -136,7 +133,7 @@ def halve_plan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_apps_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the apps without reviews from a stored copy, and report each table's losses and orphans."""
-    store, names = read_store(spark, data_dir), ("apps", *OWNED_TABLES, "reviews")
+    store, names = read_store(spark, data_dir), (*APP_TABLES, "reviews")
     warehouse = Warehouse.scratch(spark, "cascade")
     before = warehouse.store({stored(name): store[name] for name in names})
     warehouse.apply(delete_apps, F.col("reviews_count") == 0)

@@ -43,14 +43,17 @@ def review_documents(store: Store) -> DataFrame:
     )
 
 
+def category_documents(store: Store) -> DataFrame:
+    """Each category under the title that it was given last."""
+    return store["categories"].groupBy("category_id").agg(F.max_by("title", "detail_no").alias("category_title"))
+
+
 def category_app_documents(store: Store) -> DataFrame:
     """A copy of each app under each known category that it is linked to."""
-    titles = store["categories"].groupBy("category_id").agg(F.max_by("title", "detail_no").alias("category_title"))
-    links = store["apps_categories"].select("category_id", "app_id").distinct()
-    placed = lookup(links, titles, "category_id").withColumn(
-        "doc_path", document_path("categories", "category_id", "apps", "app_id")
-    )
-    return lookup(placed, store["apps"].withColumnRenamed("id", "app_id"), "app_id")
+    links = store["apps_categories"].select("category_id", "app_id")
+    placed = lookup(links, category_documents(store).select("category_id"), "category_id", "semi").distinct()
+    addressed = placed.withColumn("doc_path", document_path("categories", "category_id", "apps", "app_id"))
+    return lookup(addressed, store["apps"].withColumnRenamed("id", "app_id"), "app_id", skewed_like=links)
 
 
 def _put(draft: Draft, collection: str, documents: DataFrame, key: str) -> Write:
@@ -75,12 +78,10 @@ def store_apps(draft: Draft, store: Store) -> Counts:
 
 def store_categories(draft: Draft, store: Store) -> Counts:
     """Write the non-empty categories and the apps beneath them, replacing documents by their address."""
-    copies = category_app_documents(store)
-    categories = copies.select("category_id", "category_title").distinct()
-    return draft.write(
-        _put(draft, CATEGORIES, categories, "category_id"),
-        _put(draft, CATEGORY_APPS, copies.drop("category_title"), "doc_path"),
-    )
+    written = draft.write(_put(draft, CATEGORY_APPS, category_app_documents(store), "doc_path"))
+    in_use = draft.read(CATEGORY_APPS).select("category_id").distinct()
+    categories = category_documents(store).join(in_use, "category_id", "semi")
+    return written | draft.write(_put(draft, CATEGORIES, categories, "category_id"))
 
 
 def count_documents(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from martwright.operators.changes import holds
 from martwright.operators.quality import check_foreign_key, measure
 from martwright.operators.rules import attach_rules, fold_rules
 from martwright.operators.shaping import with_column_once
+from martwright.operators.skew import spread
 from martwright.plans.census.staging import PROFILES
 from martwright.session import materialize
 from martwright.sources.tables import read_table
@@ -112,7 +113,7 @@ def build_profiles(draft: Draft, lines: DataFrame, rules: DataFrame, locations:
 
     With ``locations``, also count the rows whose country is not in that dimension.
     """
-    classified = materialize(classify_lines(lines, rules), "classified-lines")
+    classified = materialize(classify_lines(spread(lines), rules), "classified-lines")
     table = F.when(F.col("profile").isin(*PROFILES), F.col("profile")).otherwise("other")
     counts = draft.write(
         replace(ALL_PROFILES, profile_rows(classified).withColumn("table", table), partition_by="table"),
@@ -134,14 +135,13 @@ def build_profiles(draft: Draft, lines: DataFrame, rules: DataFrame, locations:
 
 
 def read_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_lines(
-        read_table(spark, data_dir, "census_profiles"), read_table(spark, data_dir, "profile_rules")
-    )
+    lines = spread(read_table(spark, data_dir, "census_profiles"))
+    return classify_lines(lines, read_table(spark, data_dir, "profile_rules"))
 
 
 def scrub_profile_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census lines that have figures, with those as decimals. Unreadable figures are counted and stored."""
-    lines = read_table(spark, data_dir, "census_profiles")
+    lines = spread(read_table(spark, data_dir, "census_profiles"))
     Warehouse.scratch(spark, "scrubbing").store({UNREADABLE_FIGURES: count_unreadable_figures(lines)})
     return scrub_lines(lines)
 

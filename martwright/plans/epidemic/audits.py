@@ -32,23 +32,22 @@ def check_keys(locations: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(cases: DataFrame) -> DataFrame:
-    """The keys with several rows. One ``distinct_versions`` means exact copies; more mean revisions."""
+def describe_keys(cases: DataFrame) -> DataFrame:
+    """The rows of each key. One ``distinct_versions`` means exact copies; more mean revisions."""
     versions = cases.groupBy(cases.columns).count()
-    keys = versions.groupBy(CASE_KEY).agg(
+    return versions.groupBy(CASE_KEY).agg(
         F.sum("count").alias("duplicate_cases"),
         F.count("*").alias("distinct_versions"),
         F.min("confirmed").alias("min_confirmed"),
         F.max("confirmed").alias("max_confirmed"),
     )
-    return keys.where(F.col("duplicate_cases") > 1)
 
 
 def report_duplicates(draft: Draft, cases: DataFrame) -> Counts:
-    """Store the repeated keys, and the full rows behind them."""
-    written = draft.write(replace(DUPLICATE_KEYS, repeated_keys(cases)))
-    rows = lookup(cases, draft.read(DUPLICATE_KEYS).select(CASE_KEY), CASE_KEY, "semi", nulls_match=True)
-    return written | draft.write(replace(DUPLICATE_ROWS, rows))
+    """Store the full rows whose key repeats, and a summary of each such key."""
+    repeated = cases.groupBy(CASE_KEY).count().where("count > 1").select(CASE_KEY)
+    written = draft.write(replace(DUPLICATE_ROWS, lookup(cases, repeated, CASE_KEY, "semi", nulls_match=True)))
+    return written | draft.write(replace(DUPLICATE_KEYS, describe_keys(draft.read(DUPLICATE_ROWS))))
 
 
 def audit_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components, star_edges
-from martwright.operators.graph import PropertyGraph, join_nodes
+from martwright.operators.graph import PropertyGraph
 from martwright.operators.ranking import Order, top_k, top_k_per_group
 from martwright.plans.rentals.graph import LISTING_PROPERTIES, read_graph, review_entries
 from martwright.sources.tables import read_table
@@ -16,8 +16,8 @@ def _cheapest_first() -> Order:
     return [F.asc_nulls_last("price"), "listing_id"]
 
 
-def _by_reviewer() -> Order:
-    return [F.asc_nulls_last("user_name"), "user_id", "review_id"]
+def _by_user() -> Order:
+    return [F.asc_nulls_last("user_name"), "user_id"]
 
 
 def _neighborhoods(graph: PropertyGraph) -> DataFrame:
@@ -32,15 +32,14 @@ def hosts_by_location(graph: PropertyGraph) -> DataFrame:
 def cheapest_per_host(graph: PropertyGraph, k: int) -> DataFrame:
     hosted = graph.edges_of("HOSTS", dst=graph.nodes_of("Listing", *LISTING_PROPERTIES))
     cheapest = top_k_per_group(hosted, ["src"], _cheapest_first(), k)
-    return join_nodes(cheapest, "src", graph.nodes_of("Host", "host_id")).select(
-        "host_id", "rank_no", *LISTING_PROPERTIES
-    )
+    hosts = graph.nodes_of("Host", "host_id")
+    return cheapest.join(hosts, F.col("src") == F.col("node_id")).select("host_id", "rank_no", *LISTING_PROPERTIES)
 
 
 def cheapest_per_neighborhood(graph: PropertyGraph, bedrooms: int, k: int) -> DataFrame:
     listings = graph.nodes_of("Listing", *LISTING_PROPERTIES, "bedrooms").where(F.col("bedrooms") == bedrooms)
     cheapest = top_k_per_group(graph.edges_of("IN_NEIGHBORHOOD", src=listings), ["dst"], _cheapest_first(), k)
-    return join_nodes(cheapest, "dst", _neighborhoods(graph)).select(
+    return cheapest.join(_neighborhoods(graph), F.col("dst") == F.col("node_id")).select(
         "neighborhood_id", "neighborhood_name", "rank_no", *LISTING_PROPERTIES
     )
 
@@ -52,17 +51,19 @@ def _review_paths(graph: PropertyGraph, listings: DataFrame, k: int) -> DataFram
     the others are left out before they multiply the listings.
     """
     users = graph.nodes_of("User", "user_id", F.col("name").alias("user_name"))
-    written = graph.edges_of("WROTE", src=users, dst=graph.nodes_of("Review", "review_id"))
-    reviews = top_k_per_group(written, ["dst"], _by_reviewer(), k).select(
-        F.col("dst").alias("node_id"), "user_id", "user_name", "review_id"
+    first_writers = top_k_per_group(graph.edges_of("WROTE", src=users), ["dst"], _by_user(), k)
+    reviews = first_writers.join(graph.nodes_of("Review", "review_id"), F.col("dst") == F.col("node_id")).select(
+        "node_id", "user_id", "user_name", "review_id"
+    )
+    return graph.edges_of("REVIEWS", src=reviews, dst=listings).select(
+        "user_id", "user_name", "review_id", "listing_id"
     )
-    return graph.edges_of("REVIEWS", src=reviews, dst=listings).drop("src", "dst")
 
 
 def first_reviewers(graph: PropertyGraph, k: int) -> DataFrame:
     """For each listing, its first ``k`` reviews by the name of their writer."""
     paths = _review_paths(graph, graph.nodes_of("Listing", "listing_id"), k)
-    return top_k_per_group(paths, ["listing_id"], _by_reviewer(), k).select(
+    return top_k_per_group(paths, ["listing_id"], [*_by_user(), "review_id"], k).select(
         "listing_id", "rank_no", "user_id", "user_name", "review_id"
     )
 
@@ -71,7 +72,7 @@ def first_reviewers_with_amenities(graph: PropertyGraph, amenities: Sequence[str
     """The first ``k`` reviews, by the name of their writer, of the listings that have all the amenities."""
     equipped = graph.linked_to_all("HAS", *[f"Amenity:{name}" for name in amenities])
     listings = graph.nodes_of("Listing", "listing_id").join(equipped, "node_id", "semi")
-    return top_k(_review_paths(graph, listings, k), [*_by_reviewer(), "listing_id"], k)
+    return top_k(_review_paths(graph, listings, k), [*_by_user(), "review_id", "listing_id"], k)
 
 
 def top_amenities(graph: PropertyGraph, k: int) -> DataFrame:

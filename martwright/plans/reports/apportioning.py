@@ -8,11 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.plans.census.profiles import classify_lines, profile_rows
-from martwright.plans.epidemic.upkeep import one_fact_per_key
-from martwright.plans.resolution.merging import repoint_facts, resolve_dimension
+from martwright.plans.resolution.merging import resolve_mart
 from martwright.sources.tables import read_table
 
 # Texas's share of the US population, in percent.
@@ -54,7 +52,7 @@ def _over_places(function: str, value: str, facts: str, places: str = "country =
     return f"""(
         SELECT {function}(part)
         FROM (SELECT location_id AS id, {function}({value}) AS part FROM {{cases}} WHERE {facts} GROUP BY 1)
-        JOIN (SELECT DISTINCT id FROM {{locations}} WHERE {places}) USING (id)
+        LEFT SEMI JOIN (SELECT id FROM {{locations}} WHERE {places}) USING (id)
     )"""
 
 
@@ -138,18 +136,13 @@ DEATHS_BY_AGE = Report(
 )
 
 
-def read_national_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nation's rows of the profile mart, which is all of it that the reports use."""
-    lines = read_table(spark, data_dir, "census_profiles").where(F.col("area") == "US")
-    return profile_rows(classify_lines(lines, read_table(spark, data_dir, "profile_rules")))
-
-
 def _run(report: Report, spark: SparkSession, data_dir: str) -> DataFrame:
     locations, cases = read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "cases")
     if report.resolved:
-        locations, crosswalk = resolve_dimension(locations)
-        cases = one_fact_per_key(repoint_facts(cases, crosswalk))
-    return report.run({"profiles": read_national_profiles(spark, data_dir), "cases": cases, "locations": locations})
+        locations, cases = resolve_mart(locations, cases)
+    # The report's filter on area and profile reaches the scan, so only the lines that it needs are classified.
+    lines, rules = read_table(spark, data_dir, "census_profiles"), read_table(spark, data_dir, "profile_rules")
+    return report.run({"profiles": profile_rows(classify_lines(lines, rules)), "cases": cases, "locations": locations})
 
 
 def affected_by_rent_burden(spark: SparkSession, data_dir: str) -> DataFrame:

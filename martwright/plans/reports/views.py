@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.shaping import stack
-from martwright.plans.census.profiles import ALL_PROFILES
+from martwright.plans.census.profiles import ALL_PROFILES, profile_rows, read_classified
 from martwright.plans.epidemic.mart import CASES, LOCATIONS
-from martwright.plans.epidemic.upkeep import one_fact_per_key
 from martwright.plans.reports import apportioning
-from martwright.plans.resolution.merging import (
-    RESOLVED_CASES,
-    RESOLVED_LOCATIONS,
-    repoint_facts,
-    resolve_dimension,
-)
+from martwright.plans.resolution.merging import RESOLVED_CASES, RESOLVED_LOCATIONS, resolve_mart
 from martwright.session import in_parallel
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -56,14 +50,14 @@ def read_views(warehouse: Warehouse) -> DataFrame:
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables that the reports need, publish the views over them, and read those back."""
     locations, cases = read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "cases")
-    resolved_locations, crosswalk = resolve_dimension(locations)
+    resolved_locations, resolved_cases = resolve_mart(locations, cases)
     warehouse = Warehouse.scratch(spark, "views")
     warehouse.store(
         {
-            ALL_PROFILES: apportioning.read_national_profiles(spark, data_dir),
+            ALL_PROFILES: profile_rows(read_classified(spark, data_dir)),
             CASES: cases,
             LOCATIONS: locations,
-            RESOLVED_CASES: one_fact_per_key(repoint_facts(cases, crosswalk)),
+            RESOLVED_CASES: resolved_cases,
             RESOLVED_LOCATIONS: resolved_locations,
         }
     )

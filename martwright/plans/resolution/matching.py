@@ -81,10 +81,11 @@ def candidate_pairs(described: DataFrame) -> DataFrame:
     members = materialize(members, "name-blocks")
     anchor = F.coalesce(F.min(F.when(~F.col("unplaced"), F.col("id"))), F.min("id"))
     linked = lookup(members, members.groupBy("block").agg(anchor.alias("anchor")), "block").where("id != anchor")
-    pairs = linked.select(F.greatest("id", "anchor").alias("a_id"), F.least("id", "anchor").alias("b_id")).distinct()
+    pair_ids = linked.select(F.greatest("id", "anchor").alias("a_id"), F.least("id", "anchor").alias("b_id"))
+    pairs = pair_ids = materialize(pair_ids.distinct(), "pair-ids")
     for side in "ab":
         details = described.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
-        pairs = lookup(pairs, details, f"{side}_id")
+        pairs = lookup(pairs, details, f"{side}_id", skewed_like=pair_ids)
     return pairs.select("a", "b")
 
 

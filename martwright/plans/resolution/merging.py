@@ -44,6 +44,12 @@ def repoint_facts(cases: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return moved.withColumn("location_id", F.coalesce("kept_id", "location_id")).drop("kept_id")
 
 
+def resolve_mart(locations: DataFrame, cases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The resolved locations and facts, without publishing or auditing them."""
+    survivors, crosswalk = resolve_dimension(locations)
+    return survivors, one_fact_per_key(repoint_facts(cases, crosswalk))
+
+
 def merge_locations(draft: Draft, locations: DataFrame) -> Counts:
     """Store the resolved locations and the crosswalk, with text exports of the survivors for inspection."""
     locations = conform(locations, SCHEMAS["locations"])

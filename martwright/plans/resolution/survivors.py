@@ -60,5 +60,5 @@ def suspected_duplicates(locations: DataFrame) -> DataFrame:
     suspects = locations
     for axis in POINT:
         uses = locations.where(F.col(axis) != 0).groupBy(axis).agg((F.min("id") != F.max("id")).alias("shared"))
-        suspects = lookup(suspects, uses.where("shared").select(axis), axis, "semi")
+        suspects = lookup(suspects, uses.where("shared").select(axis), axis, "semi", skewed_like=locations)
     return suspects

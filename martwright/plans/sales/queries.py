@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.profiling import count_rows
 from martwright.operators.ranking import first_unequal_pairs, number_rows, top_k
+from martwright.plans.sales.transfer import TABLES
 from martwright.sources.tables import read_table
 
 
@@ -25,6 +27,11 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each table of the sales database."""
+    return count_rows({name: read_table(spark, data_dir, name) for name in TABLES})
+
+
 def largest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 largest payments above 2 that have a known customer."""
     payments = read_payments(spark, data_dir).where(F.col("amount") > 2)

@@ -9,7 +9,7 @@ WITH daily_reports AS (
     SELECT * RENAME (place_key AS location_id) FROM ${mart_facts}
 )
 SELECT 'staged' AS stage, count(*) AS row_count FROM daily_reports
-UNION ALL SELECT 'rejected_lines', count(*) FROM ${line_outcomes} WHERE outcome NOT IN ('header', 'loaded')
+UNION ALL SELECT 'rejected_lines', count(*) FROM ${rejected_report_lines}
 UNION ALL SELECT 'locations', count(*) FROM locations
 UNION ALL SELECT 'cases', count(*) FROM cases
 UNION ALL SELECT 'resolved_locations', count(*) FROM ${resolve_locations}

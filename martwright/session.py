@@ -21,10 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets small cached results shrink to few partitions, so that they are not written as many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON object may repeat a field name; the last value holds.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A refresh or a stream compiles far more than the default 100 classes, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

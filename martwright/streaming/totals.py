@@ -40,15 +40,19 @@ def _contribution(revisions: DataFrame, fact: str, sign: int) -> DataFrame:
 
 def update_totals(draft: Draft, facts: DataFrame, locations: DataFrame) -> Counts:
     """Fold a batch of facts into the totals. Facts of unknown locations are left out."""
+    facts = facts.withColumn("day", F.col("last_update").cast("date"))
     located = lookup(facts, locations.select(F.col("id").alias("location_id"), "country"), "location_id")
-    day = F.col("last_update").cast("date")
-    offered = located.groupBy("location_id", day.alias("day")).agg(
-        F.max(F.struct("last_update", *SUMMED, "country")).alias("best")
+    offered = located.groupBy(_LOCATION_DAY).agg(F.max(F.struct("last_update", *SUMMED, "country")).alias("best"))
+
+    # The history is stored sorted by day, so the range filter skips the files and row groups of other days.
+    first_day, last_day = facts.select(F.min("day"), F.max("day")).first()
+    standing = (
+        draft.read(DAILY_BESTS, or_empty=offered.schema)
+        .where(F.col("day").between(first_day, last_day))
+        .join(facts.select(_LOCATION_DAY).distinct(), _LOCATION_DAY, "semi")
+        .groupBy(_LOCATION_DAY)
+        .agg(F.max("best").alias("beaten"))
     )
-    # The history is stored sorted by day, so this filter skips the files and row groups of other days.
-    days = facts.select(F.collect_set(day)).first()[0]
-    history = draft.read(DAILY_BESTS, or_empty=offered.schema).where(F.col("day").isin(days))
-    standing = history.groupBy(_LOCATION_DAY).agg(F.max("best").alias("beaten"))
     revisions = offered.join(standing, _LOCATION_DAY, "left").where("beaten IS NULL OR best > beaten")
     revisions = materialize(revisions, "revisions")
 

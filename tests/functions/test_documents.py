@@ -38,7 +38,8 @@ def test_a_field_matches_as_a_string_or_as_an_element(spark):
 def test_only_one_complete_object_is_a_document(spark):
     good = ["{}", ' \n{"a": [1]} ', '{"a": 1, "a": 2}']
     # Made-up damaged documents.
-    bad = ['{"a": 1', '{"a": 1} x', "{}{}", "{},0", "{}]", "{},0]", "[{}]", '"{}"', "null", "", "{'a': 1}", '{"a": NaN}']
+    bad = ['{"a": 1', '{"a": 1} x', "{}{}", "{},0", "{}]", "{},0]", "[{}]", '"{}"', "null", ""]
+    bad += ["{'a': 1}", '{"a": NaN}']
     parsed = parse_json_objects(frame(spark, "doc string", [(doc,) for doc in good + bad]), "doc", "body")
     assert [row.doc for row in parsed.where("body IS NOT NULL").select("doc").collect()] == good
 

@@ -25,12 +25,10 @@ def test_a_summary_table_may_be_empty_or_hold_nulls(spark):
 
 def test_nesting_keeps_order_nulls_and_childless_parents(spark):
     parents = frame(spark, "id int", [(1,), (2,), (None,)])
-    children = frame(
-        spark, "id int, position int, text string", [(1, 3, "a"), (1, 1, "z"), (1, 2, None), (9, 4, "x"), (None, 5, "x")]
-    )
-    assert_rows(
-        nest(parents, children, ["id"], "position", F.col("text"), "texts"), [(1, ["z", None, "a"]), (2, []), (None, [])]
-    )
+    rows = [(1, 3, "a"), (1, 1, "z"), (1, 2, None), (9, 4, "x"), (None, 5, "x")]
+    children = frame(spark, "id int, position int, text string", rows)
+    texts = nest(parents, children, ["id"], "position", F.col("text"), "texts")
+    assert_rows(texts, [(1, ["z", None, "a"]), (2, []), (None, [])])
     nested = nest(parents, children, ["id"], "position", F.struct("position", "text"), "items")
     assert_rows(unnest(nested, "items", F.col("id")), children.where("id = 1"))
 

@@ -68,7 +68,7 @@ def test_each_new_app_is_inserted_wholly_or_not_at_all(spark, stocked):
         pricing_plans=[("own", "good", None, 1.0), ("p9", "lost", None, 1.0), ("p1", "copier", None, 1.0)],
         apps_categories=[("good", "tools"), ("good", None), ("lost", "tools"), ("lost", "nowhere")],
         key_benefits=[("good", "Quick", None), ("stray", "Quick", None)],
-        pricing_plan_features=[("own", "good", "x"), ("p1", "good", "x"), (None, "good", "x"), ("own", "borrower", "x")],
+        pricing_plan_features=[(plan, "good", "x") for plan in ("own", "p1", None)] + [("own", "borrower", "x")],
     )
     counts = apply_despite_restarts(stocked, changes.insert_apps, batch)
     assert_rows(

@@ -9,7 +9,8 @@ from tests.support import assert_rows, frame
 
 
 def rule(rule_no, action, new_value=None, profile="social", **conditions):
-    return dict(rule_no=rule_no, profile=profile, action=action, new_value=new_value, percent_missing=False) | conditions
+    conditions = {"percent_missing": False} | conditions
+    return dict(rule_no=rule_no, profile=profile, action=action, new_value=new_value, **conditions)
 
 
 def matches_by_hand(rule, row):

@@ -20,7 +20,8 @@ JUNE = datetime(2020, 6, 2)
 def test_county_parts_count_only_within_a_us_state(spark):
     places = [(1, "A", "Texas", "US"), (1, "A", None, "US"), (1, "A", "Texas", " US"), (1, "A", "Texas", None)]
     reports = frame(spark, "fips bigint, admin2 string, province_state string, country_region string", places)
-    assert_rows(mart.unite_seasons(reports).select("place_key"), [("1|A|Texas|US",), ("|||US",), ("||Texas| US",), (None,)])
+    keys = mart.unite_seasons(reports).select("place_key")
+    assert_rows(keys, [("1|A|Texas|US",), ("|||US",), ("||Texas| US",), (None,)])
 
 
 def test_drifting_layouts_become_one_audited_mart(spark, warehouse):
@@ -57,7 +58,8 @@ def test_a_merge_touches_only_its_months_survives_a_stop_and_can_be_repeated(spa
     def facts(table):
         return warehouse.read(table).select("place_key", F.month("last_update"), "confirmed")
 
-    warehouse.apply(mart.build_mart, reports(("Chad", "1/31", 1.0, 1), ("Chad", "6/1", 1.0, 5), ("Peru", "6/1", 1.0, 5)))
+    earlier = reports(("Chad", "1/31", 1.0, 1), ("Chad", "6/1", 1.0, 5), ("Peru", "6/1", 1.0, 5))
+    warehouse.apply(mart.build_mart, earlier)
     january = [folder for folder in warehouse.tables()[CASES].folders if folder.endswith("2020-01-01")]
     batch = reports(("Chad", "6/1", 2.0, 6), ("Peru", "6/1", None, 4), ("Mali", "7/1", 3.0, 9))
 

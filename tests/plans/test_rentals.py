@@ -82,7 +82,7 @@ def test_price_estimates_beat_the_median_on_held_out_listings(spark):
 def test_an_estimate_ignores_the_listings_own_price_and_copes_with_odd_listings(spark):
     chance = random.Random(2)
     usual = [
-        dict(listing_id=n, bedrooms=n % 3, neighborhood_id=str(n % 4), price=50 * 2 ** (n % 3) * chance.uniform(0.9, 1.1))
+        dict(listing_id=n, bedrooms=n % 3, neighborhood_id=str(n % 4), price=2 ** (n % 3) * chance.uniform(45, 55))
         for n in range(1, 90)
     ]
     odd = [dict(listing_id=-n, price=price) for n, price in enumerate([None, 0.0, -5.0, math.inf, math.nan], start=1)]

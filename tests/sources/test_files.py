@@ -20,7 +20,10 @@ def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
 
 def test_numbers_and_times_survive_a_csv_round_trip(spark, tmp_path):
     schema = "n bigint, x double, day date, time timestamp_ntz"
-    rows = [(-(2**63), 0.1 + 0.2, date(2020, 2, 29), datetime(2020, 3, 8, 2, 30, 0, 123456)), (None, 5e-324, None, None)]
+    rows = [
+        (-(2**63), 0.1 + 0.2, date(2020, 2, 29), datetime(2020, 3, 8, 2, 30, 0, 123456)),
+        (None, 5e-324, None, None),
+    ]
     write_csv(frame(spark, schema, rows), str(tmp_path / "out"))
     assert set(map(tuple, read_csv(spark, str(tmp_path / "out"), schema).collect())) == set(rows)
 

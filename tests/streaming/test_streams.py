@@ -56,14 +56,19 @@ def test_late_facts_correct_their_day(spark, warehouse, run_table_stream):
     run_table_stream("cases", lambda facts: totals.follow_totals(facts, locations, warehouse), first, second)
     assert_rows(
         totals.current_totals(warehouse),
-        [("Chad", date(2020, 6, 1), 2, 12, None), ("Chad", date(2020, 6, 30), 1, 50, 5), (None, date(2020, 6, 1), 1, None, 0)],
+        [
+            ("Chad", date(2020, 6, 1), 2, 12, None),
+            ("Chad", date(2020, 6, 30), 1, 50, 5),
+            (None, date(2020, 6, 1), 1, None, 0),
+        ],
     )
 
 
 def test_every_review_counts_exactly_once(spark, warehouse, run_table_stream):
     apps = frame(spark, "apps", [dict(id="a", rating=1.0, reviews_count=99), dict(id="b"), dict(id="c")])
     first = [("a", "Kit", 5, date(2021, 1, 2)), ("c", "Kit", None, None)]
-    second = [("a", "Kit", 5, date(2021, 1, 2)), ("a", None, 2, date(2014, 1, 1)), ("b", "", 3, None), ("z", "", 3, None)]
+    second = [("a", "Kit", 5, date(2021, 1, 2)), ("a", None, 2, date(2014, 1, 1))]
+    second += [("b", "", 3, None), ("z", "", 3, None)]
     run_table_stream("app_reviews", lambda reviews: ratings.follow_ratings(reviews, apps, warehouse), first, second)
     assert_rows(ratings.current_ratings(warehouse), [("a", 3, 4.0, date(2021, 1, 2)), ("b", 1, 3.0, None)])
     assert_rows(warehouse.read(UNCOUNTED_REVIEWS).select("reason"), [("no_rating",), ("unknown_app",)])
@@ -77,7 +82,8 @@ def test_arriving_csv_files_are_staged_line_by_line(warehouse, tmp_path):
         # A made-up file. Its short line is only acceptable in the first season.
         (folder / name).write_text("Header\n,,Hubei,China\n\n")
 
-    run_with_stops(lambda: daily_files.follow_folder(str(folder), warehouse), deliver, "01-22-2020.csv", "06-02-2020.csv")
+    names = ["01-22-2020.csv", "06-02-2020.csv"]
+    run_with_stops(lambda: daily_files.follow_folder(str(folder), warehouse), deliver, *names)
     account = daily_files.line_account(warehouse).withColumn("file_name", F.substring("file_name", -14, 2))
     outcomes = {"01": ["header", "loaded", "empty"], "06": ["header", "too_short", "empty"]}
     assert_rows(account, [(month, outcome, 1) for month in outcomes for outcome in outcomes[month]])

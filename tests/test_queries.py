@@ -40,12 +40,19 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(result.drop(*generated), sql_definition(definition), data_dir)
 
 
-def test_rankings_push_their_filters_and_read_few_columns(spark, data_dir):
-    plan = QUERIES["highest_fatality"](spark, data_dir)._jdf.queryExecution().sparkPlan()
+@pytest.mark.parametrize(
+    ("name", "filters", "column_count"),
+    [
+        ("highest_fatality", ["EqualTo(season,summer2020)", "GreaterThanOrEqual(incidence_rate,25.0)"], 4),
+        ("deaths_by_ancestry", ["EqualTo(area,US)", "EqualTo(profile,social)"], 7),
+        ("largest_payments", ["GreaterThan(o_totalprice,2.0)"], 4),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, data_dir, name, filters, column_count):
+    plan = QUERIES[name](spark, data_dir)._jdf.queryExecution().sparkPlan()
     scan = plan.collectLeaves().head().metadata()
-    assert "EqualTo(season,summer2020)" in scan.apply("PushedFilters")
-    assert "GreaterThanOrEqual(incidence_rate,25.0)" in scan.apply("PushedFilters")
-    assert scan.apply("ReadSchema").count(":") == 4
+    assert [pushed for pushed in filters if pushed in scan.apply("PushedFilters")] == filters
+    assert scan.apply("ReadSchema").count(":") == column_count
 
 
 def test_a_graph_query_pays_only_for_the_labels_that_it_uses(spark, data_dir):

@@ -19,6 +19,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    folders = [work_folder(SimpleNamespace(conf={}, sparkContext=context), "anything") for _ in range(2)]
+    assert len(chosen) == len(set(folders)) == 2
+    assert all(folder.startswith(chosen[-1]) for folder in folders)
+
+
 def test_parallel_actions_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
