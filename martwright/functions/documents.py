@@ -46,6 +46,11 @@ def number_field(body: Column, name: str) -> Column:
     return F.when(is_number, _field(body, name, "double"))
 
 
+def has_value(body: Column, name: str) -> Column:
+    """Whether the field is present and not null, whatever its type."""
+    return _field(body, name, "string").isNotNull()
+
+
 def field_matches(body: Column, name: str, *values: str) -> Column:
     """Whether the field is one of ``values``, or an array that holds one. Never null."""
     return F.coalesce(F.arrays_overlap(strings_field(body, name), F.lit(list(values))), F.lit(False))

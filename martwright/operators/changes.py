@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.operators.skew import Transformation, fits_broadcast, fits_one_task
 
 
 def holds(condition: Column) -> Column:
@@ -36,6 +37,18 @@ def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFr
     return untouched.select(stored.columns).unionByName(changed)
 
 
+def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, combine: Transformation) -> DataFrame:
+    """Fold a batch into a table of one row per non-null key. ``combine`` reduces any rows to one per key.
+
+    If the batch is small and the table is not, the rows that the batch leaves alone are not shuffled.
+    """
+    touched = batch.select(key).distinct()
+    if fits_one_task(stored) or not fits_broadcast(touched):
+        return combine(stored.unionByName(batch))
+    combined = combine(lookup(stored, touched, key, "semi").unionByName(batch))
+    return combined.unionByName(lookup(stored, touched, key, "anti"))
+
+
 def fold_into_mean(
     parents: DataFrame, additions: DataFrame, key: str, value: str, mean: str, count: str, added: str
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """The case mart: a dimension of locations, and one fact per location and time."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import joined_key, surrogate_key
 from martwright.functions.text import piece
 from martwright.functions.times import month_of, parse_mixed_time
-from martwright.operators.changes import upsert
+from martwright.operators.changes import merge_by_key, upsert
 from martwright.operators.dedupe import keep_greatest
 from martwright.operators.quality import check_foreign_key, check_primary_key, require, require_balance
 from martwright.operators.shaping import conform, stack
@@ -112,7 +114,7 @@ def build_mart(draft: Draft, *seasons: DataFrame) -> Counts:
     """Replace the locations and the facts. Facts are partitioned by month, so that merges rewrite little."""
     reports = unite_seasons(*seasons)
     dropped = Observation()
-    facts = best_facts(reports).observe(dropped, F.sum(F.col("versions") - 1).alias("duplicates"))
+    facts = _in_full_files(best_facts(reports)).observe(dropped, F.sum(F.col("versions") - 1).alias("duplicates"))
     written = draft.write(
         replace(CASES, facts.drop("versions"), partition_by="month"),
         replace(LOCATIONS, as_locations(best_places(reports))),
@@ -146,19 +148,24 @@ def merge_reports(draft: Draft, *seasons: DataFrame) -> Counts:
         .where(F.col("change").isNotNull())
         .observe(tally, *[F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated")])
     )
-    locations = draft.read(LOCATIONS).unionByName(as_locations(best_places(reports)))
+    best = partial(keep_greatest, keys=["place_key"], order=PLACE_PREFERENCE)
     written = draft.write(
         replace(CASE_CHANGES, changes),
-        replace(LOCATIONS, keep_greatest(locations, ["place_key"], PLACE_PREFERENCE)),
+        replace(LOCATIONS, merge_by_key(draft.read(LOCATIONS), as_locations(best_places(reports)), "place_key", best)),
         append(UNUSABLE_REPORTS, unusable_reports(reports)),
     )
     if written[CASE_CHANGES]:
         merged = upsert(stored, draft.read(CASE_CHANGES).drop("change"), PLACE_AND_TIME)
-        draft.write(replace_partitions(CASES, merged))
+        draft.write(replace_partitions(CASES, _in_full_files(merged)))
     _require_sound_keys(draft.read(LOCATIONS), draft.read(CASES).where(in_batch_months))
     return {**tally.get, "quarantined": written[UNUSABLE_REPORTS]}
 
 
+def _in_full_files(facts: DataFrame) -> DataFrame:
+    """Gather each month into evenly sized tasks. Otherwise every task would write a sliver of every month."""
+    return facts.hint("rebalance", "month")
+
+
 def _in_months_of(rows: DataFrame, time: Column) -> Column:
     """A partition filter for the months that ``rows`` fall into; there are twelve a year at most."""
     return F.col("month").isin(rows.select(F.collect_set(month_of(time))).first()[0])

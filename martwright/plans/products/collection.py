@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.documents import field_names, integer_field, with_fields
 from martwright.functions.keys import content_id
-from martwright.operators.changes import delete_keys
+from martwright.operators.changes import delete_keys, merge_by_key
 from martwright.operators.joins import lookup
 from martwright.operators.parsing import parse_json_objects
 from martwright.operators.quality import check_primary_key, require
@@ -94,6 +94,14 @@ def describe_documents(products: DataFrame) -> DataFrame:
     )
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy("code")
+        .agg(F.max(F.struct("last_modified_t", *DOCUMENT)).alias("latest"), F.sum("versions").alias("versions"))
+        .select("code", "latest.product_id", "latest.last_modified_t", "latest.doc", "versions")
+    )
+
+
 def upsert_by_code(draft: Draft, batch: DataFrame) -> Counts:
     """Keep the most recently modified document of each barcode, and the number of its ``versions``.
 
@@ -112,13 +120,7 @@ def upsert_by_code(draft: Draft, batch: DataFrame) -> Counts:
     versions = materialize(versions.dropna(subset=["code"]), "versions")
 
     arrivals = versions.drop("version_id")
-    latest = (
-        draft.read(LATEST_BY_CODE, or_empty=arrivals.schema)
-        .unionByName(arrivals)
-        .groupBy("code")
-        .agg(F.max(F.struct("last_modified_t", *DOCUMENT)).alias("latest"), F.sum("versions").alias("versions"))
-        .select("code", "latest.product_id", "latest.last_modified_t", "latest.doc", "versions")
-    )
+    latest = merge_by_key(draft.read(LATEST_BY_CODE, or_empty=arrivals.schema), arrivals, "code", _latest_versions)
     written = draft.write(replace(LATEST_BY_CODE, latest), append(SEEN_VERSIONS, versions.select("version_id")))
     return {"new_versions": written[SEEN_VERSIONS], "codes": written[LATEST_BY_CODE]}
 

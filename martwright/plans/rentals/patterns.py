@@ -25,11 +25,13 @@ def _neighborhoods(graph: PropertyGraph) -> DataFrame:
 
 
 def hosts_by_location(graph: PropertyGraph) -> DataFrame:
+    """The number of hosts per location; those without one are counted under null."""
     hosts = graph.nodes_of("Host", F.col("location").alias("host_location"))
     return hosts.groupBy("host_location").agg(F.count("*").alias("host_count"))
 
 
 def cheapest_per_host(graph: PropertyGraph, k: int) -> DataFrame:
+    """For each host, its ``k`` cheapest listings. Those without a price come last."""
     hosted = graph.edges_of("HOSTS", dst=graph.nodes_of("Listing", *LISTING_PROPERTIES))
     cheapest = top_k_per_group(hosted, ["src"], _cheapest_first(), k)
     hosts = graph.nodes_of("Host", "host_id")
@@ -37,6 +39,7 @@ def cheapest_per_host(graph: PropertyGraph, k: int) -> DataFrame:
 
 
 def cheapest_per_neighborhood(graph: PropertyGraph, bedrooms: int, k: int) -> DataFrame:
+    """For each neighbourhood, its ``k`` cheapest listings with that many bedrooms."""
     listings = graph.nodes_of("Listing", *LISTING_PROPERTIES, "bedrooms").where(F.col("bedrooms") == bedrooms)
     cheapest = top_k_per_group(graph.edges_of("IN_NEIGHBORHOOD", src=listings), ["dst"], _cheapest_first(), k)
     return cheapest.join(_neighborhoods(graph), F.col("dst") == F.col("node_id")).select(
@@ -76,11 +79,13 @@ def first_reviewers_with_amenities(graph: PropertyGraph, amenities: Sequence[str
 
 
 def top_amenities(graph: PropertyGraph, k: int) -> DataFrame:
+    """The ``k`` amenities with the most listings, with that ``frequency``."""
     amenities = graph.nodes_of("Amenity", "name").join(graph.in_degrees("HAS", "frequency"), "node_id")
     return top_k(amenities.drop("node_id"), [F.desc("frequency"), "name"], k)
 
 
 def top_neighborhoods(graph: PropertyGraph, k: int) -> DataFrame:
+    """The ``k`` neighbourhoods with the most listings. Those that share a name stay apart."""
     counted = _neighborhoods(graph).join(graph.in_degrees("IN_NEIGHBORHOOD", "listing_count"), "node_id")
     return top_k(counted.drop("node_id"), [F.desc("listing_count"), "neighborhood_id"], k)
 

@@ -1,7 +1,7 @@
 """Eight reports, each of which multiplies some of the nation's census shares by one figure from the case mart.
 
-They are written in Spark SQL, so that the same definition serves as a query and as a catalog view. Braces name
-tables. A report is null throughout if a factor is missing, and its shares need not add up to 100.
+They are written in Spark SQL, so that the same definition serves as a query and as a catalog view. A report
+is null throughout if a factor is missing, and its shares need not add up to 100.
 """
 
 from collections.abc import Mapping
@@ -10,28 +10,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.census.profiles import classify_lines, profile_rows
+from martwright.plans.reports.factors import dated, head_count, last_report_time, means_at, product, total
 from martwright.plans.resolution.merging import resolve_mart
 from martwright.sources.tables import read_table
 
+PERCENT = 0.01
 # Texas's share of the US population, in percent.
 TEXAS_PERCENT = 8.74
 
 
 @dataclass(frozen=True)
 class Report:
-    """``column`` is ``percent / 100 * total`` for the rows of ``profile`` that meet ``shares``."""
+    """``column`` is ``percent / 100 * whole`` for the nation's rows of ``profile`` that meet ``shares``.
+
+    A ``resolved`` report is meant for the mart after duplicate locations are merged.
+    """
 
     column: str
     profile: str
     shares: str
-    total: str
+    whole: str
     order: str = "label"
     resolved: bool = False
 
     @property
     def sql(self) -> str:
         return f"""
-            SELECT label, percent, double(percent) / 100 * {self.total} AS {self.column}
+            SELECT label, percent, double(percent) / 100 * {self.whole} AS {self.column}
             FROM {{profiles}}
             WHERE area = 'US' AND profile = '{self.profile}' AND {self.shares}
             ORDER BY {self.order}
@@ -42,87 +47,55 @@ class Report:
         return tables["cases"].sparkSession.sql(self.sql, **tables)
 
 
-def _dated(first_day: str, last_day: str) -> str:
-    end = f"TIMESTAMP_NTZ '{last_day}' + INTERVAL 1 DAY"
-    return f"last_update >= TIMESTAMP_NTZ '{first_day}' AND last_update < {end}"
-
-
-def _over_places(function: str, value: str, facts: str, places: str = "country = 'US'") -> str:
-    """The sum or maximum over some places' facts, taken per location first so that no busy one skews the join."""
-    return f"""(
-        SELECT {function}(part)
-        FROM (SELECT location_id AS id, {function}({value}) AS part FROM {{cases}} WHERE {facts} GROUP BY 1)
-        LEFT SEMI JOIN (SELECT id FROM {{locations}} WHERE {places}) USING (id)
-    )"""
-
-
-def _us_sum(measure: str, first_day: str, last_day: str) -> str:
-    """Every snapshot in the period counts, although they are cumulative. The sum may exceed 64 bits."""
-    return _over_places("sum", f"double({measure})", _dated(first_day, last_day))
-
-
-def _at_snapshot(means: str, snapshot: str) -> str:
-    """A place only picks the snapshot's time. The means cover all locations that reported at that time."""
-    return f"(SELECT {means} FROM {{cases}} WHERE last_update = {snapshot})"
-
-
-def _head_count(profile: str, label: str) -> str:
-    return f"""(
-        SELECT double(max(estimate)) FROM {{profiles}}
-        WHERE area = 'US' AND profile = '{profile}' AND label = '{label}'
-    )"""
-
-
-_POPULATION = _head_count("demographics", "Total population")
-_AFFECTED_SHARE = "avg(incident_rate) / 100000"
-_LAST_US_SNAPSHOT = _over_places("max", "last_update", _dated("2021-04-14", "2021-04-14"))
-_LAST_TEXAS_SNAPSHOT = _over_places("max", "last_update", "true", "country = 'US' AND state = 'Texas'")
+# Incidence is per 100,000 people, so this turns a mean incidence into a number of people.
+_PEOPLE_PER_INCIDENCE = product(head_count("demographics", "Total population"), "1e-5")
+_LAST_US_TIME = last_report_time(dated("2021-04-14"))
+_LAST_TEXAS_TIME = last_report_time(places="country = 'US' AND state = 'Texas'")
+_EARLY_2021 = dated("2021-01-01", "2021-04-14")
 
 AFFECTED_BY_RENT_BURDEN = Report(
     column="estimated_affected",
     profile="housing",
     shares="subcategory = 'gross rent as a percentage of household income' AND percent IS NOT NULL",
-    total=f"{_at_snapshot(_AFFECTED_SHARE, _LAST_US_SNAPSHOT)} * {_POPULATION}",
+    whole=product(means_at(_LAST_US_TIME, "incident_rate"), _PEOPLE_PER_INCIDENCE),
 )
 DEATHS_BY_RACE = Report(
     column="projected_deaths",
     profile="demographics",
     shares="subcategory IN ('one race', 'two or more races') AND subcategory2 IS NULL",
-    total=_at_snapshot(f"avg(case_fatality_ratio) / 100 * {_AFFECTED_SHARE}", _LAST_US_SNAPSHOT)
-    + f" * {_POPULATION}",
+    whole=product(means_at(_LAST_US_TIME, "case_fatality_ratio", "incident_rate"), PERCENT, _PEOPLE_PER_INCIDENCE),
 )
 ACTIVE_BY_ETHNICITY = Report(
     column="estimated_active",
     profile="demographics",
     shares="subcategory IN ('Hispanic or Latino', 'Not Hispanic or Latino') AND subcategory2 IS NULL",
-    total=_us_sum("active", "2021-01-10", "2021-01-10"),
+    whole=total("active", dated("2021-01-10")),
 )
 CONFIRMED_BY_INCOME = Report(
     column="estimated_confirmed",
     profile="economics",
     shares="category = 'employment' AND subcategory = 'income'",
-    total=_us_sum("confirmed", "2021-01-01", "2021-04-14")
-    + f" * {_head_count('economics', 'Workers 16 years and over')}",
+    whole=product(total("confirmed", _EARLY_2021), head_count("economics", "Workers 16 years and over")),
     order="estimated_confirmed DESC, label",
 )
 DEATHS_BY_ANCESTRY = Report(
     column="estimated_deaths",
     profile="social",
     shares="subcategory = 'ancestry'",
-    total=f"100 * {_us_sum('deaths', '2020-12-31', '2020-12-31')}",
+    whole=product(total("deaths", dated("2020-12-31")), 100),
 )
 STATE_AFFECTED_BY_RENT = Report(
     column="estimated_affected",
     profile="housing",
     shares="subcategory = 'gross rent' AND percent IS NOT NULL",
-    total=f"{_at_snapshot(_AFFECTED_SHARE, _LAST_TEXAS_SNAPSHOT)} * {_POPULATION} * {TEXAS_PERCENT} / 100",
+    whole=product(means_at(_LAST_TEXAS_TIME, "incident_rate"), _PEOPLE_PER_INCIDENCE, TEXAS_PERCENT, PERCENT),
     resolved=True,
 )
 CONFIRMED_BY_EDUCATION = Report(
     column="estimated_confirmed",
     profile="social",
     shares="subcategory IN ('School Enrollment', 'Educational Attainment') AND percent IS NOT NULL",
-    total=_us_sum("confirmed", "2021-01-01", "2021-01-31"),
+    whole=total("confirmed", dated("2021-01-01", "2021-01-31")),
     order="estimated_confirmed, label",
     resolved=True,
 )
@@ -130,7 +103,7 @@ DEATHS_BY_AGE = Report(
     column="estimated_deaths",
     profile="demographics",
     shares="subcategory = 'age' AND subcategory2 IS NULL AND percent IS NOT NULL",
-    total=_us_sum("deaths", "2021-01-01", "2021-04-14"),
+    whole=total("deaths", _EARLY_2021),
     order="estimated_deaths DESC, label",
     resolved=True,
 )

@@ -45,6 +45,7 @@ def describe_locations(locations: DataFrame) -> DataFrame:
         words(F.coalesce(local_name, "state", "country")).alias("name"),
         words(F.when(local_name.isNotNull(), F.col("state"))).alias("state"),
         words(F.col("country")).alias("country"),
+        words(F.col("combined_key")).alias("full_name"),
         F.col("city").isNotNull().alias("is_city"),
         F.when(F.col("fips") > 0, F.col("fips")).alias("fips"),
         F.when(has_point() & F.isnull("n"), F.struct(*POINT)).alias("point"),
@@ -106,6 +107,7 @@ def _features(a: Column, b: Column) -> Column:
         1 - F.levenshtein(a["name"], b["name"]) / F.greatest(F.length(a["name"]), F.length(b["name"])),
         shared_words / F.size(F.array_union(a_words, b_words)),
         shared_words > 1,
+        holds(a.full_name == b.full_name),
         a.state.eqNullSafe(b.state),
         holds(a.country != b.country),
         holds(a.fips == b.fips),

@@ -93,9 +93,10 @@ class Draft:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.format(table.format).schema(schema)
-        if table.partition_by and table.folders:
-            reader = reader.option("basePath", self._root.path(table.base))
-        return reader.load([self._root.path(folder) for folder in table.folders]).select(schema.names)
+        folders = [self._root.path(folder) for folder in table.folders]
+        if table.partition_by and folders:
+            return reader.load(folders, basePath=self._root.path(table.base)).select(schema.names)
+        return reader.load(folders)
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Create an empty table, unless there is one of that name."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.changes import merge_by_key
 from martwright.plans.appstore.changes import UNCOUNTED_REVIEWS, judge_reviews
 from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
 from martwright.streaming.arrivals import apply_each_batch
@@ -14,6 +15,14 @@ RATINGS = "live.app_ratings"
 _RATINGS_SCHEMA = "app_id string, reviews_count bigint, rating_sum bigint, last_posted_at date"
 
 
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("app_id").agg(
+        F.sum("reviews_count").alias("reviews_count"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.max("last_posted_at").alias("last_posted_at"),
+    )
+
+
 def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
     """Add a batch of reviews. The table keeps exact sums, so means do not depend on where batches end."""
     judged = judge_reviews(reviews, apps)
@@ -23,16 +32,7 @@ def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
         F.col("rating").alias("rating_sum"),
         F.col("posted_at").alias("last_posted_at"),
     )
-    ratings = (
-        draft.read(RATINGS, or_empty=_RATINGS_SCHEMA)
-        .unionByName(counted)
-        .groupBy("app_id")
-        .agg(
-            F.sum("reviews_count").alias("reviews_count"),
-            F.sum("rating_sum").alias("rating_sum"),
-            F.max("last_posted_at").alias("last_posted_at"),
-        )
-    )
+    ratings = merge_by_key(draft.read(RATINGS, or_empty=_RATINGS_SCHEMA), counted, "app_id", _add_up)
     return draft.write(replace(RATINGS, ratings), append(UNCOUNTED_REVIEWS, judged.dropna(subset=["reason"])))
 
 

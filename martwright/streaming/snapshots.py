@@ -1,9 +1,12 @@
 """Each location's latest counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.changes import merge_by_key
 from martwright.operators.dedupe import keep_greatest
 from martwright.plans.epidemic.mart import MEASURES
 from martwright.sources.tables import SCHEMAS
@@ -22,9 +25,9 @@ def current_snapshots(tables: Warehouse | Draft) -> DataFrame:
 def upsert_snapshots(draft: Draft, facts: DataFrame) -> Counts:
     """A newer fact, or a greater revision of the same time, replaces a snapshot. An older one never does."""
     located = F.col("location_id").isNotNull()
-    contenders = current_snapshots(draft).unionByName(facts.where(located))
+    latest = partial(keep_greatest, keys=["location_id"], order=["last_update", *MEASURES])
     return draft.write(
-        replace(LATEST_SNAPSHOTS, keep_greatest(contenders, ["location_id"], ["last_update", *MEASURES])),
+        replace(LATEST_SNAPSHOTS, merge_by_key(current_snapshots(draft), facts.where(located), "location_id", latest)),
         append(UNLOCATED_FACTS, facts.where(~located)),
     )
 

@@ -1,4 +1,4 @@
-"""Fixtures for every test in the repository."""
+"""Fixtures that the tests share."""
 
 from pathlib import Path
 
@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 def data_dir(request):
     """The supplied tables, preferably the copy with nulls, repeated rows and repeated keys."""
     default = "odd" if Path(data_folder("odd")).is_dir() else "sf0.01"
-    return data_folder(request.config.getoption("--data-set") or default)
+    return data_folder(request.config.getoption("--data-set", None) or default)
 
 
 @pytest.fixture

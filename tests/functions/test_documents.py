@@ -23,6 +23,7 @@ def read_field(spark, reader, values):
             {'"a, b"': ["a, b"], '["a", 7, null, ["b"], "a"]': ["a", "a"], "[]": [], "7": None, "null": None},
         ),
         (documents.integer_field, {"-5": -5, "5.0": None, "5e0": None, '"5"': None, str(2**63): None, "true": None}),
+        (documents.has_value, {"null": False, '""': True, "0": True, "false": True, "[]": True}),
         (documents.number_field, {"5": 5.0, "5.5": 5.5, "5e1": 50.0, '"5"': None, "true": None, "[5]": None}),
     ],
 )

@@ -1,6 +1,7 @@
 import itertools
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import (
@@ -8,10 +9,11 @@ from martwright.operators.changes import (
     delete_keys,
     delete_where,
     fold_into_mean,
+    merge_by_key,
     update_where,
     upsert,
 )
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan, settings
 
 
 def test_assignments_read_the_old_row(spark):
@@ -32,6 +34,16 @@ def test_upsert_replaces_whole_rows_and_keeps_the_column_order(spark):
     assert_rows(upsert(stored, changed, ["id"]), [(None, 1), ("kept", 2), ("new", 3)])
 
 
+@pytest.mark.parametrize("task_bytes", ["1k", "128m"])
+def test_merging_a_small_batch_into_a_large_table_leaves_other_rows_unshuffled(spark, task_bytes):
+    stored = spark.range(1000).withColumn("n", F.lit(1))
+    batch = frame(spark, "id bigint, n int", [(7, 2), (7, 3), (-1, 5)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        merged = merge_by_key(stored, batch, "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    assert ("LeftAnti" in physical_plan(merged)) == (task_bytes == "1k")
+    assert_rows(merged, (dict.fromkeys(range(1000), 1) | {7: 6, -1: 5}).items())
+
+
 def test_new_values_are_folded_into_stored_means(spark):
     parents = frame(
         spark,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from martwright.plans.census.profiles import ALL_PROFILES
 from martwright.plans.epidemic.mart import CASES, LOCATIONS
-from martwright.plans.reports import apportioning, views
+from martwright.plans.reports import apportioning, factors, views
 from martwright.plans.resolution.merging import RESOLVED_CASES, RESOLVED_LOCATIONS
 from tests.support import assert_rows, frame
 
@@ -50,6 +50,12 @@ def test_the_us_picks_the_snapshot_but_everyone_counts_in_its_mean(tables):
     assert_rows(apportioning.AFFECTED_BY_RENT_BURDEN.run(tables), [("Half", 50, 1000.0)])
 
 
+def test_a_report_of_ones_own_can_restrict_the_mean_to_a_place(tables):
+    time = factors.last_report_time(factors.dated("2021-04-14"))
+    report = apportioning.Report("rate", "housing", "true", factors.means_at(time, "incident_rate", places="id = 1"))
+    assert_rows(report.run(tables), [("Half", 50, 50.0)])
+
+
 def test_without_facts_the_shares_stay_and_their_values_are_null(tables):
     no_facts = tables | {"cases": tables["cases"].limit(0)}
     assert_rows(apportioning.AFFECTED_BY_RENT_BURDEN.run(no_facts), [("Half", 50, None)])
