@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.operators.skew import Transformation, fits_broadcast, fits_one_task
+from martwright.operators.skew import Transformation, fits_broadcast, has_small_input
 
 
 def holds(condition: Column) -> Column:
@@ -43,7 +43,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, combine: Transfo
     If the batch is small and the table is not, the rows that the batch leaves alone are not shuffled.
     """
     touched = batch.select(key).distinct()
-    if fits_one_task(stored) or not fits_broadcast(touched):
+    if has_small_input(stored) or not fits_broadcast(touched):
         return combine(stored.unionByName(batch))
     combined = combine(lookup(stored, touched, key, "semi").unionByName(batch))
     return combined.unionByName(lookup(stored, touched, key, "anti"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import delete_keys, delete_where
 from martwright.operators.joins import lookup
 from martwright.operators.quality import check_foreign_key
+from martwright.operators.skew import measured
 
 
 def node_id(label: str, raw_id: Column | str) -> Column:
@@ -40,6 +41,11 @@ class PropertyGraph:
                 matched = lookup(matched, nodes.withColumnRenamed("node_id", end), end, skewed_like=typed)
         return matched
 
+    def anchored_at(self, edge_type: str, *node_ids: str) -> "PropertyGraph":
+        """Keep only those edges of one type that touch the given nodes, to ask a pattern about just these."""
+        touches = F.col("src").isin(*node_ids) | F.col("dst").isin(*node_ids)
+        return PropertyGraph(self.nodes, self.edges.where((F.col("edge_type") != edge_type) | touches))
+
     def linked_to_all(self, edge_type: str, *target_ids: str) -> DataFrame:
         """The ``node_id`` of each node with such an edge to every one of the targets, once."""
         hits = self.edges_of(edge_type).where(F.col("dst").isin(*target_ids))
@@ -59,11 +65,12 @@ class PropertyGraph:
         return self.nodes.select("node_id", "label").join(counts, "node_id", "left").fillna(0)
 
     def label_counts(self) -> DataFrame:
+        """The ``node_count`` of each label."""
         return self.nodes.groupBy("label").agg(F.count("*").alias("node_count"))
 
     def detach_delete(self, condition: Column) -> "PropertyGraph":
         """Remove the nodes where the condition is true, and every edge that touches them."""
-        doomed = self.nodes.where(condition).select("node_id")
+        doomed = measured(self.nodes.where(condition).select("node_id"))
         edges = delete_keys(delete_keys(self.edges, doomed.toDF("src"), ["src"]), doomed.toDF("dst"), ["dst"])
         return PropertyGraph(delete_where(self.nodes, condition), edges)
 

@@ -37,10 +37,11 @@ def lookup(
         marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop(*hot.columns)
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # A row's input partition spreads exact copies too, and unlike a random salt it is the same on a retry.
-    spread_rows = salted(rows, F.spark_partition_id() % pieces)
-    repeated_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # Unlike a random salt, this one is the same on a retry. The input partition tells exact copies apart.
+    hashable = [F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_pieces")).cast("int")
+    spread_rows = salted(rows, F.when(F.isnull("_pieces"), 0).otherwise(piece))
+    repeated_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
     return _join(spread_rows, repeated_dimension, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import materialize_counted
+from martwright.session import materialize, materialize_counted
 
 HOT_KEY_SAMPLE = 0.02
 PIECES_PER_PARTITION = 4
@@ -19,14 +19,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all the input of ``rows`` together is within ``spark.sql.files.maxPartitionBytes``."""
-    return _input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is within the broadcast threshold, so that no key can be large."""
+    return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """For a join side that a filter or an aggregate probably leaves small, which Spark cannot foresee.
+
+    Unless its estimate allows a broadcast already, it is written down, so that its real size decides.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "join-side")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly work per row, deal out an input that is so small that one task would read it all."""
-    if not fits_one_task(rows):
+    """Before costly work per row, deal out an input that one task might otherwise read alone."""
+    if _input_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
         return rows
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows) // MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows
@@ -42,7 +50,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     None if there is no such key. The shares of all keys add up to 1, so there are fewer than
     ``PIECES_PER_PARTITION`` hot ones per shuffle partition, and the result is safe to broadcast.
     """
-    if fits_one_task(rows):
+    if has_small_input(rows):
         return None
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
     sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))

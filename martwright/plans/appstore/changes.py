@@ -13,9 +13,11 @@ from martwright.operators.joins import lookup
 from martwright.operators.profiling import count_rows
 from martwright.operators.quality import key_usage, orphans, rows_with_taken_key
 from martwright.operators.shaping import stack, summary_table
+from martwright.operators.skew import measured
 from martwright.plans.appstore.tables import OWNED_TABLES, Store, app_ids, read_store, stored
+from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
+from martwright.sources.warehouse import Warehouse
 
 REFUSED_APPS = "quarantine.refused_apps"
 REFUSED_ROWS = "quarantine.refused_app_rows"
@@ -36,7 +38,7 @@ def halve_prices(draft: Draft) -> Counts:
 def delete_apps(draft: Draft, condition: Column, children: Sequence[str] = OWNED_TABLES) -> Counts:
     """Delete the apps that meet the condition and their rows in ``children``. Counts the rows that remain."""
     apps = draft.read(stored("apps"))
-    doomed = app_ids(apps.where(condition))
+    doomed = measured(app_ids(apps.where(condition)))
     return draft.write(
         replace(stored("apps"), delete_where(apps, condition)),
         *[replace(stored(name), delete_keys(draft.read(stored(name)), doomed, ["app_id"])) for name in children],

@@ -14,7 +14,8 @@ from martwright.operators.joins import lookup
 from martwright.operators.nesting import document_path, nest, unnest
 from martwright.operators.profiling import count_rows
 from martwright.plans.appstore.tables import Store, app_ids, read_store
-from martwright.sources.warehouse import Counts, Draft, Warehouse, Write, replace
+from martwright.sources.draft import Counts, Draft, Write, replace
+from martwright.sources.warehouse import Warehouse
 
 APPS = "documents.apps"
 APP_REVIEWS = "documents.app_reviews"

@@ -7,7 +7,8 @@ from martwright.operators.profiling import count_rows
 from martwright.operators.quality import orphans
 from martwright.operators.shaping import stack, summary_table
 from martwright.plans.appstore.tables import FOREIGN_KEYS, ForeignKey, Store, read_store, stored
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.draft import Counts, Draft, replace
+from martwright.sources.warehouse import Warehouse
 
 VIOLATIONS = "quarantine.foreign_key_violations"
 REPORT = "audit.foreign_keys"

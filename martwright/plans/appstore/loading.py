@@ -9,8 +9,9 @@ from martwright.operators.quality import check_primary_key, require
 from martwright.operators.shaping import summary_table
 from martwright.plans.appstore.tables import TABLE_SCHEMAS, stored
 from martwright.sources.delimited import read_csv
+from martwright.sources.draft import Counts, Draft, append
 from martwright.sources.files import exact_path
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append
+from martwright.sources.warehouse import Warehouse
 
 LOADED_FILES = "audit.loaded_files"
 _LOADED_FILES_SCHEMA = "table_name string, path string"

@@ -8,8 +8,9 @@ from martwright.operators.joins import lookup, with_children, without_children
 from martwright.operators.ranking import top_k
 from martwright.operators.shaping import stack
 from martwright.plans.appstore.tables import read_store
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.warehouse import Warehouse
 
 REVIEWS_BY_AUTHOR = "lookup.reviews_by_author"
 APPS_BY_RATING = "lookup.apps_by_rating"

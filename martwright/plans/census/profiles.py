@@ -14,8 +14,9 @@ from martwright.operators.shaping import with_column_once
 from martwright.operators.skew import spread
 from martwright.plans.census.staging import PROFILES
 from martwright.session import materialize
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.warehouse import Warehouse
 
 ALL_PROFILES = "mart.profiles"
 UNUSED_RULES = "audit.unused_rules"

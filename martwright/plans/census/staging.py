@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from martwright.operators.shaping import conform, stack
 from martwright.session import in_parallel
 from martwright.sources.delimited import read_csv_by_header
+from martwright.sources.draft import Counts, Draft, Write, replace
 from martwright.sources.tables import SCHEMAS
-from martwright.sources.warehouse import Counts, Draft, Warehouse, Write, replace
+from martwright.sources.warehouse import Warehouse
 
 PROFILES = ("demographics", "housing", "economics", "social")
 

@@ -1,6 +1,6 @@
 """Reports on the health of the mart's keys. They describe problems and never raise."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import month_of
@@ -8,15 +8,18 @@ from martwright.operators.dedupe import keep_best_with_ties
 from martwright.operators.joins import lookup
 from martwright.operators.quality import check_foreign_key, check_not_null, check_unique
 from martwright.operators.shaping import stack
+from martwright.operators.skew import measured
 from martwright.plans.epidemic.mart import CASE_KEY
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.warehouse import Warehouse
 
 DUPLICATE_KEYS = "audit.duplicate_case_keys"
 DUPLICATE_ROWS = "audit.duplicate_case_rows"
 
-# 2^14 registers give a standard error of 0.8%.
+# Sketches of 2^14 entries are exact up to that many values, and have a standard error of 0.8% beyond.
 SKETCH_BITS = 14
+SKETCH_MERGERS = 256
 
 
 def check_keys(locations: DataFrame, cases: DataFrame) -> DataFrame:
@@ -43,9 +46,28 @@ def describe_keys(cases: DataFrame) -> DataFrame:
     )
 
 
+def estimate_keys(cases: DataFrame) -> DataFrame:
+    """Per ``month``: the exact ``row_count``, ``approx_locations`` and ``approx_keys``.
+
+    A theta sketch depends on the set of values alone, whereas Spark's HLL sketch also depends on their order.
+    The tasks' sketches are merged in two steps, so that those of a busy month do not all meet in one task.
+    """
+    month = month_of(F.col("last_update")).alias("month")
+    parts = cases.groupBy(month, F.spark_partition_id() % SKETCH_MERGERS).agg(
+        F.count("*").alias("rows"),
+        F.theta_sketch_agg("location_id", SKETCH_BITS).alias("locations"),
+        F.theta_sketch_agg(F.xxhash64(*CASE_KEY), SKETCH_BITS).alias("keys"),
+    )
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(f"approx_{name}")
+        for name in ("locations", "keys")
+    ]
+    return parts.groupBy("month").agg(F.sum("rows").alias("row_count"), *estimates)
+
+
 def report_duplicates(draft: Draft, cases: DataFrame) -> Counts:
     """Store the full rows whose key repeats, and a summary of each such key."""
-    repeated = cases.groupBy(CASE_KEY).count().where("count > 1").select(CASE_KEY)
+    repeated = measured(cases.groupBy(CASE_KEY).count().where("count > 1").select(CASE_KEY))
     written = draft.write(replace(DUPLICATE_ROWS, lookup(cases, repeated, CASE_KEY, "semi", nulls_match=True)))
     return written | draft.write(replace(DUPLICATE_KEYS, describe_keys(draft.read(DUPLICATE_ROWS))))
 
@@ -82,14 +104,5 @@ def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, and estimated distinct locations and keys, per month. Only small sketches are shuffled."""
-
-    def estimate(value: Column | str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-
-    cases = read_table(spark, data_dir, "cases")
-    return cases.groupBy(month_of(F.col("last_update")).alias("month")).agg(
-        F.count("*").alias("row_count"),
-        estimate("location_id").alias("approx_locations"),
-        estimate(F.xxhash64(*CASE_KEY)).alias("approx_keys"),
-    )
+    """Rows, and estimated distinct locations and keys, per month: a health check that shuffles only sketches."""
+    return estimate_keys(read_table(spark, data_dir, "cases"))

@@ -12,8 +12,9 @@ from martwright.operators.changes import merge_by_key, upsert
 from martwright.operators.dedupe import keep_greatest
 from martwright.operators.quality import check_foreign_key, check_primary_key, require, require_balance
 from martwright.operators.shaping import conform, stack
+from martwright.sources.draft import Counts, Draft, append, replace, replace_partitions
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace, replace_partitions
+from martwright.sources.warehouse import Warehouse
 
 LOCATIONS = "mart.locations"
 CASES = "mart.cases"

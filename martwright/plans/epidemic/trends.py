@@ -12,7 +12,7 @@ from martwright.plans.resolution.merging import repoint_facts, resolve_dimension
 from martwright.sources.tables import read_table
 
 # Quantiles are off by at most one part in this many of a group's rows.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 500
 
 
 def _confirmed_series(cases: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import delete_where
 from martwright.operators.dedupe import keep_greatest
 from martwright.operators.quality import check_unique, key_usage, require
-from martwright.plans.epidemic.mart import CASE_KEY, CASES, LOCATIONS, MEASURES
+from martwright.plans.epidemic.mart import CASES, CASE_KEY, LOCATIONS, MEASURES
+from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
+from martwright.sources.warehouse import Warehouse
 
 
 def one_fact_per_key(cases: DataFrame) -> DataFrame:

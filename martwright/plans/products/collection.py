@@ -15,8 +15,9 @@ from martwright.operators.shaping import stack
 from martwright.plans.products.search import find, text_fields
 from martwright.session import materialize
 from martwright.sources.documents import read_documents
+from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
+from martwright.sources.warehouse import Warehouse
 
 RESTORED = "staging.products"
 PRODUCTS = "products.documents"

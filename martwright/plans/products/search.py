@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.documents import (
-    field_matches,
-    may_hold_string,
-    number_field,
-    string_field,
-    strings_field,
-)
+from martwright.functions.documents import field_matches, may_hold_string, number_field, string_field, strings_field
 from martwright.operators.parsing import parse_json_objects
 from martwright.operators.ranking import number_rows, top_k
 from martwright.session import materialize

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from martwright.operators.graph import PropertyGraph, node_id
 from martwright.operators.quality import require
 from martwright.operators.shaping import stack
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.warehouse import Warehouse
 
 NODES = "graph.nodes"
 EDGES = "graph.edges"

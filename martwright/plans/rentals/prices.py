@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from martwright.functions.numerals import is_finite
 from martwright.operators.joins import lookup
 from martwright.session import in_parallel, materialize
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,9 @@ from martwright.plans.epidemic.mart import CASES, LOCATIONS
 from martwright.plans.resolution.merging import CROSSWALK, move_facts
 from martwright.plans.resolution.states import EXPANDED, expand_codes, patch_states
 from martwright.plans.resolution.survivors import best_per_point, build_crosswalk, suspected_duplicates
+from martwright.sources.draft import Counts, Draft, replace, text_lines
 from martwright.sources.tables import SCHEMAS, read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace, text_lines
+from martwright.sources.warehouse import Warehouse
 
 CANDIDATE_SURVIVORS = "resolved.candidate_survivors"
 SURVIVOR_SCHEMA = f"{SCHEMAS['locations']}, candidate_count bigint"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.changes import holds
 from martwright.operators.joins import lookup
+from martwright.operators.skew import measured
 from martwright.plans.resolution.states import standardize
 from martwright.plans.resolution.survivors import POINT, has_point
 from martwright.session import materialize
@@ -38,7 +39,7 @@ def describe_locations(locations: DataFrame) -> DataFrame:
 
     standard = standardize(locations)
     states = standard.where(has_point()).groupBy(POINT).agg(F.count_distinct(F.struct("country", "state")).alias("n"))
-    default_points = states.where(F.col("n") > MAX_STATES_AT_POINT)
+    default_points = measured(states.where(F.col("n") > MAX_STATES_AT_POINT))
     local_name = F.coalesce("admin2", "city")
     described = lookup(standard, default_points, POINT, "left").select(
         "id",

@@ -13,18 +13,14 @@ from martwright.operators.quality import (
     require_balance,
 )
 from martwright.operators.shaping import conform
-from martwright.plans.epidemic.mart import CASE_KEY, CASES, LOCATIONS
+from martwright.plans.epidemic.mart import CASES, CASE_KEY, LOCATIONS
 from martwright.plans.epidemic.upkeep import one_fact_per_key
 from martwright.plans.resolution.states import standardize, state_frequencies
-from martwright.plans.resolution.survivors import (
-    best_per_point,
-    build_crosswalk,
-    choose_survivors,
-    count_blocks,
-)
+from martwright.plans.resolution.survivors import best_per_point, build_crosswalk, choose_survivors, count_blocks
 from martwright.session import materialize
+from martwright.sources.draft import Counts, Draft, replace, text_lines
 from martwright.sources.tables import SCHEMAS, read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace, text_lines
+from martwright.sources.warehouse import Warehouse
 
 RESOLVED_LOCATIONS = "resolved.locations"
 RESOLVED_CASES = "resolved.cases"

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from martwright.functions.text import look_up, strip
 from martwright.operators.changes import update_where
 from martwright.operators.shaping import conform
+from martwright.sources.draft import Counts, Draft, replace, text_lines
 from martwright.sources.tables import SCHEMAS, read_table
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace, text_lines
+from martwright.sources.warehouse import Warehouse
 
 EXPANDED = "resolved.expanded_states"
 UNKNOWN_CODES = "quarantine.state_codes"

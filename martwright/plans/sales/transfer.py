@@ -9,8 +9,9 @@ from martwright.operators.profiling import profile_tables
 from martwright.operators.quality import require_balance
 from martwright.session import in_parallel
 from martwright.sources.delimited import read_csv, write_csv
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.files import Folder
-from martwright.sources.warehouse import Counts, Draft, Warehouse, replace
+from martwright.sources.warehouse import Warehouse
 
 TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 

@@ -12,148 +12,33 @@ A job that stops or fails an audit leaves nothing visible. A warehouse takes one
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
-from typing import Literal
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.session import in_parallel, work_folder
+from martwright.session import work_folder
+from martwright.sources import catalog
+from martwright.sources.draft import Counts, Draft, StoredTable, replace
 from martwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-Counts = dict[str, int]
 
+@dataclass
+class _AppliedChange:
+    sequence: int
+    counts: Counts
+    tables: list[str]
 
-@dataclass(frozen=True)
-class Write:
-    """Rows bound for a table named ``namespace.table``."""
 
-    table: str
-    rows: DataFrame
-    mode: Literal["replace", "append", "replace_partitions"]
-    partition_by: str | None = None
-    format: str = "parquet"
-
-
-def replace(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
-    """Create or replace a table; ``rows`` may come from the table itself, whose partitioning is then kept."""
-    return Write(table, rows, "replace", partition_by)
-
-
-def append(table: str, rows: DataFrame, partition_by: str | None = None) -> Write:
-    """Add rows without rewriting the stored ones. Omitted columns become null."""
-    return Write(table, rows, "append", partition_by)
-
-
-def replace_partitions(table: str, rows: DataFrame) -> Write:
-    """Replace those partitions of a partitioned table that occur in ``rows``, and keep the others."""
-    return Write(table, rows, "replace_partitions")
-
-
-def text_lines(table: str, rows: DataFrame) -> Write:
-    """Like ``replace``, but as one line of JSON per row, for people and tools that do not read Parquet."""
-    return Write(table, rows, "replace", format="json")
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Where a table's rows are. ``base`` and ``folders`` are relative to the warehouse."""
-
-    schema: dict
-    format: str
-    base: str
-    folders: list[str]
-    partition_by: str | None
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-class Draft:
-    """The tables as a running job sees them: the published ones, and its own unpublished writes."""
-
-    def __init__(self, spark: SparkSession, root: Folder, tables: Mapping[str, StoredTable]):
-        self.spark = spark
-        self.tables = dict(tables)
-        self._root = root
-
-    def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
-        """A table. If it does not exist yet, no rows of the schema ``or_empty``, or without one an error."""
-        if name not in self.tables:
-            if or_empty is None:
-                raise KeyError(f"No table {name} in {self._root.location}")
-            return self.spark.read.schema(or_empty).parquet().limit(0)
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.format(table.format).schema(schema)
-        folders = [self._root.path(folder) for folder in table.folders]
-        if table.partition_by and folders:
-            return reader.load(folders, basePath=self._root.path(table.base)).select(schema.names)
-        return reader.load(folders)
-
-    def declare(self, name: str, schema: StructType | str) -> None:
-        """Create an empty table, unless there is one of that name."""
-        if name not in self.tables:
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-            self.tables[name] = StoredTable(declared.jsonValue(), "parquet", name.replace(".", "/"), [], None)
-
-    def write(self, *writes: Write) -> Counts:
-        """Run the writes side by side, and return the number of rows that each wrote."""
-        results = in_parallel(self.spark, self._write, writes)
-        self.tables.update({write.table: table for write, (table, _) in zip(writes, results)})
-        return {write.table: row_count for write, (_, row_count) in zip(writes, results)}
-
-    def name_partitions(self, name: str, source: str, values: Collection[str], columns: Sequence[str]) -> None:
-        """Make some partitions of ``source`` a table of their own, so one pass can fill several tables."""
-        table = self.tables[source]
-        schema = StructType.fromJson(table.schema)
-        self.tables[name] = StoredTable(
-            StructType([schema[column] for column in columns]).jsonValue(),
-            table.format,
-            table.base,
-            [folder for folder in table.folders if _partition_of(folder) in values],
-            table.partition_by if table.partition_by in columns else None,
-        )
-
-    def _write(self, write: Write) -> tuple[StoredTable, int]:
-        old = self.tables.get(write.table)
-        rows, base, partition_by = write.rows, write.table.replace(".", "/"), write.partition_by
-        extends_old = old is not None and write.mode != "replace"
-        if extends_old:
-            rows, base, partition_by = _fit(write, StructType.fromJson(old.schema)), old.base, old.partition_by
-        elif old and not partition_by and old.partition_by in rows.columns:
-            partition_by = old.partition_by
-        if write.mode == "replace_partitions" and not partition_by:
-            raise ValueError(f"{write.table} is not a partitioned table")
-
-        load = f"{base}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            self._root.path(load), write.format, partitionBy=partition_by, ignoreNullFields=False
-        )
-
-        folders = self._root.matching(f"{load}/{partition_by}=*") if partition_by else [load]
-        if extends_old:
-            superseded = set(map(_partition_of, folders)) if write.mode == "replace_partitions" else ()
-            added = folders if written.get["rows"] else []
-            folders = [folder for folder in old.folders if _partition_of(folder) not in superseded] + added
-        schema = rows.schema.toNullable().jsonValue()
-        return StoredTable(schema, write.format, base, folders, partition_by), written.get["rows"]
-
-
-def _fit(write: Write, schema: StructType) -> DataFrame:
-    unknown = [name for name in write.rows.columns if name not in schema.names]
-    if unknown:
-        raise ValueError(f"{write.table} has no column {', '.join(unknown)}")
-    omitted = [field for field in schema if field.name not in write.rows.columns]
-    return write.rows.select("*", *[F.lit(None).alias(field.name) for field in omitted]).to(schema)
+@dataclass
+class _Contents:
+    version: int = 0
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    changes: dict[str, _AppliedChange] = field(default_factory=dict)
+    catalog_names: dict[str, str] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -169,12 +54,12 @@ class Warehouse:
         """A new, empty warehouse in the shared work folder."""
         return cls(spark, work_folder(spark, purpose), f"scratch_{purpose}")
 
+    def tables(self) -> dict[str, StoredTable]:
+        return self._published().tables
+
     def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
         """Like ``Draft.read``, as published now. Later changes do not affect the returned DataFrame."""
-        return self._draft(self._published()).read(table, or_empty)
-
-    def tables(self) -> dict[str, StoredTable]:
-        return self._draft(self._published()).tables
+        return Draft(self.spark, self.root, self.tables()).read(table, or_empty)
 
     def store(self, tables: Mapping[str, DataFrame]) -> Counts:
         """Create or replace several tables together."""
@@ -192,73 +77,59 @@ class Warehouse:
         With a ``change_id`` the job takes effect once: later calls only return the counts of the first.
         A series of batches shares one id, and numbers them with an ascending ``sequence``.
         """
-        state = self._published()
-        record = state["changes"].get(change_id)
-        if record is None or record["sequence"] < sequence:
-            draft = self._draft(state)
+        contents = self._published()
+        change = contents.changes.get(change_id)
+        if change is None or change.sequence < sequence:
+            draft = Draft(self.spark, self.root, contents.tables)
             counts = job(draft, *args, **kwargs)
-            tables = {name: asdict(table) for name, table in draft.tables.items()}
-            changed = [name for name in tables if tables[name] != state["tables"].get(name)]
-            record = {"sequence": sequence, "counts": counts, "tables": changed}
-            changes = state["changes"] | ({change_id: record} if change_id else {})
-            self._publish(state | {"tables": tables, "changes": changes})
-            log.info("%s: %s", change_id or job.__name__, counts)
+            changed = [name for name, table in draft.tables.items() if table != contents.tables.get(name)]
+            change = _AppliedChange(sequence, counts, changed)
+            contents.tables = draft.tables
+            if change_id:
+                contents.changes[change_id] = change
+            self._publish(contents)
+            log.info("%s: %s", change_id or getattr(job, "__name__", "job"), counts)
         # Repeated for a change that was applied before, in case that run stopped right after publishing.
-        self._bind(name for name in record["tables"] if name in state["exposed"])
-        return record["counts"]
+        self._bind(contents, change.tables)
+        return change.counts
+
+    def catalog_name(self, table: str) -> str:
+        return f"{self.name}_{table}"
 
     def expose(self, *tables: str) -> None:
         """Make tables available to SQL under their ``catalog_name``, now and after every later change."""
-        state = self._published()
-        if not set(tables) <= set(state["exposed"]):
-            self._publish(state | {"exposed": sorted({*state["exposed"], *tables})})
-        self._bind(tables)
+        contents = self._published()
+        if missing := set(tables) - set(contents.tables):
+            raise KeyError(f"No table {', '.join(sorted(missing))} in {self.root.location}")
+        contents.catalog_names |= {table: self.catalog_name(table) for table in tables}
+        self._publish(contents)
+        self._bind(contents, tables)
 
     def create_views(self, views: Mapping[str, str]) -> None:
-        """Create or replace catalog views, given as ``namespace.view`` and Spark SQL."""
-        for namespace in {name.partition(".")[0] for name in views}:
-            location = self.root.path(f"_catalog/{namespace}").replace("'", r"\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{namespace} LOCATION '{location}'")
-        statements = [f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {views[name]}" for name in views]
-        in_parallel(self.spark, self.spark.sql, statements)
-
-    def catalog_name(self, table: str) -> str:
-        return f"{self.name}_{table}"
+        """Create or replace catalog views over exposed tables, given as ``namespace.view`` and Spark SQL."""
+        catalog.create_views(self.spark, self.root, {self.catalog_name(name): sql for name, sql in views.items()})
 
     def unused_loads(self) -> list[str]:
         """Folders that no table uses any more. A retention policy may remove them while no job runs."""
         in_use = {"/".join(folder.split("/")[:3]) for table in self.tables().values() for folder in table.folders}
         return [self.root.path(load) for load in self.root.matching("*/*/load=*") if load not in in_use]
 
-    def _bind(self, names: Iterable[str]) -> None:
-        if names := list(names):
-            tables = self.tables()
-            self.create_views({name: self._select_all(tables[name]) for name in names})
-
-    def _select_all(self, table: StoredTable) -> str:
-        columns = ", ".join(
-            f"CAST({f'`{field.name}`' if table.folders else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS `{field.name}`"
-            for field in StructType.fromJson(table.schema)
-        )
-        if not table.folders:
-            return f"SELECT {columns} WHERE false"
-        base = self.root.path(table.base)
-        loads = ",".join(folder.removeprefix(f"{table.base}/") for folder in table.folders)
-        options = f"WITH (basePath = {base!r})" if table.partition_by else ""
-        return f"SELECT {columns} FROM {table.format}.`{base}/{{{loads}}}` {options}"
+    def _bind(self, contents: _Contents, tables: Iterable[str]) -> None:
+        views = {
+            contents.catalog_names[name]: catalog.select_all(self.root, contents.tables[name])
+            for name in tables
+            if name in contents.catalog_names
+        }
+        catalog.create_views(self.spark, self.root, views)
 
-    def _draft(self, state: dict) -> Draft:
-        tables = {name: StoredTable(**table) for name, table in state["tables"].items()}
-        return Draft(self.spark, self.root, tables)
-
-    def _published(self) -> dict:
+    def _published(self) -> _Contents:
         latest = self.root.matching("_published/*.json", last_only=True)
-        if not latest:
-            return {"version": 0, "tables": {}, "changes": {}, "exposed": []}
-        return json.loads(self.root.read_text(latest[0]))
-
-    def _publish(self, state: dict) -> None:
-        """Raises ``FileExistsError`` if another writer has published since ``state`` was read."""
-        version = state["version"] + 1
-        self.root.create_text(f"_published/{version:010d}.json", json.dumps(state | {"version": version}))
+        contents = _Contents(**json.loads(self.root.read_text(latest[0]))) if latest else _Contents()
+        contents.tables = {name: StoredTable(**table) for name, table in contents.tables.items()}
+        contents.changes = {name: _AppliedChange(**change) for name, change in contents.changes.items()}
+        return contents
+
+    def _publish(self, contents: _Contents) -> None:
+        """Raises ``FileExistsError`` if another writer has published since ``contents`` were read."""
+        contents.version += 1
+        self.root.create_text(f"_published/{contents.version:010d}.json", json.dumps(asdict(contents)))

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.sources.draft import Counts, Draft
 from martwright.sources.tables import SCHEMAS
-from martwright.sources.warehouse import Counts, Draft, Warehouse
+from martwright.sources.warehouse import Warehouse
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.epidemic.staging import LINES, stage_lines
+from martwright.sources.draft import Counts, Draft, append
 from martwright.sources.lines import number_lines, with_file_positions
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append
+from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
 
 append_lines = partial(stage_lines, write=append)

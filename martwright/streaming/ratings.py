@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.changes import merge_by_key
 from martwright.plans.appstore.changes import UNCOUNTED_REVIEWS, judge_reviews
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
+from martwright.sources.draft import Counts, Draft, append, replace
+from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
 
 RATINGS = "live.app_ratings"

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.changes import merge_by_key
 from martwright.operators.dedupe import keep_greatest
 from martwright.plans.epidemic.mart import MEASURES
+from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import SCHEMAS
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
+from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
 
 LATEST_SNAPSHOTS = "live.latest_snapshots"

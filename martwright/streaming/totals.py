@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.joins import lookup
 from martwright.operators.shaping import stack
 from martwright.session import materialize
-from martwright.sources.warehouse import Counts, Draft, Warehouse, append, replace
+from martwright.sources.draft import Counts, Draft, append, replace
+from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
 
 TOTALS = "live.country_day_totals"

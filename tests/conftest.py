@@ -44,7 +44,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is small enough to broadcast or to fit one task, so operators take their large-data paths."""
+    """Nothing is small enough to broadcast or to read in one task, so operators take their large-data paths."""
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxPartitionBytes": "2048",

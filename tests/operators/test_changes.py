@@ -34,13 +34,13 @@ def test_upsert_replaces_whole_rows_and_keeps_the_column_order(spark):
     assert_rows(upsert(stored, changed, ["id"]), [(None, 1), ("kept", 2), ("new", 3)])
 
 
-@pytest.mark.parametrize("task_bytes", ["1k", "128m"])
-def test_merging_a_small_batch_into_a_large_table_leaves_other_rows_unshuffled(spark, task_bytes):
+@pytest.mark.parametrize("threshold", ["1k", "10m"])
+def test_merging_a_small_batch_into_a_large_table_leaves_other_rows_unshuffled(spark, threshold):
     stored = spark.range(1000).withColumn("n", F.lit(1))
     batch = frame(spark, "id bigint, n int", [(7, 2), (7, 3), (-1, 5)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         merged = merge_by_key(stored, batch, "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    assert ("LeftAnti" in physical_plan(merged)) == (task_bytes == "1k")
+    assert ("LeftAnti" in physical_plan(merged)) == (threshold == "1k")
     assert_rows(merged, (dict.fromkeys(range(1000), 1) | {7: 6, -1: 5}).items())
 
 

@@ -42,6 +42,15 @@ def test_patterns_give_one_row_per_path_on_a_stored_graph(warehouse, listings):
     assert_rows(with_both, [(1, 1, "Kit", 1, 1), (2, 1, "Kit", 2, 1)])
 
 
+def test_a_pattern_can_be_anchored_at_one_node_or_follow_any_edge_type(listings):
+    graph = listing_graph(listings)
+    of_one_host = patterns.cheapest_per_host(graph.anchored_at("HOSTS", "Host:1"), 10)
+    assert_rows(of_one_host.select("host_id", "rank_no", "listing_id"), [(1, 1, 1), (1, 2, 2)])
+    assert_rows(patterns.first_reviewers(graph.anchored_at("REVIEWS", "Listing:3"), 1), [(3, 1, 3, "Lee", 4)])
+    into_listing = graph.edges_of(dst=graph.nodes_of("Listing").where("node_id = 'Listing:2'"))
+    assert_rows(into_listing.select("src"), [("Host:1",), ("Review:4",)])
+
+
 def test_deleting_nodes_takes_their_edges_and_nothing_else(warehouse, listings):
     warehouse.apply(store_graph, listing_graph(listings))
     assert warehouse.apply(delete_nodes, F.col("listing_id") == 1) == {"deleted_nodes": 1, "deleted_edges": 6}

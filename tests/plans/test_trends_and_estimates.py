@@ -2,8 +2,11 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from martwright.plans.epidemic import trends
-from martwright.plans.epidemic.audits import approx_key_audit
+from martwright.plans.epidemic.audits import approx_key_audit, estimate_keys
 from martwright.plans.epidemic.inspection import preview_seasons
 from tests.support import assert_rows, data_folder, frame, run_sql
 
@@ -43,6 +46,14 @@ def test_sketched_key_counts_are_within_five_percent(spark, data_dir):
             assert all(abs(got - true) <= max(2, 0.05 * true) for got, true in zip(estimate[2:], exact[2:]))
 
 
+def test_repeating_and_reordering_facts_changes_only_the_row_count(spark):
+    time = F.lit("2020-06-02").cast("timestamp_ntz")
+    cases = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("location_id"), time.alias("last_update"))
+    once, twice = estimate_keys(cases.coalesce(1)).first(), estimate_keys(cases.union(cases).repartition(5)).first()
+    assert (once.row_count, twice.row_count) == (100_000, 200_000)
+    assert once[2:] == twice[2:] == pytest.approx((99_999, 100_000), rel=0.05)
+
+
 def test_sketched_quantiles_are_real_values_within_one_percent_of_their_rank(spark, data_dir):
     sql = """
         SELECT country, list(incident_rate ORDER BY incident_rate)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.quality import AuditError, check_unique, require
-from martwright.sources.warehouse import Warehouse, append, replace, replace_partitions, text_lines
+from martwright.sources.draft import append, compact, replace, replace_partitions, text_lines
+from martwright.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_rows, frame, physical_plan, stopping_at_publication
 
 SCHEMA = "kind string, n bigint"
@@ -89,6 +90,15 @@ def test_only_the_written_partitions_are_replaced(spark, filled):
     assert "PartitionFilters: [isnotnull(kind" in physical_plan(filled.read("t.x").where("kind = 'a'"))
 
 
+@pytest.mark.parametrize("partition_by", [None, "kind"])
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by):
+    for _ in range(3):
+        warehouse.apply(write, append("t.x", frame(spark, SCHEMA, ROWS), partition_by))
+    warehouse.apply(compact, "t.x")
+    assert_rows(warehouse.read("t.x"), ROWS * 3)
+    assert len(warehouse.read("t.x").inputFiles()) <= 2
+
+
 def test_named_partitions_are_tables_that_can_be_empty_and_grow(spark, warehouse):
     def split(draft):
         counts = draft.write(replace("t.all", frame(spark, SCHEMA, ROWS), partition_by="kind"))
@@ -110,7 +120,7 @@ def test_views_follow_later_changes(spark, filled):
     filled.expose("t.x")
     filled.create_views({"reports.total": "SELECT sum(n) AS total FROM test_t.x"})
     assert_rows(spark.table("test_reports.total"), [(3,)])
-    reopened = Warehouse(spark, filled.root.location, filled.name)
+    reopened = Warehouse(spark, filled.root.location)
     reopened.apply(double_both)
     reopened.apply(write, append("t.x", frame(spark, SCHEMA, ROWS)))
     assert_rows(spark.table("test_reports.total"), [(9,)])
