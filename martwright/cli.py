@@ -7,12 +7,8 @@ from collections.abc import Sequence
 
 from martwright.discovery import find_queries
 from martwright.operators.profiling import profile_columns
-from martwright.plans.census.staging import PROFILES, as_profile_lines, stage_profiles, staged_profiles
-from martwright.plans.refresh import refresh
+from martwright.plans.refresh import refresh_from_files
 from martwright.session import build_session
-from martwright.sources.delimited import read_csv
-from martwright.sources.lines import read_lines
-from martwright.sources.tables import SCHEMAS
 from martwright.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 20
@@ -33,15 +29,10 @@ def run_query(options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def refresh_from_files(options: argparse.Namespace) -> None:
+def run_refresh(options: argparse.Namespace) -> None:
     """Build a whole warehouse from CSV files, resuming a stopped run of the same id."""
-    spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse, options.name)
-    census_files = {profile: f"{options.census}/{profile}*" for profile in PROFILES}
-    warehouse.apply(stage_profiles, census_files, change_id=f"{options.run_id}/census")
-    profile_lines = as_profile_lines(staged_profiles(warehouse))
-    rules = read_csv(spark, options.rules, SCHEMAS["profile_rules"])
-    refresh(warehouse, options.run_id, read_lines(spark, options.reports), profile_lines, rules).show()
+    warehouse = Warehouse(build_session(), options.warehouse, options.name)
+    refresh_from_files(warehouse, options.run_id, options.reports, options.census, options.rules).show()
 
 
 def show_table(options: argparse.Namespace) -> None:
@@ -72,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder to write the whole result to")
     query.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show without --output")
 
-    rebuild = command("refresh", refresh_from_files)
+    rebuild = command("refresh", run_refresh)
     rebuild.add_argument("--reports", required=True, help="folder of MM-DD-YYYY.csv files")
     rebuild.add_argument("--census", required=True, help="folder of CSV files or folders named by profile")
     rebuild.add_argument("--rules", required=True, help="CSV file of classification rules")

@@ -69,6 +69,7 @@ def _local_leaders(edges: DataFrame, edge_count: int, pass_no: int) -> DataFrame
         import numpy as np
         import pyarrow as pa
 
+        # Number the chunk's nodes from 0 in order of rank, so that the lowest number is the best leader.
         a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
         nodes, seen_at, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         ranks = np.concatenate([rank_a, rank_b])[seen_at]
@@ -76,6 +77,7 @@ def _local_leaders(edges: DataFrame, edge_count: int, pass_no: int) -> DataFrame
         nodes, ranks = nodes[by_rank], ranks[by_rank]
         left, right = np.argsort(by_rank)[ends].reshape(2, -1)
 
+        # Hook each edge's higher end under its lower, shorten the pointers, and go on with the edges left open.
         leader = np.arange(len(nodes))
         while len(left):
             np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))

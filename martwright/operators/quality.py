@@ -4,7 +4,9 @@ A check is a lazy one-row DataFrame of ``check_name``, ``checked_rows``, ``viola
 checks to report them, ``measure`` them for their counts, or ``require`` them to stop a job before it publishes.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ def check_unique(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_primary_key(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``check_unique``, but every row with a null in its key is a violation."""
-    allowed = F.when(F.exists(F.array(*map(F.isnull, keys)), lambda is_null: is_null), 0).otherwise(1)
+    allowed = F.when(reduce(operator.or_, map(F.isnull, keys)), 0).otherwise(1)
     return _check(name, _rows_per_key(rows, keys), F.sum("_rows"), F.sum(F.col("_rows") - allowed))
 
 

@@ -115,6 +115,7 @@ def build_profiles(draft: Draft, lines: DataFrame, rules: DataFrame, locations:
     With ``locations``, also count the rows whose country is not in that dimension.
     """
     classified = materialize(classify_lines(spread(lines), rules), "classified-lines")
+    # The column ``table`` only routes rows to folders, and the published tables leave it out.
     table = F.when(F.col("profile").isin(*PROFILES), F.col("profile")).otherwise("other")
     counts = draft.write(
         replace(ALL_PROFILES, profile_rows(classified).withColumn("table", table), partition_by="table"),
@@ -136,6 +137,7 @@ def build_profiles(draft: Draft, lines: DataFrame, rules: DataFrame, locations:
 
 
 def read_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``classify_lines`` over the input tables."""
     lines = spread(read_table(spark, data_dir, "census_profiles"))
     return classify_lines(lines, read_table(spark, data_dir, "profile_rules"))
 

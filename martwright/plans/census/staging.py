@@ -1,7 +1,5 @@
 """Loading census profile files, whose headers are not usable as column names."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from martwright.operators.shaping import conform, stack
 from martwright.session import in_parallel
 from martwright.sources.delimited import read_csv_by_header
 from martwright.sources.draft import Counts, Draft, Write, replace
+from martwright.sources.files import Folder
 from martwright.sources.tables import SCHEMAS
 from martwright.sources.warehouse import Warehouse
 
@@ -23,16 +22,23 @@ HEADER_NAMES = {
 }
 
 
-def stage_profiles(draft: Draft, files: Mapping[str, str]) -> Counts:
-    """Load each profile's CSV files into ``staging.<profile>``. Figures stay text, since they are decorated."""
+def stage_profiles(draft: Draft, folder: str) -> Counts:
+    """Load ``staging.<profile>`` from the CSV files or subfolders whose names start with that profile.
+
+    Figures stay text, since they are decorated.
+    """
+    delivery = Folder(draft.spark, folder)
 
     def load(profile: str) -> Write:
-        rows = read_csv_by_header(draft.spark, files[profile])
+        paths = [delivery.path(name) for name in delivery.matching(f"{profile}*")]
+        if not paths:
+            raise FileNotFoundError(delivery.path(f"{profile}*"))
+        rows = read_csv_by_header(draft.spark, paths)
         if "line_no" in rows.columns:
             rows = rows.withColumn("line_no", F.col("line_no").cast("bigint"))
         return replace(f"staging.{profile}", rows.select(F.lit(profile).alias("profile"), "*"))
 
-    return draft.write(*in_parallel(draft.spark, load, files))
+    return draft.write(*in_parallel(draft.spark, load, PROFILES))
 
 
 def staged_profiles(tables: Warehouse | Draft) -> DataFrame:

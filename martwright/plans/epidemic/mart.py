@@ -115,7 +115,7 @@ def build_mart(draft: Draft, *seasons: DataFrame) -> Counts:
     """Replace the locations and the facts. Facts are partitioned by month, so that merges rewrite little."""
     reports = unite_seasons(*seasons)
     dropped = Observation()
-    facts = _in_full_files(best_facts(reports)).observe(dropped, F.sum(F.col("versions") - 1).alias("duplicates"))
+    facts = in_full_files(best_facts(reports)).observe(dropped, F.sum(F.col("versions") - 1).alias("duplicates"))
     written = draft.write(
         replace(CASES, facts.drop("versions"), partition_by="month"),
         replace(LOCATIONS, as_locations(best_places(reports))),
@@ -157,12 +157,12 @@ def merge_reports(draft: Draft, *seasons: DataFrame) -> Counts:
     )
     if written[CASE_CHANGES]:
         merged = upsert(stored, draft.read(CASE_CHANGES).drop("change"), PLACE_AND_TIME)
-        draft.write(replace_partitions(CASES, _in_full_files(merged)))
+        draft.write(replace_partitions(CASES, in_full_files(merged)))
     _require_sound_keys(draft.read(LOCATIONS), draft.read(CASES).where(in_batch_months))
     return {**tally.get, "quarantined": written[UNUSABLE_REPORTS]}
 
 
-def _in_full_files(facts: DataFrame) -> DataFrame:
+def in_full_files(facts: DataFrame) -> DataFrame:
     """Gather each month into evenly sized tasks. Otherwise every task would write a sliver of every month."""
     return facts.hint("rebalance", "month")
 

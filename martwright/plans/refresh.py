@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.profiling import count_rows
 from martwright.plans.census.profiles import ALL_PROFILES, build_profiles
+from martwright.plans.census.staging import as_profile_lines, stage_profiles, staged_profiles
 from martwright.plans.epidemic.mart import CASES, LOCATIONS, build_mart
-from martwright.plans.epidemic.staging import REJECTED_LINES, REPORTS, stage_lines
+from martwright.plans.epidemic.staging import REJECTED_LINES, REPORTS, stage_folder, stage_lines
 from martwright.plans.reports.views import publish_views
 from martwright.plans.resolution.merging import RESOLVED_CASES, RESOLVED_LOCATIONS, merge_entities
-from martwright.sources.tables import read_table
+from martwright.sources.delimited import read_csv
+from martwright.sources.tables import SCHEMAS, read_table
 from martwright.sources.warehouse import Warehouse
 
 STAGE_TABLES = {
@@ -31,6 +33,21 @@ def refresh(
     with the same ``run_id`` resumes after the last finished stage; a new id rebuilds everything.
     """
     warehouse.apply(stage_lines, report_lines, change_id=f"{run_id}/staging")
+    return _build_from_staging(warehouse, run_id, profile_lines, rules)
+
+
+def refresh_from_files(warehouse: Warehouse, run_id: str, reports: str, census: str, rules: str) -> DataFrame:
+    """Like ``refresh``, from CSV files.
+
+    ``reports`` and ``census`` are folders, and ``rules`` is a file with the columns of ``profile_rules``.
+    """
+    warehouse.apply(stage_folder, reports, change_id=f"{run_id}/staging")
+    warehouse.apply(stage_profiles, census, change_id=f"{run_id}/census")
+    rule_table = read_csv(warehouse.spark, rules, SCHEMAS["profile_rules"])
+    return _build_from_staging(warehouse, run_id, as_profile_lines(staged_profiles(warehouse)), rule_table)
+
+
+def _build_from_staging(warehouse: Warehouse, run_id: str, profile_lines: DataFrame, rules: DataFrame) -> DataFrame:
     warehouse.apply(build_mart, warehouse.read(REPORTS), change_id=f"{run_id}/mart")
     warehouse.apply(merge_entities, change_id=f"{run_id}/resolution")
     locations = warehouse.read(RESOLVED_LOCATIONS)

@@ -70,6 +70,7 @@ def listing_graph(listings: DataFrame) -> PropertyGraph:
 
 
 def stored_graph(tables: Warehouse | Draft) -> PropertyGraph:
+    """The graph that ``store_graph`` wrote."""
     return PropertyGraph(tables.read(NODES), tables.read(EDGES))
 
 
@@ -90,6 +91,7 @@ def delete_nodes(draft: Draft, condition: Column) -> Counts:
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
+    """The graph of the input listings, derived on the fly."""
     return listing_graph(read_table(spark, data_dir, "listings"))
 
 

@@ -13,7 +13,7 @@ from martwright.operators.quality import (
     require_balance,
 )
 from martwright.operators.shaping import conform
-from martwright.plans.epidemic.mart import CASES, CASE_KEY, LOCATIONS
+from martwright.plans.epidemic.mart import CASE_KEY, CASES, LOCATIONS, in_full_files
 from martwright.plans.epidemic.upkeep import one_fact_per_key
 from martwright.plans.resolution.states import standardize, state_frequencies
 from martwright.plans.resolution.survivors import best_per_point, build_crosswalk, choose_survivors, count_blocks
@@ -68,8 +68,10 @@ def merge_locations(draft: Draft, locations: DataFrame) -> Counts:
 
 def move_facts(draft: Draft, old_locations: DataFrame, new_locations: DataFrame, into: str) -> Counts:
     """Re-point the mart's facts by the stored crosswalk, settle the collisions, and store them ``into`` a table."""
-    cases = conform(draft.read(CASES), SCHEMAS["cases"])
-    written = draft.write(replace(into, one_fact_per_key(repoint_facts(cases, draft.read(CROSSWALK)))))
+    # A moved fact's place key would name the wrong location.
+    cases, partition_by = draft.read(CASES).drop("place_key"), draft.tables[CASES].partition_by
+    facts = one_fact_per_key(repoint_facts(cases, draft.read(CROSSWALK)))
+    written = draft.write(replace(into, in_full_files(facts) if partition_by else facts, partition_by))
     moved = draft.read(into)
     orphans = require(
         check_unique("cases_primary_key", moved, CASE_KEY),

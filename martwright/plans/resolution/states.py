@@ -102,6 +102,7 @@ def patch_states(locations: DataFrame) -> DataFrame:
 
 
 def standardize(locations: DataFrame) -> DataFrame:
+    """Expand the US states, then patch. Running it again changes nothing."""
     return patch_states(expand_us_states(locations))
 
 

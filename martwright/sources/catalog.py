@@ -24,7 +24,15 @@ def select_all(root: Folder, table: StoredTable) -> str:
         casts.append(f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`")
     if not table.folders:
         return f"SELECT {', '.join(casts)} WHERE false"
-    base = root.path(table.base)
-    loads = ",".join(folder.removeprefix(f"{table.base}/") for folder in table.folders)
-    options = f"WITH (basePath = {base!r})" if table.partition_by else ""
-    return f"SELECT {', '.join(casts)} FROM {table.format}.`{base}/{{{loads}}}` {options}"
+    options = f"WITH (basePath = {root.path(table.base)!r})" if table.partition_by else ""
+    return f"SELECT {', '.join(casts)} FROM {table.format}.`{root.path(_one_path(root, table))}` {options}"
+
+
+def _one_path(root: Folder, table: StoredTable) -> str:
+    """A plain folder where one will do, since Spark logs a stack trace for every pattern that it resolves."""
+    if len(table.folders) == 1:
+        return table.folders[0]
+    load = min(table.loads)
+    if table.folders == root.matching(f"{load}/*=*"):
+        return load
+    return f"{table.base}/{{{','.join(folder.removeprefix(f'{table.base}/') for folder in table.folders)}}}"

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +28,17 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read files by column position, skipping each header. A malformed row fails the load."""
     # Spark reads both an empty field and "" as null, unless the null marker is text that never occurs.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return reader.schema(schema).csv(paths if isinstance(paths, str) else list(paths))
+    return reader.schema(schema).csv(paths)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, paths: str | list[str], infer_types: bool = False) -> DataFrame:
     """Read files of one undeclared layout, naming the columns after the header. Empty text becomes null."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, inferSchema=infer_types)
-    rows = reader.csv(path)
+    rows = reader.csv(paths)
     return rows.toDF(*[column_name(header) for header in rows.columns])
 
 

@@ -61,6 +61,11 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
+    @property
+    def loads(self) -> set[str]:
+        """The top folder of each write that the table draws on."""
+        return {"/".join(folder.split("/")[: self.base.count("/") + 2]) for folder in self.folders}
+
 
 class Draft:
     """The published tables, overlaid with the writes of one running job."""

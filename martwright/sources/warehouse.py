@@ -111,7 +111,7 @@ class Warehouse:
 
     def unused_loads(self) -> list[str]:
         """Folders that no table uses any more. A retention policy may remove them while no job runs."""
-        in_use = {"/".join(folder.split("/")[:3]) for table in self.tables().values() for folder in table.folders}
+        in_use = {load for table in self.tables().values() for load in table.loads}
         return [self.root.path(load) for load in self.root.matching("*/*/load=*") if load not in in_use]
 
     def _bind(self, contents: _Contents, tables: Iterable[str]) -> None:

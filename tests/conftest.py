@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Any join without a usable condition fails, in every job that a test runs.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving shows up any accidental conversion of wall-clock times.
             "spark.sql.session.timeZone": "America/Chicago",
         },
