@@ -11,9 +11,14 @@ from martwright.operators.quality import check_foreign_key
 from martwright.operators.skew import measured
 
 
-def node_id(label: str, raw_id: Column | str) -> Column:
+def node_id(label: str, raw: Column) -> Column:
     """``<label>:<raw id>``, so that equal raw ids under different labels stay apart; null for a null id."""
-    return F.concat(F.lit(f"{label}:"), (F.col(raw_id) if isinstance(raw_id, str) else raw_id).cast("string"))
+    return F.concat(F.lit(f"{label}:"), raw.cast("string"))
+
+
+def raw_id(label: str, node: str) -> Column:
+    """The inverse of ``node_id``, as text. It spares a pattern the join to nodes of which it needs only the id."""
+    return F.substr(node, F.lit(len(label) + 2))
 
 
 @dataclass(frozen=True)

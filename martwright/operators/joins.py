@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import fits_broadcast, hot_keys
+from martwright.operators.skew import fits_broadcast, hot_key_condition
+from martwright.session import materialize_counted
+
+MAX_BROADCAST_ROWS = 100_000
 
 
 def lookup(
@@ -22,27 +25,25 @@ def lookup(
     the join type has them, the other columns of ``dimension``.
 
     A dimension under the session's broadcast threshold is broadcast. Otherwise the hot keys of ``rows`` are
-    salted. Adaptive execution alone is not enough for that, because it leaves a skewed join as it is when
-    either side is already grouped on the key, or when the next step groups on it. Finding the hot keys takes
-    a pass over ``rows``. If those are costly to compute, name the table that they come from as ``skewed_like``.
+    split off, and only their few dimension rows are broadcast, so that hot rows are never shuffled. Adaptive
+    execution alone is not enough, because it leaves a skewed join as it is when either side is already grouped
+    on the key, or when the next step groups on it.
+
+    Finding the hot keys takes a pass over ``rows``. If those are costly to compute, name the table that they
+    come from as ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), keys, how, nulls_match)
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
-    if hot is None:
+    is_hot = hot_key_condition(rows if skewed_like is None else skewed_like, keys)
+    if is_hot is None:
         return _join(rows, dimension, keys, how, nulls_match)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop(*hot.columns)
-
-    # Unlike a random salt, this one is the same on a retry. The input partition tells exact copies apart.
-    hashable = [F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_pieces")).cast("int")
-    spread_rows = salted(rows, F.when(F.isnull("_pieces"), 0).otherwise(piece))
-    repeated_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)))
-    return _join(spread_rows, repeated_dimension, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    hot_matches, size = materialize_counted(dimension.where(is_hot), "hot-matches")
+    # Beyond the bound, adaptive execution can split this join: its right side is a plain table by now.
+    hot_side = F.broadcast(hot_matches) if size <= MAX_BROADCAST_ROWS else hot_matches
+    usual = _join(rows.where(~is_hot), dimension.where(~is_hot), keys, how, nulls_match)
+    return usual.unionByName(_join(rows.where(is_hot), hot_side, keys, how, nulls_match))
 
 
 def without_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:

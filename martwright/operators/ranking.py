@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import by_key_size
+from martwright.operators.joins import lookup
+from martwright.operators.skew import by_key_size, measured
 from martwright.session import materialize
 
 Order = Sequence[str | Column]
@@ -34,31 +35,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
         return part.repartitionByRange(*keys).withColumn(name, number.cast("bigint"))
 
     def by_ranges(part: DataFrame) -> DataFrame:
-        return _number_in_ranges(part, keys, order, name)
+        ranges = part.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        return number_runs(ranges.withColumn("_range", F.spark_partition_id()), keys, "_range", name)
 
     return by_key_size(rows, keys, usual=by_window, hot=by_ranges) if keys else by_ranges(rows)
 
 
-def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Cut the sort order into ranges, number the rows within each, and add a group's rows in earlier ranges."""
-    # Range bounds come from a sample, so the ranges are written down before they are used twice.
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges, "ranges").withColumn("_part", F.struct(*keys, "_range"))
-
-    same_group = [F.col("_part")[key] for key in keys]
-    earlier = Window.partitionBy(*same_group).orderBy("_part._range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a range can have begun earlier, so there is at most one offset per range.
-    offsets = (
-        ranges.groupBy("_part")
-        .count()
-        .select("_part", F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    return (
-        ranges.withColumn(name, F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-        .join(F.broadcast(offsets), "_part", "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
-    )
+def number_runs(rows: DataFrame, keys: Sequence[str], run: str, name: str) -> DataFrame:
+    """Number each key's rows as they lie, without shuffling them, in place of the column ``run``.
+
+    The rows of one key and run must be adjacent in one partition, and ``run`` gives the order of a key's runs.
+    Their positions are written down first, since Spark may partition the same input differently another time.
+    """
+    placed = materialize(rows.withColumn("_position", F.monotonically_increasing_id()), "positions")
+    runs = placed.groupBy(*keys, run).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+    last_number = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(run))
+    shifts = measured(runs.select(*keys, run, (last_number - F.col("_last")).alias("_shift")))
+    numbered = lookup(placed, shifts, [*keys, run], nulls_match=True)
+    return numbered.withColumn(name, F.col("_position") + F.col("_shift")).drop(run, "_position", "_shift")
 
 
 def first_unequal_pairs(rows: DataFrame, group: str, value: str, key: str, k: int) -> DataFrame:

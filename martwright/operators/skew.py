@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import materialize, materialize_counted
+from martwright.session import materialize
 
 HOT_KEY_SAMPLE = 0.02
-PIECES_PER_PARTITION = 4
+# A key is hot if this many of its size would overfill an average shuffle partition.
+HOT_KEYS_PER_PARTITION = 4
+MIN_SAMPLED_ROWS = 5
 MIN_BYTES_PER_TASK = 64 * 1024
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -44,29 +46,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Each key that would crowd a task, as the struct ``_hot_key``, with the ``_pieces`` to cut it into.
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition, never null, that holds for the keys which would crowd a task; None if there are no such keys.
 
-    None if there is no such key. The shares of all keys add up to 1, so there are fewer than
-    ``PIECES_PER_PARTITION`` hot ones per shuffle partition, and the result is safe to broadcast.
+    It works on any table with these key columns. The shares of all keys add up to 1, so it names fewer than
+    ``HOT_KEYS_PER_PARTITION`` keys for each shuffle partition, whatever the size of the data.
     """
     if has_small_input(rows):
         return None
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    pieces = F.ceil(all_pieces * F.col("_rows") / sampled.agg(F.sum("_rows")).scalar()).cast("int")
-    crowded = sampled.select(F.struct(*keys).alias("_hot_key"), pieces.alias("_pieces")).where("_pieces > 1")
-    hot, count = materialize_counted(crowded, "hot-keys")
-    return F.broadcast(hot) if count else None
+    types = dict(rows.select(*keys).dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in types.items()])
+    most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows)
+    sampled = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
+    threshold = max(counts.pop(None, 0) / most, MIN_SAMPLED_ROWS)
+    hot = [value for value, count in counts.items() if count > threshold]
+    return key_hash.isin(hot) if hot else None
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], usual: Transformation, hot: Transformation) -> DataFrame:
     """Apply ``hot`` to the rows of hot keys, and the cheaper ``usual``, which gives each key one task, to the rest."""
-    crowded = hot_keys(rows, keys)
-    if crowded is None:
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
         return usual(rows)
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    return usual(rows.join(crowded, is_hot, "anti")).unionByName(hot(rows.join(crowded, is_hot, "semi")))
+    return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -12,6 +12,7 @@ from martwright.operators.changes import merge_by_key, upsert
 from martwright.operators.dedupe import keep_greatest
 from martwright.operators.quality import check_foreign_key, check_primary_key, require, require_balance
 from martwright.operators.shaping import conform, stack
+from martwright.session import materialize
 from martwright.sources.draft import Counts, Draft, append, replace, replace_partitions
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -131,27 +132,34 @@ def build_mart(draft: Draft, *seasons: DataFrame) -> Counts:
     return {"locations": written[LOCATIONS], **outcomes}
 
 
+def fact_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The facts of ``batch`` whose ``change`` is ``inserted``, or ``updated`` because they beat a stored one."""
+    # With a small batch this semi-join is a broadcast, and spares the stored facts a shuffle.
+    rivals = stored.join(batch.select(PLACE_AND_TIME), PLACE_AND_TIME, "semi")
+    change = F.when(F.isnull("old"), "inserted").when(F.struct(*MEASURES) > F.col("old"), "updated")
+    return (
+        batch.join(rivals.select(*PLACE_AND_TIME, F.struct(*MEASURES).alias("old")), PLACE_AND_TIME, "left")
+        .select(*stored.columns, change.alias("change"))
+        .where(F.col("change").isNotNull())
+    )
+
+
 def merge_reports(draft: Draft, *seasons: DataFrame) -> Counts:
     """Merge more reports into a mart made by ``build_mart``, touching only the months they fall into.
 
-    A fact is inserted if its key is new, and updated if it is greater than the stored one, so the order of
-    merges does not matter. ``audit.case_changes`` lists what this merge did.
+    The greater version of a fact or place wins, so the order of merges does not matter. ``audit.case_changes``
+    lists what this merge did.
     """
     reports = unite_seasons(*seasons)
-    in_batch_months = _in_months_of(reports, _report_time())
+    batch = materialize(best_facts(reports), "new-facts")
+    in_batch_months = F.col("month").isin(batch.select(F.collect_set("month")).first()[0])
     stored = draft.read(CASES).where(in_batch_months)
-    change = F.when(F.isnull("old"), "inserted").when(F.struct(*MEASURES) > F.col("old"), "updated")
+
     tally = Observation()
-    changes = (
-        best_facts(reports)
-        .join(stored.select(*PLACE_AND_TIME, F.struct(*MEASURES).alias("old")), PLACE_AND_TIME, "left")
-        .select(*stored.columns, change.alias("change"))
-        .where(F.col("change").isNotNull())
-        .observe(tally, *[F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated")])
-    )
+    kinds = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated")]
     best = partial(keep_greatest, keys=["place_key"], order=PLACE_PREFERENCE)
     written = draft.write(
-        replace(CASE_CHANGES, changes),
+        replace(CASE_CHANGES, fact_changes(stored, batch).observe(tally, *kinds)),
         replace(LOCATIONS, merge_by_key(draft.read(LOCATIONS), as_locations(best_places(reports)), "place_key", best)),
         append(UNUSABLE_REPORTS, unusable_reports(reports)),
     )
@@ -167,11 +175,6 @@ def in_full_files(facts: DataFrame) -> DataFrame:
     return facts.hint("rebalance", "month")
 
 
-def _in_months_of(rows: DataFrame, time: Column) -> Column:
-    """A partition filter for the months that ``rows`` fall into; there are twelve a year at most."""
-    return F.col("month").isin(rows.select(F.collect_set(month_of(time))).first()[0])
-
-
 def _require_sound_keys(locations: DataFrame, cases: DataFrame) -> None:
     require(
         check_primary_key("locations_primary_key", locations, ["id"]),

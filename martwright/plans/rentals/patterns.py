@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components, star_edges
-from martwright.operators.graph import PropertyGraph
+from martwright.operators.graph import PropertyGraph, raw_id
 from martwright.operators.ranking import Order, top_k, top_k_per_group
 from martwright.plans.rentals.graph import LISTING_PROPERTIES, read_graph, review_entries
 from martwright.sources.tables import read_table
@@ -34,8 +34,7 @@ def cheapest_per_host(graph: PropertyGraph, k: int) -> DataFrame:
     """For each host, its ``k`` cheapest listings. Those without a price come last."""
     hosted = graph.edges_of("HOSTS", dst=graph.nodes_of("Listing", *LISTING_PROPERTIES))
     cheapest = top_k_per_group(hosted, ["src"], _cheapest_first(), k)
-    hosts = graph.nodes_of("Host", "host_id")
-    return cheapest.join(hosts, F.col("src") == F.col("node_id")).select("host_id", "rank_no", *LISTING_PROPERTIES)
+    return cheapest.select(raw_id("Host", "src").cast("bigint").alias("host_id"), "rank_no", *LISTING_PROPERTIES)
 
 
 def cheapest_per_neighborhood(graph: PropertyGraph, bedrooms: int, k: int) -> DataFrame:
@@ -47,7 +46,7 @@ def cheapest_per_neighborhood(graph: PropertyGraph, bedrooms: int, k: int) -> Da
     )
 
 
-def _review_paths(graph: PropertyGraph, listings: DataFrame, k: int) -> DataFrame:
+def _review_paths(graph: PropertyGraph, k: int, listings: DataFrame | None = None) -> DataFrame:
     """Those paths ``(User)-[WROTE]->(Review)-[REVIEWS]->(listings)`` that can be among any first ``k`` by reviewer.
 
     Dirty data may give one review id many users and many listings. Only its first ``k`` users can matter, so
@@ -55,33 +54,31 @@ def _review_paths(graph: PropertyGraph, listings: DataFrame, k: int) -> DataFram
     """
     users = graph.nodes_of("User", "user_id", F.col("name").alias("user_name"))
     first_writers = top_k_per_group(graph.edges_of("WROTE", src=users), ["dst"], _by_user(), k)
-    reviews = first_writers.join(graph.nodes_of("Review", "review_id"), F.col("dst") == F.col("node_id")).select(
-        "node_id", "user_id", "user_name", "review_id"
-    )
+    reviews = first_writers.select(F.col("dst").alias("node_id"), "user_id", "user_name")
     return graph.edges_of("REVIEWS", src=reviews, dst=listings).select(
-        "user_id", "user_name", "review_id", "listing_id"
+        "user_id",
+        "user_name",
+        raw_id("Review", "src").cast("bigint").alias("review_id"),
+        raw_id("Listing", "dst").cast("bigint").alias("listing_id"),
     )
 
 
 def first_reviewers(graph: PropertyGraph, k: int) -> DataFrame:
     """For each listing, its first ``k`` reviews by the name of their writer."""
-    paths = _review_paths(graph, graph.nodes_of("Listing", "listing_id"), k)
-    return top_k_per_group(paths, ["listing_id"], [*_by_user(), "review_id"], k).select(
-        "listing_id", "rank_no", "user_id", "user_name", "review_id"
-    )
+    first = top_k_per_group(_review_paths(graph, k), ["listing_id"], [*_by_user(), "review_id"], k)
+    return first.select("listing_id", "rank_no", "user_id", "user_name", "review_id")
 
 
 def first_reviewers_with_amenities(graph: PropertyGraph, amenities: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` reviews, by the name of their writer, of the listings that have all the amenities."""
     equipped = graph.linked_to_all("HAS", *[f"Amenity:{name}" for name in amenities])
-    listings = graph.nodes_of("Listing", "listing_id").join(equipped, "node_id", "semi")
-    return top_k(_review_paths(graph, listings, k), [*_by_user(), "review_id", "listing_id"], k)
+    return top_k(_review_paths(graph, k, equipped), [*_by_user(), "review_id", "listing_id"], k)
 
 
 def top_amenities(graph: PropertyGraph, k: int) -> DataFrame:
     """The ``k`` amenities with the most listings, with that ``frequency``."""
-    amenities = graph.nodes_of("Amenity", "name").join(graph.in_degrees("HAS", "frequency"), "node_id")
-    return top_k(amenities.drop("node_id"), [F.desc("frequency"), "name"], k)
+    amenities = graph.in_degrees("HAS", "frequency").select(raw_id("Amenity", "node_id").alias("name"), "frequency")
+    return top_k(amenities, [F.desc("frequency"), "name"], k)
 
 
 def top_neighborhoods(graph: PropertyGraph, k: int) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.joins import lookup
 from martwright.operators.shaping import stack
 from martwright.session import materialize
 from martwright.sources.draft import Counts, Draft, append, replace
@@ -42,8 +41,12 @@ def _contribution(revisions: DataFrame, fact: str, sign: int) -> DataFrame:
 def update_totals(draft: Draft, facts: DataFrame, locations: DataFrame) -> Counts:
     """Fold a batch of facts into the totals. Facts of unknown locations are left out."""
     facts = facts.withColumn("day", F.col("last_update").cast("date"))
-    located = lookup(facts, locations.select(F.col("id").alias("location_id"), "country"), "location_id")
-    offered = located.groupBy(_LOCATION_DAY).agg(F.max(F.struct("last_update", *SUMMED, "country")).alias("best"))
+    offered = (
+        facts.groupBy(_LOCATION_DAY)
+        .agg(F.max(F.struct("last_update", *SUMMED)).alias("best"))
+        .join(locations.select(F.col("id").alias("location_id"), "country"), "location_id")
+        .select(*_LOCATION_DAY, F.col("best").withField("country", F.col("country")).alias("best"))
+    )
 
     # The history is stored sorted by day, so the range filter skips the files and row groups of other days.
     first_day, last_day = facts.select(F.min("day"), F.max("day")).first()

@@ -14,8 +14,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session on all cores, in which a failed task gets a second attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -58,5 +59,7 @@ def as_if_large(spark):
 
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request):
+    """Runs a test twice, so that it covers both of an operator's paths."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+    return request.param

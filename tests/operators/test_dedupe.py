@@ -40,6 +40,7 @@ def test_all_ties_for_the_best_rank_stay(at_any_size, spark):
     tied = [row for row in rows if row[1:3] == best[row[0]]]
     sizes = Counter(row[0] for row in tied)
     kept = dedupe.keep_best_with_ties(frame(spark, SCHEMA, rows), ["key"], ["first", "second"], "ties")
+    assert ("Union" in physical_plan(kept)) == (at_any_size == "large")
     assert_rows(kept, [(*row, sizes[row[0]]) for row in tied])
 
 

@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import joins
 from martwright.operators.joins import lookup, with_children, without_children
-from martwright.operators.skew import hot_keys
+from martwright.operators.skew import hot_key_condition
+from martwright.session import materialize
 from tests.support import assert_rows, frame, physical_plan
 
 
@@ -42,9 +44,33 @@ def test_a_hot_key_is_spread_over_tasks(as_if_large, facts, dimension):
     assert len(shares) >= 4 and max(shares) < sum(shares) / 2
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_whole_without_a_broadcast(as_if_large, spark, facts, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    joined = lookup(facts, frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (1, "c")]), "key")
+    assert "Inner, BuildRight" not in physical_plan(joined)
+    assert joined.count() == 3 * facts.where("key = 1").count()
+
+
+def test_later_filters_and_column_choices_still_reach_the_scan(as_if_large, spark, facts, dimension, tmp_path):
+    facts.withColumn("unused", F.lit("x")).write.parquet(str(tmp_path / "facts"))
+    joined = lookup(spark.read.parquet(str(tmp_path / "facts")), dimension, "key", "left")
+    plan = physical_plan(joined.where("value = 2").select("name"))
+    assert plan.count("EqualTo(value,2)") == 2 and "unused" not in plan
+
+
 def test_hot_keys_include_null_and_nothing_ordinary(as_if_large, spark, facts):
-    assert_rows(hot_keys(facts, ["key"]).select("_hot_key.key"), [(None,), (1,)])
-    assert hot_keys(spark.range(50_000), ["id"]) is None
+    assert_rows(facts.where(hot_key_condition(facts, ["key"])).select("key").distinct(), [(None,), (1,)])
+    assert hot_key_condition(spark.range(50_000), ["id"]) is None
+
+
+@pytest.mark.parametrize(
+    ("hot_value", "match"),
+    [("CAST(7 AS INT)", "7L"), ("-0.0D", "0.0D"), ("CAST('NaN' AS DOUBLE)", "CAST('NaN' AS DOUBLE)")],
+)
+def test_a_hot_key_finds_equal_values_that_are_stored_differently(as_if_large, spark, hot_value, match):
+    rows = materialize(spark.range(5000).select(F.expr(hot_value).alias("key")), "rows")
+    dimension = spark.range(1).select(F.expr(f"explode(array({match}, {2**40}))").alias("key"))
+    assert lookup(rows, dimension, "key").count() == 5000
 
 
 def test_with_children_equals_a_left_join(at_any_size, facts, dimension):

@@ -38,7 +38,9 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
 
 def test_rows_are_numbered_within_groups_of_any_size(at_any_size, spark):
     rows = random_rows()
-    assert_rows(number_rows(frame(spark, SCHEMA, rows), ["key"], ["value", "id"], "n"), numbered_by_hand(rows))
+    numbered = number_rows(frame(spark, SCHEMA, rows), ["key"], ["value", "id"], "n")
+    assert ("Union" in physical_plan(numbered)) == (at_any_size == "large")
+    assert_rows(numbered, numbered_by_hand(rows))
 
 
 def test_a_whole_table_is_numbered_in_descending_order(at_any_size, spark):

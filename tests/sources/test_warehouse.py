@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from martwright.operators.quality import AuditError, check_unique, require
@@ -46,6 +47,17 @@ def test_a_stopped_change_shows_nothing_and_a_restart_applies_it_once(spark, fil
     assert_rows(filled.read("t.x").union(filled.read("t.y")), [("a", 2), ("b", 4)] * 2)
 
 
+def test_tasks_that_fail_halfway_are_neither_stored_nor_counted_twice(spark, warehouse):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Made-up loss of a task")
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(fail_on_first_attempt, "id bigint")
+    assert warehouse.store({"t.x": rows}) == {"t.x": 100_000}
+    assert_rows(warehouse.read("t.x").select(F.count("*"), F.count_distinct("id")), [(100_000, 100_000)])
+
+
 def test_a_failed_audit_publishes_nothing(filled):
     def append_copies(draft):
         draft.write(append("t.x", draft.read("t.x")))
