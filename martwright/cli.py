@@ -46,6 +46,12 @@ def show_table(options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def show_history(options: argparse.Namespace) -> None:
+    """List the changes that were published to a warehouse, with their counts."""
+    for job, counts in Warehouse(build_session(), options.warehouse).history():
+        print(f"{job}: {counts}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -75,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?", help="namespace.table")
     show.add_argument("--warehouse", required=True, help="root folder of the tables")
     show.add_argument("--rows", type=int, default=SHOWN_ROWS)
+
+    command("history", show_history).add_argument("--warehouse", required=True, help="root folder of the tables")
     return parser
 
 

@@ -73,10 +73,10 @@ def insert_apps(draft: Draft, batch: Store) -> Counts:
     refusals, inserts, refused = draft.read(REFUSED_APPS), [], []
     for name in APP_TABLES:
         rows, owner = batch[name], "id" if name == "apps" else "app_id"
-        verdicts = refusals.withColumnRenamed("app_id", owner)
-        inserts.append(append(stored(name), lookup(rows, verdicts, owner, "anti", nulls_match=True)))
+        owners = refusals.withColumnRenamed("app_id", owner)
+        inserts.append(append(stored(name), lookup(rows, owners, owner, "anti", nulls_match=True)))
         refused.append(
-            lookup(rows, verdicts, owner, nulls_match=True).select(
+            lookup(rows, owners, owner, nulls_match=True).select(
                 F.lit(name).alias("table_name"), "reasons", F.to_json(F.struct(*rows.columns)).alias("row")
             )
         )
@@ -98,7 +98,7 @@ def insert_and_report(warehouse: Warehouse, batch: Store, change_id: str) -> Dat
     return outcomes.join(sizes.withColumnRenamed("row_count", "rows_after"), "table_name")
 
 
-def judge_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
+def screen_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """Add the ``reason`` why a review cannot count towards a rating; null if it can."""
     matched = lookup(reviews, app_ids(apps).withColumn("known", F.lit(True)), "app_id", "left")
     reason = F.when(F.isnull("known"), "unknown_app").when(F.isnull("rating"), "no_rating")
@@ -111,8 +111,8 @@ def add_reviews(draft: Draft, batch: DataFrame) -> Counts:
     Each app's ``added_reviews`` tells how many of this batch were its own.
     """
     apps = draft.read(stored("apps")).drop("added_reviews")
-    judged = judge_reviews(batch, apps)
-    counted = judged.where(F.isnull("reason")).drop("reason")
+    screened = screen_reviews(batch, apps)
+    counted = screened.where(F.isnull("reason")).drop("reason")
     ratings = counted.select(F.col("app_id").alias("id"), "rating")
     updated = fold_into_mean(
         apps, ratings, key="id", value="rating", mean="rating", count="reviews_count", added="added_reviews"
@@ -120,7 +120,7 @@ def add_reviews(draft: Draft, batch: DataFrame) -> Counts:
     written = draft.write(
         replace(stored("apps"), updated),
         append(stored("reviews"), counted),
-        append(UNCOUNTED_REVIEWS, judged.where(F.col("reason").isNotNull())),
+        append(UNCOUNTED_REVIEWS, screened.where(F.col("reason").isNotNull())),
     )
     return {"appended": written[stored("reviews")], "quarantined": written[UNCOUNTED_REVIEWS]}
 

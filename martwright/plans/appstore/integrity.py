@@ -48,10 +48,10 @@ def publish_sound_tables(draft: Draft, store: Store) -> Counts:
     """Publish the tables that break no foreign key, and count their rows. The others keep their old version."""
     draft.write(replace(VIOLATIONS, stack(violating_rows(store, key) for key in FOREIGN_KEYS)))
     summary = summarize(store, draft.read(VIOLATIONS))
-    verdicts = summary.collect()
-    refused = {verdict.child_table for verdict in verdicts if not verdict.passed}
+    results = summary.collect()
+    refused = {result.child_table for result in results if not result.passed}
     return draft.write(
-        replace(REPORT, summary_table(draft.spark, verdicts, summary.schema.toDDL())),
+        replace(REPORT, summary_table(draft.spark, results, summary.schema.toDDL())),
         *[replace(stored(name), rows) for name, rows in store.items() if name not in refused],
     )
 

@@ -127,7 +127,7 @@ def upsert_by_code(draft: Draft, batch: DataFrame) -> Counts:
 
 
 def load_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the exported collection, and return every document's verdict and typed fields."""
+    """Restore the exported collection, and return for every document whether it is valid, and its typed fields."""
     warehouse = Warehouse.scratch(spark, "products")
     warehouse.apply(restore, read_table(spark, data_dir, "food_products"))
     return warehouse.read(RESTORED).drop("doc")

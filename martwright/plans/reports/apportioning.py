@@ -35,6 +35,7 @@ class Report:
 
     @property
     def sql(self) -> str:
+        """The report's statement, with its three tables still in braces."""
         return f"""
             SELECT label, percent, double(percent) / 100 * {self.whole} AS {self.column}
             FROM {{profiles}}

@@ -23,6 +23,7 @@ def total(measure: str, facts: str, places: str = IN_US) -> str:
 
 
 def last_report_time(facts: str = "true", places: str = IN_US) -> str:
+    """The latest time among those facts of those places."""
     return _per_location("max(last_update) AS part", facts, places, combined="max(part)")
 
 

@@ -2,7 +2,7 @@
 
 Locations with related names are paired up. Where both have coordinates, those label the pair: one point means
 one place, and a long distance means two. A classifier learns from these pairs what the names and codes of one
-place look like, and then judges the pairs whose coordinates are close together or missing.
+place look like, and then scores the pairs whose coordinates are close together or missing.
 """
 
 import logging

@@ -117,7 +117,7 @@ def state_frequencies(locations: DataFrame) -> DataFrame:
     )
 
 
-def judge_state_codes(locations: DataFrame) -> DataFrame:
+def screen_state_codes(locations: DataFrame) -> DataFrame:
     """The locations of country ``US`` with a two-letter state, expanded, with ``old_state`` and ``accepted``.
 
     An unknown code is not accepted. The code ``US`` is, and gives a null state.
@@ -130,9 +130,9 @@ def judge_state_codes(locations: DataFrame) -> DataFrame:
 
 def expand_codes(draft: Draft, locations: DataFrame) -> Counts:
     """Store the locations whose state code is known, expanded, and log the others as they are."""
-    judged = judge_state_codes(locations)
-    accepted = conform(judged.where("accepted"), SCHEMAS["locations"])
-    rejected = judged.where("NOT accepted").withColumn("state", F.col("old_state")).select(locations.columns)
+    screened = screen_state_codes(locations)
+    accepted = conform(screened.where("accepted"), SCHEMAS["locations"])
+    rejected = screened.where("NOT accepted").withColumn("state", F.col("old_state")).select(locations.columns)
     written = draft.write(
         replace(EXPANDED, accepted),
         text_lines("exports.expanded_states", accepted),
@@ -152,7 +152,7 @@ def us_state_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand and store the two-letter US states, and return the verdict on each."""
+    """Expand and store the two-letter US states, and return each with whether it was accepted."""
     locations = read_table(spark, data_dir, "locations")
     Warehouse.scratch(spark, "state_codes").apply(expand_codes, locations)
-    return judge_state_codes(locations).select("id", "old_state", "state", "accepted")
+    return screen_state_codes(locations).select("id", "old_state", "state", "accepted")

@@ -11,6 +11,7 @@ from martwright.sources.tables import read_table
 
 
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, under the names of the payments that they stand for."""
     return read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("payment_id"),
         F.col("o_custkey").alias("customer_id"),

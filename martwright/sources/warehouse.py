@@ -25,6 +25,8 @@ from martwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_VERSIONS = "_published/*.json"
+
 
 @dataclass
 class _AppliedChange:
@@ -36,6 +38,8 @@ class _AppliedChange:
 @dataclass
 class _Contents:
     version: int = 0
+    job: str = ""
+    counts: Counts = field(default_factory=dict)
     tables: dict[str, StoredTable] = field(default_factory=dict)
     changes: dict[str, _AppliedChange] = field(default_factory=dict)
     catalog_names: dict[str, str] = field(default_factory=dict)
@@ -87,13 +91,13 @@ class Warehouse:
             contents.tables = draft.tables
             if change_id:
                 contents.changes[change_id] = change
-            self._publish(contents)
-            log.info("%s: %s", change_id or getattr(job, "__name__", "job"), counts)
+            self._publish(contents, change_id or getattr(job, "__name__", "job"), counts)
         # Repeated for a change that was applied before, in case that run stopped right after publishing.
         self._bind(contents, change.tables)
         return change.counts
 
     def catalog_name(self, table: str) -> str:
+        """What SQL calls a table or view: ``mart.cases`` is ``<warehouse name>_mart.cases``."""
         return f"{self.name}_{table}"
 
     def expose(self, *tables: str) -> None:
@@ -102,13 +106,17 @@ class Warehouse:
         if missing := set(tables) - set(contents.tables):
             raise KeyError(f"No table {', '.join(sorted(missing))} in {self.root.location}")
         contents.catalog_names |= {table: self.catalog_name(table) for table in tables}
-        self._publish(contents)
+        self._publish(contents, "expose", {})
         self._bind(contents, tables)
 
     def create_views(self, views: Mapping[str, str]) -> None:
         """Create or replace catalog views over exposed tables, given as ``namespace.view`` and Spark SQL."""
         catalog.create_views(self.spark, self.root, {self.catalog_name(name): sql for name, sql in views.items()})
 
+    def history(self) -> list[tuple[str, Counts]]:
+        """The change id, or else the job's name, and the counts of every published change, oldest first."""
+        return [(version.job, version.counts) for version in map(self._read_version, self.root.matching(_VERSIONS))]
+
     def unused_loads(self) -> list[str]:
         """Folders that no table uses any more. A retention policy may remove them while no job runs."""
         in_use = {load for table in self.tables().values() for load in table.loads}
@@ -123,13 +131,17 @@ class Warehouse:
         catalog.create_views(self.spark, self.root, views)
 
     def _published(self) -> _Contents:
-        latest = self.root.matching("_published/*.json", last_only=True)
-        contents = _Contents(**json.loads(self.root.read_text(latest[0]))) if latest else _Contents()
+        latest = self.root.matching(_VERSIONS, last_only=True)
+        return self._read_version(latest[0]) if latest else _Contents()
+
+    def _read_version(self, file: str) -> _Contents:
+        contents = _Contents(**json.loads(self.root.read_text(file)))
         contents.tables = {name: StoredTable(**table) for name, table in contents.tables.items()}
         contents.changes = {name: _AppliedChange(**change) for name, change in contents.changes.items()}
         return contents
 
-    def _publish(self, contents: _Contents) -> None:
+    def _publish(self, contents: _Contents, job: str, counts: Counts) -> None:
         """Raises ``FileExistsError`` if another writer has published since ``contents`` were read."""
-        contents.version += 1
-        self.root.create_text(f"_published/{contents.version:010d}.json", json.dumps(asdict(contents)))
+        contents.version, contents.job, contents.counts = contents.version + 1, job, counts
+        self.root.create_text(_VERSIONS.replace("*", f"{contents.version:010d}"), json.dumps(asdict(contents)))
+        log.info("%s: %s", job, counts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.changes import merge_by_key
-from martwright.plans.appstore.changes import UNCOUNTED_REVIEWS, judge_reviews
+from martwright.plans.appstore.changes import UNCOUNTED_REVIEWS, screen_reviews
 from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
@@ -26,15 +26,15 @@ def _add_up(tallies: DataFrame) -> DataFrame:
 
 def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
     """Add a batch of reviews. The table keeps exact sums, so means do not depend on where batches end."""
-    judged = judge_reviews(reviews, apps)
-    counted = judged.where(F.isnull("reason")).select(
+    screened = screen_reviews(reviews, apps)
+    counted = screened.where(F.isnull("reason")).select(
         "app_id",
         F.lit(1).cast("bigint").alias("reviews_count"),
         F.col("rating").alias("rating_sum"),
         F.col("posted_at").alias("last_posted_at"),
     )
     ratings = merge_by_key(draft.read(RATINGS, or_empty=_RATINGS_SCHEMA), counted, "app_id", _add_up)
-    return draft.write(replace(RATINGS, ratings), append(UNCOUNTED_REVIEWS, judged.dropna(subset=["reason"])))
+    return draft.write(replace(RATINGS, ratings), append(UNCOUNTED_REVIEWS, screened.dropna(subset=["reason"])))
 
 
 def follow_ratings(

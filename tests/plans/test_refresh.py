@@ -56,8 +56,10 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, wareho
 
     cli.main(["show", "--warehouse", warehouse.root.location])
     cli.main(["show", "--warehouse", warehouse.root.location, "quarantine.report_lines"])
+    cli.main(["history", "--warehouse", warehouse.root.location])
     shown = capsys.readouterr().out
     assert "resolved.crosswalk\n" in shown and "too_short" in shown
+    assert shown.count("first/mart: {") == 1
 
 
 def test_no_view_is_published_after_a_failed_audit(spark, tmp_path, monkeypatch):

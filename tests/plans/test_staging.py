@@ -30,8 +30,8 @@ def test_each_line_gets_the_first_outcome_that_applies(spark):
         ("01-22-2020.csv", 2, ",,Texas,US", "loaded"),
         ("01-22-2020.csv", 3, "x,,Texas,US", "bad_number"),
     ]
-    judged = staging.judge_lines(frame(spark, "report_lines", [line[:3] for line in lines]))
-    assert_rows(judged.select("file_name", "line_no", "line", "outcome"), lines)
+    screened = staging.screen_lines(frame(spark, "report_lines", [line[:3] for line in lines]))
+    assert_rows(screened.select("file_name", "line_no", "line", "outcome"), lines)
 
 
 def test_a_folder_is_staged_by_season_and_a_rerun_doubles_nothing(warehouse, tmp_path):

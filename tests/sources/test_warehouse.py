@@ -45,6 +45,7 @@ def test_a_stopped_change_shows_nothing_and_a_restart_applies_it_once(spark, fil
         restarted = Warehouse(spark, filled.root.location)
         assert restarted.apply(double_both, change_id="double") == {"t.x": 2, "t.y": 2}
     assert_rows(filled.read("t.x").union(filled.read("t.y")), [("a", 2), ("b", 4)] * 2)
+    assert filled.history() == [(job, {"t.x": 2, "t.y": 2}) for job in ("store_tables", "double")]
 
 
 def test_tasks_that_fail_halfway_are_neither_stored_nor_counted_twice(spark, warehouse):

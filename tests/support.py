@@ -116,10 +116,10 @@ def stopping_at_publication(after: int = 0) -> Iterator[None]:
     """Let that many warehouse changes through, and stop the next once its files are written."""
     publish, turns = Warehouse._publish, itertools.count()
 
-    def publish_or_stop(warehouse: Warehouse, contents) -> None:
+    def publish_or_stop(warehouse: Warehouse, *change) -> None:
         if next(turns) >= after:
             raise Stopped
-        publish(warehouse, contents)
+        publish(warehouse, *change)
 
     with mock.patch.object(Warehouse, "_publish", publish_or_stop):
         yield
