@@ -78,12 +78,12 @@ def classify_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
     attached = attach_rules(scrub_lines(lines), rules, scope="profile", column="label", condition="if_label")
     folded = fold_rules(attached, LEVELS, lambda rule, assigned: _matches(rule, assigned.subcategory))
     pruning = F.filter("rules", lambda rule: (rule.action == "prune") & holds(_matches(rule, F.col("subcategory"))))
-    pruned = with_column_once(folded.withColumn("percent", F.nullif("percent", "estimate")), "pruning", pruning)
+    pruned = folded.withColumn("percent", F.nullif("percent", "estimate")).withColumn("pruned_by", pruning.rule_no)
     return pruned.select(
         *PROFILE_KEY,
         *FIGURES,
-        (F.col("deleted") | (F.size("pruning") > 0)).alias("removed"),
-        F.concat("applied", "pruning.rule_no").alias("applied"),
+        (F.col("deleted") | (F.size("pruned_by") > 0)).alias("removed"),
+        F.concat("applied", "pruned_by").alias("applied"),
     )
 
 

@@ -24,6 +24,11 @@ def test_new_cases_follow_counts_within_days_and_across_gaps(spark):
     )
 
 
+def test_a_negative_first_count_is_a_correction(spark):
+    facts, locations = frame(spark, SERIES, [(1, datetime(2020, 1, 5), -4)]), frame(spark, "locations", [dict(id=1)])
+    assert_rows(trends.new_cases_by_month(facts, locations), [(None, date(2020, 1, 1), -4, 1)])
+
+
 def test_trends_need_three_times_and_are_flat_for_constant_counts(spark):
     days = [datetime(2021, 4, day) for day in (1, 2, 4)]
     facts = [(1, day, 10 + 2 * day.day) for day in days] + [(1, days[0], 0), (1, datetime(2021, 4, 9), None)]

@@ -96,3 +96,10 @@ def test_the_lines_of_one_file_may_arrive_in_any_order(warehouse, run_table_stre
     second = [("01-22-2020.csv", 1, "Header"), ("01-22-2020.csv", 2, ",,Hubei,China")]
     run_table_stream("report_lines", lambda lines: daily_files.follow_lines(lines, warehouse), first, second)
     assert_rows(daily_files.line_account(warehouse).drop("file_name"), [("header", 1), ("loaded", 2)])
+
+
+@pytest.mark.parametrize(
+    "current", [daily_files.line_account, snapshots.current_snapshots, totals.current_totals, ratings.current_ratings]
+)
+def test_a_live_table_is_empty_before_anything_arrives(warehouse, current):
+    assert_rows(current(warehouse), [])
