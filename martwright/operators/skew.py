@@ -46,18 +46,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], sample: float = HOT_KEY_SAMPLE) -> Column | None:
     """A condition, never null, that holds for the keys which would crowd a task; None if there are no such keys.
 
     It works on any table with these key columns. The shares of all keys add up to 1, so it names fewer than
-    ``HOT_KEYS_PER_PARTITION`` keys for each shuffle partition, whatever the size of the data.
+    ``HOT_KEYS_PER_PARTITION`` keys for each shuffle partition, whatever the size of the data. ``sample`` is the
+    share of ``rows`` that is counted: 1 if they are a sample already.
     """
     if has_small_input(rows):
         return None
     types = dict(rows.select(*keys).dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(data_type) for key, data_type in types.items()])
     most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows)
-    sampled = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    sampled = rows.select(key_hash.alias("key_hash")).sample(sample, seed=0)
     counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
     threshold = max(counts.pop(None, 0) / most, MIN_SAMPLED_ROWS)
     hot = [value for value, count in counts.items() if count > threshold]
