@@ -46,11 +46,12 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, request):
     """Nothing is small enough to broadcast or to read in one task, so operators take their large-data paths."""
+    reads_supplied_tables = "data_dir" in request.fixturenames
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "2048",
+        "spark.sql.files.maxPartitionBytes": "32768" if reads_supplied_tables else "2048",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, limits):

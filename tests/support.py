@@ -40,11 +40,9 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: I
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -87,6 +85,7 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
+    assert rows, "An empty result would prove nothing"
     assert actual.columns == columns, f"{actual.columns} != {columns}"
     assert_rows(actual, rows)
 
@@ -107,6 +106,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(rows: DataFrame, path_part: str = "") -> int:
+    """How many rows the scans of an executed query got from the files whose path holds ``path_part``."""
+
+    def scanned(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_wanted = path_part in plan.relation().location().rootPaths().toString()
+            own = plan.metrics().apply("numOutputRows").value() if is_wanted else 0
+        elif kind == "AdaptiveSparkPlanExec":
+            own = scanned(plan.executedPlan())
+        else:
+            own = scanned(plan.plan()) if kind.endswith("QueryStageExec") else 0
+        below = [parts.apply(i) for parts in (plan.children(), plan.subqueries()) for i in range(parts.size())]
+        return own + sum(map(scanned, below))
+
+    return scanned(rows._jdf.queryExecution().executedPlan())
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

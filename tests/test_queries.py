@@ -4,7 +4,7 @@ import pytest
 
 from martwright.definitions import has_sql_definition, sql_definition
 from martwright.discovery import find_queries
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, data_folder, physical_plan, run_sql
 
 QUERIES = find_queries()
 
@@ -31,13 +31,14 @@ def test_no_query_goes_untested():
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(spark, data_dir, name, at_any_size):
+    definition, *generated = WITH_GENERATED_IDS.get(name, [name])
+    # Where the damaged tables leave a query no rows, the sound ones are used.
+    folder = data_dir if run_sql(sql_definition(definition), data_dir)[1] else data_folder("sf0.01")
+    result = QUERIES[name](spark, folder)
     plan = physical_plan(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
-
-    definition, *generated = WITH_GENERATED_IDS.get(name, [name])
-    assert_matches_sql(result.drop(*generated), sql_definition(definition), data_dir)
+    assert_matches_sql(result.drop(*generated), sql_definition(definition), folder)
 
 
 @pytest.mark.parametrize(
