@@ -42,8 +42,3 @@ def scrub_decimal(text: Column, noise: str = "[^0-9.]") -> Column:
 def is_finite(value: Column) -> Column:
     """False for the infinities, and for NaN, which Spark orders above them."""
     return F.abs(value) < float("inf")
-
-
-def significant(value: Column, digits: int = 12) -> Column:
-    """Keep the leading ``digits``, so that means which differ only by the order of addition compare equal."""
-    return F.when(value.isNotNull(), F.format_string(f"%.{digits - 1}e", value).try_cast("double"))

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.numerals import significant
 from martwright.functions.times import wall_clock
+from martwright.operators.means import exact_means
 from martwright.operators.ranking import top_k
 from martwright.sources.tables import read_table
 
@@ -31,10 +31,9 @@ def rank_by_mean(
     reports: DataFrame, group: Sequence[str], measures: Sequence[str], k: int, highest: bool
 ) -> DataFrame:
     """The ``k`` groups with the highest or lowest mean of the first measure, with the means of all."""
-    means = reports.groupBy(*group).agg(*[F.avg(name).alias(f"avg_{name}") for name in measures])
-    mean = significant(F.col(f"avg_{measures[0]}"))
     direction = F.desc_nulls_last if highest else F.asc_nulls_last
-    return top_k(means, [direction(mean), *map(F.asc_nulls_last, group)], k)
+    order = [direction(f"avg_{measures[0]}"), *map(F.asc_nulls_last, group)]
+    return top_k(exact_means(reports, group, measures), order, k)
 
 
 def rank_by_peak(reports: DataFrame, group: Sequence[str], measures: Sequence[str], k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 from decimal import Decimal
 
-from martwright.functions.numerals import parse_bigint, parse_decimal, parse_double, scrub_decimal, significant
+from martwright.functions.numerals import parse_bigint, parse_decimal, parse_double, scrub_decimal
 from tests.support import evaluate
 
 # The damaged numerals below are made up for the tests.
@@ -29,8 +29,3 @@ def test_scrubbing_keeps_digits_and_dots(spark):
     good = {"±1,234": Decimal(1234), "49.2%": Decimal("49.2"), "-3.5": Decimal("3.5")}
     bad = ["(X)", "*****", "1.2.3", "N.", None]
     assert evaluate(spark, scrub_decimal, [*good, *bad]) == good | dict.fromkeys(bad)
-
-
-def test_significant_hides_summation_noise_at_any_magnitude(spark):
-    expected = {repr(0.1 + 0.2): 0.3, "1e-20": 1e-20, "123456.789": 123456.789, "Infinity": float("inf"), None: None}
-    assert evaluate(spark, lambda text: significant(text.cast("double")), expected) == expected
