@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.joins import join_on, lookup
+from martwright.operators.shaping import stack
 from martwright.operators.skew import Transformation, fits_broadcast, has_small_input
 
 
@@ -32,21 +33,22 @@ def delete_keys(rows: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> Data
 
 
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace rows by their changed versions, and add the new ones. Keys are unique on both sides."""
-    untouched = stored.join(changed.select(*keys), list(keys), "anti")
-    return untouched.select(stored.columns).unionByName(changed)
+    """Replace rows by their changed versions, and add the new ones. Keys are unique, nulls being equal."""
+    return join_on(stored, changed.select(*keys), keys, "anti", nulls_match=True).unionByName(changed)
 
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, key: str, combine: Transformation) -> DataFrame:
-    """Fold a batch into a table of one row per non-null key. ``combine`` reduces any rows to one per key.
+    """Fold a batch into a table of one row per key. ``combine`` reduces any rows to one per key.
 
-    If the batch is small and the table is not, the rows that the batch leaves alone are not shuffled.
+    Rows with a null key all stay as they are. If the batch is small and the table is not, the rows that the batch
+    leaves alone are not shuffled.
     """
-    touched = batch.select(key).distinct()
+    touched, has_key = batch.select(key).distinct(), F.col(key).isNotNull()
     if has_small_input(stored) or not fits_broadcast(touched):
-        return combine(stored.unionByName(batch))
-    combined = combine(lookup(stored, touched, key, "semi").unionByName(batch))
-    return combined.unionByName(lookup(stored, touched, key, "anti"))
+        rivals, untouched = stored.where(has_key), stored.where(~has_key)
+    else:
+        rivals, untouched = lookup(stored, touched, key, "semi"), lookup(stored, touched, key, "anti")
+    return stack([combine(rivals.unionByName(batch.where(has_key))), untouched, batch.where(~has_key)])
 
 
 def fold_into_mean(

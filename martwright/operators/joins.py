@@ -34,16 +34,16 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
-        return _join(rows, F.broadcast(dimension), keys, how, nulls_match)
+        return join_on(rows, F.broadcast(dimension), keys, how, nulls_match)
     is_hot = hot_key_condition(rows if skewed_like is None else skewed_like, keys)
     if is_hot is None:
-        return _join(rows, dimension, keys, how, nulls_match)
+        return join_on(rows, dimension, keys, how, nulls_match)
 
     hot_matches, size = materialize_counted(dimension.where(is_hot), "hot-matches")
     # Beyond the bound, adaptive execution can split this join: its right side is a plain table by now.
     hot_side = F.broadcast(hot_matches) if size <= MAX_BROADCAST_ROWS else hot_matches
-    usual = _join(rows.where(~is_hot), dimension.where(~is_hot), keys, how, nulls_match)
-    return usual.unionByName(_join(rows.where(is_hot), hot_side, keys, how, nulls_match))
+    usual = join_on(rows.where(~is_hot), dimension.where(~is_hot), keys, how, nulls_match)
+    return usual.unionByName(join_on(rows.where(is_hot), hot_side, keys, how, nulls_match))
 
 
 def without_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
@@ -62,7 +62,8 @@ def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame
     )
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    """A plain join that keeps the columns of ``left`` in place, and in which null keys can be made to match."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)

@@ -44,6 +44,15 @@ def test_merging_a_small_batch_into_a_large_table_leaves_other_rows_unshuffled(s
     assert_rows(merged, (dict.fromkeys(range(1000), 1) | {7: 6, -1: 5}).items())
 
 
+@pytest.mark.parametrize("threshold", ["1k", "10m", "-1"])
+def test_rows_without_a_key_survive_a_merge_at_any_size(spark, threshold):
+    stored = spark.range(1000).select(F.when(F.col("id") > 2, F.col("id")).alias("id"), F.lit(1).alias("n"))
+    batch = frame(spark, "id bigint, n int", [(7, 2), (None, 5)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        merged = merge_by_key(stored, batch, "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    assert_rows(merged.where("id IS NULL OR id = 7"), [(None, 1)] * 3 + [(None, 5), (7, 3)])
+
+
 def test_new_values_are_folded_into_stored_means(spark):
     parents = frame(
         spark,
