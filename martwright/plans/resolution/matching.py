@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.changes import holds
 from martwright.operators.joins import lookup
+from martwright.operators.nearest import EARTH_RADIUS_KM, distance_km, on_unit_sphere
+from martwright.operators.shaping import stack
 from martwright.operators.skew import measured
 from martwright.plans.resolution.states import standardize
 from martwright.plans.resolution.survivors import POINT, has_point
@@ -23,23 +25,25 @@ from martwright.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 NEARBY_KM = 5.0
-EARTH_RADIUS_KM = 6371.0
-# A point that more states than this share is a default that some feed fills in, and says nothing.
-MAX_STATES_AT_POINT = 3
+# Of four grids, each shifted by a quarter cell, one has two points in one cell if they are under a quarter apart.
+CELL_KM, GRID_SHIFTS = (4 * NEARBY_KM, NEARBY_KM, NEARBY_KM / 4), 4
 MINHASH_BANDS, MINHASH_BAND_SIZE = 4, 3
 # One in this many labelled pairs is kept from the classifier, to measure it.
 HOLD_OUT = 5
 
 
-def describe_locations(locations: DataFrame) -> DataFrame:
-    """Each named location with comparable names, and its ``point`` if that can be trusted."""
+def describe_locations(locations: DataFrame, max_states_at_point: int = 3) -> DataFrame:
+    """Each named location with comparable names, and its ``point`` if that can be trusted.
+
+    A point that more than ``max_states_at_point`` states share is a default that some feed fills in.
+    """
 
     def words(text: Column) -> Column:
         return F.nullif(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(""))
 
     standard = standardize(locations)
     states = standard.where(has_point()).groupBy(POINT).agg(F.count_distinct(F.struct("country", "state")).alias("n"))
-    default_points = measured(states.where(F.col("n") > MAX_STATES_AT_POINT))
+    default_points = measured(states.where(F.col("n") > max_states_at_point))
     local_name = F.coalesce("admin2", "city")
     described = lookup(standard, default_points, POINT, "left").select(
         "id",
@@ -74,32 +78,53 @@ def _blocks() -> Column:
     return F.array_union(F.array(F.xxhash64(name), *bands), in_state)
 
 
-def candidate_pairs(described: DataFrame) -> DataFrame:
-    """Descriptions ``a`` and ``b``: each location with the anchor of every block that it is in.
+def _finer_keys() -> Column:
+    """What tells namesakes apart: the county code, the full name, the point, and ever smaller cells around it."""
+    position = [axis * EARTH_RADIUS_KM for axis in on_unit_sphere(F.col("point"))]
+    cells = [
+        F.xxhash64(F.lit(size), F.lit(shift), *[F.floor(axis / size + shift / GRID_SHIFTS) for axis in position])
+        for size in CELL_KM
+        for shift in range(GRID_SHIFTS)
+    ]
+    values = [F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in ("fips", "full_name", "point")]
+    return F.array_compact(F.array(*values, *[F.when(F.isnotnull("point"), cell) for cell in cells]))
 
-    The anchor is the block's lowest id, preferably with a point, so a block of n locations gives n - 1 pairs.
+
+def _anchored(members: DataFrame) -> DataFrame:
+    """The ``members`` of blocks of two or more, with their block's ``size`` and ``anchor``.
+
+    The anchor is the block's lowest id, preferably with a point.
     """
-    members = described.select("id", F.isnull("point").alias("unplaced"), F.explode(_blocks()).alias("block"))
-    members = materialize(members, "name-blocks")
+    members = materialize(members.select("id", F.isnull("point").alias("unplaced"), "block"), "name-blocks")
     anchor = F.coalesce(F.min(F.when(~F.col("unplaced"), F.col("id"))), F.min("id"))
-    linked = lookup(members, members.groupBy("block").agg(anchor.alias("anchor")), "block").where("id != anchor")
+    blocks = members.groupBy("block").agg(anchor.alias("anchor"), F.count("*").alias("size")).where("size > 1")
+    return lookup(members.drop("unplaced"), materialize(blocks, "block-anchors"), "block")
+
+
+def candidate_pairs(described: DataFrame) -> DataFrame:
+    """Descriptions ``a`` and ``b`` that are worth comparing: at most a fixed number for each name key of a location.
+
+    Equal descriptions are paired with the first of them, which stands for all. The others are paired with the anchor
+    of each block of related names. That leaves pairs out once a block has three members, so such a block is also
+    split by every finer key, and each part has an anchor of its own. No namesake from elsewhere can get between two
+    locations that agree on one of those keys.
+    """
+    details = [name for name in described.columns if name != "id"]
+    distinct = materialize(described.groupBy(details).agg(F.min("id").alias("id")), "distinct-descriptions")
+    copies = lookup(described, distinct.withColumnRenamed("id", "anchor"), details, nulls_match=True)
+    by_name = _anchored(distinct.withColumn("block", F.explode(_blocks())))
+    crowded = by_name.where("size > 2").join(distinct, "id").withColumn("key", F.explode(_finer_keys()))
+    by_detail = _anchored(crowded.withColumn("block", F.xxhash64("block", "key")))
+
+    linked = stack(part.select("id", "anchor") for part in (copies, by_name, by_detail)).where("id != anchor")
     pair_ids = linked.select(F.greatest("id", "anchor").alias("a_id"), F.least("id", "anchor").alias("b_id"))
     pairs = pair_ids = materialize(pair_ids.distinct(), "pair-ids")
     for side in "ab":
-        details = described.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
-        pairs = lookup(pairs, details, f"{side}_id", skewed_like=pair_ids)
+        whole = described.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
+        pairs = lookup(pairs, whole, f"{side}_id", skewed_like=pair_ids)
     return pairs.select("a", "b")
 
 
-def _distance_km(a: Column, b: Column) -> Column:
-    def haversine(degrees: Column) -> Column:
-        return F.sin(F.radians(degrees) / 2) ** 2
-
-    narrowing = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
-    arc = haversine(a.latitude - b.latitude) + narrowing * haversine(a.longitude - b.longitude)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(arc))
-
-
 def _features(a: Column, b: Column) -> Column:
     """What two descriptions have in common. Coordinates are left out, since they are the label."""
     a_words, b_words = F.split(a["name"], " "), F.split(b["name"], " ")
@@ -118,14 +143,14 @@ def _features(a: Column, b: Column) -> Column:
     return F.array([signal.cast("double") for signal in signals])
 
 
-def score_pairs(locations: DataFrame) -> DataFrame:
+def score_pairs(locations: DataFrame, max_states_at_point: int = 3) -> DataFrame:
     """Every candidate pair with the ``probability`` that it is one place, and its ``label`` if it has one.
 
     The probability is null if the labelled pairs are not of both kinds, so that nothing can be learned.
     """
     a, b = F.col("a"), F.col("b")
-    distance = _distance_km(a.point, b.point)
-    pairs = candidate_pairs(materialize(describe_locations(locations), "descriptions")).select(
+    distance = distance_km(a.point, b.point)
+    pairs = candidate_pairs(materialize(describe_locations(locations, max_states_at_point), "descriptions")).select(
         a.id.alias("id"),
         b.id.alias("matched_id"),
         a["name"].alias("name"),
@@ -136,10 +161,13 @@ def score_pairs(locations: DataFrame) -> DataFrame:
         _features(a, b).alias("features"),
     )
     pairs = materialize(pairs, "location-pairs")
-    training = pairs.where("label IS NOT NULL AND NOT held_out")
+    # A name counts once for each way in which it is paired, so that a very common one cannot teach all there is.
+    training = pairs.where("label IS NOT NULL AND NOT held_out").select("name", "matched_name", "features", "label")
+    training = materialize(training.distinct(), "training-pairs")
     if training.select("label").distinct().count() < 2:
         return pairs.drop("features").withColumn("probability", F.lit(None).cast("double"))
-    classifier = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
+    # The features share one scale. Standardising them would let a single pair decide the weight of a rare one.
+    classifier = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4, standardization=False)
     model = classifier.fit(training.withColumn("features", array_to_vector("features")))
     log_odds = sum((F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients)), model.intercept)
     return pairs.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 3)).drop("features")

@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import update_where
+from martwright.operators.shaping import conform
 from martwright.plans.resolution import matching
-from martwright.sources.tables import read_table
+from martwright.sources.tables import SCHEMAS, read_table
 from tests.support import assert_rows, data_folder, frame, run_sql
 
 
@@ -46,3 +48,19 @@ def test_a_point_that_many_states_share_is_not_trusted(spark):
     rows = [dict(id=n, state=f"State {n}", latitude=1.0 if n < 4 else 2.0, longitude=1.0) for n in range(6)]
     described = matching.describe_locations(frame(spark, "locations", rows))
     assert_rows(described.where("point IS NOT NULL").select("id"), [(4,), (5,)])
+
+
+@pytest.mark.parametrize("namesakes", [1, 1000])
+def test_distant_namesakes_hide_no_match(spark, namesakes):
+    place = dict(admin2="Quillon", state="Texas", country="US", fips=48999, combined_key="Quillon, Texas, US")
+    twins = [place | dict(id=id_, latitude=31.0 + id_ / 1000, longitude=-99.0) for id_ in (2, 3)]
+    others = [place | dict(id=1 - n, latitude=35.0 + n % 30, longitude=-99.0 + n // 30) for n in range(namesakes)]
+    locations = read_table(spark, data_folder("sf0.1"), "locations").union(frame(spark, "locations", twins + others))
+    suggested = matching.suggest_merges(matching.score_pairs(locations)).where("name = 'quillon'")
+    assert_rows(suggested.select("id", "matched_id"), [(3, 2)])
+
+
+def test_a_huge_block_of_namesakes_gives_a_linear_number_of_pairs(spark):
+    spot = {"latitude": 30 + F.rand(1), "longitude": -99 + F.rand(2), "admin2": F.lit("Same"), "country": F.lit("US")}
+    locations = conform(spark.range(5000).withColumns(spot), SCHEMAS["locations"])
+    assert matching.candidate_pairs(matching.describe_locations(locations)).count() <= 13 * 5000
