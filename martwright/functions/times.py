@@ -54,3 +54,8 @@ def month_of(time: Column) -> Column:
 def days_since(time: Column, origin: datetime) -> Column:
     """Fractional days from ``origin`` to ``time``; negative before it."""
     return (time - wall_clock(origin)).cast("decimal(18,6)").cast("double") / 86_400
+
+
+def epoch_seconds(time: Column) -> Column:
+    """Exact seconds since 1970, for a wall-clock time in UTC."""
+    return (time - wall_clock(datetime(1970, 1, 1))).cast("decimal(18,6)")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.shaping import stack
-from martwright.plans.epidemic.mart import CASE_KEY, best_facts, unite_seasons, unusable_reports
-from martwright.plans.resolution.merging import repoint_facts, resolve_dimension
+from martwright.plans.epidemic.mart import CASE_KEY, best_facts, repoint_facts, unite_seasons, unusable_reports
+from martwright.plans.resolution.merging import resolve_dimension
 from martwright.sources.tables import read_table
 
 FATES = ["kept", "merged", "quarantined"]

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from martwright.functions.keys import joined_key, surrogate_key
 from martwright.functions.text import piece
 from martwright.functions.times import month_of, parse_mixed_time
-from martwright.operators.changes import merge_by_key, upsert
+from martwright.operators.changes import delete_keys, merge_by_key, upsert
 from martwright.operators.dedupe import keep_greatest
-from martwright.operators.quality import check_foreign_key, check_primary_key, require, require_balance
+from martwright.operators.joins import join_on
+from martwright.operators.quality import check_foreign_key, check_primary_key, check_unique, require, require_balance
 from martwright.operators.shaping import conform, stack
 from martwright.session import materialize
-from martwright.sources.draft import Counts, Draft, append, replace, replace_partitions
+from martwright.sources.draft import Counts, Draft, Write, append, replace, replace_partitions
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
 LOCATIONS = "mart.locations"
 CASES = "mart.cases"
+# The crosswalk of all resolutions that were applied to the facts in place.
+MERGED_IDS = "mart.merged_ids"
 CASE_CHANGES = "audit.case_changes"
 UNUSABLE_REPORTS = "quarantine.reports"
 
@@ -28,6 +31,7 @@ PLACE_AND_TIME = ["place_key", "last_update"]
 MEASURES = ["confirmed", "deaths", "recovered", "active", "incident_rate", "case_fatality_ratio"]
 # Likewise for the versions of a place. Names break the remaining ties.
 PLACE_PREFERENCE = ["latitude", "longitude", "combined_key", "fips", "admin2"]
+PLACEHOLDER_COUNTRY = "Unknown"
 
 REPORT_SCHEMA = (
     "fips bigint, admin2 string, province_state string, country string, last_update string, "
@@ -84,16 +88,15 @@ def _report_time() -> Column:
     return F.when(text.isNull(), F.col("last_update_ts")).otherwise(parse_mixed_time(text))
 
 
+def _report_facts(reports: DataFrame) -> DataFrame:
+    location_id = surrogate_key(F.col("place_key")).alias("location_id")
+    facts = reports.select("place_key", _report_time().alias("last_update"), location_id, *MEASURES)
+    return facts.dropna(subset=PLACE_AND_TIME)
+
+
 def best_facts(reports: DataFrame) -> DataFrame:
     """One fact per place and time of the united ``reports``, with the number of ``versions`` it stands for."""
-    facts = reports.select("place_key", _report_time().alias("last_update"), *MEASURES)
-    return keep_greatest(facts.dropna(subset=PLACE_AND_TIME), PLACE_AND_TIME, MEASURES, "versions").select(
-        *PLACE_AND_TIME,
-        surrogate_key(F.col("place_key")).alias("location_id"),
-        *MEASURES,
-        month_of(F.col("last_update")).alias("month"),
-        "versions",
-    )
+    return with_month(keep_greatest(_report_facts(reports), [*PLACE_AND_TIME, "location_id"], MEASURES, "versions"))
 
 
 def unusable_reports(reports: DataFrame) -> DataFrame:
@@ -132,42 +135,97 @@ def build_mart(draft: Draft, *seasons: DataFrame) -> Counts:
     return {"locations": written[LOCATIONS], **outcomes}
 
 
-def fact_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The facts of ``batch`` whose ``change`` is ``inserted``, or ``updated`` because they beat a stored one."""
-    # With a small batch this semi-join is a broadcast, and spares the stored facts a shuffle.
-    rivals = stored.join(batch.select(PLACE_AND_TIME), PLACE_AND_TIME, "semi")
-    change = F.when(F.isnull("old"), "inserted").when(F.struct(*MEASURES) > F.col("old"), "updated")
-    return (
-        batch.join(rivals.select(*PLACE_AND_TIME, F.struct(*MEASURES).alias("old")), PLACE_AND_TIME, "left")
-        .select(*stored.columns, change.alias("change"))
-        .where(F.col("change").isNotNull())
+def store_mart(draft: Draft, locations: DataFrame, cases: DataFrame) -> Counts:
+    """Replace the mart by tables that were built elsewhere, with the facts laid out by month."""
+    return draft.write(replace(LOCATIONS, locations), replace_by_month(CASES, cases))
+
+
+def repoint_facts(cases: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Move the facts of merged-away locations to their survivors. Keys may collide afterwards.
+
+    The crosswalk should be a stored table. Adaptive execution can then split a busy location's side of the join.
+    """
+    moved = cases.join(crosswalk.select("rid_id", "kept_id"), F.col("location_id") == F.col("rid_id"), "left")
+    return moved.withColumn("location_id", F.coalesce("kept_id", "location_id")).drop("rid_id", "kept_id")
+
+
+def upsert_facts(draft: Draft, table: str, batch: DataFrame, crosswalk: DataFrame) -> tuple[Counts, DataFrame]:
+    """Re-point a batch and merge it into stored facts, where the greater version of each wins.
+
+    Only the batch's months are read and rewritten if the table is laid out by month. ``audit.case_changes`` lists the
+    keys that were inserted, updated or reached through the crosswalk. Returns the counts, and the facts of those
+    months for an audit.
+    """
+    moved = repoint_facts(batch.withColumn("given_id", F.col("location_id")), crosswalk)
+    best = moved.groupBy(CASE_KEY).agg(
+        F.max(F.struct(*MEASURES)).alias("new"),
+        F.count_if(F.col("given_id") != F.col("location_id")).alias("remapped_rows"),
+        *[F.max(name).alias(name) for name in batch.columns if name not in (*CASE_KEY, *MEASURES, "month")],
     )
+    best = materialize(with_month(best), "new-facts")
+    months = [month for [month] in best.select("month").distinct().collect()]
+    stored = draft.read(table, partitions=months)
+
+    # With a small batch this semi-join is a broadcast, and spares the stored facts a shuffle.
+    rivals = join_on(stored, best.select(CASE_KEY), CASE_KEY, "semi", nulls_match=True)
+    compared = join_on(best, rivals.select(*CASE_KEY, F.struct(*MEASURES).alias("old")), CASE_KEY, "left", True)
+    change = F.when(F.isnull("old"), "inserted").when(F.col("new") > F.col("old"), "updated").otherwise("kept")
+    changes = compared.select("*", "new.*", change.alias("change")).where("change != 'kept' OR remapped_rows > 0")
+    tally = Observation()
+    kinds = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated")]
+    draft.write(replace(CASE_CHANGES, changes.drop("new", "old").observe(tally, *kinds)))
+
+    if any(tally.get.values()):
+        winners = conform(draft.read(CASE_CHANGES).where("change != 'kept'"), stored.schema.toDDL())
+        merged = upsert(stored, winners, CASE_KEY)
+        by_month = draft.tables[table].partition_by
+        draft.write(replace_partitions(table, in_full_files(merged)) if by_month else replace(table, merged))
+    return tally.get, draft.read(table, partitions=months)
 
 
 def merge_reports(draft: Draft, *seasons: DataFrame) -> Counts:
     """Merge more reports into a mart made by ``build_mart``, touching only the months they fall into.
 
-    The greater version of a fact or place wins, so the order of merges does not matter. ``audit.case_changes``
-    lists what this merge did.
+    The greater version of a fact or place wins, so the order of merges does not matter. If the mart was resolved in
+    place since, the reports of merged-away locations go to their survivors. No stored location is ever lost.
     """
     reports = unite_seasons(*seasons)
-    batch = materialize(best_facts(reports), "new-facts")
-    in_batch_months = F.col("month").isin(batch.select(F.collect_set("month")).first()[0])
-    stored = draft.read(CASES).where(in_batch_months)
-
-    tally = Observation()
-    kinds = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated")]
-    best = partial(keep_greatest, keys=["place_key"], order=PLACE_PREFERENCE)
+    crosswalk = draft.read(MERGED_IDS, or_empty="rid_id bigint, kept_id bigint")
+    stored = draft.read(LOCATIONS)
+    places = delete_keys(as_locations(best_places(reports)), crosswalk.select(F.col("rid_id").alias("id")), ["id"])
+    places = materialize(places, "new-locations")
+    best = partial(keep_greatest, keys=["id"], order=[F.col("country") != PLACEHOLDER_COUNTRY, *PLACE_PREFERENCE])
     written = draft.write(
-        replace(CASE_CHANGES, fact_changes(stored, batch).observe(tally, *kinds)),
-        replace(LOCATIONS, merge_by_key(draft.read(LOCATIONS), as_locations(best_places(reports)), "place_key", best)),
+        replace(LOCATIONS, merge_by_key(stored, places.select(stored.columns), "id", best)),
         append(UNUSABLE_REPORTS, unusable_reports(reports)),
     )
-    if written[CASE_CHANGES]:
-        merged = upsert(stored, draft.read(CASE_CHANGES).drop("change"), PLACE_AND_TIME)
-        draft.write(replace_partitions(CASES, in_full_files(merged)))
-    _require_sound_keys(draft.read(LOCATIONS), draft.read(CASES).where(in_batch_months))
-    return {**tally.get, "quarantined": written[UNUSABLE_REPORTS]}
+
+    counts, touched = upsert_facts(draft, CASES, _report_facts(reports), crosswalk)
+    named_ids = stack([places, stored]).select("id", "place_key").dropna().distinct()
+    _require_sound_keys(
+        draft.read(LOCATIONS),
+        touched,
+        check_unique("one_place_per_id", named_ids, ["id"]),
+        check_foreign_key("stored_locations_remain", stored, "id", draft.read(LOCATIONS), "id"),
+    )
+    return {**counts, "quarantined": written[UNUSABLE_REPORTS]}
+
+
+def facts_with_changes(warehouse: Warehouse, table: str = CASES) -> DataFrame:
+    """All facts, with the ``change`` that the last merge made to each and its number of ``remapped_rows``."""
+    changes = warehouse.read(CASE_CHANGES).select(*CASE_KEY, "change", "remapped_rows")
+    facts = join_on(warehouse.read(table).drop("month"), changes, CASE_KEY, "left", nulls_match=True)
+    return facts.fillna({"change": "kept", "remapped_rows": 0})
+
+
+def with_month(facts: DataFrame) -> DataFrame:
+    """Add the ``month`` by which facts are stored, unless they have it."""
+    return facts if "month" in facts.columns else facts.withColumn("month", month_of(F.col("last_update")))
+
+
+def replace_by_month(table: str, facts: DataFrame) -> Write:
+    """Replace a table of facts, in the layout that lets reports and merges skip the months they do not need."""
+    return replace(table, in_full_files(with_month(facts)), partition_by="month")
 
 
 def in_full_files(facts: DataFrame) -> DataFrame:
@@ -175,11 +233,12 @@ def in_full_files(facts: DataFrame) -> DataFrame:
     return facts.hint("rebalance", "month")
 
 
-def _require_sound_keys(locations: DataFrame, cases: DataFrame) -> None:
+def _require_sound_keys(locations: DataFrame, cases: DataFrame, *further_checks: DataFrame) -> None:
     require(
         check_primary_key("locations_primary_key", locations, ["id"]),
         check_primary_key("cases_primary_key", cases, CASE_KEY),
         check_foreign_key("cases_foreign_key", cases, "location_id", locations, "id"),
+        *further_checks,
     )
 
 
@@ -203,6 +262,4 @@ def merge_new_season(spark: SparkSession, data_dir: str, season: str = "spring20
     warehouse = Warehouse.scratch(spark, "season_merge")
     warehouse.apply(build_mart, reports.where(F.col("season") != season))
     warehouse.apply(merge_reports, reports.where(F.col("season") == season), change_id=f"merge/{season}")
-    changes = warehouse.read(CASE_CHANGES).select(*CASE_KEY, "change")
-    merged = warehouse.read(CASES).join(changes, CASE_KEY, "left").fillna("kept", ["change"])
-    return merged.select("place_key", "last_update", *MEASURES, "change")
+    return facts_with_changes(warehouse).select("place_key", "last_update", *MEASURES, "change")

@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.times import days_since, month_of
+from martwright.functions.times import days_since, epoch_seconds, month_of
 from martwright.operators.joins import lookup
-from martwright.plans.epidemic.mart import CASE_KEY
-from martwright.plans.resolution.merging import repoint_facts, resolve_dimension
+from martwright.plans.epidemic.mart import CASE_KEY, repoint_facts
+from martwright.plans.resolution.merging import resolve_dimension
 from martwright.sources.tables import read_table
 
 # Quantiles are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 500
+# Divides a day evenly, so that no interval lies in two months.
+INTERVAL_SECONDS = 300
 
 
 def _confirmed_series(cases: DataFrame) -> DataFrame:
@@ -24,26 +26,27 @@ def _confirmed_series(cases: DataFrame) -> DataFrame:
 def new_cases_by_month(cases: DataFrame, locations: DataFrame) -> DataFrame:
     """Per country and month, the growth of the cumulative counts, and how often a count fell.
 
-    Counts are compared within each day and then from day to day, so that no window holds more of a busy
-    location than one day of its facts, or one row for each of its days.
+    Counts are compared within intervals of a few minutes and then from one interval to the next. So however busy a
+    location is, no window holds more than those minutes of its facts, or one row for each interval.
     """
-    within_day = Window.partitionBy("location_id", "day").orderBy("last_update")
-    days = (
+    within_interval = Window.partitionBy("location_id", "interval").orderBy("last_update")
+    intervals = (
         _confirmed_series(cases)
-        .withColumn("day", F.col("last_update").cast("date"))
-        .withColumn("fell", F.col("confirmed") < F.lag("confirmed").over(within_day))
-        .groupBy("location_id", "day")
+        .withColumn("interval", F.floor(epoch_seconds(F.col("last_update")) / INTERVAL_SECONDS))
+        .withColumn("fell", F.col("confirmed") < F.lag("confirmed").over(within_interval))
+        .groupBy("location_id", "interval")
         .agg(
+            month_of(F.min("last_update")).alias("month"),
             F.min_by("confirmed", "last_update").alias("opening"),
             F.max_by("confirmed", "last_update").alias("closing"),
             F.count_if("fell").alias("falls"),
         )
     )
-    previous = F.lag("closing", default=0).over(Window.partitionBy("location_id").orderBy("day"))
+    previous = F.lag("closing", default=0).over(Window.partitionBy("location_id").orderBy("interval"))
     return (
-        days.withColumn("previous", previous)
+        intervals.withColumn("previous", previous)
         .join(locations.select(F.col("id").alias("location_id"), "country"), "location_id")
-        .groupBy("country", month_of(F.col("day")).alias("month"))
+        .groupBy("country", "month")
         .agg(
             F.sum(F.col("closing") - F.col("previous")).alias("new_confirmed"),
             (F.sum("falls") + F.count_if(F.col("opening") < F.col("previous"))).alias("corrections"),

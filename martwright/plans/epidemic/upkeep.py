@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import delete_where
 from martwright.operators.dedupe import keep_greatest
 from martwright.operators.quality import check_unique, key_usage, require
-from martwright.plans.epidemic.mart import CASE_KEY, CASES, LOCATIONS, MEASURES
+from martwright.plans.epidemic.mart import CASE_KEY, CASES, LOCATIONS, MEASURES, PLACEHOLDER_COUNTRY
 from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def delete_impossible_facts(draft: Draft) -> Counts:
 def add_placeholder_locations(draft: Draft, cases: DataFrame) -> Counts:
     """Give every unknown id in ``cases`` a location of country ``Unknown``, so that joins keep its facts."""
     unknown = key_usage(cases, "location_id", draft.read(LOCATIONS), "id").where(~F.col("found")).dropna()
-    placeholders = unknown.select(F.col("location_id").alias("id"), F.lit("Unknown").alias("country"))
+    placeholders = unknown.select(F.col("location_id").alias("id"), F.lit(PLACEHOLDER_COUNTRY).alias("country"))
     return {"inserted": draft.write(append(LOCATIONS, placeholders))[LOCATIONS]}
 
 

@@ -1,19 +1,28 @@
 """Resolving the whole dimension: one location per point, with the facts of the others moved to it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.changes import upsert
 from martwright.operators.quality import (
     AuditError,
     check_foreign_key,
     check_primary_key,
-    check_unique,
+    measure,
     require,
     require_balance,
 )
 from martwright.operators.shaping import conform
-from martwright.plans.epidemic.mart import CASE_KEY, CASES, LOCATIONS, in_full_files
+from martwright.plans.epidemic.mart import (
+    CASE_CHANGES,
+    CASE_KEY,
+    CASES,
+    LOCATIONS,
+    MERGED_IDS,
+    in_full_files,
+    repoint_facts,
+    upsert_facts,
+)
 from martwright.plans.epidemic.upkeep import one_fact_per_key
 from martwright.plans.resolution.states import standardize, state_frequencies
 from martwright.plans.resolution.survivors import best_per_point, build_crosswalk, choose_survivors, count_blocks
@@ -33,13 +42,6 @@ def resolve_dimension(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return standardize(choose_survivors(locations)), crosswalk
 
 
-def repoint_facts(cases: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Move the facts of merged-away locations to their survivors. Keys may collide afterwards."""
-    moves = crosswalk.select(F.col("rid_id").alias("location_id"), "kept_id")
-    moved = lookup(cases, moves, "location_id", "left")
-    return moved.withColumn("location_id", F.coalesce("kept_id", "location_id")).drop("kept_id")
-
-
 def resolve_mart(locations: DataFrame, cases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The resolved locations and facts, without publishing or auditing them."""
     survivors, crosswalk = resolve_dimension(locations)
@@ -67,24 +69,76 @@ def merge_locations(draft: Draft, locations: DataFrame) -> Counts:
 
 
 def move_facts(draft: Draft, old_locations: DataFrame, new_locations: DataFrame, into: str) -> Counts:
-    """Re-point the mart's facts by the stored crosswalk, settle the collisions, and store them ``into`` a table."""
+    """Re-point the mart's facts by the stored crosswalk, settle the collisions, and store them ``into`` a table.
+
+    The old facts are read once, and their orphans are counted on the way. One more pass audits the new ones.
+    """
     # A moved fact's place key would name the wrong location.
     cases, partition_by = draft.read(CASES).drop("place_key"), draft.tables[CASES].partition_by
-    facts = one_fact_per_key(repoint_facts(cases, draft.read(CROSSWALK)))
+    old_ids = old_locations.select(F.col("id").alias("location_id"), "id").distinct()
+    targets = repoint_facts(old_ids, draft.read(CROSSWALK)).toDF("new_id", "location_id")
+    before = Observation()
+    matched = cases.join(materialize(targets, "new-ids"), "location_id", "left")
+    counted = matched.observe(before, F.count_if(F.isnull("new_id")).alias("orphans_before"))
+    facts = one_fact_per_key(counted.withColumn("location_id", F.coalesce("new_id", "location_id")).drop("new_id"))
     written = draft.write(replace(into, in_full_files(facts) if partition_by else facts, partition_by))
-    moved = draft.read(into)
-    orphans = require(
-        check_unique("cases_primary_key", moved, CASE_KEY),
-        also_measure=[
-            check_foreign_key("orphans_before", cases, "location_id", old_locations, "id"),
-            check_foreign_key("orphans_after", moved, "location_id", new_locations, "id"),
-        ],
-    )
+
+    orphans = {
+        "orphans_before": before.get["orphans_before"] if written[into] else 0,
+        "orphans_after": _audit_facts(draft.read(into), new_locations, draft.read(CROSSWALK)),
+    }
     if orphans["orphans_after"] > orphans["orphans_before"]:
         raise AuditError(f"Merging locations left facts without one: {orphans}")
+    if into == CASES:
+        _remember_merges(draft)
     return {"cases": written[into], **orphans}
 
 
+def merge_new_facts(draft: Draft, batch: DataFrame, table: str = RESOLVED_CASES) -> Counts:
+    """Send later facts through the stored crosswalk, and merge them into the resolved ones.
+
+    No survivor is chosen again, and a batch that was merged before changes nothing.
+    """
+    locations, crosswalk = draft.read(RESOLVED_LOCATIONS), draft.read(MERGED_IDS if table == CASES else CROSSWALK)
+    old_facts = draft.read(table)
+    counts, touched = upsert_facts(draft, table, batch, crosswalk)
+    _audit_facts(touched, locations, crosswalk)
+    inserted = draft.read(CASE_CHANGES).where("change = 'inserted'")
+    orphans = measure(
+        check_foreign_key("stored", old_facts, "location_id", locations, "id"),
+        check_foreign_key("inserted", inserted, "location_id", locations, "id"),
+    )
+    return {**counts, "orphans_before": orphans["stored"], "orphans_after": sum(orphans.values())}
+
+
+def _audit_facts(facts: DataFrame, locations: DataFrame, crosswalk: DataFrame) -> int:
+    """Raise if a key repeats or a fact is on a merged-away id, and return the number of orphans; all in one pass."""
+    per_key = facts.groupBy(CASE_KEY).count()
+    usage = per_key.groupBy("location_id").agg(F.sum("count").alias("facts"), F.count("*").alias("keys"))
+    placed = usage.join(locations.select("id"), F.col("location_id") == F.col("id"), "left").join(
+        crosswalk.select("rid_id"), F.col("location_id") == F.col("rid_id"), "left"
+    )
+    found = placed.select(
+        F.sum(F.col("facts") - F.col("keys")).alias("repeated"),
+        F.count("rid_id").alias("merged_away"),
+        F.sum(F.when(F.isnull("id"), F.col("facts"))).alias("orphans"),
+    ).first()
+    if found.repeated or found.merged_away:
+        raise AuditError(f"cases_primary_key: {found.repeated} violations; {found.merged_away} merged-away ids in use")
+    return found.orphans or 0
+
+
+def _remember_merges(draft: Draft) -> None:
+    """Add the new crosswalk to ``mart.merged_ids``. An earlier survivor may have lost now, so chains are followed."""
+    crosswalk = draft.read(CROSSWALK).select("rid_id", "kept_id")
+    if MERGED_IDS not in draft.tables:
+        draft.tables[MERGED_IDS] = draft.tables[CROSSWALK]
+        return
+    earlier = draft.read(MERGED_IDS).select(F.col("rid_id").alias("id"), F.col("kept_id").alias("location_id"))
+    followed = repoint_facts(earlier, crosswalk).toDF("rid_id", "kept_id").where("rid_id != kept_id")
+    draft.write(replace(MERGED_IDS, upsert(followed, crosswalk, ["rid_id"])))
+
+
 def merge_entities(draft: Draft, facts_into: str = RESOLVED_CASES) -> Counts:
     """Resolve the stored mart. Pass ``facts_into=CASES`` to replace its facts instead of keeping both."""
     locations = draft.read(LOCATIONS)

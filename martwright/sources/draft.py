@@ -15,6 +15,9 @@ from martwright.sources.files import Folder
 
 Counts = dict[str, int]
 
+# What Spark calls the folder of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -75,18 +78,27 @@ class Draft:
         self.tables = dict(tables)
         self._root = root
 
-    def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
-        """A table. If it does not exist yet, no rows of the schema ``or_empty``, or without one an error."""
+    def read(
+        self, name: str, or_empty: StructType | str | None = None, partitions: Collection | None = None
+    ) -> DataFrame:
+        """A table. If it does not exist yet, no rows of the schema ``or_empty``, or without one an error.
+
+        With ``partitions``, a partitioned table's folders for all other values are not even listed.
+        """
         if name not in self.tables:
             if or_empty is None:
                 raise KeyError(f"No table {name} in {self._root.location}")
             return self.spark.read.schema(or_empty).parquet().limit(0)
         table = self.tables[name]
+        folders = table.folders
+        if table.partition_by and partitions is not None:
+            wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
         reader = self.spark.read.format(table.format).schema(table.schema)
-        folders = [self._root.path(folder) for folder in table.folders]
-        if table.partition_by and folders:
-            return reader.load(folders, basePath=self._root.path(table.base)).select(table.schema.names)
-        return reader.load(folders)
+        paths = [self._root.path(folder) for folder in folders]
+        if table.partition_by and paths:
+            return reader.load(paths, basePath=self._root.path(table.base)).select(table.schema.names)
+        return reader.load(paths)
 
     def declare(self, name: str, schema: str) -> None:
         """Create an empty table, unless there is one of that name."""

@@ -1,4 +1,5 @@
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,8 @@ from martwright.operators.quality import AuditError
 from martwright.plans.epidemic import mart, upkeep
 from martwright.plans.epidemic.audits import DUPLICATE_ROWS, report_duplicates
 from martwright.plans.epidemic.mart import CASES, LOCATIONS
+from martwright.plans.resolution.candidates import merge_candidates
+from martwright.plans.resolution.merging import RESOLVED_CASES, merge_entities, merge_new_facts
 from tests.support import Stopped, assert_rows, frame, stopping_at_publication
 
 EARLY_LAYOUT = "Province_State string, Country_Region string, Last_Update string, Latitude double, Confirmed bigint"
@@ -91,3 +94,50 @@ def test_the_rows_behind_repeated_keys_are_stored(spark, warehouse):
     cases = frame(spark, "cases", [dict(location_id=id_, last_update=JUNE) for id_ in (1, 2, 2, None, None)])
     warehouse.apply(report_duplicates, cases)
     assert_rows(warehouse.read(DUPLICATE_ROWS), cases.where("location_id IS DISTINCT FROM 1"))
+
+
+@pytest.mark.parametrize("resolve", [merge_candidates, partial(merge_entities, facts_into=CASES)])
+def test_build_placeholders_resolution_and_merge_run_in_turn(spark, warehouse, resolve, at_any_size):
+    def reports(*rows):
+        layout = "Country_Region string, Last_Update string, Latitude double, Longitude double, Confirmed bigint"
+        dated = frame(spark, layout, [(name, f"6/{day}/20 0:00", at, at, count) for name, day, at, count in rows])
+        return dated.withColumn("Combined_Key", F.col("Country_Region"))
+
+    warehouse.apply(mart.build_mart, reports(("Burma", 1, 1.0, 5), ("Myanmar", 1, 1.0, 4), ("Peru", 1, 2.0, 1)))
+    strays = frame(spark, "cases", [dict(location_id=id_) for id_ in (1, 2, 3)])
+    warehouse.apply(upkeep.add_placeholder_locations, strays)
+    warehouse.apply(resolve)
+    ids = {id_ for [id_] in warehouse.read(LOCATIONS).select("id").collect()}
+
+    batch = reports(("Burma", 1, 1.0, 6), ("Burma", 2, 1.0, 7), ("Republic of Myanmar", 3, 1.0, 8))
+    assert warehouse.apply(mart.merge_reports, batch) == {"inserted": 2, "updated": 1, "quarantined": 0}
+    merged_ids = [id_ for [id_] in warehouse.read(LOCATIONS).select("id").collect()]
+    assert {1, 2, 3} < ids < set(merged_ids) and len(merged_ids) == len(ids) + 1
+
+    # The first survivor now loses in its turn, so the oldest name has to be followed through two merges.
+    warehouse.apply(resolve)
+    warehouse.apply(mart.merge_reports, reports(("Burma", 4, 1.0, 9)))
+    facts = warehouse.read(CASES).join(warehouse.read(LOCATIONS), F.expr("id = location_id"), "left")
+    expected = [("Republic of Myanmar", day, day + 5) for day in (1, 2, 3, 4)] + [("Peru", 1, 1)]
+    assert_rows(facts.select("country", F.day("last_update"), "confirmed"), expected)
+
+
+def test_later_facts_follow_the_stored_crosswalk(spark, warehouse):
+    def facts(*rows):
+        dated = [dict(location_id=id_, last_update=datetime(2020, month, 1), confirmed=n) for id_, month, n in rows]
+        return frame(spark, "cases", dated)
+
+    locations = frame(spark, "locations", [dict(id=id_, latitude=1.0, longitude=1.0) for id_ in (1, 2)])
+    warehouse.apply(mart.store_mart, locations, facts((2, 1, 1), (1, 6, 5), (None, 6, 5), (1, 7, 9)))
+    warehouse.apply(merge_entities)
+    january = min(warehouse.tables()[RESOLVED_CASES].folders)
+    batch = facts((2, 6, 6), (2, 6, 6), (None, 6, 7), (2, 7, 8), (99, 8, 1))
+
+    with stopping_at_publication(), pytest.raises(Stopped):
+        warehouse.apply(merge_new_facts, batch)
+    counts = [warehouse.apply(merge_new_facts, batch) for _ in range(2)]
+    assert counts[0] == {"inserted": 1, "updated": 2, "orphans_before": 1, "orphans_after": 2}
+    assert counts[1] == {"inserted": 0, "updated": 0, "orphans_before": 2, "orphans_after": 2}
+    merged = facts((1, 1, 1), (1, 6, 6), (None, 6, 7), (1, 7, 9), (99, 8, 1))
+    assert_rows(warehouse.read(RESOLVED_CASES).drop("month"), merged)
+    assert january in warehouse.tables()[RESOLVED_CASES].folders
