@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.census.profiles import classify_lines, profile_rows
+from martwright.plans.epidemic.mart import with_month
 from martwright.plans.reports.factors import dated, head_count, last_report_time, means_at, product, total
 from martwright.plans.resolution.merging import resolve_mart
 from martwright.sources.tables import read_table
@@ -45,7 +46,8 @@ class Report:
 
     def run(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """The report over the DataFrames ``profiles``, ``cases`` and ``locations``."""
-        return tables["cases"].sparkSession.sql(self.sql, **tables)
+        cases = with_month(tables["cases"])
+        return cases.sparkSession.sql(self.sql, **{**tables, "cases": cases})
 
 
 # Incidence is per 100,000 people, so this turns a mean incidence into a number of people.

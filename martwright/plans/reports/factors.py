@@ -2,6 +2,8 @@
 
 Braces stand for the tables ``{cases}``, ``{locations}`` and ``{profiles}``. Arguments named ``facts`` and ``places``
 are SQL conditions on the first two. A figure without rows behind it is null.
+
+Facts are stored by ``month``. Spark cannot derive that from a time, so every condition on time names the month too.
 """
 
 IN_US = "country = 'US'"
@@ -11,10 +13,15 @@ def product(*factors: str | float) -> str:
     return " * ".join(map(str, factors))
 
 
+def month_sql(time: str) -> str:
+    return f"trunc(date({time}), 'month')"
+
+
 def dated(first_day: str, last_day: str | None = None) -> str:
     """The facts of one whole day, or of all days up to and including ``last_day``."""
-    end = f"TIMESTAMP_NTZ '{last_day or first_day}' + INTERVAL 1 DAY"
-    return f"last_update >= TIMESTAMP_NTZ '{first_day}' AND last_update < {end}"
+    first, last = f"TIMESTAMP_NTZ '{first_day}'", f"TIMESTAMP_NTZ '{last_day or first_day}'"
+    months = f"month BETWEEN {month_sql(first)} AND {month_sql(last)}"
+    return f"{months} AND last_update >= {first} AND last_update < {last} + INTERVAL 1 DAY"
 
 
 def total(measure: str, facts: str, places: str = IN_US) -> str:
@@ -29,7 +36,7 @@ def last_report_time(facts: str = "true", places: str = IN_US) -> str:
 
 def means_at(time: str, *measures: str, places: str | None = None) -> str:
     """The product of the measures' means at one time. Without ``places``, all facts count, orphans too."""
-    facts = f"last_update = {time}"
+    facts = f"month = {month_sql(time)} AND last_update = {time}"
     if places is None:
         return f"(SELECT {product(*[f'avg({name})' for name in measures])} FROM {{cases}} WHERE {facts})"
     parts = ", ".join(f"sum({name}) AS {name}_sum, count({name}) AS {name}_count" for name in measures)

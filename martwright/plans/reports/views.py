@@ -1,14 +1,18 @@
 """Publishing reports as catalog views, which follow the mart when its tables are replaced."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.shaping import stack
 from martwright.plans.census.profiles import ALL_PROFILES, profile_rows, read_classified
-from martwright.plans.epidemic.mart import CASES, LOCATIONS
+from martwright.plans.epidemic.mart import CASES, LOCATIONS, replace_by_month
 from martwright.plans.reports import apportioning
+from martwright.plans.reports.factors import month_sql
 from martwright.plans.resolution.merging import RESOLVED_CASES, RESOLVED_LOCATIONS, resolve_mart
 from martwright.session import in_parallel
+from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
@@ -19,11 +23,21 @@ VIEWS = {
     "confirmed_by_education": apportioning.CONFIRMED_BY_EDUCATION,
     "deaths_by_age": apportioning.DEATHS_BY_AGE,
 }
+FACT_TABLES = (CASES, RESOLVED_CASES)
+
+
+def store_report_tables(draft: Draft, tables: Mapping[str, DataFrame]) -> Counts:
+    """Replace tables that the views read, with the facts laid out by month."""
+    return draft.write(*[(replace_by_month if name in FACT_TABLES else replace)(name, tables[name]) for name in tables])
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the five views in the database ``<warehouse name>_reports``."""
-    warehouse.expose(ALL_PROFILES, CASES, LOCATIONS, RESOLVED_CASES, RESOLVED_LOCATIONS)
+    """Create or replace the five views in the database ``<warehouse name>_reports``.
+
+    A view reads only the months that it needs. Facts that are not stored by month work too, but are read whole.
+    """
+    months = {table: {"month": month_sql("last_update")} for table in FACT_TABLES}
+    warehouse.expose(ALL_PROFILES, LOCATIONS, RESOLVED_LOCATIONS, *FACT_TABLES, derived=months)
     warehouse.create_views(
         {
             f"reports.{name}": report.sql.format(
@@ -52,14 +66,15 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     locations, cases = read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "cases")
     resolved_locations, resolved_cases = resolve_mart(locations, cases)
     warehouse = Warehouse.scratch(spark, "views")
-    warehouse.store(
+    warehouse.apply(
+        store_report_tables,
         {
             ALL_PROFILES: profile_rows(read_classified(spark, data_dir)),
             CASES: cases,
             LOCATIONS: locations,
             RESOLVED_CASES: resolved_cases,
             RESOLVED_LOCATIONS: resolved_locations,
-        }
+        },
     )
     publish_views(warehouse)
     return read_views(warehouse)

@@ -16,8 +16,14 @@ def create_views(spark: SparkSession, root: Folder, views: Mapping[str, str]) ->
     in_parallel(spark, spark.sql, [f"CREATE OR REPLACE VIEW {name} AS {sql}" for name, sql in views.items()])
 
 
-def select_all(root: Folder, table: StoredTable) -> str:
+def select_all(root: Folder, table: StoredTable, derived: Mapping[str, str]) -> str:
     """Spark SQL for a table's current rows. As a view, it moves to a new version in one statement."""
+    missing = [f"{sql} AS `{name}`" for name, sql in derived.items() if name not in table.schema.names]
+    stored = _stored_rows(root, table)
+    return f"SELECT *, {', '.join(missing)} FROM ({stored})" if missing else stored
+
+
+def _stored_rows(root: Folder, table: StoredTable) -> str:
     casts = []
     for field in table.schema:
         source = f"`{field.name}`" if table.folders else "NULL"

@@ -43,6 +43,7 @@ class _Contents:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     changes: dict[str, _AppliedChange] = field(default_factory=dict)
     catalog_names: dict[str, str] = field(default_factory=dict)
+    derived_columns: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -63,7 +64,11 @@ class Warehouse:
 
     def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
         """Like ``Draft.read``, as published now. Later changes do not affect the returned DataFrame."""
-        return Draft(self.spark, self.root, self.tables()).read(table, or_empty)
+        return self.snapshot().read(table, or_empty)
+
+    def snapshot(self) -> Draft:
+        """All tables as published now, for reading several that belong together."""
+        return Draft(self.spark, self.root, self.tables())
 
     def store(self, tables: Mapping[str, DataFrame]) -> Counts:
         """Create or replace several tables together."""
@@ -100,12 +105,16 @@ class Warehouse:
         """What SQL calls a table or view: ``mart.cases`` is ``<warehouse name>_mart.cases``."""
         return f"{self.name}_{table}"
 
-    def expose(self, *tables: str) -> None:
-        """Make tables available to SQL under their ``catalog_name``, now and after every later change."""
+    def expose(self, *tables: str, derived: Mapping[str, dict[str, str]] | None = None) -> None:
+        """Make tables available to SQL under their ``catalog_name``, now and after every later change.
+
+        ``derived`` gives, per table, Spark SQL for columns that must be there even if a stored version lacks them.
+        """
         contents = self._published()
         if missing := set(tables) - set(contents.tables):
             raise KeyError(f"No table {', '.join(sorted(missing))} in {self.root.location}")
         contents.catalog_names |= {table: self.catalog_name(table) for table in tables}
+        contents.derived_columns |= derived or {}
         self._publish(contents, "expose", {})
         self._bind(contents, tables)
 
@@ -124,7 +133,9 @@ class Warehouse:
 
     def _bind(self, contents: _Contents, tables: Iterable[str]) -> None:
         views = {
-            contents.catalog_names[name]: catalog.select_all(self.root, contents.tables[name])
+            contents.catalog_names[name]: catalog.select_all(
+                self.root, contents.tables[name], contents.derived_columns.get(name, {})
+            )
             for name in tables
             if name in contents.catalog_names
         }

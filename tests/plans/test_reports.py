@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from martwright.plans.census.profiles import ALL_PROFILES
 from martwright.plans.epidemic.mart import CASES, LOCATIONS
 from martwright.plans.reports import apportioning, factors, views
-from martwright.plans.resolution.merging import RESOLVED_CASES, RESOLVED_LOCATIONS
-from tests.support import assert_rows, frame
+from martwright.plans.resolution.merging import RESOLVED_CASES, RESOLVED_LOCATIONS, resolve_mart
+from tests.support import assert_rows, frame, rows_read
 
 PROFILE_SCHEMA = (
     "area string, profile string, subcategory string, label string, estimate decimal(38,9), percent decimal(38,9)"
@@ -80,3 +80,85 @@ def test_views_show_new_figures_once_the_mart_is_replaced(spark, warehouse, tabl
         views.read_views(warehouse).dropna(),
         [("deaths_by_ancestry", "Dutch", 2000.0), ("affected_by_rent_burden", "Half", 1000.0)],
     )
+
+
+def share(profile, subcategory, label, percent, **more):
+    percent = percent and Decimal(percent)
+    return dict(area="US", profile=profile, subcategory=subcategory, label=label, percent=percent, **more)
+
+
+# Locations 1 and 2 are one place under two spellings, which resolution merges into 1 with the state Texas.
+HAND_LOCATIONS = [
+    dict(id=1, fips=9, combined_key="Bell", state="TX", country="US", latitude=1.0, longitude=1.0),
+    dict(id=2, state="Texas", country="US", latitude=1.0, longitude=1.0),
+    dict(id=3, state="Ohio", country="US"),
+    dict(id=4, country="Chad"),
+]
+# location_id, last_update, confirmed, deaths, recovered, active, incident_rate, case_fatality_ratio
+HAND_FACTS = [
+    (1, datetime(2020, 12, 31), 1, 2, None, None, None, None),
+    (1, datetime(2021, 1, 10), 100, 10, None, 30, None, None),
+    (2, datetime(2021, 1, 10), 120, 8, None, 50, 70.0, None),
+    (4, datetime(2021, 1, 10), 9000, 900, None, 900, None, None),
+    (1, datetime(2021, 4, 14, 4), 200, 20, None, None, 100.0, 2.0),
+    (3, datetime(2021, 4, 14, 4), 80, 2, None, None, 300.0, 4.0),
+    (3, datetime(2021, 4, 15), 9000, 900, None, None, 900.0, 9.0),
+]
+HAND_SHARES = [
+    share("demographics", None, "Total population", None, estimate=Decimal(1_000_000)),
+    share("demographics", "one race", "White", 60),
+    share("demographics", "two or more races", "Two", 5),
+    share("demographics", "one race", "Detail", 1, subcategory2="Asian"),
+    share("demographics", "Hispanic or Latino", "Cuban", 10),
+    share("demographics", "age", "Young", 25),
+    share("demographics", "age", "Median", None),
+    share("demographics", "age", "Male", 50, subcategory2="18 and over"),
+    share("economics", None, "Workers 16 years and over", None, estimate=Decimal(3)),
+    share("economics", "income", "Low", 20, category="employment"),
+    share("housing", "gross rent as a percentage of household income", "Half", 50),
+    share("housing", "gross rent", "Cheap", 10),
+    share("social", "ancestry", "Dutch", 25),
+    share("social", "School Enrollment", "College", 50),
+]
+
+
+@pytest.fixture
+def hand_made(spark):
+    return {
+        "profiles": frame(spark, f"{PROFILE_SCHEMA}, category string, subcategory2 string", HAND_SHARES),
+        "cases": frame(spark, "cases", HAND_FACTS),
+        "locations": frame(spark, "locations", HAND_LOCATIONS),
+    }
+
+
+# The last US snapshot of 14 April has a mean incidence of 200, which is 2,000 people, and a mean fatality of 3%.
+@pytest.mark.parametrize(
+    ("report", "unresolved", "resolved"),
+    [
+        (apportioning.AFFECTED_BY_RENT_BURDEN, {"Half": 0.5 * 2000}, None),
+        (apportioning.DEATHS_BY_RACE, {"White": 0.6 * 60, "Two": 0.05 * 60}, None),
+        (apportioning.ACTIVE_BY_ETHNICITY, {"Cuban": 0.1 * (30 + 50)}, None),
+        (apportioning.CONFIRMED_BY_INCOME, {"Low": 0.2 * (100 + 120 + 200 + 80) * 3}, None),
+        (apportioning.DEATHS_BY_ANCESTRY, {"Dutch": 25.0 * 2}, None),
+        (apportioning.STATE_AFFECTED_BY_RENT, {"Cheap": 0.1 * 700 * 0.0874}, {"Cheap": 0.1 * 2000 * 0.0874}),
+        (apportioning.CONFIRMED_BY_EDUCATION, {"College": 0.5 * (100 + 120)}, {"College": 0.5 * 120}),
+        (apportioning.DEATHS_BY_AGE, {"Young": 0.25 * (10 + 8 + 20 + 2)}, {"Young": 0.25 * (8 + 20 + 2)}),
+    ],
+)
+def test_each_report_against_figures_worked_out_by_hand(hand_made, report, unresolved, resolved):
+    assert_rows(report.run(hand_made).drop("percent"), unresolved.items())
+    assert report.resolved == bool(resolved)
+    if resolved:
+        locations, cases = resolve_mart(hand_made["locations"], hand_made["cases"])
+        assert_rows(report.run(hand_made | {"locations": locations, "cases": cases}).drop("percent"), resolved.items())
+
+
+def test_a_view_reads_only_the_months_that_it_needs(spark, warehouse, hand_made):
+    cases, locations = hand_made["cases"], hand_made["locations"]
+    mart = {CASES: cases, RESOLVED_CASES: cases, LOCATIONS: locations, RESOLVED_LOCATIONS: locations}
+    warehouse.apply(views.store_report_tables, mart | {ALL_PROFILES: hand_made["profiles"]})
+    views.publish_views(warehouse)
+    # One fact is of December. Three are of April, and are read to find the snapshot and again for its mean.
+    for name, facts in (("deaths_by_ancestry", 1), ("affected_by_rent_burden", 2 * 3)):
+        view = spark.table(f"test_reports.{name}")
+        assert view.collect() and rows_read(view, "mart/cases") == facts
