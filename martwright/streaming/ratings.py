@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.changes import merge_by_key
 from martwright.plans.appstore.changes import UNCOUNTED_REVIEWS, screen_reviews
-from martwright.sources.draft import Counts, Draft, append, replace
+from martwright.sources.draft import Counts, Draft, append
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
+from martwright.streaming.state import fold_into_state, read_state
 
 RATINGS = "live.app_ratings"
 _RATINGS_SCHEMA = "app_id string, reviews_count bigint, rating_sum bigint, last_posted_at date"
@@ -24,7 +24,7 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     )
 
 
-def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
+def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame, buckets: int | None = None) -> Counts:
     """Add a batch of reviews. The table keeps exact sums, so means do not depend on where batches end."""
     screened = screen_reviews(reviews, apps)
     counted = screened.where(F.isnull("reason")).select(
@@ -33,19 +33,20 @@ def update_ratings(draft: Draft, reviews: DataFrame, apps: DataFrame) -> Counts:
         F.col("rating").alias("rating_sum"),
         F.col("posted_at").alias("last_posted_at"),
     )
-    ratings = merge_by_key(draft.read(RATINGS, or_empty=_RATINGS_SCHEMA), counted, "app_id", _add_up)
-    return draft.write(replace(RATINGS, ratings), append(UNCOUNTED_REVIEWS, screened.dropna(subset=["reason"])))
+    ratings = fold_into_state(draft, RATINGS, counted, "app_id", _add_up, buckets)
+    return draft.write(ratings, append(UNCOUNTED_REVIEWS, screened.dropna(subset=["reason"])))
 
 
 def follow_ratings(
-    reviews: DataFrame, apps: DataFrame, warehouse: Warehouse, interval: str | None = None
+    reviews: DataFrame, apps: DataFrame, warehouse: Warehouse, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep the ratings current from a stream of reviews."""
-    return apply_each_batch(reviews, warehouse, "app_ratings", partial(update_ratings, apps=apps), interval)
+    job = partial(update_ratings, apps=apps, buckets=buckets)
+    return apply_each_batch(reviews, warehouse, "app_ratings", job, interval)
 
 
 def current_ratings(warehouse: Warehouse) -> DataFrame:
     """Per reviewed app: the number of reviews, their mean rating and the date of the latest."""
     rating = F.col("rating_sum") / F.col("reviews_count")
-    ratings = warehouse.read(RATINGS, or_empty=_RATINGS_SCHEMA)
+    ratings = read_state(warehouse, RATINGS, _RATINGS_SCHEMA)
     return ratings.select("app_id", "reviews_count", rating.alias("rating"), "last_posted_at")

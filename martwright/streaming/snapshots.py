@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.changes import merge_by_key
 from martwright.operators.dedupe import keep_greatest
 from martwright.plans.epidemic.mart import MEASURES
-from martwright.sources.draft import Counts, Draft, append, replace
+from martwright.sources.draft import Counts, Draft, append
 from martwright.sources.tables import SCHEMAS
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.arrivals import apply_each_batch
+from martwright.streaming.state import fold_into_state, read_state
 
 LATEST_SNAPSHOTS = "live.latest_snapshots"
 UNLOCATED_FACTS = "quarantine.unlocated_facts"
@@ -20,19 +20,21 @@ UNLOCATED_FACTS = "quarantine.unlocated_facts"
 
 def current_snapshots(tables: Warehouse | Draft) -> DataFrame:
     """The latest fact of every location that has reported so far."""
-    return tables.read(LATEST_SNAPSHOTS, or_empty=SCHEMAS["cases"])
+    return read_state(tables, LATEST_SNAPSHOTS, SCHEMAS["cases"])
 
 
-def upsert_snapshots(draft: Draft, facts: DataFrame) -> Counts:
+def upsert_snapshots(draft: Draft, facts: DataFrame, buckets: int | None = None) -> Counts:
     """A newer fact, or a greater revision of the same time, replaces a snapshot. An older one never does."""
     located = F.col("location_id").isNotNull()
     latest = partial(keep_greatest, keys=["location_id"], order=["last_update", *MEASURES])
     return draft.write(
-        replace(LATEST_SNAPSHOTS, merge_by_key(current_snapshots(draft), facts.where(located), "location_id", latest)),
+        fold_into_state(draft, LATEST_SNAPSHOTS, facts.where(located), "location_id", latest, buckets),
         append(UNLOCATED_FACTS, facts.where(~located)),
     )
 
 
-def follow_snapshots(facts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def follow_snapshots(
+    facts: DataFrame, warehouse: Warehouse, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep ``live.latest_snapshots`` current from a stream of facts."""
-    return apply_each_batch(facts, warehouse, "latest_snapshots", upsert_snapshots, interval)
+    return apply_each_batch(facts, warehouse, "latest_snapshots", partial(upsert_snapshots, buckets=buckets), interval)

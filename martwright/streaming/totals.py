@@ -1,7 +1,7 @@
 """Daily totals per country, in which each location counts once a day, with its last and greatest fact.
 
-The history is never rewritten. A batch appends the facts that beat their location's best of the day, and moves
-the totals by the difference between the two.
+The history is stored by day and never rewritten. A batch reads only the days that it holds, appends the facts that
+beat their location's best of the day, and moves the totals by the difference between the two.
 """
 
 from functools import partial
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.shaping import stack
+from martwright.operators.skew import shuffle_partitions
 from martwright.session import materialize
 from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.warehouse import Warehouse
@@ -48,11 +49,9 @@ def update_totals(draft: Draft, facts: DataFrame, locations: DataFrame) -> Count
         .select(*_LOCATION_DAY, F.col("best").withField("country", F.col("country")).alias("best"))
     )
 
-    # The history is stored sorted by day, so the range filter skips the files and row groups of other days.
-    first_day, last_day = facts.select(F.min("day"), F.max("day")).first()
+    days = [day for [day] in facts.select("day").distinct().collect()]
     standing = (
-        draft.read(DAILY_BESTS, or_empty=offered.schema)
-        .where(F.col("day").between(first_day, last_day))
+        draft.read(DAILY_BESTS, or_empty=offered.schema, partitions=days)
         .join(facts.select(_LOCATION_DAY).distinct(), _LOCATION_DAY, "semi")
         .groupBy(_LOCATION_DAY)
         .agg(F.max("best").alias("beaten"))
@@ -66,9 +65,10 @@ def update_totals(draft: Draft, facts: DataFrame, locations: DataFrame) -> Count
         .groupBy("country", "day")
         .agg(*[F.sum(name).alias(name) for name in added.columns if name not in ("country", "day")])
     )
+    by_day = revisions.drop("beaten").repartitionByRange(shuffle_partitions(revisions), "day", "location_id")
     return draft.write(
         replace(TOTALS, totals.where("reporting_locations > 0")),
-        append(DAILY_BESTS, revisions.drop("beaten").sortWithinPartitions("day")),
+        append(DAILY_BESTS, by_day, partition_by="day"),
     )
 
 

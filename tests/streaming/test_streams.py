@@ -74,6 +74,30 @@ def test_every_review_counts_exactly_once(spark, warehouse, run_table_stream):
     assert_rows(warehouse.read(UNCOUNTED_REVIEWS).select("reason"), [("no_rating",), ("unknown_app",)])
 
 
+def test_a_one_row_batch_rewrites_one_bucket(spark, warehouse):
+    apps = frame(spark, "apps", [dict(id=str(n)) for n in range(200)])
+
+    def folders_after(count):
+        warehouse.apply(snapshots.upsert_snapshots, frame(spark, "cases", [fact(n, 1, 0, 1) for n in range(count)]))
+        reviews = frame(spark, "app_reviews", [(str(n), None, 5, None) for n in range(count)])
+        warehouse.apply(ratings.update_ratings, reviews, apps, buckets=count // 25 + 1)
+        return [set(warehouse.tables()[table].folders) for table in (snapshots.LATEST_SNAPSHOTS, ratings.RATINGS)]
+
+    for before, after in zip(folders_after(200), folders_after(1)):
+        assert len(before) == len(after) > 4 and len(after - before) == 1
+    assert ratings.current_ratings(warehouse).agg(F.count("*"), F.sum("reviews_count")).first() == (200, 201)
+
+
+def test_a_batch_with_a_late_row_reads_only_the_days_that_it_holds(spark, warehouse):
+    locations = frame(spark, "id bigint, country string", [(1, "Chad")])
+    history = frame(spark, "cases", [fact(1, day, 0, day) for day in range(1, 9)])
+    warehouse.apply(totals.update_totals, history, locations)
+    with mock.patch.object(totals, "materialize", wraps=totals.materialize) as stored:
+        warehouse.apply(totals.update_totals, frame(spark, "cases", [fact(1, 2, 5, 0), fact(1, 8, 5, 0)]), locations)
+    days = {file.split("/")[-2] for file in stored.call_args.args[0].inputFiles()}
+    assert days == {"day=2020-06-02", "day=2020-06-08"}
+
+
 def test_arriving_csv_files_are_staged_line_by_line(warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
