@@ -6,13 +6,15 @@ not a string, and a string of digits is not a number. Absent and null fields rea
 
 import json
 import operator
-import re
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A bracket, a comma, or all that lies between two of those outside strings. Possessive, to stay off the stack.
+_TOKEN = r'[\[\]{},]|(?:[^\[\]{},"]++|"(?:[^"\\]++|\\.)*+")++'
+
 
 def _field(body: Column, name: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(body, f'$["{name}"]', data_type)
@@ -46,11 +48,6 @@ def number_field(body: Column, name: str) -> Column:
     return F.when(is_number, _field(body, name, "double"))
 
 
-def has_value(body: Column, name: str) -> Column:
-    """Whether the field is present and not null, whatever its type."""
-    return _field(body, name, "string").isNotNull()
-
-
 def field_matches(body: Column, name: str, *values: str) -> Column:
     """Whether the field is one of ``values``, or an array that holds one. Never null."""
     return F.coalesce(F.arrays_overlap(strings_field(body, name), F.lit(list(values))), F.lit(False))
@@ -72,26 +69,34 @@ def field_names(text: Column) -> Column:
 def with_fields(text: Column, changes: Mapping[str, object]) -> Column:
     """Set top-level fields in the text of a JSON object, leaving the other members exactly as written.
 
-    This is a Python function because Spark's JSON writers respell numbers: ``12.0`` becomes ``12``, and long
-    decimals lose digits. Apply it to the changed documents only.
+    Spark's JSON writers respell numbers: ``12.0`` becomes ``12``, and long decimals lose digits. So the text is cut
+    at its top-level commas and put together again.
     """
-    new_members = [f"{json.dumps(name)}:{json.dumps(value)}" for name, value in changes.items()]
-    replaced = frozenset(changes)
-    separator = re.compile(r"\s*[,:]?\s*")
-
-    @F.udf("string", useArrow=True)
-    def splice(document: str | None) -> str | None:
-        if document is None:
-            return None
-        read_value = json.JSONDecoder().raw_decode
-        kept = []
-        start = separator.match(document, document.index("{") + 1).end()
-        while document[start] != "}":
-            name, name_end = read_value(document, start)
-            _, end = read_value(document, separator.match(document, name_end).end())
-            if name not in replaced:
-                kept.append(document[start:end])
-            start = separator.match(document, end).end()
-        return "{" + ",".join(kept + new_members) + "}"
-
-    return splice(text)
+    new_members = F.lit([f"{json.dumps(name)}:{json.dumps(value)}" for name, value in changes.items()])
+
+    def is_kept(member: Column) -> Column:
+        name = F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))
+        return (member != "") & ~F.coalesce(F.get(name, 0).isin(list(changes)), F.lit(False))
+
+    members = F.concat(F.filter(_members(text), is_kept), new_members)
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def _members(text: Column) -> Column:
+    """The texts between a JSON object's braces and top-level commas."""
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state.depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        position = state.position + F.length(token)
+        is_cut = (depth + state.depth == 1) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state.cuts, position)).otherwise(state.cuts)
+        return F.struct(depth.alias("depth"), position.alias("position"), cuts.alias("cuts"))
+
+    def cut(state: Column) -> Column:
+        ends = F.slice(state.cuts, 2, F.size(state.cuts))
+        return F.transform(
+            ends, lambda end, no: F.btrim(text.substr(state.cuts[no] + 1, end - state.cuts[no] - 1), F.lit(" \t\r\n"))
+        )
+
+    start = F.expr("named_struct('depth', 0, 'position', 0, 'cuts', cast(array() AS array<int>))")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, advance, cut)

@@ -23,7 +23,6 @@ def read_field(spark, reader, values):
             {'"a, b"': ["a, b"], '["a", 7, null, ["b"], "a"]': ["a", "a"], "[]": [], "7": None, "null": None},
         ),
         (documents.integer_field, {"-5": -5, "5.0": None, "5e0": None, '"5"': None, str(2**63): None, "true": None}),
-        (documents.has_value, {"null": False, '""': True, "0": True, "false": True, "[]": True}),
         (documents.number_field, {"5": 5.0, "5.5": 5.5, "5e1": 50.0, '"5"': None, "true": None, "[5]": None}),
     ],
 )
@@ -56,6 +55,7 @@ def test_setting_a_field_leaves_the_other_members_as_written(spark):
         '{"by": null}': '{"by":"me"}',
         ' {"n": 12.0 , "by" : [1, {"x": "}"}], "in": {"by": 1e400}}': '{"n": 12.0,"in": {"by": 1e400},"by":"me"}',
         '{"a": "\\"by\\": 1,", "by": 1, "by": 2}': '{"a": "\\"by\\": 1,","by":"me"}',
+        '{"b\\u0079": 1, "😀": ["\\\\", {}], "": 0.10}': '{"😀": ["\\\\", {}],"": 0.10,"by":"me"}',
         None: None,
     }
     assert evaluate(spark, lambda text: documents.with_fields(text, {"by": "me"}), expected) == expected
