@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.delimited import field_value, split_fields
+from martwright.functions.delimited import field_value, split_fields, without_byte_order_mark
 from martwright.functions.numerals import parse_bigint, parse_double
 from martwright.functions.text import identifier
 from martwright.functions.times import parse_iso_time
@@ -15,7 +15,7 @@ from martwright.operators.shaping import with_column_once
 from martwright.operators.skew import spread
 
 # In order of preference when a type is inferred.
-_READERS = {"bigint": parse_bigint, "double": parse_double, "timestamp": parse_iso_time}
+READERS = {"bigint": parse_bigint, "double": parse_double, "timestamp": parse_iso_time}
 
 
 def parse_csv_lines(lines: DataFrame, schema: str, allow_short: Column) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_csv_lines(lines: DataFrame, schema: str, allow_short: Column) -> DataF
     declared = StructType.fromDDL(schema)
     texts = {field.name: F.get("_fields", i) for i, field in enumerate(declared)}
     numbers = {
-        field.name: _READERS[field.dataType.simpleString()](F.col(field.name))
+        field.name: READERS[field.dataType.simpleString()](F.col(field.name))
         for field in declared
         if field.dataType.simpleString() != "string"
     }
@@ -54,7 +54,7 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
     Every line counts, unless it is badly quoted or wider than the header. Values are tallied by the width of
     their line, so that headers are joined to the tallies and not to the lines.
     """
-    header = F.regexp_replace("line", r"\A\x{FEFF}", "")
+    header = without_byte_order_mark("line")
     headers = (
         lines.where((F.col("line_no") == 1) & (header != ""))
         .select("file_name", split_fields(header).alias("fields"))
@@ -68,14 +68,14 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
     )
     tallies = values.groupBy("file_name", "pos", "width").agg(
         F.count("value").alias("values"),
-        *[F.count(read(F.col("value"))).alias(f"{name}_values") for name, read in _READERS.items()],
+        *[F.count(read(F.col("value"))).alias(f"{name}_values") for name, read in READERS.items()],
     )
 
     def total(tally: str) -> Column:
         return F.sum(F.when(F.col("width") <= F.col("header_width"), F.col(tally)).otherwise(0))
 
     value_count = total("values")
-    fitting = [F.when((value_count > 0) & (total(f"{name}_values") == value_count), name) for name in _READERS]
+    fitting = [F.when((value_count > 0) & (total(f"{name}_values") == value_count), name) for name in READERS]
     return (
         headers.join(tallies, ["file_name", "pos"], "left")
         .groupBy("file_name", (F.col("pos") + 1).alias("field_no"), "column_name")

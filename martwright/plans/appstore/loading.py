@@ -1,6 +1,6 @@
 """Bulk-loading the app store from CSV files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -18,17 +18,18 @@ _LOADED_FILES_SCHEMA = "table_name string, path string"
 _TABLES_WITH_IDS = ("apps", "pricing_plans")
 
 
-def load_files(draft: Draft, files: Mapping[str, str]) -> Counts:
+def load_files(draft: Draft, files: Mapping[str, str], single_line: Collection[str] = ()) -> Counts:
     """Create the seven tables if need be, and append the CSV files under each table's path by column position.
 
-    Files that an earlier load took are skipped. A load that repeats an app or plan id is refused whole.
+    Files that an earlier load took are skipped. A load that repeats an app or plan id is refused whole. Name the
+    tables whose values hold no line breaks as ``single_line``, so that several tasks can share each of their files.
     """
     for name, schema in TABLE_SCHEMAS.items():
         draft.declare(stored(name), schema)
     draft.declare(LOADED_FILES, _LOADED_FILES_SCHEMA)
 
     def read(name: str, paths: str | list[str]) -> DataFrame:
-        return read_csv(draft.spark, paths, TABLE_SCHEMAS[name])
+        return read_csv(draft.spark, paths, TABLE_SCHEMAS[name], line_breaks=name not in single_line)
 
     offered = [(name, path) for name, folder in files.items() for path in read(name, folder).inputFiles()]
     new = summary_table(draft.spark, offered, _LOADED_FILES_SCHEMA).subtract(draft.read(LOADED_FILES)).collect()

@@ -1,5 +1,7 @@
 """Loading census profile files, whose headers are not usable as column names."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ HEADER_NAMES = {
 }
 
 
-def stage_profiles(draft: Draft, folder: str) -> Counts:
+def stage_profiles(draft: Draft, folder: str, single_line: Collection[str] = ()) -> Counts:
     """Load ``staging.<profile>`` from the CSV files or subfolders whose names start with that profile.
 
-    Figures stay text, since they are decorated.
+    Figures stay text, since they are decorated. Name the profiles whose values hold no line breaks as
+    ``single_line``, so that several tasks can share each of their files.
     """
     delivery = Folder(draft.spark, folder)
 
@@ -33,7 +36,7 @@ def stage_profiles(draft: Draft, folder: str) -> Counts:
         paths = [delivery.path(name) for name in delivery.matching(f"{profile}*")]
         if not paths:
             raise FileNotFoundError(delivery.path(f"{profile}*"))
-        rows = read_csv_by_header(draft.spark, paths)
+        rows = read_csv_by_header(draft.spark, paths, line_breaks=profile not in single_line)
         if "line_no" in rows.columns:
             rows = rows.withColumn("line_no", F.col("line_no").cast("bigint"))
         return replace(f"staging.{profile}", rows.select(F.lit(profile).alias("profile"), "*"))

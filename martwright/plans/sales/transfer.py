@@ -15,17 +15,17 @@ from martwright.sources.warehouse import Warehouse
 
 TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
-# Lists each exported table's schema and row count. It is written last, so it also marks a complete export.
+# Lists each exported table's schema, row count and whether its values hold line breaks. It is written last, so it
+# also marks a complete export.
 CONTENTS = "contents.json"
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table to ``<folder>/<name>/``, and describe them all in ``contents.json``."""
     export = Folder(spark, folder)
-    row_counts = in_parallel(spark, lambda name: write_csv(tables[name], export.path(name)), tables)
+    written = in_parallel(spark, lambda name: write_csv(tables[name], export.path(name)), tables)
     contents = {
-        name: {"schema": rows.schema.toDDL(), "row_count": row_count}
-        for (name, rows), row_count in zip(tables.items(), row_counts)
+        name: {"schema": rows.schema.toDDL(), **files._asdict()} for (name, rows), files in zip(tables.items(), written)
     }
     export.create_text(CONTENTS, json.dumps(contents, indent=2))
 
@@ -34,12 +34,11 @@ def import_tables(draft: Draft, folder: str, database: str) -> Counts:
     """Replace ``<database>.<name>`` for every exported table, provided that all rows of all tables arrive."""
     export = Folder(draft.spark, folder)
     contents = json.loads(export.read_text(CONTENTS))
-    written = draft.write(
-        *[
-            replace(f"{database}.{name}", read_csv(draft.spark, export.path(name), table["schema"]))
-            for name, table in contents.items()
-        ]
-    )
+    tables = {
+        name: read_csv(draft.spark, export.path(name), table["schema"], table.get("line_breaks", True))
+        for name, table in contents.items()
+    }
+    written = draft.write(*[replace(f"{database}.{name}", rows) for name, rows in tables.items()])
     for name, table in contents.items():
         require_balance(f"exported rows of {name}", table["row_count"], imported=written[f"{database}.{name}"])
     return written

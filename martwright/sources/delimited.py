@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +22,52 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> int:
-    """Write a new folder of CSV files, with nulls as empty fields and empty text as ``""``; count the rows."""
+class WrittenFiles(NamedTuple):
+    row_count: int
+    line_breaks: bool  # whether any value holds one
+
+
+def write_csv(rows: DataFrame, folder: str) -> WrittenFiles:
+    """Write a new folder of CSV files, with nulls as empty fields and empty text as ``""``."""
+    texts = F.concat_ws("", *[rows[at] for at, (_, data_type) in enumerate(rows.dtypes) if data_type == "string"])
+    has_break = F.count_if(texts.contains("\n") | texts.contains("\r")) > 0
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer = rows.observe(written, F.count("*").alias("row_count"), has_break.alias("line_breaks")).write
     writer.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
-    return written.get["rows"]
+    return WrittenFiles(**written.get)
+
 
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, line_breaks: bool = True
+) -> DataFrame:
+    """Read files by column position, skipping each header. A malformed row fails the load.
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read files by column position, skipping each header. A malformed row fails the load."""
+    Declare that no value holds ``line_breaks``, and several tasks can share a large file.
+    """
     # Spark reads both an empty field and "" as null, unless the null marker is text that never occurs.
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     return reader.schema(schema).csv(paths)
 
 
-def read_csv_by_header(spark: SparkSession, paths: str | list[str], infer_types: bool = False) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, paths: str | list[str], infer_types: bool = False, line_breaks: bool = True
+) -> DataFrame:
     """Read files of one undeclared layout, naming the columns after the header. Empty text becomes null."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, inferSchema=infer_types)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, inferSchema=infer_types)
     rows = reader.csv(paths)
     return rows.toDF(*[column_name(header) for header in rows.columns])
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names as columns of one table: an empty or repeated one gets its position, from 1, appended."""
+    taken = {}
+    for position, name in enumerate(names, 1):
+        while not name or name in taken:
+            name = f"{name}_{position}"
+        taken[name] = position
+    return list(taken)
+
+
 def column_name(header: str) -> str:
     """``'United States!!Estimate'`` gives ``united_states__estimate``, and ``' Label '`` gives ``label``."""
     return re.sub("[^A-Za-z0-9]", "_", header).strip("_").lower()
