@@ -1,19 +1,20 @@
 """Storing and changing the product collection. Documents keep their text, so unknown fields are never lost."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.documents import field_names, integer_field, with_fields
 from martwright.functions.keys import content_id
-from martwright.operators.changes import delete_keys, merge_by_key
+from martwright.operators.changes import cluster_by, delete_keys, merge_by_key
 from martwright.operators.joins import lookup
 from martwright.operators.parsing import parse_json_objects
-from martwright.operators.quality import check_primary_key, require
-from martwright.operators.shaping import stack
+from martwright.operators.quality import check_primary_key, require, require_balance
+from martwright.operators.shaping import stack, summary_table
+from martwright.operators.skew import measured
 from martwright.plans.products.search import find, text_fields
-from martwright.session import materialize
+from martwright.session import materialize, materialize_counted
 from martwright.sources.documents import read_documents
 from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import read_table
@@ -52,8 +53,42 @@ def restore(draft: Draft, products: DataFrame) -> Counts:
 
 
 def restore_files(draft: Draft, path: str) -> Counts:
-    """Restore the collection from files of one JSON document per line. Repeated lines count once."""
-    return restore(draft, read_documents(draft.spark, path, "product_id").distinct())
+    """Restore the collection from files of one JSON document per line.
+
+    Every line that is not blank counts as ``valid``, as ``broken``, or among the ``repeats`` of an earlier line with
+    the same id and text. Repeats are found by digests, so no text is shuffled to compare it.
+    """
+    lines, position = read_documents(draft.spark, path, "product_id"), ["file_name", "line_no"]
+    digests = lines.select(content_id(*DOCUMENT).alias("digest"), F.struct(*position).alias("at"))
+    digests, line_count = materialize_counted(digests, "line-digests")
+    firsts = digests.groupBy("digest").agg(F.min("at").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    later = lookup(digests, measured(firsts), "digest").where("at != first").select("at.*")
+    repeats, repeat_count = materialize_counted(later, "repeated-lines")
+    counts = restore(draft, lines.join(repeats, position, "anti").select(DOCUMENT)) | {"repeats": repeat_count}
+    require_balance("lines", line_count, **counts)
+    return counts
+
+
+def store_by_id(draft: Draft, products: DataFrame) -> Counts:
+    """Replace the collection by the ``products`` that are JSON objects, in sorted ranges of their ids.
+
+    Pass the stored collection itself to restore that layout after edits.
+    """
+    objects = materialize(find(products).select(DOCUMENT), "objects")
+    return draft.write(replace(PRODUCTS, cluster_by(objects, "product_id")))
+
+
+def fetch(collection: DataFrame, ids: Collection[str]) -> DataFrame:
+    """Each distinct id with whether it was ``found``, and if so its ``field_names`` and its whole ``doc``.
+
+    The ids become a filter on the scan, which skips most of a collection that ``store_by_id`` wrote.
+    """
+    ids = list(dict.fromkeys(ids))
+    requested = summary_table(collection.sparkSession, [[value] for value in ids], "product_id string")
+    answered = requested.join(collection.where(F.col("product_id").isin(ids)), "product_id", "left")
+    return answered.select(
+        "product_id", F.isnotnull("doc").alias("found"), field_names(F.col("doc")).alias("field_names"), "doc"
+    )
 
 
 def edit(draft: Draft, remove: Column, update: Column, changes: Mapping[str, object], new: DataFrame) -> Counts:

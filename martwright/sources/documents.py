@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import content_id
+from martwright.sources.lines import read_lines
 
 
 def read_documents(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """One row per line that is not blank, with its id and its unparsed text as ``doc``.
+    """One row per line that is not blank: its id, its unparsed text as ``doc``, its ``file_name`` and ``line_no``.
 
-    The id is the field ``_id``, written plainly or as ``{"$oid": ...}``. A line without one gets an id made
-    from its text, so loading it again gives the same document.
+    The id is the field ``_id``, written plainly or as ``{"$oid": ...}``. A line without one gets an id made from
+    its text and its position, so equal lines stay apart and loading them again gives the same documents.
     """
-    doc = F.col("value")
+    doc = F.col("line")
     document_id = F.coalesce(
-        F.get_json_object(doc, "$._id.$oid"), F.get_json_object(doc, "$._id"), content_id(doc)
+        F.get_json_object(doc, "$._id.$oid"), F.get_json_object(doc, "$._id"), content_id(doc, "file_name", "line_no")
     )
-    return spark.read.text(path).where(doc.rlike(r"\S")).select(document_id.alias(id_column), doc.alias("doc"))
+    lines = read_lines(spark, path).where(doc.rlike(r"\S"))
+    return lines.select(document_id.alias(id_column), doc.alias("doc"), "file_name", "line_no")

@@ -7,7 +7,7 @@ from martwright.functions.documents import field_matches, string_field
 from martwright.plans.products import collection
 from martwright.plans.products.collection import PRODUCTS
 from martwright.plans.products.search import find
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_read
 
 
 def products(spark, **docs):
@@ -32,7 +32,8 @@ def test_a_dump_is_restored_whole_and_broken_lines_are_kept_apart(warehouse, tmp
     good, cut_off = '{"_id": {"$oid": "5a"}, "code": 7, "unheard_of": [1.0], "brands": "A"}', '{"_id": "5b", "co'
     (tmp_path / "dump.jsonl").write_text(f"{good}\n{good}\n{cut_off}\n")
     for _ in range(2):
-        assert warehouse.apply(collection.restore_files, str(tmp_path / "dump.jsonl")) == {"valid": 1, "broken": 1}
+        counts = warehouse.apply(collection.restore_files, str(tmp_path / "dump.jsonl"))
+        assert counts == {"valid": 1, "broken": 1, "repeats": 1}
     assert_rows(warehouse.read(PRODUCTS), [("5a", good)])
     assert_rows(warehouse.read(collection.BROKEN).select("doc"), [(cut_off,)])
     assert_rows(
@@ -41,6 +42,24 @@ def test_a_dump_is_restored_whole_and_broken_lines_are_kept_apart(warehouse, tmp
     )
 
 
+def test_equal_lines_without_an_id_all_count(warehouse, tmp_path):
+    # A made-up dump, with two lines that are broken on purpose.
+    (tmp_path / "dump.jsonl").write_text('{"a": 1}\n{"a": 1}\n{"a\n{"a\n')
+    counts = warehouse.apply(collection.restore_files, str(tmp_path / "dump.jsonl"))
+    assert counts == {"valid": 2, "broken": 2, "repeats": 0}
+
+
+def test_a_lookup_by_id_skips_most_of_the_collection(as_if_large, spark, warehouse):
+    docs = {f"{n * 37 % 800:03}": {"b": None, "a": n} for n in range(800)} | {"list": [1]}
+    warehouse.apply(collection.store_by_id, products(spark, **docs))
+    found = collection.fetch(warehouse.read(PRODUCTS), ["037", "037", "list", "none"])
+    missing = [(id_, False, None, None) for id_ in ("list", "none")]
+    expected = [("037", True, ["a", "b"], '{"b": null, "a": 1}'), *missing]
+    assert_rows(found, expected)
+    assert rows_read(found) < 200
+    assert_rows(collection.fetch(warehouse.read(PRODUCTS), []), [])
+
+
 def test_edits_leave_other_fields_intact_and_insert_nothing_twice(spark, warehouse):
     wrapped = {"name": "Chew", "packaging": ["Plastic"], "facts": {"creator": "lab", "sugar": 12.0}, "none": None}
     stored = products(spark, nameless={"packaging": "Plastic"}, wrapped=wrapped, plain={"name": "Nut"})

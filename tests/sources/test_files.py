@@ -14,7 +14,7 @@ from tests.support import assert_rows, frame
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [None] + ["".join(text) for size in range(4) for text in itertools.product('é ,"\\\n\r#N', repeat=size)]
     rows = [(text, text) for text in texts]
-    assert write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out")) == len(rows)
+    assert write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out")) == (len(rows), True)
     assert_rows(read_csv(spark, str(tmp_path / "out"), "a string, b string"), rows)
 
 
@@ -28,6 +28,14 @@ def test_numbers_and_times_survive_a_csv_round_trip(spark, tmp_path):
     assert set(map(tuple, read_csv(spark, str(tmp_path / "out"), schema).collect())) == set(rows)
 
 
+def test_a_file_without_line_breaks_in_its_values_is_shared_among_tasks(as_if_large, spark, tmp_path):
+    rows = [(n, [None, "", ' a, "b" '][n % 3]) for n in range(2000)] + [(None, None)]
+    written = write_csv(frame(spark, "n int, text string", rows).coalesce(1), str(tmp_path / "out"))
+    loaded = read_csv(spark, str(tmp_path / "out"), "n int, text string", written.line_breaks)
+    assert len(loaded.inputFiles()) == 1 and loaded.select(F.spark_partition_id()).distinct().count() > 5
+    assert_rows(loaded, rows)
+
+
 def test_a_declared_load_fails_on_a_malformed_row(spark, tmp_path):
     # A made-up file with a word where a number belongs.
     (tmp_path / "bad.csv").write_text("any,names\n1,seven\n")
@@ -55,7 +63,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(as_if_large, spark, tmp_
     assert_rows(lines.where("line = 'line 2500'"), [("long.csv", 2500, "line 2500")])
 
 
-def test_documents_take_their_id_from_the_export_or_from_their_text(spark, tmp_path):
+def test_file_names_are_relative_to_the_folder(spark, tmp_path):
+    (tmp_path / "a b" / "c+d").mkdir(parents=True)
+    (tmp_path / "a b" / "c+d" / "50% é.csv").write_text("x")
+    assert_rows(read_lines(spark, str(tmp_path / "a b")), [("c+d/50% é.csv", 1, "x")])
+
+
+def test_documents_take_their_id_from_the_export_or_from_their_text_and_position(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"_id": {"$oid": "5a"}, "n": 1}\n\n{"_id": "plain"}\n{"n": 2}\n{"n": 2}\n')
     ids = [row.id for row in read_documents(spark, str(tmp_path), "id").collect()]
-    assert ids[:2] == ["5a", "plain"] and ids[2] == ids[3] and len(ids) == 4
+    assert ids[:2] == ["5a", "plain"] and len(set(ids)) == len(ids) == 4
+    assert ids == [row.id for row in read_documents(spark, str(tmp_path / "dump.json"), "id").collect()]
