@@ -22,8 +22,3 @@ def nest(
 def document_path(collection: str, parent_id: str, sub_collection: str, child_id: str) -> Column:
     """The address ``<collection>/<parent id>/<sub-collection>/<child id>`` of a document with its own row."""
     return F.concat_ws("/", F.lit(collection), parent_id, F.lit(sub_collection), child_id)
-
-
-def unnest(documents: DataFrame, name: str, parent_id: Column) -> DataFrame:
-    """The structs of the array ``name``, across all documents, as one flat collection."""
-    return documents.select(parent_id, F.inline(name))

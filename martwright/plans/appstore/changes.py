@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.changes import delete_keys, delete_where, fold_into_mean, holds, update_where
+from martwright.operators.changes import delete_keys, delete_where, fold_into_mean, update_where
 from martwright.operators.joins import lookup
 from martwright.operators.profiling import count_rows
 from martwright.operators.quality import key_usage, orphans, rows_with_taken_key
@@ -19,6 +19,8 @@ from martwright.sources.draft import Counts, Draft, append, replace
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
+PRICE_CHANGES = "audit.price_changes"
+ADDED_REVIEWS = "audit.added_reviews"
 REFUSED_APPS = "quarantine.refused_apps"
 REFUSED_ROWS = "quarantine.refused_app_rows"
 UNCOUNTED_REVIEWS = "quarantine.reviews"
@@ -27,12 +29,13 @@ APP_TABLES = ("apps", *OWNED_TABLES)
 
 
 def halve_prices(draft: Draft) -> Counts:
-    """Halve every positive plan price, and mark those plans as ``updated``."""
-    plans = draft.read(stored("pricing_plans")).withColumn("updated", holds(F.col("price") > 0))
-    halved = update_where(plans, F.col("updated"), {"price": F.col("price") / 2})
-    tally = Observation()
-    draft.write(replace(stored("pricing_plans"), halved.observe(tally, F.count_if("updated").alias("updated"))))
-    return tally.get
+    """Halve every positive plan price. ``audit.price_changes`` lists those plans with their old prices."""
+    plans, is_priced = draft.read(stored("pricing_plans")), F.col("price") > 0
+    written = draft.write(
+        replace(stored("pricing_plans"), update_where(plans, is_priced, {"price": F.col("price") / 2})),
+        replace(PRICE_CHANGES, plans.where(is_priced).select("id", F.col("price").alias("old_price"))),
+    )
+    return {"updated": written[PRICE_CHANGES]}
 
 
 def delete_apps(draft: Draft, condition: Column, children: Sequence[str] = OWNED_TABLES) -> Counts:
@@ -108,9 +111,9 @@ def screen_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
 def add_reviews(draft: Draft, batch: DataFrame) -> Counts:
     """Append reviews and fold them into their apps' ``rating`` and ``reviews_count``.
 
-    Each app's ``added_reviews`` tells how many of this batch were its own.
+    ``audit.added_reviews`` tells how many of this batch each reviewed app got.
     """
-    apps = draft.read(stored("apps")).drop("added_reviews")
+    apps = draft.read(stored("apps"))
     screened = screen_reviews(batch, apps)
     counted = screened.where(F.isnull("reason")).drop("reason")
     ratings = counted.select(F.col("app_id").alias("id"), "rating")
@@ -118,19 +121,27 @@ def add_reviews(draft: Draft, batch: DataFrame) -> Counts:
         apps, ratings, key="id", value="rating", mean="rating", count="reviews_count", added="added_reviews"
     )
     written = draft.write(
-        replace(stored("apps"), updated),
+        replace(stored("apps"), updated.drop("added_reviews")),
+        replace(ADDED_REVIEWS, ratings.groupBy("id").agg(F.count("*").alias("added_reviews"))),
         append(stored("reviews"), counted),
         append(UNCOUNTED_REVIEWS, screened.where(F.col("reason").isNotNull())),
     )
     return {"appended": written[stored("reviews")], "quarantined": written[UNCOUNTED_REVIEWS]}
 
 
+def ratings_with_additions(warehouse: Warehouse) -> DataFrame:
+    """Each app's rating and review count, with the number of reviews that the last batch added."""
+    apps = warehouse.read(stored("apps")).select("id", "rating", "reviews_count")
+    return apps.join(warehouse.read(ADDED_REVIEWS), "id", "left").fillna(0, ["added_reviews"])
+
+
 def halve_plan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the pricing plans, after halving the positive prices."""
     warehouse = Warehouse.scratch(spark, "price_cut")
     warehouse.store({stored("pricing_plans"): read_table(spark, data_dir, "pricing_plans")})
     warehouse.apply(halve_prices, change_id="halve-prices")
-    return warehouse.read(stored("pricing_plans"))
+    plans = warehouse.read(stored("pricing_plans")).join(warehouse.read(PRICE_CHANGES), "id", "left")
+    return plans.withColumn("updated", F.isnotnull("old_price")).drop("old_price")
 
 
 def delete_apps_cascade(spark: SparkSession, data_dir: str) -> DataFrame:

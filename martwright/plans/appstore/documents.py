@@ -1,41 +1,71 @@
 """The app store as document collections.
 
-Plans, their features and benefits are what an app's page shows, and are embedded in its document. Reviews and
-the apps of a category grow without limit, so they are sub-collections: one row each, addressed by ``doc_path``.
+One app may own any number of plans, features, benefits and reviews, and one category any number of apps. So all of
+these are stored as sub-collections: one row each, addressed by ``doc_path``. Arrays are built only when an app's
+whole document is asked for.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import content_id
 from martwright.operators.changes import delete_keys, upsert
 from martwright.operators.dedupe import number_copies
 from martwright.operators.joins import lookup
-from martwright.operators.nesting import document_path, nest, unnest
+from martwright.operators.nesting import document_path, nest
 from martwright.operators.profiling import count_rows
+from martwright.operators.skew import measured
 from martwright.plans.appstore.tables import Store, app_ids, read_store
 from martwright.sources.draft import Counts, Draft, Write, replace
 from martwright.sources.warehouse import Warehouse
 
 APPS = "documents.apps"
+APP_PLANS = "documents.app_plans"
+PLAN_FEATURES = "documents.plan_features"
+APP_BENEFITS = "documents.app_benefits"
 APP_REVIEWS = "documents.app_reviews"
 CATEGORIES = "documents.categories"
 CATEGORY_APPS = "documents.category_apps"
 
 
-def app_documents(store: Store) -> DataFrame:
-    """Each app with its ``pricing_plans`` by id, their ``features``, and its ``key_benefits`` in file order."""
-    features = store["pricing_plan_features"].withColumnRenamed("pricing_plan_id", "id")
-    plans = nest(store["pricing_plans"], features, ["id", "app_id"], "detail_no", F.col("feature"), "features")
-    plan = F.struct("id", "title", "price", "features")
-    benefit = F.struct(content_id("app_id", "detail_no").alias("benefit_id"), "title", "description")
+def app_documents(tables: Warehouse | Draft, condition: Column | None = None) -> DataFrame:
+    """The stored apps, or those that meet a condition, with arrays of what their pages show.
 
-    apps = store["apps"].withColumnRenamed("id", "app_id")
-    apps = nest(apps, plans, ["app_id"], "id", plan, "pricing_plans")
-    apps = nest(apps, store["key_benefits"], ["app_id"], "detail_no", benefit, "key_benefits")
+    These are the ``pricing_plans`` by id with their ``features``, and the ``key_benefits`` in file order.
+    """
+    apps, children = tables.read(APPS), map(tables.read, (APP_PLANS, PLAN_FEATURES, APP_BENEFITS))
+    if condition is not None:
+        apps = measured(apps.where(condition))
+        children = [lookup(rows, app_ids(apps), "app_id", "semi") for rows in children]
+    plans, features, benefits = children
+
+    features = features.withColumnRenamed("pricing_plan_id", "id")
+    plans = nest(plans, features, ["id"], "detail_no", F.col("feature"), "features")
+    apps = apps.withColumnRenamed("id", "app_id")
+    apps = nest(apps, plans, ["app_id"], "id", F.struct("id", "title", "price", "features"), "pricing_plans")
+    apps = nest(apps, benefits, ["app_id"], "detail_no", F.struct("benefit_id", "title", "description"), "key_benefits")
     return apps.withColumnRenamed("app_id", "id")
 
 
+def page_documents(store: Store) -> dict[str, DataFrame]:
+    """The plans, features and benefits of known apps, by sub-collection. A feature must name its plan's own app."""
+    plans, features, benefits = (
+        lookup(store[name], app_ids(store["apps"]), "app_id", "semi")
+        for name in ("pricing_plans", "pricing_plan_features", "key_benefits")
+    )
+    plan_ids = store["pricing_plans"].select(F.col("id").alias("pricing_plan_id"), "app_id")
+    features = lookup(features, plan_ids, plan_ids.columns, "semi", skewed_like=store["pricing_plan_features"])
+    feature_path = F.concat_ws(
+        "/", document_path("apps", "app_id", "pricing_plans", "pricing_plan_id"), F.lit("features"), "detail_no"
+    )
+    benefits = benefits.withColumn("benefit_id", content_id("app_id", "detail_no"))
+    return {
+        APP_PLANS: plans.withColumn("doc_path", document_path("apps", "app_id", "pricing_plans", "id")),
+        PLAN_FEATURES: features.withColumn("doc_path", feature_path),
+        APP_BENEFITS: benefits.withColumn("doc_path", document_path("apps", "app_id", "key_benefits", "benefit_id")),
+    }
+
+
 def review_documents(store: Store) -> DataFrame:
     """The reviews of known apps. Equal ones differ in ``copy_no``, which makes each ``review_id`` unique."""
     reviews = number_copies(lookup(store["reviews"], app_ids(store["apps"]), "app_id", "semi"), "copy_no")
@@ -61,20 +91,23 @@ def _put(draft: Draft, collection: str, documents: DataFrame, key: str) -> Write
     return replace(collection, upsert(draft.read(collection, or_empty=documents.schema), documents, [key]))
 
 
-def _put_reviews(draft: Draft, store: Store) -> Write:
-    reviews = review_documents(store)
-    of_other_apps = delete_keys(draft.read(APP_REVIEWS, or_empty=reviews.schema), app_ids(store["apps"]), ["app_id"])
-    return replace(APP_REVIEWS, of_other_apps.unionByName(reviews))
+def _put_beneath(draft: Draft, store: Store, collection: str, children: DataFrame) -> Write:
+    if collection in draft.tables:
+        children = delete_keys(draft.read(collection), app_ids(store["apps"]), ["app_id"]).unionByName(children)
+    return replace(collection, children)
 
 
 def store_reviews(draft: Draft, store: Store) -> Counts:
     """Replace the reviews beneath the apps of ``store``. Those of other apps stay."""
-    return draft.write(_put_reviews(draft, store))
+    return draft.write(_put_beneath(draft, store, APP_REVIEWS, review_documents(store)))
 
 
 def store_apps(draft: Draft, store: Store) -> Counts:
-    """Write the apps of ``store`` and their reviews. An id that is written again replaces its document."""
-    return draft.write(_put(draft, APPS, app_documents(store), "id"), _put_reviews(draft, store))
+    """Write the apps of ``store`` and all beneath them. An id that is written again replaces its whole document."""
+    beneath = page_documents(store) | {APP_REVIEWS: review_documents(store)}
+    return draft.write(
+        _put(draft, APPS, store["apps"], "id"), *[_put_beneath(draft, store, *children) for children in beneath.items()]
+    )
 
 
 def store_categories(draft: Draft, store: Store) -> Counts:
@@ -88,15 +121,14 @@ def store_categories(draft: Draft, store: Store) -> Counts:
 def count_documents(warehouse: Warehouse) -> DataFrame:
     """The ``doc_count`` of each stored ``collection``. ``all_apps`` counts app documents at any depth."""
     apps, copies = warehouse.read(APPS), warehouse.read(CATEGORY_APPS)
-    parent = F.col("id").alias("app_id")
     collections = {
         "apps": apps,
-        "apps/pricing_plans": unnest(apps, "pricing_plans", parent),
-        "apps/key_benefits": unnest(apps, "key_benefits", parent),
+        "apps/pricing_plans": warehouse.read(APP_PLANS),
+        "apps/key_benefits": warehouse.read(APP_BENEFITS),
         "apps/reviews": warehouse.read(APP_REVIEWS),
         "categories": warehouse.read(CATEGORIES),
         "categories/apps": copies,
-        "all_apps": apps.select(parent).union(copies.select("app_id")),
+        "all_apps": app_ids(apps).union(copies.select("app_id")),
     }
     return count_rows(collections).toDF("collection", "doc_count")
 
@@ -107,7 +139,7 @@ def nest_app_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.apply(store_apps, read_store(spark, data_dir))
     reviews = warehouse.read(APP_REVIEWS).groupBy(F.col("app_id").alias("id")).agg(F.count("*").alias("review_docs"))
     return (
-        warehouse.read(APPS)
+        app_documents(warehouse)
         .withColumn("key_benefits", F.transform("key_benefits", lambda benefit: benefit.dropFields("benefit_id")))
         .join(reviews, "id", "left")
         .fillna(0, ["review_docs"])

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from martwright.operators.nesting import nest, unnest
+from martwright.operators.nesting import nest
 from martwright.operators.profiling import count_rows, coverage_grid, profile_columns, profile_tables
 from martwright.operators.shaping import conform, summary_table, with_column_once
 from tests.support import assert_rows, frame, physical_plan
@@ -30,7 +30,7 @@ def test_nesting_keeps_order_nulls_and_childless_parents(spark):
     texts = nest(parents, children, ["id"], "position", F.col("text"), "texts")
     assert_rows(texts, [(1, ["z", None, "a"]), (2, []), (None, [])])
     nested = nest(parents, children, ["id"], "position", F.struct("position", "text"), "items")
-    assert_rows(unnest(nested, "items", F.col("id")), children.where("id = 1"))
+    assert_rows(nested.select("id", F.inline("items")), children.where("id = 1"))
 
 
 def test_profiles_tell_null_from_empty_and_cover_empty_tables(spark):

@@ -47,6 +47,8 @@ def apply_despite_restarts(warehouse, job, *args):
 def test_prices_are_halved_once(stocked):
     assert apply_despite_restarts(stocked, changes.halve_prices) == {"updated": 1}
     assert_rows(stocked.read(stored("pricing_plans")).select("price"), [(4.5,), (0.0,), (None,)])
+    assert stocked.read(stored("pricing_plans")).columns == ["id", "app_id", "title", "price"]
+    assert_rows(stocked.read(changes.PRICE_CHANGES), [("p2", 9.0)])
 
 
 def test_reviews_reach_both_tables_once(spark, stocked):
@@ -120,7 +122,9 @@ def test_files_are_loaded_by_position_once_and_a_repeated_id_is_refused(warehous
 
 def test_apps_are_nested_and_writing_an_id_again_replaces_its_document(spark, warehouse, store):
     warehouse.apply(documents.store_apps, store)
-    apps = warehouse.read(documents.APPS)
+    assert not [table for table in warehouse.tables().values() if "array" in table.schema.simpleString()]
+    apps = documents.app_documents(warehouse)
+    assert_rows(documents.app_documents(warehouse, F.col("id") == "a"), apps.where("id = 'a'"))
     assert_rows(
         apps.select("id", "pricing_plans", F.size(F.array_distinct("key_benefits.benefit_id"))),
         [
@@ -132,7 +136,7 @@ def test_apps_are_nested_and_writing_an_id_again_replaces_its_document(spark, wa
     assert_rows(warehouse.read(documents.APP_REVIEWS).select("app_id", "copy_no"), [("a", 1), ("a", 2), ("b", 1)])
 
     warehouse.apply(documents.store_apps, make_store(spark, apps=[dict(id="a", title="Rewritten")]))
-    apps = warehouse.read(documents.APPS).select("id", "title", F.size("pricing_plans"))
+    apps = documents.app_documents(warehouse).select("id", "title", F.size("pricing_plans"))
     assert_rows(apps, [("a", "Rewritten", 0), ("b", None, 1), ("c", None, 0)])
     assert_rows(warehouse.read(documents.APP_REVIEWS).select("app_id"), [("b",)])
 
