@@ -1,20 +1,20 @@
 """Estimating nightly prices from what a listing offers, to fill in missing prices and to spot odd ones.
 
-The logarithm of the price is a ridge regression on property type, bedrooms and amenities, plus an effect of the
-neighbourhood. Neighbourhoods grow with the data, so their effects are a table and not part of the model. The
-listings are dealt into folds, and each is estimated from the other folds only, never from its own price.
+The logarithm of the price is a sum of effects, one for each trait: the property type, the bedrooms, the neighbourhood
+and every amenity. Traits grow with the data, so their effects are tables, fitted to the residuals in a few passes of
+joins and aggregates. The listings are dealt into folds, and each is estimated from the other folds only, never from
+its own price.
 """
 
 import logging
+from itertools import count
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numerals import is_finite
 from martwright.operators.joins import lookup
-from martwright.session import in_parallel, materialize
+from martwright.session import materialize
 from martwright.sources.draft import Counts, Draft, replace
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -26,58 +26,75 @@ ERRORS = "audit.price_errors"
 
 FOLDS = 5
 MIN_EXAMPLES = 10
-# The regression has a weight for this many of the commonest traits; rarer ones fall to its intercept.
-MAX_TRAITS = 2000
-RIDGE = 0.01
-# A neighbourhood's effect is pulled towards none, as if it had this many more, average listings.
+PASSES = 4
+# A trait's effect is pulled towards none, as if this many more, average listings had it.
 PRIOR_LISTINGS = 1
-
-
-def _describe(listings: DataFrame) -> DataFrame:
-    amenities = F.transform(F.array_compact("amenities"), lambda name: F.concat(F.lit("has="), name))
-    basics = [F.concat_ws("=", F.lit(name), name) for name in ("property_type", "bedrooms")]
-    return listings.select(
-        "listing_id",
-        "price",
-        "neighborhood_id",
-        F.array_union(F.array(basics), F.coalesce(amenities, F.array())).alias("traits"),
-        F.when(is_finite(F.col("price")), F.log("price")).alias("log_price"),
-        F.pmod(F.xxhash64("listing_id"), F.lit(FOLDS)).cast("int").alias("fold"),
-    )
+# Effects that vary less than this are rounding noise.
+MIN_VARIANCE = 1e-12
 
 
 def estimate_prices(listings: DataFrame) -> DataFrame:
     """``listing_id``, ``price`` and ``estimated_price``, which is null only if there are too few examples."""
     described = _describe(listings)
-    if described.dropna(subset=["log_price"]).count() < MIN_EXAMPLES:
+    examples = described.dropna(subset=["log_price"])
+    if len(examples.select("listing_id").distinct().take(MIN_EXAMPLES)) < MIN_EXAMPLES:
         return listings.select("listing_id", "price", F.lit(None).cast("double").alias("estimated_price"))
 
-    traits = described.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in traits.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
-    encoded = materialize(encoder.transform(described).drop("traits"), "price-features")
+    # Every fold needs examples outside it. If they all fall into one, they are dealt again.
+    for seed in count():
+        fitted = described.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "listing_id"), F.lit(FOLDS)).cast("int"))
+        means = fitted.select([F.avg(_target(k)) for k in range(FOLDS)]).first()
+        if None not in tuple(means):
+            break
+    fitted = fitted.withColumn("fits", F.lit(list(means)))
+    for _ in range(PASSES):
+        fitted = _improve(fitted)
 
-    def fit_without(fold: int) -> LinearRegressionModel:
-        regression = LinearRegression(labelCol="log_price", predictionCol=f"fit_{fold}", regParam=RIDGE)
-        return regression.fit(encoded.where(F.col("log_price").isNotNull() & (F.col("fold") != fold)))
+    # Rounding hides the order in which tasks added up their parts, and the bounds keep exp finite and positive.
+    estimate = F.exp(F.least(F.greatest(F.round(F.get("fits", "fold"), 6), F.lit(-700.0)), F.lit(700.0)))
+    return fitted.select("listing_id", "price", estimate.alias("estimated_price"))
 
-    fitted = encoded
-    for model in in_parallel(listings.sparkSession, fit_without, range(FOLDS)):
-        fitted = model.transform(fitted)
 
-    residuals = [F.when(F.col("fold") != k, F.col("log_price") - F.col(f"fit_{k}")) for k in range(FOLDS)]
-    effects = fitted.groupBy("neighborhood_id").agg(
-        F.array([F.sum(residual) / (F.count(residual) + PRIOR_LISTINGS) for residual in residuals]).alias("effects")
-    )
-    own_fit = F.get(F.array([f"fit_{k}" for k in range(FOLDS)]), "fold")
-    log_estimate = own_fit + F.coalesce(F.get("effects", "fold"), F.lit(0.0))
-    # Rounding hides the order in which tasks added up their parts, and the bounds keep exp finite and positive.
-    estimate = F.exp(F.least(F.greatest(F.round(log_estimate, 6), F.lit(-700.0)), F.lit(700.0)))
-    return lookup(fitted, materialize(effects, "price-effects"), "neighborhood_id", "left").select(
-        "listing_id", "price", estimate.alias("estimated_price")
+def _describe(listings: DataFrame) -> DataFrame:
+    amenities = F.transform(F.array_compact("amenities"), lambda name: F.concat(F.lit("has="), name))
+    basics = [F.concat_ws("=", F.lit(name), name) for name in ("property_type", "bedrooms", "neighborhood_id")]
+    traits = F.array_union(F.array(basics), F.coalesce(amenities, F.array()))
+    return listings.select(
+        "listing_id",
+        "price",
+        F.transform(traits, lambda trait: F.xxhash64(trait)).alias("traits"),
+        F.when(is_finite(F.col("price")), F.log("price")).alias("log_price"),
     )
 
 
+def _target(fold: int) -> Column:
+    """The log price, where the model for ``fold`` may see it."""
+    return F.when(F.col("fold") != fold, F.col("log_price"))
+
+
+def _improve(fitted: DataFrame) -> DataFrame:
+    """Give each trait the mean residual of its listings, and move each fold's ``fits`` along the sum of those.
+
+    Traits that go together would count the same residual several times, so least squares decides how far to move.
+    """
+    residuals = [_target(k) - F.col("fits")[k] for k in range(FOLDS)]
+    uses = fitted.withColumn("trait", F.explode("traits"))
+    means = [F.coalesce(F.sum(residual) / (F.count(residual) + PRIOR_LISTINGS), F.lit(0.0)) for residual in residuals]
+    effects = materialize(uses.groupBy("trait").agg(F.array(means).alias("effects")), "price-effects")
+    sums = F.array([F.sum(F.col("effects")[k]) for k in range(FOLDS)]).alias("moves")
+    per_listing = lookup(uses.select("listing_id", "trait"), effects, "trait").groupBy("listing_id").agg(sums)
+
+    steps, measures = Observation(), []
+    for k, residual in enumerate(residuals):
+        move = F.when(residual.isNotNull(), F.col("moves")[k])
+        step = F.covar_pop(residual, move) / (F.var_pop(move) + MIN_VARIANCE)
+        measures += [step.alias(f"step_{k}"), (F.avg(residual) - step * F.avg(move)).alias(f"offset_{k}")]
+    moved = materialize(fitted.join(per_listing, "listing_id").observe(steps, *measures), "price-fits")
+    best = steps.get
+    fits = [F.col("fits")[k] + best[f"offset_{k}"] + best[f"step_{k}"] * F.col("moves")[k] for k in range(FOLDS)]
+    return moved.withColumn("fits", F.array(fits)).drop("moves")
+
+
 def price_errors(estimates: DataFrame) -> DataFrame:
     """One row: the mean absolute error in log price of the estimates, and of the median price as a constant."""
     examples = estimates.where((F.col("price") > 0) & is_finite(F.col("price")))

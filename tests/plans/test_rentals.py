@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from martwright.operators.graph import PropertyGraph
 from martwright.operators.quality import AuditError
-from martwright.plans.rentals import patterns, prices
+from martwright.plans.rentals import anchors, patterns, prices
 from martwright.plans.rentals.graph import delete_nodes, listing_graph, store_graph, stored_graph
 from tests import brute_force
-from tests.support import assert_rows, data_folder, frame, run_sql
+from tests.support import assert_rows, data_folder, frame, physical_plan, run_sql
 
 
 def reviews(*entries):
@@ -111,3 +111,41 @@ def test_too_few_examples_give_no_estimates_and_equal_prices_give_that_price(spa
     assert_rows(prices.estimate_prices(frame(spark, "listings", rows[:9])), [(n, 80.0, None) for n in range(9)])
     estimates = prices.estimate_prices(frame(spark, "listings", rows)).collect()
     assert [row.estimated_price for row in estimates] == pytest.approx([80.0] * 12)
+
+
+@pytest.mark.parametrize("amenities", [1500, 4000])
+def test_any_number_of_amenities_is_learned(spark, amenities):
+    worth = [math.exp(random.Random(n).gauss(4, 1)) for n in range(amenities)]
+    rows = [dict(listing_id=id_, amenities=[str(n)], price=worth[n]) for id_, n in enumerate([*range(amenities)] * 10)]
+    errors = prices.price_errors(prices.estimate_prices(frame(spark, "listings", rows))).first()
+    assert errors.held_out_error <= 0.02 * errors.constant_error
+
+
+def test_examples_that_all_fall_into_one_fold_are_dealt_again(spark):
+    in_first_fold = spark.range(500).where(F.pmod(F.xxhash64(F.lit(0), "id"), F.lit(prices.FOLDS)) == 0).take(12)
+    rows = [dict(listing_id=id_, price=50.0 + id_) for [id_] in in_first_fold]
+    estimates = prices.estimate_prices(frame(spark, "listings", rows)).collect()
+    assert len(estimates) == 12 and all(50 < row.estimated_price < 550 for row in estimates)
+
+
+def test_a_lookup_from_one_node_reads_the_stored_graph_through_a_pushed_filter(spark, warehouse, monkeypatch):
+    entries = reviews((1, 7, "Zed"), (2, None, None))
+    rows = [
+        dict(listing_id=1, host_id=5, neighborhood_id="a", neighborhood_name="Old Town", reviews=entries * 2),
+        dict(listing_id=2, host_id=5),
+        dict(listing_id=3, neighborhood_id="b", neighborhood_name="Old Town"),
+        dict(listing_id=4, reviews=reviews((3, 7, "Ash"))),
+    ]
+    warehouse.apply(store_graph, listing_graph(frame(spark, "listings", rows)))
+    plans = []
+    monkeypatch.setattr(anchors, "measured", lambda hop: plans.append(physical_plan(hop)) or hop)
+
+    def traced(**anchor):
+        return anchors.trace(stored_graph(warehouse), **anchor).select("listing_id", "review_id", "user_name")
+
+    of_first = [(1, 1, "Ash"), (1, 2, None)]
+    assert_rows(traced(host_id=5), [*of_first, (2, None, None)])
+    assert_rows(traced(listing_id=4), [(4, 3, "Ash")])
+    assert_rows(traced(neighborhood="Old Town", host_id=99), [*of_first, (3, None, None)])
+    for pushed in ("EqualTo(src,Host:5)", "EqualTo(node_id,Listing:4)", "EqualTo(name,Old Town)"):
+        assert pushed in "".join(plans)
