@@ -8,13 +8,18 @@ from martwright.operators.outline import with_ancestry
 from martwright.sources.tables import read_table
 
 
-def outline_paths(lines: DataFrame) -> DataFrame:
-    """Each labelled line with its indent, parent, depth and the path of labels that leads to it."""
+def line_chains(lines: DataFrame) -> DataFrame:
+    """Each labelled line with the ``chain`` of lines that leads to it, itself last."""
     labelled = lines.select(
         "area", "profile", "line_no", indentation("label").alias("indent"), strip("label").alias("label")
     ).where(F.col("label") != "")
+    return with_ancestry(labelled, ["area", "profile"])
+
+
+def outline_paths(lines: DataFrame) -> DataFrame:
+    """Each labelled line with its indent, parent, depth and the path of labels that leads to it."""
     line = F.element_at("chain", -1)
-    return with_ancestry(labelled, ["area", "profile"]).select(
+    return line_chains(lines).select(
         "area",
         "profile",
         "line_no",
