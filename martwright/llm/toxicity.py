@@ -22,7 +22,9 @@ from martwright.llm.tables import with_fields
 from martwright.llm.words import find, split_words
 from martwright.operators.skew import spread
 
-CALIBRATION_FOLDS = 5
+FOLDS = 5
+# The G statistics that a word reaches by chance once in 100, in 10,000 and in 1,000,000.
+EVIDENCE_LEVELS = (6.63, 15.14, 23.93)
 RESULT = "score double, neighbours array<struct<doc_id: bigint, toxic: boolean, cosine: double>>"
 
 
@@ -36,6 +38,11 @@ class TermCounts(NamedTuple):
     def where(self, wanted: np.ndarray) -> "TermCounts":
         return TermCounts(*(column[wanted] for column in self))
 
+    def of_terms(self, wanted: np.ndarray) -> "TermCounts":
+        """The entries of the wanted terms, which are numbered anew."""
+        kept = self.where(wanted[self.term])
+        return kept._replace(term=(np.cumsum(wanted) - 1)[kept.term])
+
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         weights = self.count * idf[self.term]
         return weights / np.sqrt(np.bincount(self.text_no, weights**2))[self.text_no]
@@ -87,39 +94,43 @@ def fit_toxicity(
     corpus: DataFrame,
     examples: Sequence[Example],
     neighbours: int = 15,
-    min_evidence: float = 6.63,
+    evidence_levels: Sequence[float] = EVIDENCE_LEVELS,
     min_toxic_share: float = 0.8,
 ) -> ToxicityModel:
     """Index ``examples`` (see ``sample_examples``), weighting words by their frequency in the ``text`` of ``corpus``.
 
     A word counts if at least ``min_toxic_share`` of the examples that use it are toxic, and its G statistic reaches
-    ``min_evidence`` (6.63 is the 1% level). With both at 0, every word of the examples counts. Votes are
-    calibrated by cross-validation, in which each fold chooses its own words.
+    one of the ``evidence_levels``. With both at 0, every word of the examples counts. Cross-validation, in which each
+    fold chooses its own words, picks the level and calibrates the votes.
     """
     toxic = np.array([example.label for example in examples], bool)
     words, counts = _count_all_terms([example.text for example in examples])
-    fold = (counts.text_no % CALIBRATION_FOLDS).astype(np.int8)
-
-    def telling(entries: TermCounts) -> np.ndarray:
-        return _telling_terms(entries, toxic, len(words), min_evidence, min_toxic_share)
-
-    chosen = telling(counts)
-    chosen_without = [telling(counts.where(fold != number)) for number in range(CALIBRATION_FOLDS)]
-    needed = np.any([chosen, *chosen_without], axis=0)
-    idf = np.zeros(len(words))
-    idf[needed] = inverse_frequencies(corpus, words[needed])
-
-    votes = np.zeros(len(examples))
-    for number, terms in enumerate(chosen_without):
-        others = Electorate(counts.where(terms[counts.term] & (fold != number)), idf, toxic, neighbours)
-        for text_no, vote, _, _ in others.votes(counts.where(terms[counts.term] & (fold == number))):
-            votes[text_no] = vote
-
-    counts = counts.where(chosen[counts.term])
-    renumbered = counts._replace(term=(np.cumsum(chosen) - 1)[counts.term])
-    electorate = Electorate(renumbered, idf[chosen], toxic, neighbours)
+    # The last row leaves out no fold.
+    evidence = np.array(
+        [
+            _evidence(counts.where(counts.text_no % FOLDS != fold), toxic, len(words), min_toxic_share)
+            for fold in range(FOLDS + 1)
+        ]
+    )
+    needed = (evidence >= min(evidence_levels)).any(axis=0)
+    words, counts, evidence = words[needed], counts.of_terms(needed), evidence[:, needed]
+    idf = inverse_frequencies(corpus, words)
+
+    def trial(level: float) -> tuple[float, Calibration, float]:
+        votes = np.zeros(len(examples))
+        for fold, chosen in enumerate(evidence[:FOLDS] >= level):
+            entries = counts.of_terms(chosen)
+            others = Electorate(entries.where(entries.text_no % FOLDS != fold), idf[chosen], toxic, neighbours)
+            for text_no, vote, _, _ in others.votes(entries.where(entries.text_no % FOLDS == fold)):
+                votes[text_no] = vote
+        calibration = calibrate(votes, toxic)
+        return level, calibration, np.sum((calibration(votes) - toxic) ** 2)
+
+    level, calibration, _ = min(map(trial, sorted(evidence_levels, reverse=True)), key=lambda outcome: outcome[2])
+    chosen = evidence[FOLDS] >= level
+    electorate = Electorate(counts.of_terms(chosen), idf[chosen], toxic, neighbours)
     doc_ids = np.array([example.doc_id for example in examples], np.int64)
-    return ToxicityModel(words[chosen], doc_ids, electorate, calibrate(votes, toxic))
+    return ToxicityModel(words[chosen], doc_ids, electorate, calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -174,9 +185,8 @@ def _count_all_terms(texts: list[str]) -> tuple[np.ndarray, TermCounts]:
     return vocabulary, TermCounts(text_no, np.searchsorted(vocabulary, hashes).astype(np.int32), np.concatenate(counts))
 
 
-def _telling_terms(
-    counts: TermCounts, toxic: np.ndarray, term_count: int, min_evidence: float, min_toxic_share: float
-) -> np.ndarray:
+def _evidence(counts: TermCounts, toxic: np.ndarray, term_count: int, min_toxic_share: float) -> np.ndarray:
+    """Each term's G statistic against falling on toxic examples by chance; -1 if it is unused or not toxic enough."""
     in_toxic = np.bincount(counts.term[toxic[counts.text_no]], minlength=term_count)
     in_all = np.bincount(counts.term, minlength=term_count)
     # By chance a word would fall on toxic examples as often as all words do, which allows for their lengths.
@@ -185,4 +195,4 @@ def _telling_terms(
         2 * seen * np.log(np.maximum(seen, 1) / (np.maximum(in_all, 1) * share))
         for seen, share in ((in_toxic, chance), (in_all - in_toxic, 1 - chance))
     )
-    return (in_all > 0) & (in_toxic >= min_toxic_share * in_all) & (evidence.clip(0) >= min_evidence)
+    return np.where((in_all > 0) & (in_toxic >= min_toxic_share * in_all), evidence.clip(0), -1).astype(np.float32)
