@@ -189,4 +189,5 @@ def _consistency(aligned: list[_Hit]) -> float:
 def _is_changed(passage: list[_Hit]) -> bool:
     """Whether a window has other values than its item, in a place where no window matches word for word."""
     starts, ends = ({hit[edge] for hit in passage if not hit.slots} for edge in (0, 1))
-    return any(hit.slots != hit.item_slots and hit.word_start not in starts and hit.word_end not in ends for hit in passage)
+    changed = (hit for hit in passage if hit.slots != hit.item_slots)
+    return any(hit.word_start not in starts and hit.word_end not in ends for hit in changed)

@@ -1,4 +1,4 @@
-"""The operators with their production settings, over a folder of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""The operators with their production settings, over a folder of documents, labels, benchmark items and pages."""
 
 from itertools import cycle
 
@@ -91,7 +91,7 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that it repeats from an earlier one, and where they were."""
+    """Each document without the passages of 50 words or more that it repeats from an earlier one."""
     cut = cut_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", (F.col("removed_words") > 0).alias("has_repeats"), "removed_words", "repeats", "text")
 

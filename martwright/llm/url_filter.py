@@ -52,8 +52,8 @@ def _keyed_rules(rules: DataFrame) -> DataFrame:
         F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict")
     )
     rule = F.concat("host", "path")
-    value = F.struct(F.length(rule).alias("length"), F.length("host").alias("host_length"), rule.alias("rule"), "verdict")
-    return materialize(distinct.select(_host_key(F.col("host")).alias("host_key"), "path", value.alias("value")), "rules")
+    value = F.struct(F.length(rule), F.length("host"), rule.alias("rule"), "verdict").alias("value")
+    return materialize(distinct.select(_host_key(F.col("host")).alias("host_key"), "path", value), "rules")
 
 
 def _lower(host: Column) -> Column:

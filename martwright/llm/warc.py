@@ -90,7 +90,7 @@ def write_warc(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's id and page, with its ``bundle``, its ``frame``, and its ``offset`` and ``length`` in that frame."""
+    """Each record's id and page, with its ``bundle``, its ``frame``, and its ``offset`` and ``length`` there."""
     return spark.read.schema(INDEX).parquet(Folder(spark, folder).path("index"))
 
 
