@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.batches import per_text
 from martwright.llm.tables import one_per_id, without_ids
-from martwright.llm.words import find
+from martwright.llm.words import duplicates, find
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.skew import shuffle_partitions, spread
@@ -99,8 +99,7 @@ def _verified_pairs(
     prints: np.ndarray, variants: np.ndarray, owners: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of positions in ``prints`` that own the same variant and are close enough."""
-    ordered = np.sort(variants)
-    shared, variant_no = find(variants, ordered[1:][ordered[1:] == ordered[:-1]])
+    shared, variant_no = find(variants, duplicates(variants))
     owners = owners[shared].astype(np.int64)
 
     # An owner within the rounded-down half radius is close to all the others, so it is preferred as their hub.

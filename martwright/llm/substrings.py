@@ -9,6 +9,8 @@
 5. The first of a group may share only the one shingle. So passages whose min-hashes nearly all occurred before, but
    which equal none of their partners, are also compared with each other, word for word.
 
+A passage that one document holds many times takes these steps once, and its other occurrences there share its fate.
+
 Every verbatim repeat is found, whatever else shares its shingles: either its first occurrence leads enough groups for
 step 3, or it is behind in nearly all of them and reaches step 5. A near repeat is missed if too few hashes agree with
 its source, which at the defaults happens once in 600 for the shortest and least similar ones.
@@ -18,6 +20,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import expand_texts, per_list, per_text
 from martwright.llm.compact_windows import compact_windows, overlaps
 from martwright.llm.tables import joined_by_id, one_per_id, unpack
-from martwright.llm.words import BLANKS, is_not_blank, scramble, shingles, split_words
+from martwright.llm.words import BLANKS, Words, duplicates, find, is_not_blank, scramble, shingles, split_words
 from martwright.operators.skew import HOT_KEY_SAMPLE, hot_key_condition, shuffle_partitions, spread
 from martwright.session import materialize
 
@@ -56,25 +59,49 @@ class RepeatRule(NamedTuple):
         """The shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """How many of those it needs in common with its source: bags of n that share s have similarity s / (2n - s)."""
+        return math.ceil(2 * self.length * self.min_similarity / (1 + self.min_similarity) - 1e-9)
+
 
-def find_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """``doc_id`` and ``repeats`` for the documents that have any: spans of words from ``start`` (0 is the first) to ``end``.
+def cut_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
+    """Remove the repeated passages from each ``text``, and add them as ``repeats`` with their ``removed_words``.
 
-    A repeat has at least ``min_words`` words, which stand between blanks and are compared without case. The document
-    with the lowest id is the source, so it keeps a passage however often it holds it. Ids must be unique.
+    A repeat is a span of the original words, from ``start`` (0 is the first) up to ``end``. It has at least
+    ``min_words`` words, which stand between blanks and are compared without case. The document with the lowest id is
+    the source, so it keeps a passage however often it holds it.
+
+    A passage goes with the blanks behind it, and all other text stays as it is, so a document that is repeated whole
+    is left empty. Null, empty and short texts have no repeats. Rows without an id are left out, rows that share one
+    count once (see ``one_per_id``), and no rows give no rows. Other columns are kept; any of those two names are
+    replaced.
     """
-    if not (0 < rule.length < 1 << REACH_BITS and 0 < rule.min_agreeing <= rule.hashes):
+    shares = (rule.length / (1 << REACH_BITS), rule.min_agreeing / rule.hashes, rule.min_similarity)
+    if not all(0 < share <= 1 for share in shares):
         raise ValueError(f"Unusable rule: {rule}")
+    documents = one_per_id(documents)
+    marked = joined_by_id(documents, _find_repeats(documents, rule))
+    has_repeats, text = F.col("repeats").isNotNull(), F.col("row.text")
+    result = per_text(partial(_cut, rule=rule), f"text string, repeats {SPANS}", F.when(has_repeats, text), "repeats")
+    removed = F.aggregate("cut.repeats", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    row = F.col("row").withField("text", F.when(has_repeats, F.col("cut.text")).otherwise(text))
+    added = F.struct(removed.alias("removed_words"), "cut.repeats")
+    return unpack(marked.withColumn("cut", result).select(row.alias("row"), added.alias("added")))
+
+
+def _find_repeats(documents: DataFrame, rule: RepeatRule) -> DataFrame:
+    """``doc_id`` and ``repeats`` for the documents that have any, but for later occurrences within a document."""
     texts = spread(documents.select("doc_id", "text"))
     is_hot = hot_key_condition(_windows(texts.sample(HOT_KEY_SAMPLE, seed=0), rule), ["key"], sample=1.0)
     links = _later_occurrences(_windows(texts, rule), is_hot)
     link = F.struct("place", "first_id", "first_place", F.col("first_id") == F.col("doc_id"))
     wanted = per_list(lambda found: _requests(found, rule), REQUESTS, "links")
     by_document = links.groupBy("doc_id").agg(F.collect_list(link).alias("links"))
-    requests = materialize(by_document.select("doc_id", wanted.alias("all")).select("doc_id", F.inline("all")), "requests")
+    requests = by_document.select("doc_id", wanted.alias("wanted")).select("doc_id", F.inline("wanted"))
 
     verdict = per_list(lambda found: _verify(found, rule), VERDICT, "excerpts")
-    verified = _fetch_excerpts(requests, texts).select("doc_id", verdict.alias("verdict"))
+    verified = _fetch_excerpts(materialize(requests, "requests"), texts).select("doc_id", verdict.alias("verdict"))
     verified = materialize(verified.select("doc_id", "verdict.*"), "verified-passages")
 
     unsettled = verified.select("doc_id", F.inline("unsettled"))
@@ -85,41 +112,36 @@ def find_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataF
     return materialize(gathered.select("doc_id", per_list(overlaps, SPANS, "spans").alias("repeats")), "repeats")
 
 
-def cut_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """Remove what ``find_repeats`` finds from each ``text``, and add those ``repeats`` and their ``removed_words``.
-
-    A passage goes with the blanks behind it, and all other text stays as it is, so a document that is repeated whole
-    is left empty. Null, empty and short texts have no repeats. Rows without an id are left out, rows that share one
-    count once (see ``one_per_id``), and no rows give no rows. Other columns are kept; any of those two names are
-    replaced.
-    """
-    documents = one_per_id(documents)
-    marked = joined_by_id(documents, find_repeats(documents, rule))
-    has_repeats = F.col("repeats").isNotNull()
-    cut = marked.withColumn("cut", per_text(_cut, "string", F.when(has_repeats, F.col("row.text")), "repeats"))
-    repeats = F.coalesce("repeats", F.array().cast(SPANS))
-    removed = F.aggregate(repeats, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    row = F.col("row").withField("text", F.when(has_repeats, F.col("cut")).otherwise(F.col("row.text")))
-    added = F.struct(removed.alias("removed_words"), repeats.alias("repeats"))
-    return unpack(cut.select(row.alias("row"), added.alias("added")))
-
-
 def _windows(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     def rows(chunk: list[str]) -> Iterator[tuple]:
         words = split_words(chunk, is_not_blank)
         first_word, tokens = shingles(words.hashes, rule.shingle_words, words.text_no)
         text_no = words.text_no[first_word]
+        starts, originals = _passages(words, rule)
+        new_before = np.bincount(starts[starts == originals] + 1, minlength=len(words.hashes) + 1).cumsum()
         for seed in range(rule.hashes):
             hashes = scramble(tokens, seed)
             first, root, last = compact_windows(hashes, text_no, rule.length)
-            position = first_word[root] - words.bounds[text_no[root]]
             farthest, nearest = np.minimum(root - first, rule.length - 1), np.maximum(root - last + rule.length - 1, 0)
-            place = (position << REACH_BITS | farthest) << REACH_BITS | nearest
-            yield text_no[root], hashes[root].view(np.int64), place
+            at = first_word[root]
+            place = ((at - words.bounds[text_no[root]]) << REACH_BITS | farthest) << REACH_BITS | nearest
+            has_new = new_before[at - nearest + 1] > new_before[at - farthest]
+            yield text_no[root[has_new]], hashes[root[has_new]].view(np.int64), place[has_new]
 
     return expand_texts(texts, rows, "doc_id bigint, key bigint, place bigint")
 
 
+def _passages(words: Words, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shortest passage starts, and where the first equal one of the same text does."""
+    starts, hashes = shingles(words.hashes, rule.min_words, words.text_no)
+    hashes += words.text_no[starts].astype(np.uint64)
+    at, group = find(hashes, duplicates(hashes))
+    _, first, group = np.unique(group, return_index=True, return_inverse=True)
+    originals = starts.copy()
+    originals[at] = starts[at[first[group]]]
+    return starts, originals
+
+
 def _starts(place: int) -> tuple[int, int, int]:
     """A window's root, and the half-open interval in which its shortest passages start."""
     root, reaches = divmod(place, 1 << 2 * REACH_BITS)
@@ -136,7 +158,9 @@ def _later_occurrences(rows: DataFrame, is_hot: Column | None) -> DataFrame:
     hot = F.lit(False) if is_hot is None else is_hot
     part = F.when(hot, F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(rows)))).otherwise(0)
     so_far = Window.partitionBy("key", part).orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumns({"first_id": F.first("doc_id").over(so_far), "first_place": F.first("place").over(so_far)})
+    placed = rows.withColumns(
+        {"first_id": F.first("doc_id").over(so_far), "first_place": F.first("place").over(so_far)}
+    )
     is_later = (F.col("first_id") != F.col("doc_id")) | (F.col("first_place") != F.col("place"))
     shared = materialize(placed.where(is_later | hot).withColumn("key", F.when(hot, F.col("key"))), "shared-keys")
     if is_hot is None:
@@ -184,7 +208,8 @@ def _fetch_excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
     holders = texts.select(F.col("doc_id").alias("source_id"), per_text(hashed_words, "binary", "text").alias("hashes"))
     wanted_bytes = F.when(F.col("kind") == SUSPECT, 0).otherwise(F.col("words") * WORD.itemsize)
     hashes = F.substring("hashes", F.col("source_start") * WORD.itemsize + 1, wanted_bytes)
-    served = requests.withColumn("source_id", F.coalesce("source_id", "doc_id")).join(holders.hint("merge"), "source_id")
+    addressed = requests.withColumn("source_id", F.coalesce("source_id", "doc_id"))
+    served = addressed.join(holders.hint("merge"), "source_id")
     return served.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "words", hashes)).alias("excerpts"))
 
 
@@ -200,8 +225,7 @@ def _verify(excerpts: list[tuple], rule: RepeatRule) -> tuple[list, list]:
         elif kind == SOURCE and passage.tobytes() == hashes:
             is_verbatim[starts] = True
             repeats.append((start, start + words))
-        elif kind == SOURCE:
-            source = np.frombuffer(hashes, WORD)
+        elif kind == SOURCE and _may_be_similar(passage, source := np.frombuffer(hashes, WORD), rule):
             is_verbatim[starts] |= _running_sums(passage == source, rule.min_words) == rule.min_words
             repeats += [(start + low, start + high) for low, high in _similar_spans(passage, source, rule)]
 
@@ -211,16 +235,19 @@ def _verify(excerpts: list[tuple], rule: RepeatRule) -> tuple[list, list]:
     return long_enough, list(zip(keys, places.tolist()))
 
 
+def _may_be_similar(passage: np.ndarray, source: np.ndarray, rule: RepeatRule) -> bool:
+    """A quick test that spares the full one where two documents share no more than a line."""
+    return sum(map(set(source.tolist()).__contains__, passage.tolist())) >= rule.min_shared
+
+
 def _similar_spans(passage: np.ndarray, source: np.ndarray, rule: RepeatRule) -> list[tuple[int, int]]:
     """Where shortest passages are similar enough to those opposite, from their first shared shingle to their last."""
     own, other = (shingles(words, rule.shingle_words)[1] for words in (passage, source))
-    # Two bags of n shingles that share s have the similarity s / (2n - s).
-    needed = math.ceil(2 * rule.length * rule.min_similarity / (1 + rule.min_similarity) - 1e-9)
     is_shared = np.isin(own, other)
-    is_similar = _running_sums(own == other, rule.length) >= needed
-    for start in np.flatnonzero(~is_similar & (_running_sums(is_shared, rule.length) >= needed)):
+    is_similar = _running_sums(own == other, rule.length) >= rule.min_shared
+    for start in np.flatnonzero(~is_similar & (_running_sums(is_shared, rule.length) >= rule.min_shared)):
         ours, theirs = (Counter(side[start : start + rule.length].tolist()) for side in (own, other))
-        is_similar[start] = (ours & theirs).total() >= needed
+        is_similar[start] = (ours & theirs).total() >= rule.min_shared
 
     starts, shared = np.flatnonzero(is_similar), np.flatnonzero(is_shared)
     first, last = shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + rule.length) - 1]
@@ -232,11 +259,21 @@ def _running_sums(flags: np.ndarray, length: int) -> np.ndarray:
     return sums[length:] - sums[:-length]
 
 
-def _cut(texts: list[str], repeats: list[list[dict] | None]) -> list[str]:
-    words, results = split_words(texts, is_not_blank), []
-    for text, own, spans in zip(texts, words.per_text(), repeats):
-        offsets = np.append(words.start[own], len(text))
-        edges = [0, *(offsets[span[edge]] for span in spans or () for edge in ("start", "end")), len(text)]
+def _cut(texts: list[str], repeats: list[list[dict] | None], rule: RepeatRule) -> list[tuple[str, list]]:
+    """What is left of each text, and its repeats together with their later occurrences in that text."""
+    words = split_words(texts, is_not_blank)
+    is_repeat = np.zeros(len(words.hashes), bool)
+    for first, spans in zip(words.bounds, repeats):
+        for span in spans or ():
+            is_repeat[first + span["start"] : first + span["end"] - rule.min_words + 1] = True
+    starts, originals = _passages(words, rule)
+    is_repeat[starts] |= is_repeat[originals]
+
+    def cut_one(text: str, own: slice) -> tuple[str, list]:
+        runs = np.flatnonzero(np.diff(is_repeat[own], prepend=False, append=False)).reshape(-1, 2)
+        spans = overlaps((runs + [0, rule.min_words - 1]).tolist())
+        edges = [0, *np.append(words.start[own], len(text))[np.ravel(spans)], len(text)]
         rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        results.append("" if re.fullmatch(f"[{BLANKS}]*", rest) else rest)
-    return results
+        return "" if re.fullmatch(f"[{BLANKS}]*", rest) else rest, spans
+
+    return [cut_one(text, own) if spans else (text, []) for text, own, spans in zip(texts, words.per_text(), repeats)]

@@ -13,6 +13,7 @@ SPACED_WORD = f"[^{BLANKS}]+"
 
 # Odd, so that it has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 class Words(NamedTuple):
@@ -58,7 +59,7 @@ def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     """A 64-bit hash of each ``values[start:end]``, in time that does not depend on how long the runs are."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    return scramble((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 2**64), len(values))[start])
+    return scramble((sums[end] - sums[start]) * _powers(_INVERSE, len(values))[start])
 
 
 def shingles(hashes: np.ndarray, size: int, text_no: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -90,5 +91,11 @@ def find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at[found], there[found]
 
 
+def duplicates(values: np.ndarray) -> np.ndarray:
+    """The values that occur more than once, sorted: once for each occurrence after the first."""
+    ordered = np.sort(values)
+    return ordered[1:][ordered[1:] == ordered[:-1]]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
