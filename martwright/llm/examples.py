@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.session import materialize_counted
+
 
 class Example(NamedTuple):
     doc_id: int
@@ -28,7 +30,10 @@ def sample_examples(
     distinct = sizes.groupBy("hash").agg(
         F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"), (F.avg("label") >= 0.5).alias("label")
     )
-    first = distinct.where(F.col("bytes") <= max_bytes // 10).orderBy("hash").limit(max_examples)
+    usable, count = materialize_counted(distinct.where(F.col("bytes") <= max_bytes // 10), "labelled-texts")
+    # Hashes are uniform, so the lowest lie well below this. Without it every task would send in its own lowest.
+    ceiling = 2.0**64 * (2 * max_examples + 1000) / max(count, 1) - 2.0**63
+    first = usable.where(F.col("hash") <= ceiling).orderBy("hash").limit(max_examples)
     chosen = first.withColumn("bytes", F.sum("bytes").over(Window.orderBy("hash"))).where(F.col("bytes") <= max_bytes)
     sample = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["hash"]).toArrow().sort_by("hash")
     return list(map(Example, *(sample[name].to_pylist() for name in Example._fields)))

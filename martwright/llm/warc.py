@@ -42,6 +42,7 @@ EMPTY_LINE = b"\r\n\r\n"
 # A record must name a target, so this stands in for a missing URL.
 NO_URL = "about:invalid"
 FRAMES_PER_READ = 64
+ENTRIES_PER_BATCH = 500
 
 
 def write_warc(
@@ -78,6 +79,9 @@ def write_warc(
             with files.open_output_stream(f"{root}/{name}", compression=None) as stream:
                 bundle = BundleWriter(stream, frame_bytes)
                 for page_id, url, html, original_id in chain([first], rows):
+                    if len(entries) == ENTRIES_PER_BATCH:
+                        yield pa.record_batch(list(zip(*entries)), schema=schema)
+                        entries = []
                     record = _format_record(page_id, url, html.encode(), original_id, stamp)
                     entries.append((_record_id(page_id, stamp), page_id, name, *bundle.add(record), len(record)))
                     if stream.tell() >= bundle_bytes:
