@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.skew import fits_broadcast, hot_key_condition
-from martwright.session import materialize_counted
+from martwright.session import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+# The dimension rows of hot keys are broadcast up to this stored size, whatever the session's threshold.
+MAX_HOT_MATCH_BYTES = 8 << 20
 
 
 def lookup(
@@ -39,9 +40,9 @@ def lookup(
     if is_hot is None:
         return join_on(rows, dimension, keys, how, nulls_match)
 
-    hot_matches, size = materialize_counted(dimension.where(is_hot), "hot-matches")
+    hot_matches = materialize(dimension.where(is_hot), "hot-matches")
     # Beyond the bound, adaptive execution can split this join: its right side is a plain table by now.
-    hot_side = F.broadcast(hot_matches) if size <= MAX_BROADCAST_ROWS else hot_matches
+    hot_side = F.broadcast(hot_matches) if fits_broadcast(hot_matches, MAX_HOT_MATCH_BYTES) else hot_matches
     usual = join_on(rows.where(~is_hot), dimension.where(~is_hot), keys, how, nulls_match)
     return usual.unionByName(join_on(rows.where(is_hot), hot_side, keys, how, nulls_match))
 

@@ -16,9 +16,10 @@ MIN_BYTES_PER_TASK = 64 * 1024
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether Spark's estimate of ``rows`` is within ``max_bytes``, or ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = _settings(rows).autoBroadcastJoinThreshold() if max_bytes is None else max_bytes
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def has_small_input(rows: DataFrame) -> bool:

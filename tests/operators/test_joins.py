@@ -45,7 +45,7 @@ def test_a_hot_key_is_spread_over_tasks(as_if_large, facts, dimension):
 
 
 def test_a_key_that_is_hot_on_both_sides_is_joined_whole_without_a_broadcast(as_if_large, spark, facts, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_HOT_MATCH_BYTES", 2)
     joined = lookup(facts, frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (1, "c")]), "key")
     assert "Inner, BuildRight" not in physical_plan(joined)
     assert joined.count() == 3 * facts.where("key = 1").count()
