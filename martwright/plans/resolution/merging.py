@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import upsert
+from martwright.operators.dedupe import keep_greatest
 from martwright.operators.quality import (
     AuditError,
     check_foreign_key,
@@ -18,6 +19,7 @@ from martwright.plans.epidemic.mart import (
     CASE_KEY,
     CASES,
     LOCATIONS,
+    MEASURES,
     MERGED_IDS,
     in_full_files,
     repoint_facts,
@@ -77,14 +79,17 @@ def move_facts(draft: Draft, old_locations: DataFrame, new_locations: DataFrame,
     cases, partition_by = draft.read(CASES).drop("place_key"), draft.tables[CASES].partition_by
     old_ids = old_locations.select(F.col("id").alias("location_id"), "id").distinct()
     targets = repoint_facts(old_ids, draft.read(CROSSWALK)).toDF("new_id", "location_id")
-    before = Observation()
     matched = cases.join(materialize(targets, "new-ids"), "location_id", "left")
-    counted = matched.observe(before, F.count_if(F.isnull("new_id")).alias("orphans_before"))
-    facts = one_fact_per_key(counted.withColumn("location_id", F.coalesce("new_id", "location_id")).drop("new_id"))
-    written = draft.write(replace(into, in_full_files(facts) if partition_by else facts, partition_by))
+    moved = matched.withColumns({"location_id": F.coalesce("new_id", "location_id"), "orphan": F.isnull("new_id")})
+    facts = keep_greatest(moved.drop("new_id"), [*CASE_KEY, "orphan"], MEASURES, "versions")
+    # Counted in the step that writes, because Spark would count twice what it recomputes before a shuffle.
+    before = Observation()
+    old_orphans = F.sum(F.when(F.col("orphan"), F.col("versions"))).alias("orphans")
+    counted = (in_full_files(facts) if partition_by else facts).observe(before, old_orphans)
+    written = draft.write(replace(into, counted.select(cases.columns), partition_by))
 
     orphans = {
-        "orphans_before": before.get["orphans_before"] if written[into] else 0,
+        "orphans_before": before.get["orphans"] or 0,
         "orphans_after": _audit_facts(draft.read(into), new_locations, draft.read(CROSSWALK)),
     }
     if orphans["orphans_after"] > orphans["orphans_before"]:

@@ -1,10 +1,12 @@
 """Fixtures that the tests share."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from martwright import Warehouse, build_session
+from martwright.operators import skew
 from tests.support import data_folder, settings
 
 
@@ -64,3 +66,17 @@ def at_any_size(request):
     if request.param == "large":
         request.getfixturevalue("as_if_large")
     return request.param
+
+
+@pytest.fixture
+def each_size_path(request):
+    """Loop over this to run code as usual, and again as if its data were large if it asked for any size."""
+
+    def paths():
+        yield "small"
+        if measure.called:
+            request.getfixturevalue("as_if_large")
+            yield "large"
+
+    with mock.patch.object(skew, "_bytes", wraps=skew._bytes) as measure:
+        yield paths()

@@ -31,7 +31,7 @@ def test_duplicates_are_found_again_after_their_coordinates_are_hidden(spark):
     assert quality.precision >= 0.9 and quality.recall >= 0.9
 
 
-def test_suggestions_are_distinct_pairs_that_coordinates_leave_open(spark, data_dir):
+def test_suggestions_are_distinct_pairs_that_coordinates_leave_open(spark, data_dir, at_any_size):
     pairs = matching.match_similar_locations(spark, data_dir).collect()
     assert 0 < len(pairs) == len({frozenset((pair.id, pair.matched_id)) for pair in pairs})
     assert all(pair.distance_km is None or 0 < pair.distance_km <= matching.NEARBY_KM for pair in pairs)

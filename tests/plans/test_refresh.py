@@ -4,7 +4,7 @@ from martwright import Warehouse, cli
 from martwright.operators.quality import AuditError
 from martwright.plans import refresh
 from martwright.plans.census.staging import PROFILES
-from tests.support import Stopped, assert_rows, frame, stopping_at_publication
+from tests.support import Stopped, assert_rows, frame, rows_read, stopping_at_publication
 
 # A made-up delivery: two names for one place, one damaged line, and one census share per profile.
 REPORT = """Header
@@ -62,6 +62,13 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, wareho
     assert shown.count("first/mart: {") == 1
 
 
+def test_after_a_refresh_a_view_of_one_day_reads_one_month(spark, command, tmp_path):
+    (tmp_path / "reports" / "01-31-2021.csv").write_text(REPORT.replace("2020-12-31", "2021-01-31"))
+    cli.main(command)
+    view = spark.table("test_reports.deaths_by_ancestry")
+    assert view.collect() and (rows_read(view, "mart/cases"), spark.table("test_mart.cases").count()) == (2, 3)
+
+
 def test_no_view_is_published_after_a_failed_audit(spark, tmp_path, monkeypatch):
     def failing_mart(draft, reports):
         raise AuditError("cases_foreign_key")

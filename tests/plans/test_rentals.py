@@ -72,7 +72,7 @@ def test_hosts_and_users_link_listings_but_not_each_other(listings):
     assert_rows(patterns.connect_listings(listings), [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)])
 
 
-def test_components_of_the_supplied_listings(spark, data_dir):
+def test_components_of_the_supplied_listings(spark, data_dir, at_any_size):
     rows = run_sql("SELECT listing_id, host_id, reviews FROM listings", data_dir)[1]
     links = [(listing, ("host", host)) for listing, host, _ in rows if host is not None]
     for listing, _, entries in rows:
@@ -82,7 +82,7 @@ def test_components_of_the_supplied_listings(spark, data_dir):
     assert_rows(patterns.listing_graph_components(spark, data_dir), expected)
 
 
-def test_price_estimates_beat_the_median_on_held_out_listings(spark):
+def test_price_estimates_beat_the_median_on_held_out_listings(spark, at_any_size):
     estimates = prices.estimate_listing_prices(spark, data_folder("sf0.01"))
     errors = prices.price_errors(estimates).first()
     assert errors.examples >= 400 and errors.held_out_error <= 0.7 * errors.constant_error

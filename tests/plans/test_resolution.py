@@ -112,6 +112,6 @@ def test_clusters_follow_chains_of_points_and_county_codes(spark):
     assert_rows(cluster_locations(rows), [(row[0], 61, 40) for row in chain] + [(n, n, 1) for n in range(1, 5)])
 
 
-def test_clusters_of_the_supplied_locations(spark, data_dir):
+def test_clusters_of_the_supplied_locations(spark, data_dir, at_any_size):
     rows = run_sql("SELECT id, country, fips, latitude, longitude FROM locations", data_dir)[1]
     assert_rows(cluster_linked_locations(spark, data_dir), clusters_by_hand(rows))

@@ -1,6 +1,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,14 @@ def test_new_cases_follow_counts_within_days_and_across_gaps(spark):
     )
 
 
+def test_a_busy_day_is_stitched_together_from_its_intervals(spark):
+    counts = [n * 37 % 101 for n in range(3000)]
+    facts = [(1, datetime(2020, 5, 1) + timedelta(seconds=25 * n), count) for n, count in enumerate(counts)]
+    falls = sum(later < earlier for earlier, later in zip(counts, counts[1:]))
+    by_month = trends.new_cases_by_month(frame(spark, SERIES, facts), frame(spark, "locations", [dict(id=1)]))
+    assert_rows(by_month, [(None, date(2020, 5, 1), counts[-1], falls)])
+
+
 def test_a_negative_first_count_is_a_correction(spark):
     facts, locations = frame(spark, SERIES, [(1, datetime(2020, 1, 5), -4)]), frame(spark, "locations", [dict(id=1)])
     assert_rows(trends.new_cases_by_month(facts, locations), [(None, date(2020, 1, 1), -4, 1)])
@@ -59,7 +67,7 @@ def test_repeating_and_reordering_facts_changes_only_the_row_count(spark):
     assert once[2:] == twice[2:] == pytest.approx((99_999, 100_000), rel=0.05)
 
 
-def test_sketched_quantiles_are_real_values_within_one_percent_of_their_rank(spark, data_dir):
+def test_sketched_quantiles_are_real_values_within_one_percent_of_their_rank(spark, data_dir, at_any_size):
     sql = """
         SELECT country, list(incident_rate ORDER BY incident_rate)
         FROM cases JOIN locations ON id = location_id WHERE incident_rate IS NOT NULL GROUP BY 1

@@ -31,14 +31,15 @@ def test_no_query_goes_untested():
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, data_dir, name, at_any_size):
+def test_query_matches_its_sql(spark, data_dir, name, each_size_path):
     definition, *generated = WITH_GENERATED_IDS.get(name, [name])
     # Where the damaged tables leave a query no rows, the sound ones are used.
     folder = data_dir if run_sql(sql_definition(definition), data_dir)[1] else data_folder("sf0.01")
-    result = QUERIES[name](spark, folder)
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
-    assert_matches_sql(result.drop(*generated), sql_definition(definition), folder)
+    for _ in each_size_path:
+        result = QUERIES[name](spark, folder)
+        plan = physical_plan(result)
+        assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+        assert_matches_sql(result.drop(*generated), sql_definition(definition), folder)
 
 
 @pytest.mark.parametrize(
