@@ -8,17 +8,19 @@ From the second stage on, rows without an id are left out and rows that share on
 blocks.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
 from martwright.llm.decontamination import drop_contaminated
-from martwright.llm.mixing import span_texts
+from martwright.llm.mixing import pack_blocks, span_texts
 from martwright.llm.simhash import drop_near_duplicates
 from martwright.llm.substrings import cut_repeats
 from martwright.llm.tables import read_corpus
 from martwright.llm.toxicity import score_toxicity
-from martwright.session import materialize
+from martwright.session import build_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,17 @@ def _other_columns() -> Column:
 
 def _restored(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder to write the mix to")
+    parser.add_argument("--blocks", action="store_true", help="write a row per block instead of one per piece")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data)
+    (pack_blocks(pieces) if options.blocks else pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
