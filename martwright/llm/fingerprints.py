@@ -4,7 +4,8 @@ A text is parsed into the phrases of its LZ78 dictionary, and the fingerprint ho
 (Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv Jaccard Distance", 2017).
 """
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import xxhash
@@ -28,7 +29,7 @@ def with_fingerprints(rows: DataFrame, texts: Mapping[str, str] | None = None, s
     texts = texts or {"fingerprint": "text"}
 
     def compute(*columns: list[str]) -> list[tuple]:
-        known = {text: _fingerprint(text, size) for text in set().union(*columns)}
+        known = dict(_fingerprints(set().union(*columns), size))
         return [tuple(known[text] for text in row) for row in zip(*columns)]
 
     return with_fields(rows, per_text(compute, ", ".join(f"`{name}` string" for name in texts), *texts.values()))
@@ -52,17 +53,35 @@ def likeness(first: Column | str, second: Column | str, size: int = SIGNATURE_SI
     return F.transform(F.array(F.struct(one.alias("one"), other.alias("other"))), shared_share)[0]
 
 
-def phrases(text: str) -> set[str]:
-    """Each phrase is the shortest continuation that is not a phrase yet."""
-    found, phrase = set(), ""
+def parse(text: str, known: Iterable[str] = ()) -> tuple[set[str], str]:
+    """The phrases, each the shortest continuation that is not a phrase yet, and the unfinished rest of the text."""
+    phrases, phrase = set(known), ""
     for character in text:
         phrase += character
-        if phrase not in found:
-            found.add(phrase)
+        if phrase not in phrases:
+            phrases.add(phrase)
             phrase = ""
-    return found
+    return phrases, phrase
 
 
-def _fingerprint(text: str, size: int) -> str:
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text))), np.int64))
-    return hashes[np.diff(hashes, prepend=-1) > 0][:size].astype(">u4").tobytes().hex()
+def _fingerprints(texts: set[str], size: int) -> Iterator[tuple[str, str]]:
+    """Each text with its fingerprint. Two versions of a text share the work on their common beginning."""
+    waiting = sorted(texts)
+    while waiting:
+        versions, stem = [waiting.pop()], ""
+        if waiting and 2 * len(shared := _common_beginning(versions[0], waiting[-1])) > len(versions[0]):
+            versions, stem = [*versions, waiting.pop()], shared
+        known, rest = parse(stem)
+        known_hashes = _hashes(known)
+        for text in versions:
+            added = parse(rest + text[len(stem) :], known)[0] - known
+            hashes = np.sort(np.concatenate([[-1], known_hashes, _hashes(added)]))
+            yield text, hashes[1:][hashes[1:] > hashes[:-1]][:size].astype(">u4").tobytes().hex()
+
+
+def _common_beginning(one: str, other: str) -> str:
+    return one[: bisect_left(range(len(one)), True, key=lambda last: not other.startswith(one[: last + 1]))]
+
+
+def _hashes(phrases: set[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, phrases), np.int64, len(phrases))
