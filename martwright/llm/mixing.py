@@ -77,7 +77,8 @@ def mix_sources(
     pieces = _block_pieces(described.where("size > 0 AND target > 0"), block_words, seed)
     slots = _slots(spark, sizes, np.rint(targets).astype(np.int64), block_words, shard_blocks, seed)
     words = F.least("words", F.col("block_words") - F.col("position")).alias("words")
-    spans = slots.join(pieces, ["source_no", "block"]).where("position < block_words")
+    # Spark takes the slots to be as few as the shard numbers that they come from, and would broadcast them.
+    spans = slots.hint("merge").join(pieces, ["source_no", "block"]).where("position < block_words")
     return Mix(
         described.drop("source_no"),
         spans.select("shard", "slot", "source", "epoch", "position", "doc_id", "first_word", words),
@@ -85,7 +86,7 @@ def mix_sources(
 
 
 def span_texts(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add to the spans of a mix their ``text``, with the blanks between its words. Each shard comes whole and in order."""
+    """Add to the spans of a mix their ``text``, inner blanks included. Each shard comes whole and in order."""
     wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
     texts = one_per_id(documents.select("doc_id", "text")).join(wanted, "doc_id")
 
