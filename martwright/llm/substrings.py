@@ -12,8 +12,9 @@
 A passage that one document holds many times takes these steps once, and its other occurrences there share its fate.
 
 Every verbatim repeat is found, whatever else shares its shingles: either its first occurrence leads enough groups for
-step 3, or it is behind in nearly all of them and reaches step 5. A near repeat is missed if too few hashes agree with
-its source, which at the defaults happens once in 600 for the shortest and least similar ones.
+step 3, or it is behind in nearly all of them and reaches step 5. A near repeat needs enough hashes to lead to its
+source. At the defaults the shortest and least similar ones miss that once in 600, and more often where many of their
+shingles occur in still earlier documents.
 """
 
 import math
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.batches import expand_texts, per_list, per_text
 from martwright.llm.compact_windows import compact_windows, overlaps
-from martwright.llm.tables import joined_by_id, one_per_id, unpack
+from martwright.llm.tables import joined_by_id, one_per_id, split_by_ids, unpack
 from martwright.llm.words import BLANKS, Words, duplicates, find, is_not_blank, scramble, shingles, split_words
 from martwright.operators.skew import HOT_KEY_SAMPLE, hot_key_condition, shuffle_partitions, spread
 from martwright.session import materialize
@@ -156,8 +157,8 @@ def _later_occurrences(rows: DataFrame, is_hot: Column | None) -> DataFrame:
     over all partitions, and the firsts of their parts are compared afterwards.
     """
     hot = F.lit(False) if is_hot is None else is_hot
-    part = F.when(hot, F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(rows)))).otherwise(0)
-    so_far = Window.partitionBy("key", part).orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("key", _salt(rows, hot)).orderBy("doc_id", "place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumns(
         {"first_id": F.first("doc_id").over(so_far), "first_place": F.first("place").over(so_far)}
     )
@@ -172,6 +173,10 @@ def _later_occurrences(rows: DataFrame, is_hot: Column | None) -> DataFrame:
     return settled.select("doc_id", "place", "first.*").where(is_later)
 
 
+def _salt(rows: DataFrame, hot: Column) -> Column:
+    return F.when(hot, F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(rows)))).otherwise(0)
+
+
 def _requests(links: list[tuple], rule: RepeatRule) -> list[tuple]:
     """The interval join for one document: which of its passages to compare with which words of other documents."""
     seen_before, by_source = [], defaultdict(lambda: defaultdict(list))
@@ -198,18 +203,24 @@ def _requests(links: list[tuple], rule: RepeatRule) -> list[tuple]:
 def _fetch_excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's requests with the hashed words that they ask for.
 
-    Both sides of the join are plain shuffles, so adaptive execution splits a source that very many documents repeat.
+    A source that very many documents repeat is copied to all partitions, and its requests are dealt among them.
     """
 
     def hashed_words(chunk: list[str]) -> list[bytes]:
         words = split_words(chunk, is_not_blank)
         return [words.hashes[text].astype(WORD).tobytes() for text in words.per_text()]
 
-    holders = texts.select(F.col("doc_id").alias("source_id"), per_text(hashed_words, "binary", "text").alias("hashes"))
+    requests = requests.withColumn("source_id", F.coalesce("source_id", "doc_id"))
+    is_hot = hot_key_condition(requests, ["source_id"])
+    hot = F.lit(False) if is_hot is None else is_hot
+    asked_for, _ = split_by_ids(texts, requests.select(F.col("source_id").alias("doc_id")))
+    holders = asked_for.select("doc_id", per_text(hashed_words, "binary", "text")).toDF("source_id", "hashes")
+    salts = F.sequence(F.lit(0), F.when(hot, shuffle_partitions(requests) - 1).otherwise(0))
+    copies = holders.withColumn("salt", F.explode(salts)).hint("merge")
+    served = requests.withColumn("salt", _salt(requests, hot)).join(copies, ["source_id", "salt"])
+
     wanted_bytes = F.when(F.col("kind") == SUSPECT, 0).otherwise(F.col("words") * WORD.itemsize)
     hashes = F.substring("hashes", F.col("source_start") * WORD.itemsize + 1, wanted_bytes)
-    addressed = requests.withColumn("source_id", F.coalesce("source_id", "doc_id"))
-    served = addressed.join(holders.hint("merge"), "source_id")
     return served.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "words", hashes)).alias("excerpts"))
 
 

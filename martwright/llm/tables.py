@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import spread
+from martwright.operators.skew import fits_broadcast, spread
 from martwright.session import materialize
 
+# Of 64 bits each.
+BITMAP_CELLS = 1 << 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -26,8 +29,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with their columns in the same order."""
-    packed = documents.select("doc_id", F.struct("*").alias("row"))
-    return packed.join(materialize(unwanted.select("doc_id"), "unwanted-ids"), "doc_id", "anti").select("row.*")
+    return joined_by_id(documents, materialize(unwanted.select("doc_id"), "unwanted-ids"), "anti").select("row.*")
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -35,9 +37,31 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return unpack(spread(rows).select(F.struct("*").alias("row"), fields.alias("added")))
 
 
-def joined_by_id(rows: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Left-join ``findings`` to the rows, which are packed into the struct ``row`` so that no names can clash."""
-    return rows.select(key, F.struct("*").alias("row")).join(findings, key, "left")
+def joined_by_id(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """A left or anti join of stored ``findings``, with the documents packed into ``row`` so that no names can clash.
+
+    Documents that surely have no finding go around the join, and their text is not shuffled.
+    """
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    if fits_broadcast(findings):
+        return packed.join(F.broadcast(findings), "doc_id", how)
+    possible, others = split_by_ids(packed, findings)
+    return possible.join(findings, "doc_id", how).unionByName(others, allowMissingColumns=True)
+
+
+def split_by_ids(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be in the stored table ``listed``, and those whose id is surely not.
+
+    They are told apart without a shuffle, by a bitmap of bounded size. Too many ids would fill it, and then any may be.
+    """
+    if listed.count() > 64 * BITMAP_CELLS:
+        return rows, rows.limit(0)
+    cell = F.pmod(F.xxhash64(F.expr("bigint(doc_id) >> 6")), F.lit(BITMAP_CELLS))
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    bitmap = listed.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), cell == F.col("_cell"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
 
 
 def unpack(packed: DataFrame) -> DataFrame:
