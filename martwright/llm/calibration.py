@@ -35,4 +35,7 @@ def calibrate(measures, labels) -> Calibration:
     low, high, ones, count = np.array(pools, float).T
     overall = (ones.sum() + 1) / (count.sum() + 2)
     shares = np.maximum.accumulate((ones + overall) / (count + 1))
-    return Calibration(np.column_stack([low, high]).ravel(), shares.repeat(2))
+    # Within a pool the curve still rises, by less than one example's worth, so that scores keep the measures' order.
+    gaps = np.diff(shares, prepend=0, append=1)
+    rise = np.min([gaps[:-1], gaps[1:], 1 / (count + 1)], axis=0) / 4 * (low < high)
+    return Calibration(np.column_stack([low, high]).ravel(), np.column_stack([shares - rise, shares + rise]).ravel())
