@@ -5,10 +5,11 @@ is null throughout if a factor is missing, and its shares need not add up to 100
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.skew import measured
 from martwright.plans.census.profiles import classify_lines, profile_rows
 from martwright.plans.epidemic.mart import with_month
 from martwright.plans.reports.factors import dated, head_count, last_report_time, means_at, product, total
@@ -24,7 +25,8 @@ TEXAS_PERCENT = 8.74
 class Report:
     """``column`` is ``percent / 100 * whole`` for the nation's rows of ``profile`` that meet ``shares``.
 
-    A ``resolved`` report is meant for the mart after duplicate locations are merged.
+    A ``resolved`` report is meant for the mart after duplicate locations are merged. ``{time}`` in ``whole`` stands
+    for the result of the subquery ``snapshot``.
     """
 
     column: str
@@ -33,21 +35,28 @@ class Report:
     whole: str
     order: str = "label"
     resolved: bool = False
+    snapshot: str = ""
 
     @property
     def sql(self) -> str:
         """The report's statement, with its three tables still in braces."""
+        whole = self.whole.replace("{time}", self.snapshot)
         return f"""
-            SELECT label, percent, double(percent) / 100 * {self.whole} AS {self.column}
+            SELECT label, percent, double(percent) / 100 * {whole} AS {self.column}
             FROM {{profiles}}
             WHERE area = 'US' AND profile = '{self.profile}' AND {self.shares}
             ORDER BY {self.order}
         """
 
     def run(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The report over the DataFrames ``profiles``, ``cases`` and ``locations``."""
-        cases = with_month(tables["cases"])
-        return cases.sparkSession.sql(self.sql, **{**tables, "cases": cases})
+        """The report over the DataFrames ``profiles``, ``cases`` and ``locations``.
+
+        The snapshot's time is found first, once, so that only the facts of that time are read and resolved.
+        """
+        spark, tables = tables["cases"].sparkSession, {**tables, "cases": with_month(tables["cases"])}
+        time = self.snapshot and spark.sql(f"SELECT string({self.snapshot})", **tables).collect()[0][0]
+        literal = f"TIMESTAMP_NTZ '{time}'" if time else "CAST(NULL AS TIMESTAMP_NTZ)"
+        return spark.sql(replace(self, snapshot=literal).sql, **tables)
 
 
 # Incidence is per 100,000 people, so this turns a mean incidence into a number of people.
@@ -60,13 +69,15 @@ AFFECTED_BY_RENT_BURDEN = Report(
     column="estimated_affected",
     profile="housing",
     shares="subcategory = 'gross rent as a percentage of household income' AND percent IS NOT NULL",
-    whole=product(means_at(_LAST_US_TIME, "incident_rate"), _PEOPLE_PER_INCIDENCE),
+    whole=product(means_at("{time}", "incident_rate"), _PEOPLE_PER_INCIDENCE),
+    snapshot=_LAST_US_TIME,
 )
 DEATHS_BY_RACE = Report(
     column="projected_deaths",
     profile="demographics",
     shares="subcategory IN ('one race', 'two or more races') AND subcategory2 IS NULL",
-    whole=product(means_at(_LAST_US_TIME, "case_fatality_ratio", "incident_rate"), PERCENT, _PEOPLE_PER_INCIDENCE),
+    whole=product(means_at("{time}", "case_fatality_ratio", "incident_rate"), PERCENT, _PEOPLE_PER_INCIDENCE),
+    snapshot=_LAST_US_TIME,
 )
 ACTIVE_BY_ETHNICITY = Report(
     column="estimated_active",
@@ -91,7 +102,8 @@ STATE_AFFECTED_BY_RENT = Report(
     column="estimated_affected",
     profile="housing",
     shares="subcategory = 'gross rent' AND percent IS NOT NULL",
-    whole=product(means_at(_LAST_TEXAS_TIME, "incident_rate"), _PEOPLE_PER_INCIDENCE, TEXAS_PERCENT, PERCENT),
+    whole=product(means_at("{time}", "incident_rate"), _PEOPLE_PER_INCIDENCE, TEXAS_PERCENT, PERCENT),
+    snapshot=_LAST_TEXAS_TIME,
     resolved=True,
 )
 CONFIRMED_BY_EDUCATION = Report(
@@ -116,8 +128,8 @@ def _run(report: Report, spark: SparkSession, data_dir: str) -> DataFrame:
     locations, cases = read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "cases")
     if report.resolved:
         locations, cases = resolve_mart(locations, cases)
-    # The report's filter on area and profile reaches the scan, so only the lines that it needs are classified.
-    lines, rules = read_table(spark, data_dir, "census_profiles"), read_table(spark, data_dir, "profile_rules")
+    lines = measured(read_table(spark, data_dir, "census_profiles").where("area = 'US'"))
+    rules = read_table(spark, data_dir, "profile_rules")
     return report.run({"profiles": profile_rows(classify_lines(lines, rules)), "cases": cases, "locations": locations})
 
 
