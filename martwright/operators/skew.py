@@ -40,7 +40,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if _input_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
         return rows
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows) // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return rows.repartition(tasks) if tasks > max(len(rows.inputFiles()), 1) else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
