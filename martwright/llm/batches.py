@@ -1,26 +1,37 @@
-"""Running Python and NumPy code over Arrow batches, in pieces of bounded size."""
+"""Running Python and NumPy code over Arrow batches, in pieces of bounded size.
+
+Spark's batches of long texts take several hundred megabytes per task, outside the heap. Unless the session sets their
+size itself, building any of these steps lowers it, for that whole session. No result depends on it.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 # A task's working memory is a fixed multiple of this, or of its longest text: texts are never split.
 CHUNK_BYTES = 1 << 18
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def chunks(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
     """The columns as Python lists, a few rows at a time. Null text is empty, and broken UTF-8 is replaced."""
+    columns = [column.cast(pa.string()) if pa.types.is_null(column.type) else column for column in columns]
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) for texts in filter(_is_text, columns))
+    for rows in chunk_rows(sizes):
+        yield [_values(column[rows]) for column in columns]
+
+
+def chunk_rows(sizes: Sequence[int]) -> Iterator[slice]:
+    """Consecutive ranges of rows, given the size of each row."""
     chunk_no = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
     starts = np.flatnonzero(np.diff(chunk_no, prepend=-1)).tolist()
-    for rows in map(slice, starts, [*starts[1:], len(sizes)]):
-        yield [_values(column[rows]) for column in columns]
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def per_text(compute: Callable[..., Sequence], returns: str, *columns: Column | str) -> Column:
@@ -64,11 +75,18 @@ def expand_texts(texts: DataFrame, compute: Callable[[list[str]], Iterator[Seque
                     if len(text_no):
                         yield pa.record_batch([np.array(ids)[text_no], *columns], schema=arrow_schema)
 
+    limit_batches(texts.sparkSession)
     return texts.mapInArrow(apply, schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _evaluated_once(apply: Callable, data_type: DataType) -> Callable[..., Column]:
     """Spark copies a deterministic function into every filter on its result, and runs each copy."""
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, data_type).asNondeterministic()
 
 

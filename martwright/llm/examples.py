@@ -35,5 +35,5 @@ def sample_examples(
     ceiling = 2.0**64 * (2 * max_examples + 1000) / max(count, 1) - 2.0**63
     first = usable.where(F.col("hash") <= ceiling).orderBy("hash").limit(max_examples)
     chosen = first.withColumn("bytes", F.sum("bytes").over(Window.orderBy("hash"))).where(F.col("bytes") <= max_bytes)
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["hash"]).toArrow().sort_by("hash")
-    return list(map(Example, *(sample[name].to_pylist() for name in Example._fields)))
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["hash"])
+    return [Example(*fields) for _, *fields in sorted(sample.select("hash", *Example._fields).collect())]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martwright.llm.batches import chunks, per_text
+from martwright.llm.batches import chunk_rows, chunks, limit_batches, per_text
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.calibration import Calibration, calibrate
 from martwright.llm.examples import Example
@@ -163,6 +163,7 @@ def inverse_frequencies(corpus: DataFrame, vocabulary: np.ndarray) -> np.ndarray
         terms = np.flatnonzero(totals)
         yield pa.record_batch([terms, totals[terms]], names=["term", "texts"])
 
+    limit_batches(corpus.sparkSession)
     partial = spread(corpus.select("text")).mapInArrow(count, "term bigint, texts bigint")
     terms, texts = partial.groupBy("term").sum("texts").toArrow().columns
     frequency = np.ones(all_texts + 1)
@@ -173,16 +174,18 @@ def inverse_frequencies(corpus: DataFrame, vocabulary: np.ndarray) -> np.ndarray
 def _count_all_terms(texts: list[str]) -> tuple[np.ndarray, TermCounts]:
     """The sorted hashes of all words of the texts, and their counts."""
     hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
-    for [chunk] in chunks([pa.array(texts, pa.string())]):
-        words = split_words(chunk)
+    for rows in chunk_rows([len(text) for text in texts]):
+        words = split_words(texts[rows])
         for text in words.per_text():
             distinct, count = np.unique(words.hashes[text], return_counts=True)
             hashes.append(distinct)
             counts.append(count.astype(np.int32))
     text_no = np.arange(len(texts), dtype=np.int32).repeat([len(count) for count in counts[1:]])
-    hashes = np.concatenate(hashes)
-    vocabulary = np.unique_counts(hashes).values
-    return vocabulary, TermCounts(text_no, np.searchsorted(vocabulary, hashes).astype(np.int32), np.concatenate(counts))
+    vocabulary = np.concatenate(hashes)
+    vocabulary.sort()
+    vocabulary = np.append(vocabulary[:1], vocabulary[1:][vocabulary[1:] != vocabulary[:-1]])
+    terms = np.concatenate([np.searchsorted(vocabulary, own).astype(np.int32) for own in hashes])
+    return vocabulary, TermCounts(text_no, terms, np.concatenate(counts))
 
 
 def _evidence(counts: TermCounts, toxic: np.ndarray, term_count: int, min_toxic_share: float) -> np.ndarray:
