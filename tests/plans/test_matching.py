@@ -62,5 +62,5 @@ def test_distant_namesakes_hide_no_match(spark, namesakes):
 
 def test_a_huge_block_of_namesakes_gives_a_linear_number_of_pairs(spark):
     spot = {"latitude": 30 + F.rand(1), "longitude": -99 + F.rand(2), "admin2": F.lit("Same"), "country": F.lit("US")}
-    locations = conform(spark.range(5000).withColumns(spot), SCHEMAS["locations"])
-    assert matching.candidate_pairs(matching.describe_locations(locations)).count() <= 13 * 5000
+    locations = conform(spark.range(100_000).withColumns(spot), SCHEMAS["locations"])
+    assert matching.candidate_pairs(matching.describe_locations(locations)).count() <= 13 * 100_000

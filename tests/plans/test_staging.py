@@ -42,7 +42,8 @@ def test_a_folder_is_staged_by_season_and_a_rerun_doubles_nothing(warehouse, tmp
     for _ in range(2):
         assert warehouse.apply(staging.stage_folder, str(folder)) == {"headers": 2, "accepted": 3, "rejected": 2}
 
-    assert_rows(warehouse.read("staging.summer2020").drop("file_name"), [("summer2020", *GOOD_VALUES)] * 2)
+    loaded = [("summer2020", "06-02-2020.csv", line_no, *GOOD_VALUES) for line_no in (2, 4)]
+    assert_rows(warehouse.read("staging.summer2020"), loaded)
     assert_rows(warehouse.read("staging.winter2020").select("province_state", "confirmed"), [(" Hubei", None)])
     assert_rows(warehouse.read("staging.fall2020"), [])
     assert_rows(
