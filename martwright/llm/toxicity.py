@@ -105,13 +105,7 @@ def fit_toxicity(
     """
     toxic = np.array([example.label for example in examples], bool)
     words, counts = _count_all_terms([example.text for example in examples])
-    # The last row leaves out no fold.
-    evidence = np.array(
-        [
-            _evidence(counts.where(counts.text_no % FOLDS != fold), toxic, len(words), min_toxic_share)
-            for fold in range(FOLDS + 1)
-        ]
-    )
+    evidence = np.array([_evidence(*uses, min_toxic_share) for uses in _uses_without_folds(counts, toxic, len(words))])
     needed = (evidence >= min(evidence_levels)).any(axis=0)
     words, counts, evidence = words[needed], counts.of_terms(needed), evidence[:, needed]
     idf = inverse_frequencies(corpus, words)
@@ -146,8 +140,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def count_terms(texts: list[str], vocabulary: np.ndarray) -> TermCounts:
     words = split_words(texts)
     at, term = find(words.hashes, vocabulary)
-    entries, count = np.unique(words.text_no[at] << 32 | term, return_counts=True)
-    return TermCounts(entries >> 32, entries & 0xFFFFFFFF, count)
+    return _tally(words.text_no[at], term)
 
 
 def inverse_frequencies(corpus: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -172,26 +165,38 @@ def inverse_frequencies(corpus: DataFrame, vocabulary: np.ndarray) -> np.ndarray
 
 
 def _count_all_terms(texts: list[str]) -> tuple[np.ndarray, TermCounts]:
-    """The sorted hashes of all words of the texts, and their counts."""
-    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
-    for rows in chunk_rows([len(text) for text in texts]):
+    """The sorted hashes of all words of the texts, and their counts. Words are numbered chunk by chunk at first."""
+    parts = []
+    for rows in chunk_rows([len(text) for text in texts] or [0]):
         words = split_words(texts[rows])
-        for text in words.per_text():
-            distinct, count = np.unique(words.hashes[text], return_counts=True)
-            hashes.append(distinct)
-            counts.append(count.astype(np.int32))
-    text_no = np.arange(len(texts), dtype=np.int32).repeat([len(count) for count in counts[1:]])
-    vocabulary = np.concatenate(hashes)
+        hashes, term = np.unique(words.hashes, return_inverse=True)
+        parts.append((hashes, np.array(_tally(words.text_no + rows.start, term), np.int32)))
+    vocabulary = np.concatenate([hashes for hashes, _ in parts])
     vocabulary.sort()
     vocabulary = np.append(vocabulary[:1], vocabulary[1:][vocabulary[1:] != vocabulary[:-1]])
-    terms = np.concatenate([np.searchsorted(vocabulary, own).astype(np.int32) for own in hashes])
-    return vocabulary, TermCounts(text_no, terms, np.concatenate(counts))
+    for hashes, (_, term, _) in parts:
+        term[:] = np.searchsorted(vocabulary, hashes)[term]
+    return vocabulary, TermCounts(*np.concatenate([entries for _, entries in parts], axis=1))
+
+
+def _tally(text_no: np.ndarray, term: np.ndarray) -> TermCounts:
+    entries, count = np.unique(text_no << 32 | term, return_counts=True)
+    return TermCounts(entries >> 32, entries & 0xFFFFFFFF, count)
+
+
+def _uses_without_folds(counts: TermCounts, toxic: np.ndarray, term_count: int) -> Iterator[np.ndarray]:
+    """How many toxic examples, and how many in all, use each term: without each fold in turn, and then with all."""
+
+    def uses(examples: np.ndarray) -> np.ndarray:
+        used = (counts.term[among[counts.text_no]] for among in (examples & toxic, examples))
+        return np.array([np.bincount(terms, minlength=term_count) for terms in used], np.int32)
+
+    by_fold = [uses(np.arange(len(toxic)) % FOLDS == fold) for fold in range(FOLDS)]
+    return (sum(by_fold) - left_out for left_out in [*by_fold, 0])
 
 
-def _evidence(counts: TermCounts, toxic: np.ndarray, term_count: int, min_toxic_share: float) -> np.ndarray:
+def _evidence(in_toxic: np.ndarray, in_all: np.ndarray, min_toxic_share: float) -> np.ndarray:
     """Each term's G statistic against falling on toxic examples by chance; -1 if it is unused or not toxic enough."""
-    in_toxic = np.bincount(counts.term[toxic[counts.text_no]], minlength=term_count)
-    in_all = np.bincount(counts.term, minlength=term_count)
     # By chance a word would fall on toxic examples as often as all words do, which allows for their lengths.
     chance = (in_toxic.sum() + 0.5) / (in_all.sum() + 1)
     evidence = sum(
