@@ -154,7 +154,8 @@ def _later_occurrences(rows: DataFrame, is_hot: Column | None) -> DataFrame:
     """All rows but the first of each ``key``, with that one's document and place as ``first_id`` and ``first_place``.
 
     Most keys occur once, so a partial aggregate would save nothing, and one sort does the work. Hot keys are split
-    over all partitions, and the firsts of their parts are compared afterwards.
+    over all partitions, and the firsts of their parts are compared afterwards. Those are broadcast: there are only a
+    few hot keys for each partition, whatever the size of the data.
     """
     hot = F.lit(False) if is_hot is None else is_hot
     in_order = Window.partitionBy("key", _salt(rows, hot)).orderBy("doc_id", "place")
