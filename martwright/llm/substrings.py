@@ -6,15 +6,14 @@
    a million links.
 3. An interval join finds the passages for which enough hashes point to the same earlier document.
 4. Those are verified against that document's words, by the Jaccard similarity of their shingles.
-5. The first of a group may share only the one shingle. So passages whose min-hashes nearly all occurred before, but
-   which equal none of their partners, are also compared with each other, word for word.
+5. The first of a group settles most repeats, but any other member may be the source. So all passages that share enough
+   min-hashes with others are also searched against each other, exactly (see ``passage_search``). Only those that step
+   4 found to be verbatim copies are spared, since their originals stand for them.
 
 A passage that one document holds many times takes these steps once, and its other occurrences there share its fate.
 
-Every verbatim repeat is found, whatever else shares its shingles: either its first occurrence leads enough groups for
-step 3, or it is behind in nearly all of them and reaches step 5. A near repeat needs enough hashes to lead to its
-source. At the defaults the shortest and least similar ones miss that once in 600, and more often where many of their
-shingles occur in still earlier documents.
+Every verbatim repeat is found. So is every near repeat that agrees with any of its sources in enough min-hashes,
+whatever else shares its shingles. At the defaults the shortest and least similar ones miss that once in 600.
 """
 
 import math
@@ -30,20 +29,24 @@ from pyspark.sql import functions as F
 
 from martwright.llm.batches import expand_texts, per_list, per_text
 from martwright.llm.compact_windows import compact_windows, overlaps
+from martwright.llm.passage_search import WORD, probe_shingles, running_sums, search_group
 from martwright.llm.tables import joined_by_id, one_per_id, split_by_ids, unpack
 from martwright.llm.words import BLANKS, Words, duplicates, find, is_not_blank, scramble, shingles, split_words
+from martwright.operators.joins import lookup
 from martwright.operators.skew import HOT_KEY_SAMPLE, hot_key_condition, shuffle_partitions, spread
 from martwright.session import materialize
 
 SPANS = "array<struct<start: int, end: int>>"
 REQUESTS = "array<struct<kind: int, start: int, words: int, source_id: bigint, source_start: int>>"
-VERDICT = f"repeats {SPANS}, unsettled array<struct<key: bigint, place: bigint>>"
+VERDICT = f"repeats {SPANS}, unsettled array<struct<start: int, hashes: binary, covered: string>>"
+FOUND = "array<struct<doc_id: bigint, start: int, end: int>>"
 # What verification asks for: the document's own words, an earlier document's, or no words but a second look.
 OWN, SOURCE, SUSPECT = range(3)
-# Words are compared by hashes of this type.
-WORD = np.dtype("<u4")
 # A window's place is one number: its root, and how far before that the first and the last of its passages start.
 REACH_BITS = 16
+# Longer stretches of passages are split over several rows, and larger groups of excerpts over several tasks.
+PASSAGES_PER_ROW = 512
+EXCERPTS_PER_PART = 1000
 
 
 class RepeatRule(NamedTuple):
@@ -96,6 +99,9 @@ def _find_repeats(documents: DataFrame, rule: RepeatRule) -> DataFrame:
     texts = spread(documents.select("doc_id", "text"))
     is_hot = hot_key_condition(_windows(texts.sample(HOT_KEY_SAMPLE, seed=0), rule), ["key"], sample=1.0)
     links = _later_occurrences(_windows(texts, rule), is_hot)
+    firsts = links.where("first_id != doc_id").select("first_id", "first_place").distinct()
+    firsts = firsts.withColumns({"doc_id": F.col("first_id"), "place": F.col("first_place")})
+    links = links.select(firsts.columns).union(firsts)
     link = F.struct("place", "first_id", "first_place", F.col("first_id") == F.col("doc_id"))
     wanted = per_list(lambda found: _requests(found, rule), REQUESTS, "links")
     by_document = links.groupBy("doc_id").agg(F.collect_list(link).alias("links"))
@@ -105,12 +111,62 @@ def _find_repeats(documents: DataFrame, rule: RepeatRule) -> DataFrame:
     verified = _fetch_excerpts(materialize(requests, "requests"), texts).select("doc_id", verdict.alias("verdict"))
     verified = materialize(verified.select("doc_id", "verdict.*"), "verified-passages")
 
-    unsettled = verified.select("doc_id", F.inline("unsettled"))
-    copies = _later_occurrences(unsettled, hot_key_condition(unsettled, ["key"])).where("first_id != doc_id")
-    start = F.col("place").cast("int")
-    spans = verified.select("doc_id", F.inline("repeats")).union(copies.select("doc_id", start, start + rule.min_words))
+    stretches = verified.select("doc_id", F.inline("unsettled"))
+    spans = verified.select("doc_id", F.inline("repeats")).union(_search_stretches(stretches, rule))
     gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return materialize(gathered.select("doc_id", per_list(overlaps, SPANS, "spans").alias("repeats")), "repeats")
+
+    def long_enough(found: list[tuple]) -> list[tuple]:
+        return [(start, end) for start, end in overlaps(found) if end - start >= rule.min_words]
+
+    repeats = gathered.select("doc_id", per_list(long_enough, SPANS, "spans").alias("repeats"))
+    return materialize(repeats.where(F.size("repeats") > 0), "repeats")
+
+
+def _search_stretches(stretches: DataFrame, rule: RepeatRule) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of what the stretches repeat from any stretch of an earlier document."""
+    at, stretch = F.col("at"), ["doc_id", "start"]
+    key = F.xxhash64(F.substring("hashes", at * WORD.itemsize + 1, rule.shingle_words * WORD.itemsize)).alias("key")
+    each = stretches.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("covered") - rule.shingle_words)))
+    shingled = each.select("doc_id", key, (F.shiftleft(F.col("start").cast("bigint"), 32) + at).alias("place"))
+    unpacked = {"start": F.expr("int(place >> 32)"), "at": F.expr("int(place & 4294967295)")}
+
+    seen = _later_occurrences(shingled, hot_key_condition(shingled, ["key"])).where("first_id != doc_id")
+    seen = seen.withColumns(unpacked).groupBy(stretch).agg(F.collect_list(F.struct("at", "first_id")).alias("seen"))
+    possible = seen.where(F.size("seen") >= rule.min_shared).join(stretches.hint("merge"), stretch)
+    chosen = per_text(partial(probe_shingles, rule=rule), "array<int>", "covered", "seen.at", "seen.first_id")
+    probes = possible.withColumn("chosen", chosen).withColumn("at", F.explode("chosen"))
+
+    # An excerpt holds all passages of a stretch that have the shingle.
+    low = F.greatest(at - rule.length + 1, F.lit(0))
+    words = at + rule.min_words - low
+    excerpt = F.substring("hashes", low * WORD.itemsize + 1, words * WORD.itemsize).alias("hashes")
+    covered = F.substring("covered", low + 1, words).alias("covered")
+    probes = probes.select(key, "doc_id", (F.col("start") + low).alias("start"), excerpt, covered)
+    probes = materialize(probes, "open-passages")
+
+    holders = lookup(shingled, materialize(probes.select("key").distinct(), "open-shingles"), "key", "semi")
+    sources = holders.withColumns(unpacked).join(stretches.hint("merge"), stretch).select(key, "doc_id", excerpt)
+    sources = sources.groupBy("key", "hashes").agg(F.min("doc_id").alias("doc_id"))
+    sources = sources.withColumns({"is_source": F.lit(True), "start": F.lit(0), "covered": F.lit("")})
+    members = materialize(sources.unionByName(probes.withColumn("is_source", F.lit(False))), "excerpts")
+
+    member = F.struct("doc_id", "is_source", "start", "hashes", "covered")
+    groups = _paired_parts(members).groupBy("key", "parts").agg(F.collect_list(member).alias("members"))
+    found = per_list(partial(search_group, rule=rule), FOUND, "members")
+    return groups.select(found.alias("found")).select(F.inline("found"))
+
+
+def _paired_parts(members: DataFrame) -> DataFrame:
+    """Deal each key's sources into parts, and its other rows too, and copy them so that any two ``parts`` meet."""
+    is_source = F.col("is_source")
+    counts = [F.ceil(F.count_if(side) / EXCERPTS_PER_PART) for side in (is_source, ~is_source)]
+    sizes = materialize(members.groupBy("key").agg(*counts).toDF("key", "sources", "probes"), "group-sizes")
+    own_parts, other_parts = (
+        F.when(side, F.col("sources")).otherwise(F.col("probes")) for side in (is_source, ~is_source)
+    )
+    copies = lookup(members, sizes, "key").withColumn("other", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+    own = F.pmod(F.xxhash64("doc_id", "start", "hashes"), own_parts)
+    return copies.withColumn("parts", F.when(is_source, F.array(own, "other")).otherwise(F.array("other", own)))
 
 
 def _windows(texts: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -180,17 +236,17 @@ def _salt(rows: DataFrame, hot: Column) -> Column:
 
 def _requests(links: list[tuple], rule: RepeatRule) -> list[tuple]:
     """The interval join for one document: which of its passages to compare with which words of other documents."""
-    seen_before, by_source = [], defaultdict(lambda: defaultdict(list))
+    shared, by_source = [], defaultdict(lambda: defaultdict(list))
     for place, source_id, source_place, is_same_document in links:
         (root, low, high), (source_root, source_low, source_high) = _starts(place), _starts(source_place)
-        seen_before.append((low, high))
+        shared.append((low, high))
         shift = source_root - root
         low, high = max(low, source_low - shift), min(high, source_high - shift)
         if low < high and not is_same_document:
             by_source[source_id][shift].append((low, high))
 
     tail = rule.min_words - 1
-    suspect = overlaps(seen_before, rule.hashes - rule.min_agreeing + 1)
+    suspect = overlaps(shared, rule.min_agreeing)
     requests = [(SUSPECT, low, high - low + tail, None, 0) for low, high in suspect]
     for source_id, by_shift in by_source.items():
         # An inserted or deleted word changes the shift, so hashes may agree under different ones.
@@ -226,7 +282,10 @@ def _fetch_excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(excerpts: list[tuple], rule: RepeatRule) -> tuple[list, list]:
-    """One document's confirmed repeats, and the hash and start of each suspect passage that equals no partner."""
+    """One document's confirmed spans, and its stretches of suspect passages that equal no partner.
+
+    A stretch has its start, its hashed words, and a digit for each word: 1 if a confirmed span covers it.
+    """
     [own] = [np.frombuffer(hashes, WORD) for kind, _, _, hashes in excerpts if kind == OWN]
     is_suspect, is_verbatim = np.zeros((2, len(own) - rule.min_words + 1), bool)
     repeats = []
@@ -238,13 +297,18 @@ def _verify(excerpts: list[tuple], rule: RepeatRule) -> tuple[list, list]:
             is_verbatim[starts] = True
             repeats.append((start, start + words))
         elif kind == SOURCE and _may_be_similar(passage, source := np.frombuffer(hashes, WORD), rule):
-            is_verbatim[starts] |= _running_sums(passage == source, rule.min_words) == rule.min_words
+            is_verbatim[starts] |= running_sums(passage == source, rule.min_words) == rule.min_words
             repeats += [(start + low, start + high) for low, high in _similar_spans(passage, source, rule)]
 
-    places = np.flatnonzero(is_suspect & ~is_verbatim)
-    keys = shingles(own, rule.min_words)[1][places].view(np.int64).tolist() if len(places) else []
-    long_enough = [(start, end) for start, end in overlaps(repeats) if end - start >= rule.min_words]
-    return long_enough, list(zip(keys, places.tolist()))
+    repeats, covered, stretches = overlaps(repeats), bytearray(b"0" * len(own)), []
+    for start, end in repeats:
+        covered[start:end] = b"1" * (end - start)
+    runs = np.flatnonzero(np.diff(is_suspect & ~is_verbatim, prepend=False, append=False)).reshape(-1, 2)
+    for low, high in runs.tolist():
+        for start in range(low, high, PASSAGES_PER_ROW):
+            end = min(start + PASSAGES_PER_ROW, high) + rule.min_words - 1
+            stretches.append((start, own[start:end].tobytes(), covered[start:end].decode()))
+    return repeats, stretches
 
 
 def _may_be_similar(passage: np.ndarray, source: np.ndarray, rule: RepeatRule) -> bool:
@@ -256,8 +320,8 @@ def _similar_spans(passage: np.ndarray, source: np.ndarray, rule: RepeatRule) ->
     """Where shortest passages are similar enough to those opposite, from their first shared shingle to their last."""
     own, other = (shingles(words, rule.shingle_words)[1] for words in (passage, source))
     is_shared = np.isin(own, other)
-    is_similar = _running_sums(own == other, rule.length) >= rule.min_shared
-    for start in np.flatnonzero(~is_similar & (_running_sums(is_shared, rule.length) >= rule.min_shared)):
+    is_similar = running_sums(own == other, rule.length) >= rule.min_shared
+    for start in np.flatnonzero(~is_similar & (running_sums(is_shared, rule.length) >= rule.min_shared)):
         ours, theirs = (Counter(side[start : start + rule.length].tolist()) for side in (own, other))
         is_similar[start] = (ours & theirs).total() >= rule.min_shared
 
@@ -266,11 +330,6 @@ def _similar_spans(passage: np.ndarray, source: np.ndarray, rule: RepeatRule) ->
     return overlaps(zip(first.tolist(), (last + rule.shingle_words).tolist()))
 
 
-def _running_sums(flags: np.ndarray, length: int) -> np.ndarray:
-    sums = np.concatenate([[0], flags.cumsum()])
-    return sums[length:] - sums[:-length]
-
-
 def _cut(texts: list[str], repeats: list[list[dict] | None], rule: RepeatRule) -> list[tuple[str, list]]:
     """What is left of each text, and its repeats together with their later occurrences in that text."""
     words = split_words(texts, is_not_blank)

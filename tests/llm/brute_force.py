@@ -1,6 +1,7 @@
 """Slow and obvious versions of what the operators compute."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
@@ -48,3 +49,23 @@ def verbatim_repeats(
             if first_seen.setdefault(hash(form(words[at : at + min_words])), doc_id) != doc_id:
                 repeated[doc_id].update(range(at, at + min_words))
     return repeated
+
+
+def near_repeats(documents: Mapping[int, str], min_words: int = 50, similarity: float = 0.8) -> dict[int, set[int]]:
+    """Per document, the positions of the words to cut, from comparing every passage with every earlier one."""
+    earlier, repeated = {}, {}
+    for doc_id in sorted(documents):
+        words, cut = spaced_words(documents[doc_id]), set()
+        shingles = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
+        passages = [tuple(shingles[at : at + min_words - 4]) for at in range(len(words) - min_words + 1)]
+        bags = [{f"{shingle} {n}" for shingle, count in Counter(p).items() for n in range(count)} for p in passages]
+        for start, (passage, bag) in enumerate(zip(passages, bags)):
+            for other, other_bag in earlier.items():
+                common = len(bag & other_bag)
+                if common / (2 * len(bag) - common) >= similarity:
+                    shared = [at for at, shingle in enumerate(passage, start) if shingle in other]
+                    cut.update(range(shared[0], shared[-1] + 5))
+        earlier.update(zip(passages, bags))
+        runs = (range(start, start + min_words) for start in cut)
+        repeated[doc_id] = {at for run in runs if cut.issuperset(run) for at in run}
+    return repeated

@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from martwright.llm import substrings
 from martwright.llm.compact_windows import compact_windows, overlaps
 from martwright.llm.substrings import RepeatRule, cut_repeats
-from tests.llm.brute_force import verbatim_repeats
+from tests.llm.brute_force import near_repeats, verbatim_repeats
 from tests.llm.corpus import by_id, prose, texts, words
 
 PASSAGE = words("passage", 120)
@@ -78,6 +79,27 @@ def test_earlier_documents_that_share_every_shingle_hide_no_repeat(spark):
     assert removed == {101: set(range(30, 85)), 102: set(range(30, 85))}
 
 
+def test_near_repeats_behind_decoys_match_brute_force(spark):
+    decoys = {at + 1: embedded(at + 1, PASSAGE[at : at + 8]) for at in range(60)}
+    documents = decoys | {100: embedded(100, PASSAGE[:60]), 101: embedded(101, [*PASSAGE[:30], "x", *PASSAGE[31:60]])}
+    expected = near_repeats(documents)
+    assert expected[101] == set(range(30, 90))
+    assert cut_positions(spark, documents) == expected
+
+
+def test_revisions_of_revisions_match_brute_force_when_split_up(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(substrings, "PASSAGES_PER_ROW", 16)
+    monkeypatch.setattr(substrings, "EXCERPTS_PER_PART", 3)
+    chance, revisions = random.Random(6), [PASSAGE[:80]]
+    for number in range(50):
+        revision = list(chance.choice(revisions))
+        for at in chance.sample(range(75), chance.randint(1, 3)):
+            revision[at : at + chance.randint(0, 1)] = words((number, at), chance.randint(0, 1))
+        revisions.append(revision)
+    documents = dict(enumerate(map(" ".join, revisions)))
+    assert cut_positions(spark, documents) == near_repeats(documents)
+
+
 def test_verbatim_repeats_match_brute_force(spark):
     chance, lines = random.Random(5), [words(("line", i), 2 + i % 5) for i in range(9)]
     documents = {i: " ".join(word for line in chance.choices(lines, k=i % 25) for word in line) for i in range(300)}
