@@ -9,7 +9,7 @@ share it, so the join never multiplies rows.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ WINDOW = "hash bigint, position int, word_start int, word_end int, start int, en
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, words: int, reparameterised: boolean>>"
 # So many changed words between two matching windows do not end a passage.
 MAX_GAP_WORDS = 3
+# A template with fewer words beside its placeholders fits any table or title.
+MIN_LITERAL_WORDS = 3
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 1 << 27
 
@@ -42,7 +44,9 @@ class _Hit(NamedTuple):
     end: int
     item_id: int
     item_tokens: int
+    position: int
     shift: int
+    # Eight bytes for each token of a template, all zero for a literal word. Empty for a match word for word.
     slots: bytes
     item_slots: bytes
 
@@ -63,6 +67,9 @@ def find_leaks(
     values to the different ways in which the document replaces them. A window that several items share is put down
     to the shortest, then to the lowest id.
 
+    Any share of a window may be names, numbers and units. But a whole passage with fewer than ``MIN_LITERAL_WORDS``
+    other words, such as a table of numbers, counts only as far as it matches word for word.
+
     Whole texts are searched, and null or empty ones are clean. Items under ``min_item_words`` words, null ones
     included, cannot be told from ordinary prose and match nothing; an item without an id counts as item -1. Without
     items all documents are clean. Documents without an id are left out, rows that share one count once (see
@@ -127,9 +134,8 @@ def _window_rows(select: Selection) -> Callable[[list[str]], Iterator[tuple]]:
         for is_template, tokens in enumerate(canonicaliser.readings(texts)):
             for size, first, hashes in select(tokens):
                 slots = tokens.slots[first[:, None] + np.arange(size)]
-                # Without slots a template repeats the other reading, and with little else it fits any table or title.
-                slot_count = np.count_nonzero(slots, axis=1)
-                telling = (slot_count >= is_template) & (slot_count <= size // 2)
+                # Without slots a template repeats the other reading.
+                telling = np.count_nonzero(slots, axis=1) >= is_template
                 first, last, text_no = first[telling], first[telling] + size - 1, tokens.text_no[first[telling]]
                 text_start, text_end = (np.searchsorted(tokens.text_no, text_no, side) for side in ("left", "right"))
                 yield (
@@ -137,7 +143,7 @@ def _window_rows(select: Selection) -> Callable[[list[str]], Iterator[tuple]]:
                     hashes[telling].view(np.int64),
                     first - text_start,
                     *(tokens.word_start[first], tokens.word_end[last], tokens.start[first], tokens.end[last]),
-                    [values[values != 0].tobytes() for values in slots[telling]],
+                    [values.tobytes() if is_template else b"" for values in slots[telling]],
                     text_end - text_start,
                 )
 
@@ -161,16 +167,13 @@ def _leaks(hits: list[_Hit], min_words: int, min_consistency: float) -> list[tup
     for hit in hits:
         alignments[hit.item_id, hit.shift, bool(hit.slots)].append(hit)
     sound = (hit for aligned in alignments.values() if _consistency(aligned) >= min_consistency for hit in aligned)
-
-    passages, reach = [], 0
-    for hit in sorted(sound):
-        if not passages or hit.word_start > reach + MAX_GAP_WORDS:
-            passages.append([])
-        passages[-1].append(hit)
-        reach = max(reach, hit.word_end)
+    telling = []
+    for passage in _passages(sound):
+        literals = {hit.position + at for hit in passage for at, value in enumerate(_values(hit.slots)) if not value}
+        telling += (hit for hit in passage if len(literals) >= MIN_LITERAL_WORDS or not hit.slots)
 
     leaks = []
-    for passage in passages:
+    for passage in _passages(telling):
         words = max(hit.word_end for hit in passage) - passage[0].word_start
         if words >= min(min_words, *(hit.item_tokens for hit in passage)):
             [(item_id, _)] = Counter(hit.item_id for hit in passage).most_common(1)
@@ -178,11 +181,23 @@ def _leaks(hits: list[_Hit], min_words: int, min_consistency: float) -> list[tup
     return leaks
 
 
+def _passages(hits: Iterable[_Hit]) -> list[list[_Hit]]:
+    passages, reach = [], 0
+    for hit in sorted(hits):
+        if not passages or hit.word_start > reach + MAX_GAP_WORDS:
+            passages.append([])
+        passages[-1].append(hit)
+        reach = max(reach, hit.word_end)
+    return passages
+
+
+def _values(slots: bytes) -> Sequence[int]:
+    return memoryview(slots).cast("Q")
+
+
 def _consistency(aligned: list[_Hit]) -> float:
     """1 if each of the item's values is replaced in one way throughout, and the less the more ways there are."""
-    bindings = {
-        (hit.item_slots[at : at + 8], hit.slots[at : at + 8]) for hit in aligned for at in range(0, len(hit.slots), 8)
-    }
+    bindings = {pair for hit in aligned for pair in zip(_values(hit.item_slots), _values(hit.slots)) if any(pair)}
     return len(dict(bindings)) / len(bindings) if bindings else 1.0
 
 

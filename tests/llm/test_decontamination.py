@@ -36,6 +36,16 @@ def test_reparameterised_questions_count_only_with_consistent_slots(spark, at_an
         assert documents[doc_id][leak.start : leak.end] == samples[doc_id].rstrip(".")
 
 
+def test_questions_dense_in_values_are_found_but_tables_only_word_for_word(spark):
+    question = "{} has {} kg, {} has {} kg and {} has {} kg. How many kg do they have?"
+    table = "1 kg 2 kg 3 kg 4 kg 5 kg 6 kg 7 kg 8 kg"
+    items = [(1, question.format("Tom", 3, "Ann", 5, "Bob", 7)), (2, table)]
+    documents = [question.format("Raj", 4, "Mia", 6, "Leo", 9), table, "1 kg 2 kg 3 kg 4 kg 15 kg 16 kg 17 kg 18 kg"]
+    found = by_id(find_leaks(texts(spark, enumerate(documents)), frame(spark, ITEMS, items)))
+    assert [found[doc_id].leaked_words for doc_id in range(3)] == [19, 16, 0]
+    assert found[0].leaks[0].reparameterised
+
+
 def test_plain_overlaps_match_brute_force_even_with_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
     chance, items = random.Random(4), [words(("item", size), size) for size in range(3, 40)]
