@@ -4,10 +4,12 @@ Documents and items are read word for word and as templates, and windows of both
 template counts only if it is filled in consistently: where the item repeats a value, the document must repeat one.
 
 A Bloom filter of bounded size keeps most windows that cannot match out of the join. The join itself is exact, and
-broadcasts the benchmark only if it is small. Each distinct window of the benchmark is one row, however many items
-share it, so the join never multiplies rows.
+broadcasts the benchmark only if it is small. Read word for word, each distinct window of the benchmark is one row,
+however many items share it. Items with the same template that repeat their values in the same places form a family,
+and give any document the same verdict. A window of a template is one row for each of its places in each family.
 """
 
+import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -16,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import expand_texts, per_list
+from martwright.llm.batches import expand_texts, per_list, per_text
 from martwright.llm.tables import one_per_id, without_ids
 from martwright.llm.templates import Canonicaliser, Tokens
 from martwright.llm.words import shingles
@@ -44,6 +46,9 @@ class _Hit(NamedTuple):
     end: int
     item_id: int
     item_tokens: int
+    family: int
+    # Whether the window stands for several different items.
+    is_shared: bool
     position: int
     shift: int
     # Eight bytes for each token of a template, all zero for a literal word. Empty for a match word for word.
@@ -64,8 +69,8 @@ def find_leaks(
     A leak is a passage, from code point ``start`` (0 is the first) up to ``end``, that matches ``benchmark``
     (``item_id``, ``text``) in windows of ``window`` tokens. It has at least ``min_words`` words, or is a whole item
     that is shorter. Case and punctuation do not count. ``min_consistency`` is the least ratio of an item's different
-    values to the different ways in which the document replaces them. A window that several items share is put down
-    to the shortest, then to the lowest id.
+    values to the different ways in which the document replaces them. Every item is tried, and one
+    that passes is enough. Of items that fit a passage equally well the shortest is named, then the lowest id.
 
     Any share of a window may be names, numbers and units. But a whole passage with fewer than ``MIN_LITERAL_WORDS``
     other words, such as a table of numbers, counts only as far as it matches word for word.
@@ -108,10 +113,28 @@ def _item_windows(items: DataFrame, window: int, min_item_words: int) -> DataFra
             fits = size_of_item[tokens.text_no[first]] == size
             yield size, first[fits], hashes[fits]
 
-    windows = expand_texts(items, _window_rows(select), f"item_id bigint, {WINDOW}")
-    owner = F.struct(*[F.col(name).alias(f"item_{name}") for name in ("tokens", "id", "position", "slots")])
-    owners = windows.withColumnRenamed("item_id", "id").groupBy("hash").agg(F.min(owner).alias("owner"))
-    return owners.select("hash", "owner.*")
+    described = items.toDF("id", "text").withColumn("family", per_text(_families, "bigint", "text"))
+    described = materialize(described.withColumn("text_no", F.monotonically_increasing_id()), "benchmark-items")
+    windows = expand_texts(described.select("text_no", "text"), _window_rows(select), f"text_no bigint, {WINDOW}")
+    windows = windows.join(described.select("text_no", "id", "family", F.xxhash64("text").alias("text")), "text_no")
+
+    fields = [F.col(name).alias(f"item_{name}") for name in ("tokens", "id", "text", "position", "slots")]
+    place = F.when(F.length("slots") > 0, F.struct("family", "position")).alias("place")
+    owners = windows.groupBy("hash", place).agg(
+        F.min(F.struct(*fields, "family")).alias("owner"), (F.min("text") != F.max("text")).alias("is_shared")
+    )
+    return owners.select("hash", "owner.*", "is_shared").drop("item_text")
+
+
+def _families(texts: list[str]) -> list[int]:
+    """For each text, a hash of its template and of where each of its values first occurs."""
+    _, tokens = Canonicaliser().readings(texts)
+    bounds, families = np.searchsorted(tokens.text_no, np.arange(len(texts) + 1)), []
+    for text in map(slice, bounds, bounds[1:]):
+        _, first, value_no = np.unique(tokens.slots[text], return_index=True, return_inverse=True)
+        digest = hashlib.blake2b(tokens.shapes[text].tobytes() + first[value_no].tobytes(), digest_size=8).digest()
+        families.append(int.from_bytes(digest, signed=True))
+    return families
 
 
 def _document_windows(texts: DataFrame, sizes: Sequence[int], bloom: np.ndarray) -> DataFrame:
@@ -165,7 +188,7 @@ def _leaks(hits: list[_Hit], min_words: int, min_consistency: float) -> list[tup
     """Join one document's consistent hits into passages, and keep those that are long enough."""
     alignments = defaultdict(list)
     for hit in hits:
-        alignments[hit.item_id, hit.shift, bool(hit.slots)].append(hit)
+        alignments[hit.family, hit.shift, bool(hit.slots)].append(hit)
     sound = (hit for aligned in alignments.values() if _consistency(aligned) >= min_consistency for hit in aligned)
     telling = []
     for passage in _passages(sound):
@@ -176,11 +199,27 @@ def _leaks(hits: list[_Hit], min_words: int, min_consistency: float) -> list[tup
     for passage in _passages(telling):
         words = max(hit.word_end for hit in passage) - passage[0].word_start
         if words >= min(min_words, *(hit.item_tokens for hit in passage)):
-            [(item_id, _)] = Counter(hit.item_id for hit in passage).most_common(1)
-            leaks.append((item_id, passage[0].start, max(hit.end for hit in passage), words, _is_changed(passage)))
+            end = max(hit.end for hit in passage)
+            leaks.append((_best_item(passage), passage[0].start, end, words, _is_changed(passage)))
     return leaks
 
 
+def _best_item(passage: list[_Hit]) -> int:
+    """The item that most windows speak for. One that several items share word for word only breaks ties."""
+    families = Counter(family for family, _ in {(hit.family, hit.start) for hit in passage if _tells_family(hit)})
+    own = Counter(hit.item_id for hit in passage if not hit.slots and not hit.is_shared)
+    every = Counter(hit.item_id for hit in passage)
+
+    def rank(hit: _Hit) -> tuple:
+        return -families[hit.family], -own[hit.item_id], -every[hit.item_id], hit.item_tokens, hit.item_id
+
+    return min(passage, key=rank).item_id
+
+
+def _tells_family(hit: _Hit) -> bool:
+    return bool(hit.slots) or not hit.is_shared
+
+
 def _passages(hits: Iterable[_Hit]) -> list[list[_Hit]]:
     passages, reach = [], 0
     for hit in sorted(hits):

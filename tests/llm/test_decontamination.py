@@ -46,6 +46,14 @@ def test_questions_dense_in_values_are_found_but_tables_only_word_for_word(spark
     assert found[0].leaks[0].reparameterised
 
 
+def test_every_instance_of_a_template_is_tried(spark, at_any_size):
+    garden = "A garden is {} meters long and {} meters wide. What is the area of the garden?"
+    items = [(1, garden.format(5, 5)), (2, garden.format(3, 7)), (3, garden.format(6, 8))]
+    documents = texts(spark, [(0, garden.format(4, 9)), *items])
+    found = find_leaks(documents, frame(spark, ITEMS, items))
+    assert dict(found.select("doc_id", "leaks.item_id").collect()) == {0: [2], 1: [1], 2: [2], 3: [3]}
+
+
 def test_plain_overlaps_match_brute_force_even_with_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
     chance, items = random.Random(4), [words(("item", size), size) for size in range(3, 40)]
