@@ -7,7 +7,7 @@ class LicenseTemplate(NamedTuple):
     license: str
     category: str
     text: str
-    # Notices differ in a word or two, so a passage must also hold this part of the text in full.
+    # Notices differ in a word or two, so a match is certain only if it holds this part of the text in full.
     name: str = ""
 
 

@@ -5,9 +5,10 @@ template of b can reach a coefficient of t only if a lies between b t / (2 - t)
 rule out templates before any is compared, and end each comparison. The scan shuffles nothing.
 """
 
-from bisect import bisect_right
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +24,14 @@ MAX_TEMPLATE_CHARS = 8 << 20
 # British spellings that occur in licences, and the American ones that they count as.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense"}
 FINDING = "license string, category string, dice double"
-RESULT = f"{FINDING}, matches array<struct<{FINDING}, start int, end int>>"
+RESULT = f"{FINDING}, matches array<struct<{FINDING}, start int, end int, uncertain boolean>>"
 ROUNDING = 1e-9
 
 
 class _Pattern(NamedTuple):
     size: int
     bigrams: dict[int, int]
-    name: frozenset[int]
+    name: dict[int, int]  # where each bigram of the name stands in it
     template: LicenseTemplate
 
 
@@ -40,6 +41,8 @@ class _Match(NamedTuple):
     first: int
     last: int
     template: LicenseTemplate
+    uncertain: bool
+    name_start: int | None
 
 
 def scan_licenses(
@@ -51,6 +54,11 @@ def scan_licenses(
     with those of a template, repeats counted. Strength is the coefficient times the number of shared bigrams. Where
     matches overlap the strongest stands; ties go to the earlier passage, then to the first licence by name.
 
+    Notices differ in little but the licence's name. A match that lacks some bigram of its template's name is
+    ``uncertain``: it ranks below all certain ones, and among its kind by how closely the name is spelled. So
+    ``license`` is a best guess if all matches are uncertain. A passage with no bigram of the name at all, such as
+    "this work is licensed under the", names no licence and is no match.
+
     A null or empty text, like any other without a licence, has no matches and nulls for the rest. Every row is
     kept, repeated or not, with its other columns; any of those four names are replaced.
     """
@@ -66,10 +74,13 @@ class _Scanner:
         patterns = []
         for template in templates:
             text, name = (shingles(_normalised([part]).hashes, 2)[1].tolist() for part in template[2:])
-            patterns.append(_Pattern(len(text), dict(Counter(text)), frozenset(name), template))
-        self.patterns = sorted((pattern for pattern in patterns if pattern.size), key=lambda pattern: pattern.size)
-        self.sizes = [pattern.size for pattern in self.patterns]
-        self.known = np.array(sorted({bigram for pattern in patterns for bigram in pattern.bigrams}), np.uint64)
+            places = {bigram: at for at, bigram in enumerate(name)}
+            patterns.append(_Pattern(len(text), dict(Counter(text)), places, template))
+        self.patterns, self.holders = patterns, defaultdict(list)
+        for pattern_no, pattern in enumerate(patterns):
+            for bigram, count in pattern.bigrams.items():
+                self.holders[bigram].append((pattern_no, count))
+        self.known = np.array(sorted(self.holders), np.uint64)
 
     def scan(self, texts: list[str]) -> list[tuple]:
         words = _normalised(texts)
@@ -79,48 +90,66 @@ class _Scanner:
         bounds, positions = np.searchsorted(positions, words.bounds).tolist(), positions.tolist()
 
         results = []
-        for text in map(slice, bounds, bounds[1:]):
-            matches = [
-                (*match.template[:2], match.dice, int(words.start[match.first]), int(words.end[match.last + 1]))
-                for match in self._strongest_matches(positions[text], bigrams[text])
-            ]
+        for text, own in zip(texts, map(slice, bounds, bounds[1:])):
+            matches = []
+            for match in self._strongest_matches(positions[own], bigrams[own], text, words.start):
+                start, end = int(words.start[match.first]), int(words.end[match.last + 1])
+                matches.append((*match.template[:2], match.dice, start, end, match.uncertain))
             best = matches[0][:3] if matches else (None, None, None)
             results.append((*best, sorted(matches, key=lambda match: match[3])))
         return results
 
-    def _strongest_matches(self, positions: list[int], bigrams: list[int]) -> list[_Match]:
+    def _strongest_matches(
+        self, positions: list[int], bigrams: list[int], text: str, word_starts: np.ndarray
+    ) -> list[_Match]:
         """Among those bigrams of one text that some template has."""
-        present, found = set(bigrams), []
-        for pattern in self.patterns[: bisect_right(self.sizes, len(bigrams) * self.size_ratio)]:
-            if pattern.name <= present:
-                hits = [hit for hit in zip(positions, bigrams) if hit[1] in pattern.bigrams]
-                if len(hits) * self.size_ratio >= pattern.size:
-                    found += self._matches(hits, pattern)
+        most_shared, found = defaultdict(int), []
+        for bigram, count in Counter(bigrams).items():
+            for pattern_no, wanted in self.holders[bigram]:
+                most_shared[pattern_no] += min(count, wanted)
+        for pattern_no, shared in most_shared.items():
+            pattern = self.patterns[pattern_no]
+            if shared * self.size_ratio >= pattern.size:
+                found += self._matches([hit for hit in zip(positions, bigrams) if hit[1] in pattern.bigrams], pattern)
+
+        def rank(match: _Match) -> tuple:
+            likeness = _likeness(match.template.name, text, word_starts[match.name_start]) if match.uncertain else 1
+            return match.uncertain, -likeness, -match.shared * match.dice, match.first, match.template
 
         chosen, taken = [], set()
-        for match in sorted(found, key=lambda match: (-match.shared * match.dice, match.first, match.template)):
+        for match in sorted(found, key=rank):
             if taken.isdisjoint(passage := range(match.first, match.last + 1)):
                 chosen.append(match)
                 taken.update(passage)
         return chosen
 
     def _matches(self, hits: list[tuple[int, int]], pattern: _Pattern) -> Iterator[_Match]:
-        """The best passage from each place where the text begins to follow the template."""
+        """The best certain and uncertain passages from each place where the text begins to follow the template."""
         longest = int(pattern.size * self.size_ratio)
         for hit_no, (first, _) in enumerate(hits):
             if hit_no and hits[hit_no - 1][0] == first - 1:
                 continue
-            used, shared, best = {}, 0, None
+            used, shared, best, name_start = {}, 0, {}, None
             for last, bigram in hits[hit_no : hit_no + longest]:
                 if last - first >= longest:
                     break
                 used[bigram] = used.get(bigram, 0) + 1
                 shared += used[bigram] <= pattern.bigrams[bigram]
                 dice = 2 * shared / (last - first + 1 + pattern.size)
-                if dice > (best.dice if best else self.min_dice) and pattern.name <= used.keys():
-                    best = _Match(shared, dice, first, last, pattern.template)
-            if best:
-                yield best
+                if name_start is None and bigram in pattern.name:
+                    name_start = max(last - pattern.name[bigram], first)
+                if dice > self.min_dice and (name_start is not None or not pattern.name):
+                    uncertain = not pattern.name.keys() <= used.keys()
+                    if uncertain not in best or dice > best[uncertain].dice:
+                        best[uncertain] = _Match(shared, dice, first, last, pattern.template, uncertain, name_start)
+            yield from best.values()
+
+
+def _likeness(name: str, text: str, start: int) -> float:
+    """How closely the letters and digits from ``start`` on spell ``name``. "Version 3", "v3" and "3" are alike."""
+    parts = (name, text[start : start + 4 * len(name)])
+    wanted, written = (re.sub(r"v(ersion)?\W*(?=\d)|[\W_]", "", part.lower()) for part in parts)
+    return SequenceMatcher(None, wanted, written[: len(wanted)], autojunk=False).ratio()
 
 
 def _normalised(texts: Sequence[str]) -> Words:

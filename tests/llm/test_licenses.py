@@ -35,6 +35,14 @@ def test_layout_spelling_and_small_changes_do_not_hide_a_licence(spark):
     assert edited.license == "BSD-3-Clause" and 0.9 < edited.dice < 1
 
 
+def test_a_notice_with_a_slightly_different_name_is_an_uncertain_match(spark):
+    names = ["General Public License v3.0", "General Public License v2.0", "Lesser General Public License v2.1"]
+    rows = scan(spark, [f"Licensed under the GNU {name}" for name in [*names, "General Public License, version 3"]])
+    found = [(row.license, match.uncertain) for row in rows for match in row.matches]
+    assert found == [("GPL-3.0", True), ("GPL-2.0", True), ("LGPL-2.1", True), ("GPL-3.0", False)]
+    assert rows[0].dice == pytest.approx(12 / 14)
+
+
 def test_each_of_several_licences_is_listed(spark):
     parts = ["All rights reserved.", MIT, STANDARD_TEXTS["BSD-2-Clause"], "Licensed under CC BY-NC 4.0."]
     [row] = scan(spark, [" ".join(parts)])
