@@ -30,20 +30,24 @@ def compact_windows(hashes: np.ndarray, text_no: np.ndarray, length: int) -> tup
     nodes = least[np.diff(least, prepend=-1) != 0]
     root = nodes & POSITION_MASK
 
-    # The stack is the tree's right spine. A node's subtree ends at its nearest ancestors on either side.
-    left, right, spine, nodes = [], [len(hashes)] * len(nodes), [], nodes.tolist()
-    for node_no, rank in enumerate(nodes):
-        while spine and nodes[spine[-1]] > rank:
-            right[spine.pop()] = rank
-        left.append(nodes[spine[-1]] + 1 if spine else 0)
-        spine.append(node_no)
+    # A node's subtree ends at its nearest ancestors on either side. Those to the right are to the left in a mirror.
+    mirrored = np.concatenate([[-1], nodes, [-1], nodes[::-1]])
+    left, right = mirrored[_lower_before(mirrored)].reshape(2, -1)[:, 1:]
 
     text_start, text_end = (np.searchsorted(text_no, text_no[root], side) for side in ("left", "right"))
-    first = np.maximum(np.array(left, np.int64) & POSITION_MASK, text_start)
-    last = np.minimum(np.array(right, np.int64) & POSITION_MASK, text_end) - 1
+    first = np.maximum((left + 1) & POSITION_MASK, text_start)
+    last = np.minimum(right[::-1] & POSITION_MASK, text_end) - 1
     return first, root, last
 
 
+def _lower_before(ranks: np.ndarray) -> np.ndarray:
+    """For each rank but -1, which comes first, the position of the nearest lower one before it."""
+    before, pending = np.arange(-1, len(ranks) - 1), np.flatnonzero(ranks >= 0)
+    while len(pending := pending[ranks[before[pending]] > ranks[pending]]):
+        before[pending] = before[before[pending]]
+    return before
+
+
 def overlaps(intervals: Iterable[tuple[int, int]], at_least: int = 1) -> list[tuple[int, int]]:
     """The longest stretches that ``at_least`` of the half-open intervals cover, in order."""
     starts, ends = (sorted(side) for side in list(zip(*intervals)) or ((), ()))

@@ -1,148 +1,197 @@
-"""An exact search for the earlier passages that a passage nearly repeats.
+"""An exact search for the earlier passages that a passage nearly repeats, as a prefix-filtered similarity join.
 
-A source lacks at most d of a passage's shingles, so it holds one of any d + 1 of them. Asking for the rarest keeps the
-candidates few, and loses none. A passage is open only while enough of its shingles occurred before and a source could
-still add a word to what is cut.
+Each of two similar passages lacks at most d shingles of the other. So the rarest shingle that they share is among the
+d + 1 rarest of both, and passages need to meet under those only. There, all rarer shingles can be blanked out, which
+makes most variants of a much-copied text equal. Equal ones are compared once, and no match is lost.
 
-A set of candidate passages is an integer with a bit for each, so an open passage is compared with all of them at once.
+A passage asks for sources only if it is open: enough of its shingles occurred before, and a source could still add a
+word to what is cut.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
-from operator import or_
 from typing import TYPE_CHECKING
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from martwright.llm.compact_windows import overlaps
+from martwright.llm.arrays import end_to_end, ranges, running_sums, runs
+from martwright.llm.batches import chunk_rows, list_chunks
+from martwright.llm.words import shingles
 
 if TYPE_CHECKING:
     from martwright.llm.substrings import RepeatRule
 
-# Words are compared by hashes of this type.
+# Words and shingles are compared by hashes of this type. A blanked shingle is 0.
 WORD = np.dtype("<u4")
-
-
-def probe_shingles(
-    covered: list[str], seen: list[list[int]], first_ids: list[list[int]], rule: "RepeatRule"
-) -> list[list[int]]:
-    """For each stretch, the places of shingles among which every source of an open passage holds one.
-
-    ``seen`` are the places of those that earlier documents have. The later one first occurred, the rarer it tends
-    to be.
-    """
-
-    def choose(digits: str, places: list[int], ids: list[int]) -> list[int]:
-        # 0 for a shingle that no earlier document has, then upwards from the youngest.
-        age = np.zeros(len(digits) - rule.shingle_words + 1, int)
-        age[np.array(places)[np.lexsort((places, ids))]] = np.arange(len(places), 0, -1)
-        passages = _open_passages(age > 0, bytearray(digits, "ascii"), rule)
-        return sorted({at for start in passages for at in _rarest(age, start, rule)})
-
-    return list(map(choose, covered, seen, first_ids))
-
-
-def search_group(members: list[tuple], rule: "RepeatRule") -> list[tuple[int, int, int]]:
-    """The document, start and end of each span that a group's excerpts repeat from its sources with a lower id."""
-    width = rule.shingle_words * WORD.itemsize
-
-    def shingles_of(hashes: bytes) -> list[bytes]:
-        return [hashes[at : at + width] for at in range(0, len(hashes) - width + 1, WORD.itemsize)]
-
-    # A document's sources sort after its other excerpts, so it never finds itself.
-    members, last_asker = sorted(members), {}
-    for doc_id, is_source, _, hashes, _ in members:
+# A shared shingle's mark is one number: its place in the stretch, two flags, and the logarithm of its frequency.
+PLACE_SHIFT, SEEN_EARLIER, ASKED_LATER, TOP_LEVEL = 8, 128, 64, 63
+EXCERPTS = "key bigint, doc_id bigint, is_source boolean, start int, shingles binary"
+FOUND = "doc_id bigint, start int, end int"
+# Tables of passages against shingles, or against other passages, are worked on in pieces of about this size.
+CELLS = 1 << 18
+BINS = 16
+
+
+def rare_excerpts(batches: Iterator[pa.RecordBatch], rule: "RepeatRule") -> Iterator[pa.RecordBatch]:
+    """``EXCERPTS`` of marked stretches: runs of passages that have the shingle ``key`` among their rarest."""
+    for batch in batches:
+        for rows in chunk_rows(pc.binary_length(batch["covered"]).to_numpy().astype(np.int64) * rule.length):
+            yield from _excerpts(batch[rows], rule)
+
+
+def search_groups(batches: Iterator[pa.RecordBatch], rule: "RepeatRule") -> Iterator[pa.RecordBatch]:
+    """``FOUND`` spans: what the excerpts among each row's ``members`` repeat from its sources with a lower id."""
+    for batch in batches:
+        for groups in list_chunks(batch["members"]):
+            yield _search(groups, rule)
+
+
+def shared_counts(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many values each row of ``own`` has in common with that of ``other``, repeats counted."""
+    # Sorted together, the occurrences of a value are a run, over which the balance moves by those without a partner.
+    merged = np.sort(np.hstack([own << 1, other << 1 | 1]))
+    is_last = np.ones(merged.shape, bool)
+    is_last[:, :-1] = (merged[:, 1:] ^ merged[:, :-1]) > 1
+    ends = np.flatnonzero(is_last)
+    balance = (2 * (merged.astype(np.int8) & 1) - 1).cumsum(dtype=np.int32)[ends]
+    unmatched = np.abs(np.diff(balance, prepend=0)).cumsum()[is_last.sum(axis=1).cumsum() - 1]
+    return own.shape[1] - np.diff(unmatched, prepend=0) // 2
+
+
+def outermost(places: np.ndarray, starts: np.ndarray, rule: "RepeatRule") -> tuple[np.ndarray, np.ndarray]:
+    """For each passage, the span of words from the first of its shingles that is among ``places`` to the last."""
+    first, last = places.searchsorted(starts), places.searchsorted(starts + rule.length) - 1
+    return places[first], places[last] + rule.shingle_words
+
+
+def _excerpts(stretches: pa.RecordBatch, rule: "RepeatRule") -> Iterator[pa.RecordBatch]:
+    words, row, bounds = end_to_end(stretches["hashes"], WORD)
+    marks = stretches["marks"].flatten().to_numpy().astype(np.int64)
+    marked = bounds[:-1].repeat(stretches["marks"].value_lengths().to_numpy()) + (marks >> PLACE_SHIFT)
+    # Keys sort by frequency and then by hash, so neighbouring passages mostly have the same rarest ones.
+    keys = (marks & TOP_LEVEL) << 57 | (shingles(words, rule.shingle_words)[1][marked] >> 7).view(np.int64) | 1
+    passages = ranges(bounds[:-1], np.diff(bounds) - rule.min_words + 1)
+
+    for is_source, flag in ((False, SEEN_EARLIER), (True, ASKED_LATER)):
+        usable = np.zeros(len(words), np.int64)
+        usable[marked] = np.where(marks & flag, keys, 0)
+        starts = passages[running_sums(usable > 0, rule.length)[passages] >= rule.min_shared]
         if not is_source:
-            last_asker.update(dict.fromkeys(shingles_of(hashes), doc_id))
-
-    holders, candidates, found = defaultdict(int), 0, []
-    for doc_id, is_source, offset, hashes, digits in members:
-        own = shingles_of(hashes)
-        if is_source:
-            asked = [at for at, shingle in enumerate(own) if last_asker.get(shingle, doc_id) > doc_id]
-            if any(last - first < rule.length for first, last in zip(asked, asked[rule.min_shared - 1 :])):
-                for token, passages in _holders(own, asked, rule.length).items():
-                    holders[token] |= passages << candidates
-                candidates += len(own) - rule.length + 1
-        elif candidates:
-            spans = overlaps(_search_excerpt(own, bytearray(digits, "ascii"), holders, candidates, rule))
-            found += [(doc_id, offset + start, offset + end) for start, end in spans]
-    return found
-
-
-def running_sums(flags: np.ndarray, length: int) -> np.ndarray:
-    sums = np.concatenate([[0], flags.cumsum()])
-    return sums[length:] - sums[:-length]
-
-
-def _holders(own: list[bytes], places: list[int], length: int) -> dict[tuple[bytes, int], int]:
-    """For the shingles at ``places`` and each n, the passages of an excerpt that hold the shingle n times or more."""
-    holders, earlier, last_start = defaultdict(int), defaultdict(list), len(own) - length
-    for at in places:
-        shingle, low = own[at], max(at - length + 1, 0)
-        earlier[shingle].append(at)
-        for times, first in enumerate(reversed(earlier[shingle]), 1):
-            if first < low:
-                break
-            holders[shingle, times] |= (2 << min(first, last_start)) - (1 << low)
-    return holders
-
-
-def _search_excerpt(
-    own: list[bytes], covered: bytearray, holders: dict, candidates: int, rule: "RepeatRule"
-) -> Iterator[tuple[int, int]]:
-    """The shingles of open passages, from the first to the last that a similar candidate shares."""
-    holding = [holders.get((shingle, 1), 0) for shingle in own]
-    length, similar = rule.length, None
-    for start in _open_passages(np.array(list(map(bool, holding))), covered, rule):
-        similar = similar or _similar_candidates(own, holders, candidates, rule)
-        if similar[start]:
-            sharing = [passages & similar[start] for passages in holding[start : start + length]]
-            later = list(accumulate(reversed(sharing), or_))
-            for at, (before, after) in enumerate(zip(accumulate(sharing, or_), reversed(later)), start):
-                if b"0" in covered[at : (end := at + rule.shingle_words)] and before & after:
-                    covered[at:end] = b"1" * rule.shingle_words
-                    yield at, end
-
-
-def _similar_candidates(own: list[bytes], holders: dict, candidates: int, rule: "RepeatRule") -> list[int]:
-    """For each passage of an excerpt, the candidates that share enough shingles with it.
-
-    Each candidate has a binary counter, with one digit in each plane. It starts so that the top digit is set from
-    ``min_shared`` on.
+            starts = _open_passages(starts, np.flatnonzero(usable), "".join(stretches["covered"].to_pylist()), rule)
+        if not len(starts):
+            continue
+        rarest = np.sort(sliding_window_view(usable, rule.length)[starts])[:, : rule.max_missing + 1]
+        key, start = rarest[rarest > 0], starts[rarest.nonzero()[0]]
+        order = np.argsort(key, kind="stable")
+        key, start = key[order], start[order]
+        first, last = runs(key, row[start], (np.diff(start, prepend=0) > rule.length).cumsum())
+        key, start, size = key[first], start[first], start[last] - start[first] + rule.length
+
+        held = usable[ranges(start, size)]
+        held = np.where(held < key.repeat(size), 0, held).astype(WORD)
+        offsets = np.append(0, size.cumsum() * WORD.itemsize).astype(np.int32)
+        columns = {
+            "key": key,
+            "doc_id": stretches["doc_id"].to_numpy()[row[start]],
+            "is_source": np.full(len(key), is_source),
+            "start": (stretches["start"].to_numpy()[row[start]] + start - bounds[row[start]]).astype(np.int32),
+            "shingles": pa.Array.from_buffers(pa.binary(), len(key), [None, pa.py_buffer(offsets), pa.py_buffer(held)]),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _open_passages(starts: np.ndarray, seen: np.ndarray, covered: str, rule: "RepeatRule") -> np.ndarray:
+    """The passages with a word that is not yet covered, between their first ``seen`` shingle and their last."""
+    low, high = outermost(seen, starts, rule)
+    bare = np.flatnonzero(np.frombuffer(covered.encode(), "S1") == b"0")
+    return starts[bare.searchsorted(low) < bare.searchsorted(high)]
+
+
+def _search(groups: pa.ListArray, rule: "RepeatRule") -> pa.RecordBatch:
+    *fields, packed = groups.flatten().flatten()
+    doc_id, is_source, offset = (field.to_numpy(zero_copy_only=False) for field in fields)
+    held, row, bounds = end_to_end(packed, WORD)
+    starts, hashes = shingles(held, rule.length, row)
+    has_enough = running_sums(held > 0, rule.length)[starts] >= rule.min_shared
+    starts, hashes = starts[has_enough], hashes[has_enough]
+    side = (2 * np.arange(len(groups)).repeat(groups.value_lengths().to_numpy()) + is_source)[row[starts]]
+    order = np.lexsort((doc_id[row[starts]], hashes, side))
+    starts, side = starts[order], side[order]
+    owner = doc_id[row[starts]]
+    # Equal passages on one side of a group are next to each other now, from the earliest document to the latest.
+    earliest, latest = runs(side, hashes[order])
+
+    # How the number of spans changes at each shingle. A free place between excerpts keeps their spans apart.
+    steps = np.zeros(len(held) + len(doc_id), np.int64)
+    passages = sliding_window_view(held, rule.length)
+    for asker, source in _likely_pairs(held, starts[earliest], side[earliest], rule):
+        in_order = owner[earliest[source]] < owner[latest[asker]]
+        asker, source = asker[in_order], earliest[source[in_order]]
+        similar, low, high = _shared_spans(passages[starts[earliest[asker]]], passages[starts[source]], rule)
+        asker, since = asker[similar], owner[source[similar]]
+
+        # A span holds for all copies of the asker that come after the earliest source of that span.
+        order = np.lexsort((since, high, low, asker))
+        spans = order[runs(asker[order], low[order], high[order])[0]]
+        copies = latest[asker[spans]] - earliest[asker[spans]] + 1
+        copy, span = ranges(earliest[asker[spans]], copies), spans.repeat(copies)
+        is_later = owner[copy] > since[span]
+        start, span = starts[copy[is_later]], span[is_later]
+        np.add.at(steps, start + row[start] + low[span], 1)
+        np.add.at(steps, start + row[start] + high[span], -1)
+
+    start, end = np.flatnonzero(np.diff(steps.cumsum() > 0, prepend=False)).reshape(-1, 2).T
+    origins = bounds + np.arange(len(bounds))
+    found = np.searchsorted(origins, start, "right") - 1
+    in_words = np.array([start, end + rule.shingle_words - 1]) + offset[found] - origins[found]
+    return pa.record_batch([doc_id[found], *in_words.astype(np.int32)], names=["doc_id", "start", "end"])
+
+
+def _likely_pairs(held: np.ndarray, starts: np.ndarray, side: np.ndarray, rule: "RepeatRule") -> Iterator[np.ndarray]:
+    """Pairs of an asker and a source of one group, a few at a time, without most of those that are not similar.
+
+    Each shingle flips one bit of its passage's signature, and counts in one bin of its histogram. Two passages differ
+    in neither by more than the shingles that they do not share. The signature is quicker to compare, but blind to
+    shingles that occur twice.
     """
-    length, top = rule.length, rule.length.bit_length()
-    planes = [((1 << top) - rule.min_shared >> digit & 1) * ((1 << candidates) - 1) for digit in range(top + 1)]
-    inside, similar = Counter(), []
-
-    def count(shingle: bytes, step: int) -> None:
-        carry, digit = holders.get((shingle, inside[shingle] + (step > 0)), 0), 0
-        inside[shingle] += step
-        while carry:
-            old = planes[digit]
-            planes[digit] = old ^ carry
-            carry &= old if step > 0 else planes[digit]
-            digit += 1
-
-    for at, shingle in enumerate(own):
-        count(shingle, 1)
-        if at >= length - 1:
-            similar.append(planes[top])
-            count(own[at - length + 1], -1)
-    return similar
-
-
-def _open_passages(is_seen: np.ndarray, covered: bytearray, rule: "RepeatRule") -> Iterator[int]:
-    """The start of each open passage. ``covered`` may change in between."""
-    starts, seen = np.flatnonzero(running_sums(is_seen, rule.length) >= rule.min_shared), np.flatnonzero(is_seen)
-    first, last = seen[np.searchsorted(seen, starts)], seen[np.searchsorted(seen, starts + rule.length) - 1]
-    for start, low, high in zip(starts.tolist(), first.tolist(), (last + rule.shingle_words).tolist()):
-        if b"0" in covered[low:high]:
-            yield start
-
-
-def _rarest(counts: np.ndarray, start: int, rule: "RepeatRule") -> list[int]:
-    """One more of a passage's shingles than a source may lack, rarest first, without those that none has."""
-    places = start + np.argsort(counts[start : start + rule.length], kind="stable")[: rule.length - rule.min_shared + 1]
-    return places[counts[places] > 0].tolist()
+    spare = running_sums(held > 0, rule.length)[starts] - rule.min_shared
+    flipped = np.bitwise_xor.accumulate(np.append(np.uint64(0), (held > 0).astype(np.uint64) << (held >> 26)))
+    signature = flipped[starts + rule.length] ^ flipped[starts]
+    bins = np.where(held > 0, (held >> 1) % BINS, BINS)
+    histogram = np.column_stack([running_sums(bins == each, rule.length)[starts] for each in range(BINS)])
+
+    def in_pieces(pairs: list[np.ndarray]) -> list[np.ndarray]:
+        asker, source = both = np.hstack(pairs)
+        close = both[:, np.abs(histogram[asker] - histogram[source]).sum(axis=1) <= spare[asker] + spare[source]]
+        return np.array_split(close, close.size * rule.length // CELLS + 1, axis=1)
+
+    edges, pairs, count = np.searchsorted(side, np.arange(side[-1] + 3)).tolist(), [], 0
+    for low, middle, high in zip(edges[::2], edges[1::2], edges[2::2]):
+        sources, step = slice(middle, high), CELLS // (high - middle + 1) + 1
+        for first in range(low, middle, step):
+            askers = slice(first, min(first + step, middle))
+            differing = np.bitwise_count(signature[askers, None] ^ signature[sources])
+            asker, source = np.divmod(np.flatnonzero(differing <= spare[askers, None] + spare[sources]), high - middle)
+            pairs.append(np.array([first + asker, middle + source]))
+            if (count := count + len(asker)) * BINS >= CELLS:
+                yield from in_pieces(pairs)
+                pairs, count = [], 0
+    if pairs:
+        yield from in_pieces(pairs)
+
+
+def _shared_spans(own: np.ndarray, other: np.ndarray, rule: "RepeatRule") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows of shingles are similar, and for those the span of ``own`` from the first shared one to the last."""
+    own, other = own >> 1, np.where(other > 0, other >> 1, 1)  # Blanks must not match each other.
+    similar = np.flatnonzero(shared_counts(own, other) >= rule.min_shared)
+
+    def missing_in_front(rows: np.ndarray) -> np.ndarray:
+        missing, pending = np.zeros(len(rows), np.int64), similar
+        while len(pending):
+            pending = pending[(other[pending] != rows[pending, missing[pending], None]).all(axis=1)]
+            missing[pending] += 1
+        return missing[similar]
+
+    return similar, missing_in_front(own), rule.length - missing_in_front(own[:, ::-1])

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ SPACED_WORD = f"[^{BLANKS}]+"
 # Odd, so that it has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+# Enough for a usual chunk of texts.
+_KEPT_POWERS = 1 << 19
 
 
 class Words(NamedTuple):
@@ -98,4 +101,9 @@ def duplicates(values: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+    return _kept_powers(base)[:count] if count <= _KEPT_POWERS else np.cumprod(np.full(count, base, np.uint64))
+
+
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(_KEPT_POWERS, base, np.uint64))

@@ -1,8 +1,10 @@
 """Compact windows against all subsequences, and cut passages against a table of all runs of words."""
 
 import random
+from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 from martwright.llm import substrings
 from martwright.llm.compact_windows import compact_windows, overlaps
 from martwright.llm.substrings import RepeatRule, cut_repeats
+from martwright.llm.words import split_words
 from tests.llm.brute_force import near_repeats, verbatim_repeats
 from tests.llm.corpus import by_id, prose, texts, words
+from tests.support import frame
 
 PASSAGE = words("passage", 120)
 
@@ -100,6 +104,30 @@ def test_revisions_of_revisions_match_brute_force_when_split_up(spark, as_if_lar
     assert cut_positions(spark, documents) == near_repeats(documents)
 
 
+def test_near_copies_that_differ_in_unshared_words_are_one_source(spark):
+    documents = {i: " ".join([*PASSAGE[: 20 + i % 3 * 10], f"x{i}", *PASSAGE[21 + i % 3 * 10 : 60]]) for i in range(60)}
+    with mock.patch.object(substrings, "_paired_parts", wraps=substrings._paired_parts) as pairing:
+        assert cut_positions(spark, documents) == near_repeats(documents)
+    [members] = pairing.call_args.args
+    assert {row.doc_id for row in members.where("is_source").collect()} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("min_words, similarity", [(20, 0.8), (30, 0.5)])
+def test_the_search_matches_brute_force_on_reordered_and_recurring_lines(spark, min_words, similarity):
+    chance, lines = random.Random(7), [words(("line", i), 1 + 2 * i) for i in range(6)]
+    documents = {i - 9: " ".join(word for line in chance.choices(lines, k=i % 13) for word in line) for i in range(60)}
+    expected = near_repeats(documents, min_words, similarity)
+    assert expected != verbatim_repeats(documents, min_words)
+
+    hashed = {doc_id: split_words([text]).hashes.astype(substrings.WORD) for doc_id, text in documents.items()}
+    rows = [(doc_id, 0, own.tobytes(), "0" * len(own)) for doc_id, own in hashed.items() if len(own) >= min_words]
+    stretches = frame(spark, "doc_id bigint, start int, hashes binary, covered string", rows)
+    found = substrings._search_stretches(stretches, RepeatRule(min_words, min_similarity=similarity)).collect()
+    for doc_id, positions in expected.items():
+        spans = overlaps((span.start, span.end) for span in found if span.doc_id == doc_id)
+        assert {at for start, end in spans if end - start >= min_words for at in range(start, end)} == positions
+
+
 def test_verbatim_repeats_match_brute_force(spark):
     chance, lines = random.Random(5), [words(("line", i), 2 + i % 5) for i in range(9)]
     documents = {i: " ".join(word for line in chance.choices(lines, k=i % 25) for word in line) for i in range(300)}
